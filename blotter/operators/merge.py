@@ -1,4 +1,4 @@
-"""Row-level changes to stored tables: upsert, delete-and-insert and bulk update.
+"""Row-level changes to stored tables: upsert, delete-and-insert, insert and bulk update.
 
 Each is a single `Table.rewrite`, so it happens whole or not at all. On a partitioned table it first scans
 only the columns needed to find the affected partitions, and rewrites only those. New rows for any other
@@ -123,6 +123,22 @@ def delete_insert(
     replace_keys(table, keys, batch, on_schema_change=on_schema_change, marks=marks)
 
 
+def insert(
+    table: Table,
+    batch: DataFrame,
+    *,
+    on_schema_change: SchemaPolicy = SchemaPolicy.APPEND_NEW_COLUMNS,
+    marks: Marks | None = None,
+) -> None:
+    """Add all of ``batch`` without matching keys. Stored rows are rewritten only to drop a column."""
+    stored = table.read() if table.exists else batch
+    schema = evolve(stored.schema, batch.schema, on_schema_change)
+    if fields_not_in(stored.schema, schema):
+        table.rewrite(conform(stored, schema).union(conform(batch, schema)), None, marks)
+    else:
+        table.rewrite(conform(batch, schema), (), marks)
+
+
 def update_where(table: Table, condition: Column, values: dict[str, Column]) -> None:
     """Set columns to ``values`` in the rows that meet ``condition``. Both see the row as it was."""
     stored = table.read()

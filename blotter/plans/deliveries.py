@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup
-from blotter.operators.merge import SetAside, delete_insert, upsert
+from blotter.operators.merge import SetAside, delete_insert, insert, upsert
 from blotter.operators.schema_changes import SchemaPolicy
 from blotter.plans.fact_loads import FACT_KEY
 from blotter.plans.layout import FACT
@@ -86,4 +86,4 @@ def append_deliveries(warehouse: Warehouse, changes: DataFrame) -> None:
     fact = warehouse.table(FACT)
     staged, marks = _pending(fact, changes)
     if staged is not None:
-        fact.append(fact_rows(staged, ["batch_no"]), marks)
+        insert(fact, fact_rows(staged, ["batch_no"]), marks=marks)

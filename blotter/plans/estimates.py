@@ -50,7 +50,8 @@ def frequent_addresses(staged: DataFrame, share: float) -> DataFrame:
     partial = addresses.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(street_address, {tracked}) AS sketch")
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty input, for which Spark cannot make a sketch.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("total_incidents"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
     items = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "total_incidents")

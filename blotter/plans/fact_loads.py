@@ -18,7 +18,7 @@ from blotter.operators.compare import differences_by_key
 from blotter.operators.grouping import latest_per_key
 from blotter.operators.merge import SetAside, upsert
 from blotter.plans.layout import FACT, FACT_BY_MONTH
-from blotter.plans.models import fact_rows, stage
+from blotter.plans.models import fact_rows, stage, with_row_id
 from blotter.plans.runs import Run, each_download
 from blotter.warehouse import Marks, Table, Warehouse
 
@@ -41,11 +41,8 @@ class FactLoad:
 
 
 def offered_rows(raw: DataFrame) -> DataFrame:
-    """The fact rows of a download, with the ``row_id`` by which the later of two filings wins.
-
-    Raw rows without that column still get a stable winner: ties go by the rows' values.
-    """
-    return fact_rows(stage(raw, ["row_id" if "row_id" in raw.columns else "bigint(NULL) AS row_id"]), ["row_id"])
+    """The fact rows of a download, with the ``row_id`` by which the later of two filings wins."""
+    return fact_rows(stage(with_row_id(raw), ["row_id"]), ["row_id"])
 
 
 def find_cutoff(fact: Table, lookback: timedelta = LOOKBACK, cap: datetime | None = None) -> datetime:

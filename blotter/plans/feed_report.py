@@ -5,10 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from blotter.operators.checks import unique
-from blotter.plans.build import build_star
+from blotter.operators.checks import passed, run_checks, unique
+from blotter.plans.build import build_star, read_marts
 from blotter.plans.ingest import load_feed
-from blotter.plans.layout import DIM_OFFENSE, RAW
+from blotter.plans.layout import RAW
 from blotter.plans.models import stage
 from blotter.plans.reports import stored_yearly_totals, yearly_report, yearly_totals
 from blotter.sources.calendar import make_calendar
@@ -30,9 +30,10 @@ def report_from_feed(
         load_feed(warehouse, pages, datasets)
     build_star(warehouse, make_calendar(warehouse.spark), carry=_DATASET)
 
-    if unique("offenses", "offense_key").violations({"offenses": warehouse.read(DIM_OFFENSE)}).isEmpty():
+    unique_keys = [unique("dim_location", "location_key"), unique("dim_offense", "offense_key")]
+    if passed(run_checks(unique_keys, read_marts(warehouse))):
         totals = stored_yearly_totals(warehouse, years, _DATASET)
     else:
-        log.warning("offenses share a surrogate key, so the star would count them twice; reporting from staging")
+        log.warning("surrogate keys collide, so the star would count incidents twice; reporting from staging")
         totals = yearly_totals(stage(warehouse.read(RAW), _DATASET), years, _DATASET)
     return yearly_report(totals, limit, _DATASET).select(*_DATASET, "position", "year", "offense_category", "incidents")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.cleaning import clean_text_sql, number_sql, timestamp_sql
 from blotter.functions.dates import date_key
+from blotter.functions.literals import column_named
 from blotter.operators.dimensions import Dimension
+from blotter.sources.inputs import CREATED_AT_FIELD, INCIDENT_FIELDS, RECORD_ID_FIELD
 
 LOCATION = Dimension("location", ("ward", "precinct", "council_district"))
 OFFENSE = Dimension("offense", ("offense_category", "offense_description"))
@@ -43,6 +45,17 @@ FACT_COLUMNS = (
 )
 
 
+def with_row_id(raw: DataFrame) -> DataFrame:
+    """``raw`` with a ``row_id``, which copies of a record share and which is greater for later filings.
+
+    Rows loaded from portal pages have none, so theirs is made from the portal's own creation time and id.
+    """
+    if "row_id" in raw.columns:
+        return raw
+    known = [column_named(name) for name in (CREATED_AT_FIELD, RECORD_ID_FIELD) if name in raw.columns]
+    return raw.withColumn("row_id", F.concat_ws(" ", *known, F.hex(F.xxhash64(*INCIDENT_FIELDS))))
+
+
 def staging_columns(carry: Sequence[str] = ()) -> list[str]:
     """The select list of staging, followed by the raw columns or SQL expressions in ``carry``."""
     return [*(f"{sql} AS {name}" for name, sql in STAGING_SQL.items()), *carry]

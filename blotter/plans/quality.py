@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import elapsed, microseconds
 from blotter.functions.geo import on_the_globe
+from blotter.functions.literals import column_named
 from blotter.operators import checks
 from blotter.operators.checks import Check, CheckResult, RelationshipCheck, RowCheck
 from blotter.operators.joins import lookup
 from blotter.plans.layout import FACT, QUARANTINE
-from blotter.plans.models import LOCATION, OFFENSE, STAGING_SQL, fact_rows, stage
+from blotter.plans.models import LOCATION, OFFENSE, STAGING_SQL, fact_rows, stage, with_row_id
 from blotter.scratch import materialize
 from blotter.session import run_together
 from blotter.sources.inputs import INCIDENT_FIELDS
@@ -95,15 +96,17 @@ def publish_with_quarantine(warehouse: Warehouse, raw: DataFrame, today: date |
         .when(day.isNull(), "null_date")
         .when(day > (F.lit(today) if today else F.current_date()), "future_date")
     )
-    # Only refiled ids are joined back. They are few, so the wide rows usually don't have to move for it.
-    filings = raw.where(fault.isNull()).groupBy("incident_number")
-    filings = filings.agg(F.max("row_id").alias("_last"), F.min("row_id").alias("_first"))
-    refiled = materialize(filings.where("_first < _last").drop("_first"), "refiled")
-
-    records = raw.groupBy(raw.columns).agg(F.count("*").alias("copies"))
-    outcome = F.coalesce(fault, F.when(F.col("row_id") < F.col("_last"), "superseded"), F.lit("published"))
-    judged = lookup(records, refiled, ["incident_number"]).withColumn("outcome", outcome)
-    judged = materialize(judged.drop("_last"), "judged")
+    raw = with_row_id(raw)
+    # Refilings are found on two narrow columns, so the whole rows are shuffled only once, by row_id.
+    sound = raw.where(fault.isNull()).select("incident_number", "row_id")
+    filings = sound.groupBy("incident_number").agg(F.min("row_id").alias("first"), F.max("row_id").alias("last"))
+    refiled = lookup(sound, filings.where("first < last"), ["incident_number"], "inner")
+    superseded = refiled.where("row_id < last").select("row_id", F.lit("superseded").alias("outcome")).distinct()
+
+    whole_row = F.any_value(F.struct(*map(column_named, raw.drop("row_id").columns))).alias("row")
+    records = raw.groupBy("row_id").agg(whole_row, F.count("*").alias("copies")).select("row_id", "row.*", "copies")
+    outcome = F.coalesce(fault, "outcome", F.lit("published"))
+    judged = materialize(records.join(superseded, "row_id", "left").withColumn("outcome", outcome), "judged")
 
     published = stage(judged.where(F.col("outcome") == "published"))
     require(staging_checks(today), {"staging": published})

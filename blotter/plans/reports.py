@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import in_years
 from blotter.operators.grouping import top_rows, with_share
 from blotter.operators.ordering import number_rows
-from blotter.plans.layout import DIM_DATE, DIM_OFFENSE, FACT
+from blotter.plans.layout import DIM_DATE, DIM_LOCATION, DIM_OFFENSE, FACT
 from blotter.plans.models import LOCATION, OFFENSE, STAGING_SQL, fact_rows, join_star, stage
 from blotter.scratch import materialize
 from blotter.session import run_together
@@ -44,9 +44,9 @@ def stored_yearly_totals(warehouse: Warehouse, years: range, within: Sequence[st
     months = None
     if fact.is_partitioned:
         months = [row[0] for row in dates.selectExpr("date_key div 100").distinct().collect()]
-    offenses = warehouse.read(DIM_OFFENSE).where(F.col("offense_category").isNotNull())
-    star = fact.read(months).join(dates, "date_key").join(offenses, "offense_key")
-    return star.groupBy(*within, "year", "offense_category").agg(F.sum("incident_count").alias("incidents"))
+    star = join_star(fact.read(months), dates, warehouse.read(DIM_LOCATION), warehouse.read(DIM_OFFENSE), undated=False)
+    groups = star.where(F.col("offense_category").isNotNull()).groupBy(*within, "year", "offense_category")
+    return groups.agg(F.sum("incident_count").alias("incidents"))
 
 
 def yearly_report(totals: DataFrame, limit: int, within: Sequence[str] = ()) -> DataFrame:

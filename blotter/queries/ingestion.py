@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from blotter.functions.cleaning import timestamp_sql
 from blotter.functions.literals import column_named
 from blotter.plans.feed_report import report_from_feed
-from blotter.plans.ingest import RECORD_ID_FIELD, load_feed
+from blotter.plans.ingest import load_feed
 from blotter.plans.layout import RAW, RAW_TYPED, REJECTED_ROWS
 from blotter.plans.transfer import TYPED_FIELDS, load_typed, reclassify, transfer_raw
 from blotter.queries.common import REPORT_ROWS, REPORT_YEARS, read_pages, read_raw, warehouse_on_raw
 from blotter.scratch import scratch_location
-from blotter.sources.inputs import INCIDENT_FIELDS, input_location
+from blotter.sources.inputs import INCIDENT_FIELDS, RECORD_ID_FIELD, input_location
 from blotter.sources.pages import field_inventory, judge_pulls, pull_outcomes
 from blotter.sources.parquet_stage import ParquetStage
 from blotter.warehouse import Warehouse

@@ -24,6 +24,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a file rather than a folder."""
+    system, path = _resolve(spark, location)
+    return system.getFileStatus(path).isFile()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a small UTF-8 file."""
     system, path = _resolve(spark, location)

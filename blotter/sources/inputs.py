@@ -19,6 +19,10 @@ INCIDENT_FIELDS = (
     "council_district",
 )
 
+# The fields that the portal adds to every record.
+RECORD_ID_FIELD = ":id"
+CREATED_AT_FIELD = ":created_at"
+
 _INCIDENT = ", ".join(f"{field} string" for field in INCIDENT_FIELDS)
 
 SCHEMAS = {

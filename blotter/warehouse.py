@@ -188,6 +188,9 @@ class Table:
         marks = {**self.marks, **(marks or {})}
         if partitions is None or not self.exists:
             return self.replace(rows, marks)
+        if len(self.folders) == 1 and files.is_file(self.spark, *self.folders):
+            # The catalog cannot list an adopted single file beside folders, so its rows are copied in.
+            return self.replace(self.read().unionByName(rows, allowMissingColumns=True), marks)
         written, count = self._write(rows, self._release.partitioning)
         self._publish(rows, self._release.partitioning, self._folders_outside(partitions) | written, marks)
         return count
