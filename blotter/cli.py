@@ -17,7 +17,6 @@ from blotter.operators.schema_changes import SchemaChangeError, SchemaPolicy
 from blotter.plans import build, deliveries, fact_loads, ingest, migration, quality, snapshots, transfer
 from blotter.plans.feed_report import report_from_feed
 from blotter.plans.layout import DIM_DATE, RAW
-from blotter.plans.models import stage
 from blotter.plans.parity import compare_targets
 from blotter.plans.runs import Run
 from blotter.queries import all_queries
@@ -189,7 +188,7 @@ def _reclassify(spark: SparkSession, args: Namespace) -> None:
 def _migrate_keys(spark: SparkSession, args: Namespace) -> None:
     """Move the star to the current surrogate keys, and store the crosswalk."""
     warehouse = _target(spark, args)
-    migration.migrate_keys(warehouse, stage(warehouse.read(RAW)))
+    migration.migrate_keys(warehouse, warehouse.read(RAW))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.literals import local_time
+from blotter.functions.literals import local_time, sql_name, sql_string
 from blotter.operators.joins import lookup
 
 log = logging.getLogger(__name__)
@@ -130,7 +130,7 @@ def no_rows(relation: str, name: str, query: Callable[[Relations], DataFrame], s
 
 def broken_rules(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Each row once per check that it fails, with ``rule_name``, ``column_name`` and ``severity``; one scan."""
-    failed = [F.when(check.broken, _describe(check).withField("rule_name", F.lit(check.name))) for check in checks]
+    failed = [F.when(check.broken, F.expr(_describe(check, rule_name=sql_string(check.name)))) for check in checks]
     listed = rows.select("*", F.explode(F.array(*failed)).alias("_check")).where(F.col("_check").isNotNull())
     return listed.select(*rows.columns, "_check.rule_name", "_check.column_name", "_check.severity")
 
@@ -151,17 +151,21 @@ def orphans(checks: Sequence[RelationshipCheck], relations: Relations) -> DataFr
     return unresolved.select(*relations[name].columns, F.array_compact(F.array(*missing)).alias("missing"))
 
 
-def _describe(check: Check) -> Column:
-    return F.struct(
-        F.lit(check.relation).alias("relation"),
-        F.lit(check.name).alias("check_name"),
-        F.lit(check.column).cast("string").alias("column_name"),
-        F.lit(check.severity.value).alias("severity"),
-    )
+def _describe(check: Check, **more: str) -> str:
+    """SQL for a struct that names the check, followed by the fields in ``more``."""
+    texts = {
+        "relation": check.relation,
+        "check_name": check.name,
+        "column_name": check.column,
+        "severity": check.severity,
+    }
+    fields = {name: sql_string(text) if text else "string(NULL)" for name, text in texts.items()} | more
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
-def _sighting(number: int, value: Column, in_parent: bool = False) -> Column:
-    return F.struct(F.lit(number).alias("check"), value.cast("string").alias("value"), F.lit(in_parent).alias("parent"))
+def _sighting(number: int, column: str | None = None, in_parent: bool = False) -> Column:
+    value = sql_name(column) if column else sql_string("")
+    return F.expr(f"struct({number} AS check, string({value}) AS value, {in_parent} AS parent)")
 
 
 def count_failures(checks: Sequence[Check], relations: Relations) -> DataFrame:
@@ -174,14 +178,14 @@ def count_failures(checks: Sequence[Check], relations: Relations) -> DataFrame:
     for number, check in enumerate(checks):
         match check:
             case RowCheck():
-                sightings[check.relation].append(_sighting(number, F.when(check.broken, "")))
+                sightings[check.relation].append(F.when(check.broken, _sighting(number)))
             case UniqueCheck():
-                sightings[check.relation].append(_sighting(number, F.col(check.column)))
+                sightings[check.relation].append(_sighting(number, check.column))
             case RelationshipCheck():
-                sightings[check.relation].append(_sighting(number, F.col(check.column)))
-                sightings[check.parent].append(_sighting(number, F.col(check.parent_column), in_parent=True))
+                sightings[check.relation].append(_sighting(number, check.column))
+                sightings[check.parent].append(_sighting(number, check.parent_column, in_parent=True))
             case _:
-                scans.append(check.violations(relations).select(F.inline(F.array(_sighting(number, F.lit(""))))))
+                scans.append(check.violations(relations).select(F.inline(F.array(_sighting(number)))))
     scans += [relations[name].select(F.inline(F.array(*columns))) for name, columns in sightings.items()]
 
     seen = reduce(DataFrame.union, scans).where("value IS NOT NULL")
@@ -190,9 +194,9 @@ def count_failures(checks: Sequence[Check], relations: Relations) -> DataFrame:
     failures = F.when(is_unique, F.expr("bigint(rows > 1)")).otherwise(F.expr("if(known, 0, rows)"))
     failing = values.select("check", failures.alias("failures")).where("failures > 0")
 
-    counts = (F.expr(f"coalesce(sum(failures) FILTER (WHERE check = {number}), 0)") for number in range(len(checks)))
-    results = F.array(*(_describe(check).withField("failures", count) for check, count in zip(checks, counts)))
-    report = failing.agg(results.alias("results")).select(F.inline("results"))
+    counts = (f"coalesce(sum(failures) FILTER (WHERE check = {number}), 0)" for number in range(len(checks)))
+    results = ", ".join(_describe(check, failures=count) for check, count in zip(checks, counts))
+    report = failing.selectExpr(f"array({results}) AS results").select(F.inline("results"))
     status = "CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END"
     return report.withColumn("status", F.expr(status))
 

@@ -46,11 +46,8 @@ def fit_centres(points: DataFrame, count: int, tolerance: float) -> list[Point]:
     centres = _settle_on_grid(*_density_grid(points), count)
     while centres:
         assigned = assign(points, centres)
-        sums = assigned.groupBy("centre_no").agg(F.count("*"), _exact_sum("latitude"), _exact_sum("longitude"))
-        means = {
-            centres[number - 1]: (int(y) / size / _STEPS_PER_DEGREE, int(x) / size / _STEPS_PER_DEGREE)
-            for number, size, y, x in sums.collect()
-        }
+        clusters = assigned.groupBy("centre_no").agg(*_size_and_mean()).collect()
+        means = {centres[cluster.centre_no - 1]: (cluster.y, cluster.x) for cluster in clusters}
         if newcomers := _farthest_points(assigned, count - len(means)):
             centres = sorted([*means, *newcomers])
         elif all(math.dist(centre, mean) <= tolerance for centre, mean in means.items()):
@@ -60,8 +57,12 @@ def fit_centres(points: DataFrame, count: int, tolerance: float) -> list[Point]:
     return []
 
 
-def _exact_sum(degrees: str) -> Column:
-    return F.sum((F.col(degrees) * _STEPS_PER_DEGREE).cast("long").cast("decimal(18, 0)"))
+def _size_and_mean() -> list[Column]:
+    def mean(degrees: str) -> Column:
+        steps = F.floor(F.col(degrees) * _STEPS_PER_DEGREE).cast("decimal(18, 0)")
+        return F.sum(steps).cast("double") / F.count("*") / _STEPS_PER_DEGREE
+
+    return [F.count("*").alias("size"), mean("latitude").alias("y"), mean("longitude").alias("x")]
 
 
 def _farthest_points(assigned: DataFrame, count: int) -> list[Point]:
@@ -73,14 +74,14 @@ def _farthest_points(assigned: DataFrame, count: int) -> list[Point]:
 
 
 def _density_grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The middles and point counts of the occupied cells of the finest grid that has few enough of them."""
+    """The mean point and the size of each occupied cell of the finest grid that has few enough of them."""
     cells_per_degree = _FINEST_CELLS_PER_DEGREE
     while True:
         cells = points.groupBy(cell_index("latitude", cells_per_degree), cell_index("longitude", cells_per_degree))
-        counted = cells.count().limit(_MAX_GRID_CELLS + 1).collect()
-        if len(counted) <= _MAX_GRID_CELLS:
-            grid = np.array(sorted(map(tuple, counted)), dtype=float).reshape(-1, 3)
-            return (grid[:, :2] + 0.5) / cells_per_degree, grid[:, 2]
+        summary = cells.agg(*_size_and_mean()).select("y", "x", "size").limit(_MAX_GRID_CELLS + 1).toArrow()
+        if len(summary) <= _MAX_GRID_CELLS:
+            y, x, size = (column.to_numpy() for column in summary.sort_by([(name, "ascending") for name in "yx"]))
+            return np.column_stack([y, x]), size
         cells_per_degree /= 4
 
 

@@ -1,28 +1,32 @@
 """Typing rows while keeping back those that don't convert."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.literals import sql_name
+from blotter.operators.planning import with_columns_once
 
-@dataclass(frozen=True, eq=False)
-class Conversion:
-    """A value fails to convert when ``given`` is not null but ``converted`` is."""
+# Takes the SQL for a value and returns the SQL for the converted value, which is null if it doesn't convert.
+Conversion = Callable[[str], str]
 
-    given: Column
-    converted: Column
 
+def convert_or_reject(
+    rows: DataFrame, conversions: Mapping[str, Conversion], prepare: Conversion = str
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those in which all the named columns convert, and the rejected ones.
 
-def convert_or_reject(rows: DataFrame, conversions: Mapping[str, Conversion]) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows`` into the converted ones and the rejected ones.
-
-    Rejected rows keep their original values, and ``bad_column`` names the first conversion that failed.
+    Each value goes through ``prepare`` first; if it is null then, that is no error. Rejected rows keep their
+    original values, and ``bad_column`` names the first conversion that failed.
     """
-    failed = [F.when(each.given.isNotNull() & each.converted.isNull(), name) for name, each in conversions.items()]
-    bad_column = F.coalesce(*failed, F.lit(None).cast("string"))
-    converted = rows.where(bad_column.isNull())
-    if conversions:
-        converted = converted.withColumns({name: each.converted for name, each in conversions.items()})
-    return converted, rows.withColumn("bad_column", bad_column).dropna(subset="bad_column")
+    given = {name: f"_given_{number}" for number, name in enumerate(conversions)}
+    typed = {name: f"_typed_{number}" for number, name in enumerate(conversions)}
+    prepared = with_columns_once(rows, {given[name]: F.expr(prepare(sql_name(name))) for name in conversions})
+    both = with_columns_once(prepared, {typed[name]: F.expr(sql(given[name])) for name, sql in conversions.items()})
+    bad_column = F.coalesce(*(F.when(F.isnotnull(given[name]) & F.isnull(typed[name]), name) for name in conversions))
+
+    converted = both.where(bad_column.isNull()).withColumns({name: F.col(typed[name]) for name in conversions})
+    rejected = both.where(bad_column.isNotNull()).withColumn("bad_column", bad_column)
+    helpers = [*given.values(), *typed.values()]
+    return converted.drop(*helpers), rejected.drop(*helpers)

@@ -32,7 +32,8 @@ class Dimension:
     def build_numbered(self, rows: DataFrame) -> DataFrame:
         """The dimension of ``rows`` with ids from 1 in natural-key order. A new member shifts the ids after it."""
         members = rows.select(*self.natural_key).distinct()
-        return number_rows(members, [F.asc_nulls_last(name) for name in self.natural_key], f"{self.name}_id")
+        order = [F.asc_nulls_last(name) for name in self.natural_key]
+        return number_rows(members, order, f"{self.name}_id", ties=False)
 
     def look_up_key(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """Add the key that the ``stored`` dimension holds for each row, however that key was made."""

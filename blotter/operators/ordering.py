@@ -11,15 +11,19 @@ from blotter.scratch import materialize
 _ROW_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column], name: str, spread: str | None = None) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column], name: str, ties: bool = True) -> DataFrame:
     """Add ``name``, numbering all rows from 1 without gaps in the given ``order``.
 
     The rows are range-partitioned and numbered within their partitions; adding the size of all earlier
-    partitions makes the numbers global. Equal rows would share a partition, so where many can be equal, name
-    a deterministic ``spread`` column that differs between them. It is not returned.
+    partitions makes the numbers global. Pass ``ties=False`` if no two rows are equal in ``order``.
     """
-    tie_breakers = [spread] if spread else []
-    ranges = rows.repartitionByRange(*order, *tie_breakers).drop(*tie_breakers).sortWithinPartitions(*order)
+    bounds = list(order)
+    if ties:
+        # Equal rows would all share one range. Their place in a file parts them, in the same way on every retry.
+        # The file also spares the sampling of range bounds from computing the rows a second time.
+        rows = materialize(rows, "unordered").withColumn("_place", F.col("_metadata.row_index"))
+        bounds.append(F.asc("_place"))
+    ranges = rows.repartitionByRange(*bounds).drop("_place").sortWithinPartitions(*order)
     # Range bounds are sampled, so the numbers are written down before they are read twice.
     numbered = materialize(ranges.withColumn("_serial", F.monotonically_increasing_id()), "ordered")
     numbered = numbered.withColumn("_range", F.shiftright("_serial", _ROW_BITS))

@@ -1,16 +1,18 @@
 """Building the warehouse from its raw table: all at once, or run by run behind the staging checks."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date, datetime
-from json import dumps
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from blotter.functions.keys import CURRENT_KEYS, KeyForm
-from blotter.functions.literals import local_time
 from blotter.operators.checks import CheckResult, orphans, passed, run_checks
 from blotter.plans.fact_loads import load_fact
 from blotter.plans.ingest import replace_raw
@@ -24,7 +26,7 @@ from blotter.plans.layout import (
     RAW,
     STAGING_VIEW,
 )
-from blotter.plans.models import LOCATION, OFFENSE, fact_rows, join_star, stage, staging_columns
+from blotter.plans.models import LOCATION, OFFENSE, fact_rows, join_star, spread_raw, stage, staging_columns
 from blotter.plans.quality import foreign_key_checks, mart_checks, staging_checks
 from blotter.plans.runs import Run, list_runs
 from blotter.plans.snapshots import snapshot_offenses
@@ -35,34 +37,38 @@ log = logging.getLogger(__name__)
 
 MARTS = {"fact": FACT, "dim_date": DIM_DATE, "dim_location": DIM_LOCATION, "dim_offense": DIM_OFFENSE}
 
+# The build log's counts, and the relation that each one counts.
 _COUNTED = {
-    "fact_rows": FACT,
-    "location_rows": DIM_LOCATION,
-    "offense_rows": DIM_OFFENSE,
-    "history_rows": OFFENSE_HISTORY,
+    "fact_rows": "fact",
+    "location_rows": "dim_location",
+    "offense_rows": "dim_offense",
+    "history_rows": "history",
+    "orphan_facts": "orphans",
 }
-_CHECK_RESULTS = (
-    "array<struct<relation: string, check_name: string, column_name: string, severity: string, failures: bigint, "
-    "status: string>>"
-)
+_LOG_SCHEMA = f"""
+    run_id bigint, run_at timestamp_ntz, status string, staging_failures bigint,
+    {", ".join(f"{column} bigint" for column in _COUNTED)},
+    checks array<struct<
+        relation: string, check_name: string, column_name: string, severity: string, failures: bigint, status: string
+    >>
+"""
 
 
 @dataclass(frozen=True)
 class Build:
-    """How a gated build ended (empty, blocked or published), and the checks that it ran."""
+    """How a gated build ended (empty, blocked or published), the checks that it ran, and the rows stored after."""
 
     status: str
     checks: list[CheckResult]
+    stored: dict[str, int]
 
 
-def define_staging(warehouse: Warehouse, carry: Sequence[str] = ()) -> DataFrame:
-    """Define staging as a view, which always reflects the current raw table, and return its present rows."""
+def define_staging(warehouse: Warehouse, carry: Sequence[str] = ()) -> None:
+    """Define staging as a view, so that it always reflects the current raw table."""
     raw = warehouse.table(RAW)
-    staged = stage(raw.read(), carry)
     if not warehouse.spark.catalog.tableExists(raw.name):
         raw.register()
     warehouse.create_view(STAGING_VIEW, f"SELECT {', '.join(staging_columns(carry))} FROM {raw.name}")
-    return staged
 
 
 def attach(warehouse: Warehouse) -> None:
@@ -94,12 +100,13 @@ def dimension_writes(warehouse: Warehouse, staged: DataFrame, form: KeyForm = CU
 
 def build_star(warehouse: Warehouse, calendar: DataFrame, carry: Sequence[str] = ()) -> None:
     """Rebuild staging, the dimensions and the fact from the raw table. The fact keeps the ``carry`` columns."""
-    staged = define_staging(warehouse, carry)
+    define_staging(warehouse, carry)
+    raw = warehouse.read(RAW)
     run_together(
         warehouse.spark,
-        lambda: warehouse.table(FACT).replace(fact_rows(staged, carry)),
+        lambda: warehouse.table(FACT).replace(fact_rows(stage(spread_raw(raw), carry), carry)),
         lambda: warehouse.table(DIM_DATE).replace(calendar),
-        *dimension_writes(warehouse, staged),
+        *dimension_writes(warehouse, stage(raw)),
     )
 
 
@@ -119,69 +126,90 @@ def full_build(warehouse: Warehouse, calendar: DataFrame, today: date | None = N
     return check_warehouse(warehouse, today)
 
 
-def gated_build(warehouse: Warehouse, download: DataFrame | None, calendar: DataFrame, run: Run) -> Build | None:
+def gated_build(warehouse: Warehouse, download: DataFrame | None, calendar: DataFrame | None, run: Run) -> Build | None:
     """The regular build: load the raw table, check staging, and only if it passes update marts and history.
 
-    Without a ``download``, the raw table is built as it stands. Each step either is repeatable or notes that it
-    is done, and the entry in the build log comes last, so a stopped run can simply be started again. Returns
+    Without a ``download`` or a ``calendar``, the stored one is used. Each step either is repeatable or notes that
+    it is done, and the entry in the build log comes last, so a stopped run can simply be started again. Returns
     None for a run that the log already has.
     """
     build_log = warehouse.table(BUILD_LOG)
     if run.is_applied_to(build_log):
         return None
 
-    if download is not None and not replace_raw(warehouse, download):
-        build = Build("empty", [])
+    status, results = _admit(warehouse, download, run.run_at.date())
+    if status == "published":
+        _publish(warehouse, calendar, run)
+        after, stored = run_together(
+            warehouse.spark, lambda: run_checks(mart_checks(), read_marts(warehouse)), lambda: _count_stored(warehouse)
+        )
+        build = Build(status, results + after, stored)
     else:
-        results = run_checks(staging_checks(run.run_at.date()), {"staging": define_staging(warehouse)})
-        if passed(results):
-            _publish(warehouse, calendar, run)
-            build = Build("published", results + run_checks(mart_checks(), read_marts(warehouse)))
-        else:
-            build = Build("blocked", results)
-
-    build_log.append(_log_entry(warehouse, run, build), run.marks)
-    log.info("run of %s: %s", run.run_at, build.status)
+        build = Build(status, results, _count_stored(warehouse))
+
+    build_log.append(_log_entries(warehouse.spark, {run: build}), run.marks)
+    log.info("run of %s: %s, %s", run.run_at, build.status, build.stored)
     return build
 
 
 def replay_gated_builds(warehouse: Warehouse, extracts: DataFrame, run_log: DataFrame, calendar: DataFrame) -> None:
     """Build every logged download in time order, going on from the first unfinished one."""
+    unwritten_calendar = calendar
     for run in list_runs(run_log):
-        gated_build(warehouse, run.download(extracts), calendar, run)
+        build = gated_build(warehouse, run.download(extracts), unwritten_calendar, run)
+        if build and build.status == "published":
+            unwritten_calendar = None
 
 
 def read_build_log(warehouse: Warehouse) -> DataFrame:
     """One row per finished gated build; none before the first."""
     build_log = warehouse.table(BUILD_LOG)
-    return build_log.read() if build_log.exists else _log_entry(warehouse, Run(datetime.min), Build("", [])).limit(0)
+    return build_log.read() if build_log.exists else _log_entries(warehouse.spark, {})
 
 
-def _publish(warehouse: Warehouse, calendar: DataFrame, run: Run) -> None:
+def _admit(warehouse: Warehouse, download: DataFrame | None, today: date) -> tuple[str, list[CheckResult]]:
+    """Load the raw table and check its staged rows, which don't depend on each other, and decide the status."""
+    staged = stage(warehouse.read(RAW) if download is None else download)
+    loaded, results = run_together(
+        warehouse.spark,
+        lambda: download is None or replace_raw(warehouse, download),
+        lambda: run_checks(staging_checks(today), {"staging": staged}),
+    )
+    if not loaded:
+        return "empty", []
+    define_staging(warehouse)
+    return "published" if passed(results) else "blocked", results
+
+
+def _publish(warehouse: Warehouse, calendar: DataFrame | None, run: Run) -> None:
     raw = warehouse.read(RAW)
-    jobs = [
-        lambda: snapshot_offenses(warehouse, raw, run.run_at),
-        lambda: warehouse.table(DIM_DATE).replace(calendar),
-        *dimension_writes(warehouse, stage(raw)),
-    ]
+    jobs = [lambda: snapshot_offenses(warehouse, raw, run.run_at), *dimension_writes(warehouse, stage(raw))]
+    if calendar is not None:
+        jobs.append(lambda: warehouse.table(DIM_DATE).replace(calendar))
     if not run.is_applied_to(warehouse.table(FACT)):
         jobs.append(lambda: load_fact(warehouse, raw, full_refresh=run.full_refresh, marks=run.marks))
     run_together(warehouse.spark, *jobs)
 
 
-def _log_entry(warehouse: Warehouse, run: Run, build: Build) -> DataFrame:
-    """One row on a finished run: its checks, and how much is stored after it."""
-    tables = {name: warehouse.table(spec) for name, spec in _COUNTED.items()}
+def _count_stored(warehouse: Warehouse) -> dict[str, int]:
+    tables = {name: warehouse.table(spec) for name, spec in (MARTS | {"history": OFFENSE_HISTORY}).items()}
     stored = {name: table.read() for name, table in tables.items() if table.exists}
-    if all(warehouse.table(spec).exists for spec in MARTS.values()):
-        stored["orphan_facts"] = orphans(foreign_key_checks(), read_marts(warehouse))
-    counts = {name: rows.agg(F.count("*")).scalar() for name, rows in stored.items()}
-    staging_failures = sum(result.failures for result in build.checks if result.relation == "staging")
-    return warehouse.spark.range(1, numPartitions=1).select(
-        F.lit(run.run_id).cast("bigint").alias("run_id"),
-        local_time(run.run_at).alias("run_at"),
-        F.lit(build.status).alias("status"),
-        F.lit(staging_failures).cast("bigint").alias("staging_failures"),
-        *(counts.get(name, F.lit(0)).cast("bigint").alias(name) for name in (*_COUNTED, "orphan_facts")),
-        F.from_json(F.lit(dumps([asdict(result) for result in build.checks])), _CHECK_RESULTS).alias("checks"),
-    )
+    if stored.keys() >= MARTS.keys():
+        stored["orphans"] = orphans(foreign_key_checks(), stored)
+    labelled = [stored[name].select(F.lit(column).alias("name")) for column, name in _COUNTED.items() if name in stored]
+    counts = reduce(DataFrame.union, labelled).groupBy("name").count().collect() if labelled else []
+    return dict.fromkeys(_COUNTED, 0) | dict(counts)
+
+
+def _log_entries(spark: SparkSession, builds: Mapping[Run, Build]) -> DataFrame:
+    entries = [
+        {
+            **asdict(run),
+            **asdict(build),
+            **build.stored,
+            "staging_failures": sum(result.failures for result in build.checks if result.relation == "staging"),
+        }
+        for run, build in builds.items()
+    ]
+    schema = StructType.fromDDL(_LOG_SCHEMA)
+    return spark.createDataFrame(pa.Table.from_pylist(entries, to_arrow_schema(schema)), schema)

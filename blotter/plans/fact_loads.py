@@ -17,8 +17,9 @@ from blotter.functions.literals import local_time
 from blotter.operators.compare import differences_by_key
 from blotter.operators.grouping import latest_per_key
 from blotter.operators.merge import SetAside, upsert
+from blotter.operators.schema_changes import conform
 from blotter.plans.layout import FACT, FACT_BY_MONTH
-from blotter.plans.models import fact_rows, stage, with_row_id
+from blotter.plans.models import STAGING_SQL, fact_rows, narrow_to_years, spread_raw, stage, with_row_id
 from blotter.plans.runs import Run, each_download
 from blotter.warehouse import Marks, Table, Warehouse
 
@@ -45,6 +46,12 @@ def offered_rows(raw: DataFrame) -> DataFrame:
     return fact_rows(stage(with_row_id(raw), ["row_id"]), ["row_id"])
 
 
+def _from_time(raw: DataFrame, start: datetime) -> DataFrame:
+    """The raw rows timed at or after ``start``. Earlier years are dropped by the scan, without being parsed."""
+    recent = narrow_to_years(raw, range(start.year, datetime.max.year + 1))
+    return recent.where(F.expr(STAGING_SQL["offense_datetime"]) >= local_time(start))
+
+
 def find_cutoff(fact: Table, lookback: timedelta = LOOKBACK, cap: datetime | None = None) -> datetime:
     """The newest stored time, ignoring any after ``cap``, minus ``lookback``."""
     partitions = None
@@ -73,10 +80,10 @@ def load_fact(
     One stored incident with a mistyped future year would push every later cutoff past all real rows. Passing
     the run's time as ``cap`` prevents that.
     """
-    fact, offered = warehouse.table(FACT), offered_rows(raw)
+    fact = warehouse.table(FACT)
     from_scratch = full_refresh or not fact.exists or "awaits_first_load" in fact.marks
     cutoff = None if from_scratch else find_cutoff(fact, lookback, cap)
-    taken = offered.where(F.col("offense_datetime") >= local_time(cutoff)) if cutoff else offered
+    taken = offered_rows(spread_raw(raw) if from_scratch else _from_time(raw, cutoff))
     log.info("%s: %s", fact.name, f"loading rows from {cutoff} on" if cutoff else "building from scratch")
     order = ["row_id"]
     set_aside = upsert(fact, taken, FACT_KEY, order=order, discard=order, from_scratch=from_scratch, marks=marks)
@@ -142,12 +149,12 @@ def refresh_months(warehouse: Warehouse, raw: DataFrame, lookback: timedelta = L
 
     No ids are matched, so nothing stored is shuffled or even read, apart from the newest month for the cutoff.
     """
-    fact, rows = warehouse.table(FACT_BY_MONTH), fact_rows(stage(raw))
+    fact = warehouse.table(FACT_BY_MONTH)
     if not fact.exists:
-        fact.replace(rows)
+        fact.replace(fact_rows(stage(raw)))
         return
     if not fact.is_partitioned:
         fact.rewrite(fact.read())
     cutoff = find_cutoff(fact, lookback)
-    month_start = local_time(datetime(cutoff.year, cutoff.month, 1))
-    fact.overwrite_partitions(rows.where(F.col("offense_datetime") >= month_start))
+    recent = fact_rows(stage(_from_time(raw, datetime(cutoff.year, cutoff.month, 1))))
+    fact.overwrite_partitions(conform(recent, fact.schema))

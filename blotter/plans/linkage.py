@@ -1,7 +1,7 @@
 """Relating incidents to each other: repeats at an address, and several reports of one event.
 
 One address, such as a records desk, can hold a large part of all incidents. So nothing here pairs up the
-incidents of an address or sorts them in one task.
+incidents of an address or sorts those of a busy one in one task.
 """
 
 from collections.abc import Collection
@@ -15,22 +15,52 @@ from blotter.functions.dates import elapsed, microseconds, time_slot
 from blotter.operators.components import connected_components
 from blotter.operators.joins import lookup
 from blotter.operators.ordering import over_preceding_rows
-from blotter.scratch import materialize
+from blotter.scratch import materialize, materialize_measuring
 
 # Report numbers that only say that none has been issued yet.
 PLACEHOLDER_NUMBERS = ("pending",)
 
+# An address with this many rows is too busy to be sorted in one task.
+BUSY_FROM_ROWS = 500_000
+
 _TIME = "offense_datetime"
 
 
-def repeats_at_address(staged: DataFrame, days: int) -> DataFrame:
+def repeats_at_address(staged: DataFrame, days: int, busy_from: int = BUSY_FROM_ROWS) -> DataFrame:
     """For each record: how many others its address had in the ``days`` before, and when it last had one.
 
-    Each incident raises its address's level by one when it happens and lowers it again ``days`` later. The
-    level just before an incident is the count that is wanted, and it is a running sum.
+    Addresses are counted first. Those with fewer than ``busy_from`` rows get a plain window, which takes a single
+    shuffle. The others take several more, but are spread over as many tasks as they have days.
+    """
+    rows = staged.select("row_id", "street_address", _TIME)
+    sizes = rows.groupBy("street_address").count().dropna()
+    busy, found = materialize_measuring(sizes.where(F.col("count") >= busy_from), "busy", addresses=F.count("*"))
+    if not found["addresses"]:
+        return _repeats_at_quiet_addresses(rows.dropna(), days)
+    quiet = _repeats_at_quiet_addresses(lookup(rows.dropna(), busy, ["street_address"], "left_anti"), days)
+    return quiet.union(_repeats_at_busy_addresses(lookup(rows.dropna(), busy, ["street_address"], "left_semi"), days))
+
+
+def _repeats_at_quiet_addresses(rows: DataFrame, days: int) -> DataFrame:
+    """The difference of two growing frames. A sliding frame would be counted again for every row."""
+    in_time = Window.partitionBy("street_address").orderBy("instant")
+    before = in_time.rangeBetween(Window.unboundedPreceding, -1)
+    long_before = in_time.rangeBetween(Window.unboundedPreceding, -1 - microseconds(timedelta(days)))
+    records = rows.repartition("street_address").distinct()
+    return records.withColumn("instant", time_slot(_TIME, timedelta.resolution)).select(
+        *rows.columns,
+        (F.count("*").over(before) - F.count("*").over(long_before)).alias(f"earlier_{days}d"),
+        F.max(_TIME).over(before).alias("previous_datetime"),
+    )
+
+
+def _repeats_at_busy_addresses(rows: DataFrame, days: int) -> DataFrame:
+    """Each incident raises its address's level by one when it happens, and lowers it again ``days`` later.
+
+    The level just before an incident is the count that is wanted, and it is a running sum over distinct moments.
     """
     moment = ["street_address", _TIME]
-    records = materialize(staged.select("row_id", *moment).dropna(subset=moment).distinct(), "records")
+    records = materialize(rows.distinct(), "records")
     up_and_down = f"stack(2, {_TIME}, 1, {_TIME} + INTERVAL {days} DAYS, -1) AS ({_TIME}, step)"
     steps = records.selectExpr("street_address", up_and_down)
     happened = F.expr(f"max(if(step > 0, {_TIME}, NULL))")

@@ -12,7 +12,7 @@ from blotter.operators.merge import replace_keys
 from blotter.operators.schema_changes import SchemaChangeError, SchemaPolicy
 from blotter.plans.build import dimension_writes
 from blotter.plans.layout import DIM_LOCATION, DIM_OFFENSE, FACT, KEY_CROSSWALK
-from blotter.plans.models import LOCATION, OFFENSE, fact_rows, fact_rows_by_lookup
+from blotter.plans.models import LOCATION, OFFENSE, fact_rows, fact_rows_by_lookup, spread_raw, stage
 from blotter.plans.quality import foreign_key_checks, require
 from blotter.scratch import materialize, scratch_location
 from blotter.session import run_together
@@ -21,11 +21,11 @@ from blotter.warehouse import TableSpec, Warehouse
 log = logging.getLogger(__name__)
 
 
-def build_with_earlier_keys(warehouse: Warehouse, staged: DataFrame) -> None:
+def build_with_earlier_keys(warehouse: Warehouse, raw: DataFrame) -> None:
     """Write both dimensions with the earlier keys, then a fact that takes its keys from the stored dimensions."""
-    run_together(warehouse.spark, *dimension_writes(warehouse, staged, EARLIER_KEYS))
+    run_together(warehouse.spark, *dimension_writes(warehouse, stage(raw), EARLIER_KEYS))
     locations, offenses = warehouse.read(DIM_LOCATION), warehouse.read(DIM_OFFENSE)
-    warehouse.table(FACT).replace(fact_rows_by_lookup(staged, locations, offenses))
+    warehouse.table(FACT).replace(fact_rows_by_lookup(stage(spread_raw(raw)), locations, offenses))
 
 
 def key_crosswalk(staged: DataFrame) -> DataFrame:
@@ -41,17 +41,17 @@ def key_crosswalk(staged: DataFrame) -> DataFrame:
     return crosswalk.agg(F.sum("count").alias("fact_rows"))
 
 
-def migrate_keys(warehouse: Warehouse, staged: DataFrame) -> None:
+def migrate_keys(warehouse: Warehouse, raw: DataFrame) -> None:
     """Store the crosswalk, rewrite dimensions and fact with the current keys, and verify that all keys resolve.
 
-    The fact is keyed again from ``staged`` rather than translated through the crosswalk. An earlier key that
-    two natural keys shared has two successors, and only the staged row tells which one is meant.
+    The fact is keyed again from ``raw`` rather than translated through the crosswalk. An earlier key that
+    two natural keys shared has two successors, and only the raw row tells which one is meant.
     """
     run_together(
         warehouse.spark,
-        lambda: warehouse.table(FACT).replace(fact_rows(staged)),
-        lambda: warehouse.table(KEY_CROSSWALK).replace(key_crosswalk(staged)),
-        *dimension_writes(warehouse, staged),
+        lambda: warehouse.table(FACT).replace(fact_rows(stage(spread_raw(raw)))),
+        lambda: warehouse.table(KEY_CROSSWALK).replace(key_crosswalk(stage(raw))),
+        *dimension_writes(warehouse, stage(raw)),
     )
     stored = {"fact": FACT, "dim_location": DIM_LOCATION, "dim_offense": DIM_OFFENSE}
     relations = {name: warehouse.read(spec) for name, spec in stored.items()}

@@ -12,6 +12,7 @@ from blotter.functions.cleaning import clean_text_sql, number_sql, timestamp_sql
 from blotter.functions.dates import date_key
 from blotter.functions.literals import column_named
 from blotter.operators.dimensions import Dimension
+from blotter.operators.planning import spread_if_small
 from blotter.sources.inputs import CREATED_AT_FIELD, INCIDENT_FIELDS, RECORD_ID_FIELD
 
 LOCATION = Dimension("location", ("ward", "precinct", "council_district"))
@@ -45,6 +46,11 @@ FACT_COLUMNS = (
 )
 
 
+def spread_raw(raw: DataFrame) -> DataFrame:
+    """``raw`` in enough tasks to stage and write all its columns in parallel. A large table is left as it is."""
+    return spread_if_small(raw, by="incident_number")
+
+
 def with_row_id(raw: DataFrame) -> DataFrame:
     """``raw`` with a ``row_id``, which copies of a record share and which is greater for later filings.
 

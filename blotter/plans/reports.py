@@ -15,7 +15,7 @@ from blotter.functions.dates import in_years
 from blotter.operators.grouping import top_rows, with_share
 from blotter.operators.ordering import number_rows
 from blotter.plans.layout import DIM_DATE, DIM_LOCATION, DIM_OFFENSE, FACT
-from blotter.plans.models import LOCATION, OFFENSE, STAGING_SQL, fact_rows, join_star, stage
+from blotter.plans.models import LOCATION, OFFENSE, STAGING_SQL, fact_rows, join_star, spread_raw, stage
 from blotter.scratch import materialize
 from blotter.session import run_together
 from blotter.warehouse import Warehouse
@@ -161,18 +161,15 @@ def top_addresses(staged: DataFrame, limit: int) -> DataFrame:
 
 
 def sorted_extract(raw: DataFrame, dates: DataFrame) -> DataFrame:
-    """Number the star rows that have a calendar row: latest year first, then by precinct and category.
-
-    ``raw`` must be read from files. A row's place in its file spreads masses of equal rows over many tasks.
-    """
-    staged = stage(raw, ["_metadata.row_index AS file_position"])
+    """Number the star rows that have a calendar row: latest year first, then by precinct and category."""
+    staged = stage(raw)
     # Written down, the dimensions have a known size, and the fact is not shuffled if they are small.
     locations, offenses = run_together(
         raw.sparkSession,
         lambda: materialize(LOCATION.build(staged), "locations"),
         lambda: materialize(OFFENSE.build(staged), "offenses"),
     )
-    star = join_star(fact_rows(staged, ["file_position"]), dates, locations, offenses, undated=False)
+    star = join_star(fact_rows(stage(spread_raw(raw))), dates, locations, offenses, undated=False)
     directions = {
         "year": F.desc_nulls_last,
         "precinct": F.asc_nulls_last,
@@ -181,4 +178,4 @@ def sorted_extract(raw: DataFrame, dates: DataFrame) -> DataFrame:
         "incident_id": F.asc_nulls_last,
     }
     order = [direction(name) for name, direction in directions.items()]
-    return number_rows(star.select(*directions, "file_position"), order, "position", spread="file_position")
+    return number_rows(star.select(*directions), order, "position")

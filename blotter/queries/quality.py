@@ -10,7 +10,7 @@ from blotter.operators.compare import compare_counts
 from blotter.plans import quality
 from blotter.plans.build import build_star, checked_relations
 from blotter.plans.layout import FACT, RAW
-from blotter.plans.models import LOCATION, OFFENSE, fact_rows, stage
+from blotter.plans.models import LOCATION, OFFENSE, fact_rows, spread_raw, stage
 from blotter.plans.runs import first_and_last_download
 from blotter.plans.transfer import transfer_raw
 from blotter.queries.common import (
@@ -98,7 +98,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         lambda: transfer_raw(raw, scratch_location(spark, "stage"), warehouse),
-        lambda: warehouse.table(FACT).replace(fact_rows(stage(raw))),
+        lambda: warehouse.table(FACT).replace(fact_rows(stage(spread_raw(raw)))),
     )
     fact = warehouse.read(FACT)
     return compare_counts(
@@ -115,9 +115,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each record when the faulty ones were quarantined and the rest published."""
-    judged = quality.publish_with_quarantine(Warehouse.temporary(spark), read_raw(spark, data_dir), TODAY)
-    staged = stage(judged, ["row_id", "outcome", "copies"])
-    return staged.select("row_id", "incident_id", "offense_date", "outcome", "copies")
+    return quality.publish_with_quarantine(Warehouse.temporary(spark), read_raw(spark, data_dir), TODAY)
 
 
 def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from blotter.queries.common import (
     read_downloads,
     read_raw,
     read_staged,
+    read_staged_spread,
     warehouse_on_raw,
 )
 from blotter.scratch import scratch_location
@@ -33,7 +34,7 @@ def _stored(spec: TableSpec, rows: DataFrame) -> DataFrame:
 
 def stage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw incident, typed and cleaned."""
-    return read_staged(spark, data_dir)
+    return read_staged_spread(spark, data_dir)
 
 
 def calendar_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,20 +67,20 @@ def sequential_offense_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after a full build: one row per raw row."""
-    return _stored(FACT, fact_rows(read_staged(spark, data_dir)))
+    return _stored(FACT, fact_rows(read_staged_spread(spark, data_dir)))
 
 
 def fact_by_dimension_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with the earlier keys, looked up in the stored dimensions."""
     warehouse = Warehouse.temporary(spark)
-    build_with_earlier_keys(warehouse, read_staged(spark, data_dir))
+    build_with_earlier_keys(warehouse, read_raw(spark, data_dir))
     return warehouse.read(FACT)
 
 
 def surrogate_key_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crosswalk from earlier to current keys that a migration of the star leaves for its consumers."""
     warehouse = Warehouse.temporary(spark)
-    migrate_keys(warehouse, read_staged(spark, data_dir))
+    migrate_keys(warehouse, read_raw(spark, data_dir))
     return warehouse.read(KEY_CROSSWALK)
 
 

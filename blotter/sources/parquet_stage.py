@@ -3,15 +3,15 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from blotter.functions.literals import column_named
-from blotter.operators.conversion import Conversion, convert_or_reject
+from blotter.operators.conversion import convert_or_reject
 from blotter.operators.schema_changes import conform
 from blotter.warehouse import Table
 
@@ -34,6 +34,11 @@ def export_rows(rows: DataFrame, stage: str) -> str:
     return location
 
 
+def _try_cast_sql(wanted: DataType, value: str) -> str:
+    type_sql = StructType().add("value", wanted).toDDL().removeprefix("value ")
+    return f"try_cast({value} AS {type_sql})"
+
+
 class ParquetStage:
     """Parquet files whose columns may differ in number, order and case.
 
@@ -59,20 +64,21 @@ class ParquetStage:
 
         With ``replace``, the table takes the files' columns and rows in one step, so it is never seen empty.
         """
-        schema = self.schema if replace else table.read().schema
+        schema = self.schema if replace else table.schema
         types = {field.name.lower(): field.dataType for field in schema}
         loadable, rejected = [], []
         for source in self._sources:
             conversions = {
-                field.name: Conversion(column_named(field.name), column_named(field.name).try_cast(wanted))
+                field.name: partial(_try_cast_sql, wanted)
                 for field in source.schema
                 if (wanted := types.get(field.name.lower(), field.dataType)) != field.dataType
             }
-            good, bad = convert_or_reject(source, conversions)
-            loadable.append(conform(good, schema))
+            good = source
             if conversions:
+                good, bad = convert_or_reject(source, conversions)
                 whole_row = F.to_json(F.struct(*map(column_named, source.columns)))
                 rejected.append(bad.select("bad_column", whole_row.alias("row")))
+            loadable.append(conform(good, schema))
 
         rows = reduce(DataFrame.union, loadable)
         loaded = table.replace(rows) if replace else table.append(rows)

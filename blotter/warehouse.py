@@ -21,8 +21,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.functions.literals import sql_string
+from blotter.operators.planning import source_bytes
 from blotter.scratch import scratch_location
 from blotter.sources import files
 
@@ -30,7 +32,6 @@ from blotter.sources import files
 PARTITION_FROM_BYTES = 4 << 30
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_UNKNOWN_SIZE = 2**63 - 1
 
 Marks = Mapping[str, Any]
 PartitionValues = Collection[int | None]
@@ -155,6 +156,10 @@ class Table:
     def marks(self) -> Marks:
         return self._release.marks if self._release else {}
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self._published().schema)
+
     @property
     def is_partitioned(self) -> bool:
         return self.exists and self._release.partitioning is not None
@@ -166,9 +171,7 @@ class Table:
 
     def read(self, partitions: PartitionValues | None = None) -> DataFrame:
         """All rows, or those of some partitions. Later writes don't change the returned rows."""
-        if not self.exists:
-            raise FileNotFoundError(f"{self.name} has not been built in {self.warehouse.root}")
-        return self.spark.read.schema(self._release.schema).parquet(*self._folders_of(partitions))
+        return self.spark.read.schema(self._published().schema).parquet(*self._folders_of(partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[int | None] | None:
         """The partitions that ``rows`` fall in. For a table in one piece that is None, meaning all of it."""
@@ -228,7 +231,7 @@ class Table:
 
         The name is a view on an external table, so readers switch from one release to the next at once.
         """
-        release = self._release
+        release = self._published()
         external = f"{self.name}__{release.tag}"
         create = f"CREATE TABLE IF NOT EXISTS {external} ({release.schema}) USING parquet"
         self.warehouse.create_namespace(self.spec.name)
@@ -247,6 +250,11 @@ class Table:
             self.spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(clauses)}")
         self.warehouse.create_view(self.spec.name, f"SELECT * EXCEPT (_folder_no) FROM {external}")
 
+    def _published(self) -> Release:
+        if not self.exists:
+            raise FileNotFoundError(f"{self.name} has not been built in {self.warehouse.root}")
+        return self._release
+
     def _note(self, number: int) -> str:
         return f"{self.location}/releases/{number:08d}.json"
 
@@ -262,14 +270,14 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         if not self.exists:
             return rows
-        stored = self.read(()).schema
+        stored = self.schema
         if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, stored.names)):
             raise ValueError(f"{self.name} has the columns {stored.names}, not {rows.columns}")
         return rows.to(stored)
 
     def _choose_partitioning(self, rows: DataFrame) -> Partitioning | None:
         wanted = self.spec.partitioning
-        if wanted and (wanted.always or _source_bytes(rows) >= self.warehouse.partition_from_bytes):
+        if wanted and (wanted.always or source_bytes(rows) >= self.warehouse.partition_from_bytes):
             return wanted
         return None
 
@@ -307,10 +315,3 @@ class Table:
 def _partition_clause(values: Mapping[str, int | None], folder: str) -> str:
     pairs = ", ".join(f"{column} = {'NULL' if value is None else value}" for column, value in values.items())
     return f"PARTITION ({pairs}) LOCATION {sql_string(folder)}"
-
-
-def _source_bytes(rows: DataFrame) -> int:
-    """The size of the largest source that ``rows`` is read from, as far as the planner knows it."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size())]
-    return max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)

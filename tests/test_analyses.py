@@ -160,12 +160,13 @@ def test_the_forecast_is_no_worse_than_repeating_last_year(spark, data_dir, awkw
 
 def test_the_forecast_continues_trend_and_season_and_never_sees_its_year(spark):
     past = [("p", at(f"{year}-07-04").date()) for year in range(2020, 2025) for _ in range(3 * (year - 2019))]
-    forecasts = [
-        dict(result.select("month_num", "forecast_incidents").collect())
-        for rows in (past, [*past, ("p", at("2025-01-01").date()), ("new", at("2025-01-01").date())])
-        for result in [predictions.forecast_months(frame("precinct string, offense_date date", *rows), range(2020, 2025))]
-    ]
-    assert forecasts[0] == forecasts[1] == pytest.approx({month: 18 * (month == 7) for month in range(1, 13)})
+    later = [(precinct, at("2025-01-01").date()) for precinct in ("p", "new")]
+
+    def forecast(rows):
+        result = predictions.forecast_months(frame("precinct string, offense_date date", *rows), range(2020, 2025))
+        return dict(result.select("month_num", "forecast_incidents").collect())
+
+    assert forecast(past) == forecast(past + later) == pytest.approx({**dict.fromkeys(range(1, 13), 0), 7: 18})
 
 
 def test_slips_and_rewordings_are_merged_but_different_offenses_are_not(spark):
@@ -179,7 +180,8 @@ def test_slips_and_rewordings_are_merged_but_different_offenses_are_not(spark):
     after = ["theft of pedal cycle"] * 3 + ["auto burglary"] * 3 + ["arson"] * 6
     downloads = frame(
         "run_at timestamp_ntz, row_id bigint, offense_description string",
-        *((at(day), *row) for day, state in (("2023-01-01", before), ("2023-02-01", after)) for row in enumerate(state)),
+        *((at("2023-01-01"), *row) for row in enumerate(before)),
+        *((at("2023-02-01"), *row) for row in enumerate(after)),
     )
     assert bag(wording.consolidate_wordings(staged, downloads).drop("records")) == bag(
         [

@@ -73,10 +73,10 @@ def test_gated_builds_go_on_wherever_they_stopped(spark, large_warehouse, awkwar
 
 def test_a_migration_separates_natural_keys_that_shared_an_earlier_key(warehouse):
     rows = [incident(1, "a", ward="a|b", precinct="c"), incident(2, "b", ward="a", precinct="b|c")]
-    staged = stage(frame("raw_incidents", *rows))
-    build_with_earlier_keys(warehouse, staged)
+    colliding = frame("raw_incidents", *rows)
+    build_with_earlier_keys(warehouse, colliding)
     (shared,) = {row.location_key for row in warehouse.read(FACT).collect()}
-    migrate_keys(warehouse, staged)
-    assert bag(warehouse.read(FACT)) == bag(fact_rows(staged))
+    migrate_keys(warehouse, colliding)
+    assert bag(warehouse.read(FACT)) == bag(fact_rows(stage(colliding)))
     successors = warehouse.read(KEY_CROSSWALK).where(f"old_key = '{shared}'").select("new_key")
     assert bag(successors) == bag(warehouse.read(FACT).select("location_key").distinct()) and successors.count() == 2

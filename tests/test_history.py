@@ -44,7 +44,8 @@ def test_versions_open_and_close_as_values_change(warehouse):
     assert versions.where("scd_id RLIKE '^[0-9a-f]{32}$'").select("scd_id").distinct().count() == 8
     assert history.versions_at(versions, T2).where("id = 'x'").first().kind == "property"
 
-    events = frame("id string, time timestamp_ntz", ("x", T2), ("x", T2), ("x", at("2022-01-01")), ("x", None), (None, T2))
+    unmatched = [("x", at("2022-01-01")), ("x", None), (None, T2)]
+    events = frame("id string, time timestamp_ntz", ("x", T2), ("x", T2), *unmatched)
     joined = history.join_as_of(events, versions, ["id"], "time")
     assert bag(joined.select("kind")) == bag([("property",)] * 2 + [(None,)] * 3)
 

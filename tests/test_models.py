@@ -1,8 +1,10 @@
 """Staging, surrogate keys, dimensions and the calendar."""
 
+import re
 import sys
 import unicodedata
-from datetime import date, timedelta
+from contextlib import suppress
+from datetime import date, datetime, timedelta
 
 import pytest
 from hypothesis import given, settings
@@ -47,9 +49,23 @@ def test_unreadable_and_impossible_times_are_null():
     assert staged_values("offense_date", texts, "offense_datetime") == dict.fromkeys(texts)
 
 
+def test_near_misses_of_the_usual_time_format_are_read_strictly():
+    usual, characters = "2021-03-09T08:05:07.000", "019-/T :.+Zé\t"
+    shorter = [usual[:place] + usual[place + 1 :] for place in range(len(usual))]
+    texts = sorted({text[:place] + new + text[place:] for text in shorter for place in range(23) for new in characters})
+
+    def strictly(text):
+        parts = re.fullmatch(r" *(\d{4})[-/](\d\d?)[-/](\d\d?)[T ](\d\d):(\d\d):(\d\d)\.(\d+) *", text)
+        with suppress(ValueError):
+            return parts and datetime(*map(int, parts.groups()[:6]), int(parts[7].ljust(6, "0")))
+
+    assert staged_values("offense_date", texts, "offense_datetime") == {text: strictly(text) for text in texts}
+
+
 def test_coordinates_are_finite_decimals_other_than_zero():
     expected = {"35.1": 35.1, " -90.25 ": -90.25, "+.5": 0.5, "5.": 5.0, "417E-1": 41.7, "999": 999.0}
     expected |= dict.fromkeys([None, "", "0", "-0.0", "0e5", "n/a", "41,7", "1.5d", "1_0", "NaN", "inf", "1e999", "."])
+    expected |= dict.fromkeys(["-", "e", "1e", "1 1", "- 1", "1.2.3", "--1", "1\n", "0x1p3", " "])
     assert staged_values("latitude", expected) == expected
     assert staged_values("latitude", ["0"], "longitude") == {"0": -101.5}
 

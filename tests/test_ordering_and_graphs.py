@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from blotter.operators import components
 from blotter.operators.ordering import number_rows, over_preceding_rows
+from blotter.plans.linkage import repeats_at_address
+from blotter.queries.common import read_staged
+from blotter.queries.statements import statement
 from tests.builders import at, frame, settings
-from tests.comparison import bag
+from tests.comparison import assert_matches_sql, bag
 
 
 @pytest.fixture(autouse=True)
@@ -19,8 +22,8 @@ def many_partitions(spark):
 
 
 def test_numbers_run_on_across_partitions_and_through_ties(spark):
-    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 500, nullif(id * 37 % 1000, 1)) AS value")
-    numbered = sorted(number_rows(rows, [F.desc_nulls_last("value")], "position", spread="id").collect())
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 500, nullif(id * 37 % 1000, 1)) AS value")
+    numbered = sorted(number_rows(rows, [F.desc_nulls_last("value")], "position").collect())
     values = sorted((row.value for row in rows.collect()), key=lambda value: (value is None, -(value or 0)))
     assert numbered == list(enumerate(values, 1))
 
@@ -39,6 +42,12 @@ def test_running_aggregates_carry_over_between_days(newest_first):
     assert bag(over_preceding_rows(table, ["key"], "time", wanted, newest_first)) == bag(expected)
 
 
+@pytest.mark.parametrize("busy_from", [1, 50])
+def test_busy_addresses_get_the_same_repeat_counts_as_quiet_ones(spark, awkward_tables, busy_from):
+    repeats = repeats_at_address(read_staged(spark, awkward_tables, "row_id"), 30, busy_from)
+    assert_matches_sql(repeats, statement("repeat_address_incidents"), awkward_tables)
+
+
 def flooded(edges):
     edges = [edge for edge in edges if edge[0] != edge[1]]
     labels = {node: node for edge in edges for node in edge}

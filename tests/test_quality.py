@@ -35,7 +35,7 @@ def test_counted_failures_are_the_listed_violations(relations):
         checks.not_future("child", "day", date(2020, 1, 1)): 2,
         checks.not_future("child", "day"): 1,
         checks.rule("child", "short", F.length("id") < 1): 2,
-        checks.no_rows("child", "doubled", lambda tables: tables["child"].join(tables["parent"], F.expr("id = code"))): 4,
+        checks.no_rows("child", "doubled", lambda rows: rows["child"].join(rows["parent"], F.expr("id = code"))): 4,
     }
     results = checks.run_checks(list(expected), relations)
     assert [result.failures for result in results] == list(expected.values())
@@ -65,7 +65,8 @@ def test_differing_rows_counts_repeats_and_equates_nulls(spark):
 
 
 def test_quarantine_stores_each_record_once_on_one_side(warehouse):
-    rows = [incident(1, "a"), incident(2, "a"), incident(3, "a", "junk"), incident(4, None), incident(5, "b", "2202-1-1")]
+    rows = [incident(1, "a"), incident(2, "a"), incident(3, "a", "junk")]
+    rows += [incident(4, None), incident(5, "b", "2202-1-1")]
     quality.publish_with_quarantine(warehouse, frame("raw_incidents", *rows, *rows))
     assert warehouse.read(FACT).select("incident_id").collect() == [("a",)]
     assert bag(warehouse.read(QUARANTINE).select("row_id", "offense_category", "outcome", "copies")) == bag(

@@ -48,7 +48,8 @@ def test_a_stopped_write_changes_neither_rows_nor_marks(warehouse):
     with stopped_before_publishing(PLAIN):
         warehouse.table(PLAIN).replace(numbers(2), {"step": 2})
     with pytest.raises(Exception, match="halfway"):
-        warehouse.table(PLAIN).replace(warehouse.spark.range(8).selectExpr("if(id < 7, 0, raise_error('halfway')) AS n"))
+        failing = warehouse.spark.range(8).selectExpr("if(id < 7, 0, raise_error('halfway')) AS n")
+        warehouse.table(PLAIN).replace(failing)
     assert_holds(warehouse, PLAIN, 1)
     assert warehouse.table(PLAIN).marks == {"step": 1}
 
