@@ -38,11 +38,6 @@ def calendar_attributes(day: Column) -> list[Column]:
     ]
 
 
-def in_years(day: str | Column, years: range) -> Column:
-    """Whether ``day`` lies in one of ``years``. Unlike two comparisons, this parses a staged date only once."""
-    return F.year(day).isin(list(years))
-
-
 def microseconds(span: timedelta) -> int:
     """``span`` in the unit of `elapsed`."""
     return span // _MICROSECOND

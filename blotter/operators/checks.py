@@ -131,7 +131,8 @@ def no_rows(relation: str, name: str, query: Callable[[Relations], DataFrame], s
 def broken_rules(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Each row once per check that it fails, with ``rule_name``, ``column_name`` and ``severity``; one scan."""
     failed = [F.when(check.broken, F.expr(_describe(check, rule_name=sql_string(check.name)))) for check in checks]
-    listed = rows.select("*", F.explode(F.array(*failed)).alias("_check")).where(F.col("_check").isNotNull())
+    listed = rows.withColumn("_checks", F.array(*failed)).withColumn("_check", F.explode_outer("_checks"))
+    listed = listed.where(F.col("_check").isNotNull())
     return listed.select(*rows.columns, "_check.rule_name", "_check.column_name", "_check.severity")
 
 

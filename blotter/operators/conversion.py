@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.literals import sql_name
-from blotter.operators.planning import with_columns_once
+from blotter.operators.planning import computed_once
 
 # Takes the SQL for a value and returns the SQL for the converted value, which is null if it doesn't convert.
 Conversion = Callable[[str], str]
@@ -22,8 +22,10 @@ def convert_or_reject(
     """
     given = {name: f"_given_{number}" for number, name in enumerate(conversions)}
     typed = {name: f"_typed_{number}" for number, name in enumerate(conversions)}
-    prepared = with_columns_once(rows, {given[name]: F.expr(prepare(sql_name(name))) for name in conversions})
-    both = with_columns_once(prepared, {typed[name]: F.expr(sql(given[name])) for name, sql in conversions.items()})
+    prepared = rows.withColumns({given[name]: F.expr(prepare(sql_name(name))) for name in conversions})
+    prepared = computed_once(prepared, *given.values())
+    both = prepared.withColumns({typed[name]: F.expr(sql(given[name])) for name, sql in conversions.items()})
+    both = computed_once(both, *typed.values())
     bad_column = F.coalesce(*(F.when(F.isnotnull(given[name]) & F.isnull(typed[name]), name) for name in conversions))
 
     converted = both.where(bad_column.isNull()).withColumns({name: F.col(typed[name]) for name in conversions})

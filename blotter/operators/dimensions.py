@@ -42,5 +42,5 @@ class Dimension:
     def collisions(self, rows: DataFrame) -> DataFrame:
         """The natural keys in ``rows`` that share a surrogate key, each with its ``source_rows``."""
         members = rows.groupBy(*self.natural_key).agg(F.count("*").alias("source_rows")).select(self.key(), "*")
-        shared = members.groupBy(self.key_name).count().where(F.col("count") > 1)
-        return members.join(shared, self.key_name, "left_semi")
+        keys = members.groupBy(self.key_name).agg(F.sum("source_rows").alias("_rows_of_key"))
+        return members.join(keys, self.key_name).where("source_rows < _rows_of_key").drop("_rows_of_key")

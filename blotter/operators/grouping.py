@@ -42,10 +42,10 @@ def top_rows(rows: DataFrame, order: Sequence[str | Column], limit: int, within:
 
     Either way Spark applies the limit in every task before it shuffles.
     """
-    if not within:
-        rows = rows.orderBy(*order).limit(limit)
-    ranking = Window.partitionBy(*within).orderBy(*order)
-    return rows.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= limit)
+    position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    if within:
+        return rows.withColumn("position", position).where(F.col("position") <= limit)
+    return rows.orderBy(*order).limit(limit).withColumn("position", position)
 
 
 def with_share(rows: DataFrame, whole: DataFrame, within: Sequence[str], measure: str, name: str) -> DataFrame:

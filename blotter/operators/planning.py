@@ -1,9 +1,8 @@
 """Small nudges to how Spark runs a plan. None of them changes a result."""
 
-from collections.abc import Mapping
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from blotter.functions.literals import sql_name
 
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -25,10 +24,12 @@ def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
     return rows.repartition(size // _BYTES_PER_SPREAD_TASK, by) if size in _FEW_ROW_GROUPS else rows
 
 
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """``rows``, with the named, costly columns computed once per row however they are filtered afterwards.
 
     Spark pushes a filter below a projection by copying the column's expression into it, once for every mention.
     It doesn't do that to a generator, so the values pass through one that yields a single row.
     """
-    return rows.withColumns(dict(columns)).select(rows["*"], F.inline(F.array(F.struct(*columns))))
+    others = [sql_name(name) for name in rows.columns if name not in names]
+    generated = rows.selectExpr(*others, f"inline(array(struct({', '.join(map(sql_name, names))})))")
+    return generated.selectExpr(*map(sql_name, rows.columns))

@@ -26,7 +26,16 @@ from blotter.plans.layout import (
     RAW,
     STAGING_VIEW,
 )
-from blotter.plans.models import LOCATION, OFFENSE, fact_rows, join_star, spread_raw, stage, staging_columns
+from blotter.plans.models import (
+    LOCATION,
+    OFFENSE,
+    dimension_rows,
+    fact_rows,
+    join_star,
+    spread_raw,
+    stage,
+    staging_columns,
+)
 from blotter.plans.quality import foreign_key_checks, mart_checks, staging_checks
 from blotter.plans.runs import Run, list_runs
 from blotter.plans.snapshots import snapshot_offenses
@@ -90,11 +99,11 @@ def read_star(warehouse: Warehouse) -> DataFrame:
     return join_star(marts["fact"], marts["dim_date"], marts["dim_location"], marts["dim_offense"])
 
 
-def dimension_writes(warehouse: Warehouse, staged: DataFrame, form: KeyForm = CURRENT_KEYS) -> list[Callable[[], int]]:
+def dimension_writes(warehouse: Warehouse, raw: DataFrame, form: KeyForm = CURRENT_KEYS) -> list[Callable[[], int]]:
     """The independent jobs that rebuild the location and offense dimensions."""
     return [
-        lambda: warehouse.table(DIM_LOCATION).replace(LOCATION.build(staged, form)),
-        lambda: warehouse.table(DIM_OFFENSE).replace(OFFENSE.build(staged, form)),
+        lambda: warehouse.table(DIM_LOCATION).replace(dimension_rows(LOCATION, raw, form)),
+        lambda: warehouse.table(DIM_OFFENSE).replace(dimension_rows(OFFENSE, raw, form)),
     ]
 
 
@@ -106,7 +115,7 @@ def build_star(warehouse: Warehouse, calendar: DataFrame, carry: Sequence[str] =
         warehouse.spark,
         lambda: warehouse.table(FACT).replace(fact_rows(stage(spread_raw(raw), carry), carry)),
         lambda: warehouse.table(DIM_DATE).replace(calendar),
-        *dimension_writes(warehouse, stage(raw)),
+        *dimension_writes(warehouse, raw),
     )
 
 
@@ -183,7 +192,7 @@ def _admit(warehouse: Warehouse, download: DataFrame | None, today: date) -> tup
 
 def _publish(warehouse: Warehouse, calendar: DataFrame | None, run: Run) -> None:
     raw = warehouse.read(RAW)
-    jobs = [lambda: snapshot_offenses(warehouse, raw, run.run_at), *dimension_writes(warehouse, stage(raw))]
+    jobs = [lambda: snapshot_offenses(warehouse, raw, run.run_at), *dimension_writes(warehouse, raw)]
     if calendar is not None:
         jobs.append(lambda: warehouse.table(DIM_DATE).replace(calendar))
     if not run.is_applied_to(warehouse.table(FACT)):

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import in_years
+from blotter.plans.models import dated_in
 from blotter.plans.quality import lateness
 
 # 2**14 registers give a standard error of 0.8%.
@@ -21,7 +21,7 @@ _MERGE_GROUPS = 256
 
 def distinct_addresses(staged: DataFrame, years: range) -> DataFrame:
     """Estimated distinct addresses per precinct and year, and with a null year over all of them."""
-    rows = staged.dropna(subset=["precinct", "street_address"]).where(in_years("offense_date", years))
+    rows = dated_in(staged, years).dropna(subset=["precinct", "street_address"])
     yearly = rows.groupBy("precinct", F.year("offense_date").alias("year")).agg(
         F.count("*").alias("incidents"), F.hll_sketch_agg("street_address", _HLL_LOG_REGISTERS).alias("sketch")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from blotter.functions.literals import local_time
 from blotter.operators.compare import differences_by_key
 from blotter.operators.grouping import latest_per_key
+from blotter.operators.joins import lookup
 from blotter.operators.merge import SetAside, upsert
 from blotter.operators.schema_changes import conform
 from blotter.plans.layout import FACT, FACT_BY_MONTH
@@ -128,7 +129,7 @@ def missed_rows(extracts: DataFrame, loads: Mapping[Run, FactLoad]) -> DataFrame
         if load.cutoff:
             offered = run.download(records).dropna(subset="incident_id").withColumn("cutoff", local_time(load.cutoff))
             left_behind = offered.where(F.coalesce(time < F.col("cutoff"), F.lit(True)))
-            missed = missed.unionByName(left_behind.join(load.fact_after, "incident_id", "left_anti"))
+            missed = missed.unionByName(lookup(left_behind, load.fact_after, FACT_KEY, "left_anti"))
     return missed.distinct().withColumn("reason", F.when(time.isNull(), "no_time").otherwise("before_cutoff"))
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import cell_index, on_the_globe
+from blotter.functions.geo import cell_index
 from blotter.operators.clustering import assign, fit_centres
 from blotter.operators.components import connected_components
 from blotter.operators.joins import lookup
+from blotter.plans.models import located
 from blotter.scratch import materialize, materialize_measuring
 
 CELLS_PER_DEGREE = 256
@@ -17,7 +18,7 @@ _LATER_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 def _in_cells(staged: DataFrame, cells_per_degree: int) -> DataFrame:
     cells = {"cell_y": cell_index("latitude", cells_per_degree), "cell_x": cell_index("longitude", cells_per_degree)}
-    return staged.where(on_the_globe()).withColumns(cells)
+    return located(staged).withColumns(cells)
 
 
 def density_grid(staged: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
@@ -63,7 +64,7 @@ def hotspots(staged: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE, times_
 
 def activity_centres(staged: DataFrame, count: int, tolerance: float = 0.001) -> DataFrame:
     """``count`` k-means centres of all located incidents, each with its incidents and their squared distances."""
-    points = materialize(staged.where(on_the_globe()).select("latitude", "longitude"), "points")
+    points = materialize(located(staged).select("latitude", "longitude"), "points")
     centres = fit_centres(points, count, tolerance)
     clusters = assign(points, centres).groupBy("centre_no")
     clusters = clusters.agg(F.count("*").alias("incidents"), F.sum("squared_distance").alias("squared_distance"))

@@ -23,6 +23,7 @@ PLACEHOLDER_NUMBERS = ("pending",)
 # An address with this many rows is too busy to be sorted in one task.
 BUSY_FROM_ROWS = 500_000
 
+_SLOTS_PER_BLOCK = 4096
 _TIME = "offense_datetime"
 
 
@@ -99,10 +100,11 @@ def duplicate_groups(
     by_burst = lookup(placed, _bursts(placed, gap), slot, "inner")
 
     sets = by_number.select("row_id", "leader").union(by_burst.select("row_id", "leader"))
-    members = sets.groupBy("row_id").agg(F.min("leader").alias("node"), F.max("leader").alias("other"))
+    # A record has at most three leaders: of its number, of its burst, and of that burst's part in the next block.
+    members = sets.groupBy("row_id").agg(F.min("leader").alias("node"), F.collect_set("leader").alias("leaders"))
     members = materialize(members, "members")
 
-    labelled = lookup(members, connected_components(members.select("node", "other")), ["node"])
+    labelled = lookup(members, connected_components(members.select("node", F.explode("leaders"))), ["node"])
     grouped = labelled.select("row_id", F.coalesce("component", "node").alias("group_id"))
     return lookup(grouped, grouped.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"])
 
@@ -111,7 +113,8 @@ def _bursts(placed: DataFrame, gap: timedelta) -> DataFrame:
     """The ``leader`` of the burst that each occupied time slot belongs to, for bursts of several records.
 
     Slots are ``gap`` wide, so all records of one slot are linked, and it is enough to compare the ends of
-    successive slots. The windows see one row per slot, however many records it holds.
+    successive slots. A window sees one row per slot of one block of time. The last slot of a block is also the
+    first of the next, so the parts of a longer burst share records and end up in one group.
     """
     place = ["street_address", "offense_description"]
     slots = placed.groupBy(*place, "slot").agg(
@@ -120,10 +123,12 @@ def _bursts(placed: DataFrame, gap: timedelta) -> DataFrame:
         F.min("row_id").alias("first"),
         F.max("row_id").alias("last"),
     )
-    in_time = Window.partitionBy(*place).orderBy("slot")
+    blocks = f"sequence(slot div {_SLOTS_PER_BLOCK}, (slot + 1) div {_SLOTS_PER_BLOCK})"
+    slots = slots.withColumn("block", F.explode(F.expr(blocks)))
+    in_time = Window.partitionBy(*place, "block").orderBy("slot")
     after_a_pause = elapsed(F.lag("ends").over(in_time), "begins") > microseconds(gap)
     numbered = slots.withColumn("pause", after_a_pause).withColumn("burst", F.count_if("pause").over(in_time))
-    burst = Window.partitionBy(*place, "burst")
+    burst = Window.partitionBy(*place, "block", "burst")
     extremes = [F.min("first").over(burst).alias("leader"), F.max("last").over(burst).alias("last")]
     bursts = numbered.select(*place, "slot", *extremes)
     return bursts.where("leader < last")

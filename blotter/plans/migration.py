@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 def build_with_earlier_keys(warehouse: Warehouse, raw: DataFrame) -> None:
     """Write both dimensions with the earlier keys, then a fact that takes its keys from the stored dimensions."""
-    run_together(warehouse.spark, *dimension_writes(warehouse, stage(raw), EARLIER_KEYS))
+    run_together(warehouse.spark, *dimension_writes(warehouse, raw, EARLIER_KEYS))
     locations, offenses = warehouse.read(DIM_LOCATION), warehouse.read(DIM_OFFENSE)
     warehouse.table(FACT).replace(fact_rows_by_lookup(stage(spread_raw(raw)), locations, offenses))
 
@@ -51,7 +51,7 @@ def migrate_keys(warehouse: Warehouse, raw: DataFrame) -> None:
         warehouse.spark,
         lambda: warehouse.table(FACT).replace(fact_rows(stage(spread_raw(raw)))),
         lambda: warehouse.table(KEY_CROSSWALK).replace(key_crosswalk(stage(raw))),
-        *dimension_writes(warehouse, stage(raw)),
+        *dimension_writes(warehouse, raw),
     )
     stored = {"fact": FACT, "dim_location": DIM_LOCATION, "dim_offense": DIM_OFFENSE}
     relations = {name: warehouse.read(spec) for name, spec in stored.items()}

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from blotter.functions.cleaning import clean_text_sql, number_sql, timestamp_sql
 from blotter.functions.dates import date_key
+from blotter.functions.geo import on_the_globe
+from blotter.functions.keys import CURRENT_KEYS, KeyForm
 from blotter.functions.literals import column_named
 from blotter.operators.dimensions import Dimension
-from blotter.operators.planning import spread_if_small
+from blotter.operators.planning import computed_once, spread_if_small
 from blotter.sources.inputs import CREATED_AT_FIELD, INCIDENT_FIELDS, RECORD_ID_FIELD
 
 LOCATION = Dimension("location", ("ward", "precinct", "council_district"))
@@ -86,6 +88,22 @@ def narrow_to_years(raw: DataFrame, years: range) -> DataFrame:
     return raw.where(text.between(f"{years[0]:04d}", f"{years[-1]:04d}~") | text.startswith(" "))
 
 
+def dated_in(staged: DataFrame, years: range) -> DataFrame:
+    """The staged rows of ``years``, with their ``year``."""
+    with_year = computed_once(staged, "offense_date").withColumn("year", F.year("offense_date"))
+    return with_year.where(F.col("year").between(years[0], years[-1]))
+
+
+def located(staged: DataFrame) -> DataFrame:
+    """The staged rows that have both coordinates, within their bounds."""
+    return computed_once(staged, "latitude", "longitude").where(on_the_globe())
+
+
+def dimension_rows(dimension: Dimension, raw: DataFrame, form: KeyForm = CURRENT_KEYS) -> DataFrame:
+    """A dimension of the raw incidents. Only their distinct spellings are cleaned."""
+    return dimension.build(stage(raw.dropDuplicates(dimension.natural_key)), form)
+
+
 def fact_rows(staged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One fact row per staged row, with its keys computed in place."""
     return _as_fact(staged.select("*", LOCATION.key(), OFFENSE.key()), carry)

@@ -9,11 +9,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import in_years
-from blotter.functions.geo import cell_index, on_the_globe
+from blotter.functions.geo import cell_index
 from blotter.functions.literals import local_time
 from blotter.operators.joins import lookup
 from blotter.operators.voting import decide, learn_votes
+from blotter.plans.models import dated_in, located
 from blotter.scratch import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ class Prediction:
 def predict_precincts(staged: DataFrame, train_before: datetime) -> Prediction:
     """Propose a precinct from the coordinates. Small map cells follow the borders; larger ones fill the gaps."""
     cells_per_degree = 2**_CELL_LEVELS
-    located = staged.where(on_the_globe()).withColumns(
+    in_cells = located(staged).withColumns(
         {"cell_y": cell_index("latitude", cells_per_degree), "cell_x": cell_index("longitude", cells_per_degree)}
     )
     cells = ", ".join(
@@ -52,7 +52,7 @@ def predict_precincts(staged: DataFrame, train_before: datetime) -> Prediction:
         for level in range(_CELL_LEVELS + 1)
     )
     clues = F.expr(f"array({cells})")
-    return _predict(located, ["cell_y", "cell_x"], clues, "precinct", "predicted_precinct", train_before)
+    return _predict(in_cells, ["cell_y", "cell_x"], clues, "precinct", "predicted_precinct", train_before)
 
 
 def predict_categories(staged: DataFrame, train_before: datetime) -> Prediction:
@@ -88,9 +88,8 @@ def forecast_months(staged: DataFrame, history_years: range) -> DataFrame:
     """
     target = history_years[-1] + 1
     years = range(history_years[0], target + 1)
-    rows = staged.dropna(subset="precinct").where(in_years("offense_date", years))
-    month = [F.year("offense_date").alias("year"), F.month("offense_date").alias("month_num")]
-    counts = rows.groupBy("precinct", *month).count()
+    rows = dated_in(staged, years).dropna(subset="precinct")
+    counts = rows.groupBy("precinct", "year", F.month("offense_date").alias("month_num")).count()
     counts = materialize(counts, "monthly-counts")
 
     every_month = counts.select("precinct").distinct().selectExpr("precinct", "explode(sequence(1, 12)) AS month_num")

@@ -11,11 +11,21 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import in_years
 from blotter.operators.grouping import top_rows, with_share
 from blotter.operators.ordering import number_rows
+from blotter.operators.planning import computed_once
 from blotter.plans.layout import DIM_DATE, DIM_LOCATION, DIM_OFFENSE, FACT
-from blotter.plans.models import LOCATION, OFFENSE, STAGING_SQL, fact_rows, join_star, spread_raw, stage
+from blotter.plans.models import (
+    LOCATION,
+    OFFENSE,
+    STAGING_SQL,
+    dated_in,
+    dimension_rows,
+    fact_rows,
+    join_star,
+    spread_raw,
+    stage,
+)
 from blotter.scratch import materialize
 from blotter.session import run_together
 from blotter.warehouse import Warehouse
@@ -28,13 +38,9 @@ def _count_by(rows: DataFrame, *keys) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("incidents"))
 
 
-def _dated(staged: DataFrame, years: range) -> DataFrame:
-    return staged.where(in_years("offense_date", years)).withColumn("year", F.year("offense_date"))
-
-
 def yearly_totals(staged: DataFrame, years: range, within: Sequence[str] = ()) -> DataFrame:
     """Incidents per year and known category, optionally ``within`` further groups."""
-    return _count_by(_dated(staged, years).dropna(subset="offense_category"), *within, "year", "offense_category")
+    return _count_by(dated_in(staged, years).dropna(subset="offense_category"), *within, "year", "offense_category")
 
 
 def stored_yearly_totals(warehouse: Warehouse, years: range, within: Sequence[str] = ()) -> DataFrame:
@@ -62,7 +68,7 @@ def count_slice(staged: DataFrame, category: str, ward: str, year: int, quarter:
 
 def largest_yearly_changes(staged: DataFrame, category: str, years: range, limit: int) -> DataFrame:
     """The precincts and years in which a category rose or fell most against the year before."""
-    rows = _dated(staged.where(F.col("offense_category") == category).dropna(subset="precinct"), years)
+    rows = dated_in(staged.where(F.col("offense_category") == category).dropna(subset="precinct"), years)
     counts = rows.groupBy("precinct").pivot("year", list(years)).count().fillna(0)
     steps = ", ".join(f"{year}, `{year}`, `{year - 1}`" for year in years[1:])
     changes = counts.selectExpr("precinct", f"stack({len(years) - 1}, {steps}) AS (year, incidents, prior_incidents)")
@@ -73,7 +79,7 @@ def largest_yearly_changes(staged: DataFrame, category: str, years: range, limit
 
 def hourly_totals(staged: DataFrame) -> DataFrame:
     """Incidents per hour of the day and category."""
-    timed = staged.dropna(subset="offense_datetime")
+    timed = computed_once(staged, "offense_datetime").dropna(subset="offense_datetime")
     return _count_by(timed, F.hour("offense_datetime").alias("hour_of_day"), "offense_category")
 
 
@@ -106,7 +112,7 @@ def column_averages(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def weekday_pivot(staged: DataFrame, years: range) -> DataFrame:
     """Incidents per category with one column per weekday, and the ratio of weekend to workday incidents."""
-    counts = _count_by(_dated(staged, years), "offense_category", F.weekday("offense_date").alias("weekday"))
+    counts = _count_by(dated_in(staged, years), "offense_category", F.weekday("offense_date").alias("weekday"))
     wide = counts.groupBy("offense_category").pivot("weekday", list(range(len(WEEKDAYS)))).sum("incidents")
     ratio = F.expr(f"try_divide({' + '.join(WEEKDAYS[5:])}, {' + '.join(WEEKDAYS[:5])})")
     return wide.fillna(0).toDF("offense_category", *WEEKDAYS).withColumn("weekend_ratio", ratio)
@@ -123,9 +129,10 @@ def daily_series(staged: DataFrame, years: range, trailing_days: int = 7) -> Dat
 
     The window runs over daily counts, so its size depends on the years and not on the number of incidents.
     """
-    rows = _dated(staged.dropna(subset="precinct"), years)
+    rows = dated_in(staged.dropna(subset="precinct"), years)
     counts = _count_by(rows, "precinct", F.col("offense_date").alias("full_date"))
     days = F.sequence(F.lit(date(years[0], 1, 1)), F.lit(date(years[-1], 12, 31)))
+    # Totalling the counts, rather than taking distinct precincts, lets Spark reuse them instead of scanning again.
     precincts = counts.groupBy("precinct").agg(F.sum("incidents").alias("total")).where("total > 0")
     spine = precincts.select("precinct", F.explode(days).alias("full_date"), F.lit(0).alias("incidents"))
     series = counts.unionByName(spine).groupBy("precinct", "full_date").agg(F.sum("incidents").alias("incidents"))
@@ -140,7 +147,7 @@ def totals_cube(staged: DataFrame, years: range) -> DataFrame:
     one to each total above that cell, so such ids are just counted; only the few others are carried into the cube.
     """
     cell = ["year", "precinct", "offense_category"]
-    placed = _count_by(_dated(staged, years), "incident_id", *cell)
+    placed = _count_by(dated_in(staged, years), "incident_id", *cell)
     in_several = F.count("incident_id").over(Window.partitionBy("incident_id")) > 1
     cells = placed.withColumn("spread_id", F.when(in_several, F.col("incident_id"))).groupBy(*cell, "spread_id")
     cells = cells.agg(F.sum("incidents").alias("incidents"), F.count("incident_id").alias("ids"))
@@ -162,12 +169,11 @@ def top_addresses(staged: DataFrame, limit: int) -> DataFrame:
 
 def sorted_extract(raw: DataFrame, dates: DataFrame) -> DataFrame:
     """Number the star rows that have a calendar row: latest year first, then by precinct and category."""
-    staged = stage(raw)
     # Written down, the dimensions have a known size, and the fact is not shuffled if they are small.
     locations, offenses = run_together(
         raw.sparkSession,
-        lambda: materialize(LOCATION.build(staged), "locations"),
-        lambda: materialize(OFFENSE.build(staged), "offenses"),
+        lambda: materialize(dimension_rows(LOCATION, raw), "locations"),
+        lambda: materialize(dimension_rows(OFFENSE, raw), "offenses"),
     )
     star = join_star(fact_rows(stage(spread_raw(raw))), dates, locations, offenses, undated=False)
     directions = {

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import MAXYEAR, MINYEAR, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from blotter.operators.joins import lookup
 from blotter.plans.deliveries import pending_batches, select_batches
 from blotter.plans.fact_loads import FACT_KEY
 from blotter.plans.layout import DELIVERED_HISTORY, INCIDENT_HISTORY, OFFENSE_HISTORY
-from blotter.plans.models import stage, stage_changes
+from blotter.plans.models import dated_in, stage, stage_changes
 from blotter.plans.runs import Run, each_download
 from blotter.scratch import materialize
 from blotter.warehouse import Warehouse
@@ -118,7 +118,7 @@ def restated_counts(staged: DataFrame, offense_history: DataFrame, then: datetim
     """Incidents per year under the category that their description had ``then`` and the one it has now."""
     former = history.versions_at(offense_history, then).select(_DESCRIPTION, F.col(_CATEGORY).alias("category_then"))
     current = history.open_versions(offense_history).select(_DESCRIPTION, F.col(_CATEGORY).alias("category_now"))
-    counted = staged.groupBy(F.year("offense_date").alias("year"), _DESCRIPTION).count().dropna(subset="year")
+    counted = dated_in(staged, range(MINYEAR, MAXYEAR + 1)).groupBy("year", _DESCRIPTION).count()
     classified = counted.join(former.join(current, _DESCRIPTION), _DESCRIPTION)
     totals = classified.groupBy("year", "category_then", "category_now").agg(F.sum("count").alias("incidents"))
     return totals.withColumn("restated", ~F.col("category_then").eqNullSafe(F.col("category_now")))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.planning import computed_once
 from blotter.plans.build import build_star, full_build, read_build_log, read_star, replay_gated_builds
 from blotter.plans.layout import DIM_DATE, DIM_LOCATION, DIM_OFFENSE, FACT, KEY_CROSSWALK, RAW
 from blotter.plans.migration import build_with_earlier_keys, migrate_keys
-from blotter.plans.models import LOCATION, OFFENSE, fact_rows
+from blotter.plans.models import LOCATION, OFFENSE, dimension_rows, fact_rows
 from blotter.plans.parity import compare_targets
 from blotter.plans.reports import sorted_extract
 from blotter.plans.transfer import transfer_raw
@@ -44,7 +45,7 @@ def calendar_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """A calendar file for the years that have incidents but lie outside the standard calendar."""
-    years = read_staged(spark, data_dir).select(F.year("offense_date").alias("year"))
+    years = computed_once(read_staged(spark, data_dir).select(F.year("offense_date").alias("year")), "year")
     location = scratch_location(spark, "calendar")
     write_calendar_csv(calendar_of_years(years.where(~F.col("year").isin(list(CALENDAR_YEARS)))), location)
     return read_calendar_csv(spark, location)
@@ -52,12 +53,12 @@ def calendar_extension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored location dimension: one keyed row per ward, precinct and district."""
-    return _stored(DIM_LOCATION, LOCATION.build(read_staged(spark, data_dir)))
+    return _stored(DIM_LOCATION, dimension_rows(LOCATION, read_raw(spark, data_dir)))
 
 
 def dim_offense(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored offense dimension: one keyed row per category and description."""
-    return _stored(DIM_OFFENSE, OFFENSE.build(read_staged(spark, data_dir)))
+    return _stored(DIM_OFFENSE, dimension_rows(OFFENSE, read_raw(spark, data_dir)))
 
 
 def sequential_offense_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from blotter.operators import components
 from blotter.operators.ordering import number_rows, over_preceding_rows
-from blotter.plans.linkage import repeats_at_address
+from blotter.plans.linkage import duplicate_groups, repeats_at_address
+from blotter.plans.models import stage
 from blotter.queries.common import read_staged
 from blotter.queries.statements import statement
-from tests.builders import at, frame, settings
+from tests.builders import at, frame, incident, settings
 from tests.comparison import assert_matches_sql, bag
 
 
@@ -48,6 +49,13 @@ def test_busy_addresses_get_the_same_repeat_counts_as_quiet_ones(spark, awkward_
     assert_matches_sql(repeats, statement("repeat_address_incidents"), awkward_tables)
 
 
+def test_a_burst_is_one_group_however_long_it_lasts():
+    times = [at("2023-01-01") + timedelta(minutes=15 * step, microseconds=step >= 9000) for step in range(9002)]
+    raw = frame("raw_incidents", *(incident(-step, None, time.isoformat()) for step, time in enumerate(times)))
+    groups = duplicate_groups(stage(raw, ["row_id"]), timedelta(minutes=15))
+    assert bag(groups.drop("row_id")) == {(-8999, 9000): 9000, (-9001, 2): 2}
+
+
 def flooded(edges):
     edges = [edge for edge in edges if edge[0] != edge[1]]
     labels = {node: node for edge in edges for node in edge}
