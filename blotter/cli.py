@@ -12,7 +12,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators.checks import passed
+from blotter.operators.checks import failing_values, passed
 from blotter.operators.schema_changes import SchemaChangeError, SchemaPolicy
 from blotter.plans import build, deliveries, fact_loads, ingest, migration, quality, snapshots, transfer
 from blotter.plans.feed_report import report_from_feed
@@ -23,11 +23,12 @@ from blotter.queries import all_queries
 from blotter.queries.common import REPORT_ROWS, REPORT_YEARS
 from blotter.session import get_session
 from blotter.sources.calendar import make_calendar, read_calendar_csv, write_calendar_csv
-from blotter.sources.inputs import SCHEMAS
+from blotter.sources.inputs import INCIDENT_FIELDS, SCHEMAS
+from blotter.sources.json_lines import read_json_lines
 from blotter.sources.parquet_stage import ParquetStage
 from blotter.sources.portal import Portal
 from blotter.streaming import changes, pages
-from blotter.streaming.runner import read_landing
+from blotter.streaming.runner import await_all, read_landing
 from blotter.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger("blotter")
@@ -85,6 +86,12 @@ def _download(spark: SparkSession, args: Namespace) -> None:
     ingest.download_feed(_target(spark, args), portal, args.dataset, args.where, args.fields)
 
 
+def _load_json(spark: SparkSession, args: Namespace) -> None:
+    """Replace the raw table with the objects in JSON Lines files, unless there are none."""
+    loaded = ingest.replace_raw(_target(spark, args), read_json_lines(spark, args.files, INCIDENT_FIELDS))
+    log.info("loaded %d rows", loaded)
+
+
 def _feed_report(spark: SparkSession, args: Namespace) -> None:
     """Load recorded pages, build the star, and report on each dataset. Without pages, start from the raw table."""
     recorded = spark.read.parquet(args.pages) if args.pages else None
@@ -104,10 +111,10 @@ def _transfer(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compare(spark: SparkSession, args: Namespace) -> bool:
-    """Compare the target's fact size and yearly totals with those of another warehouse."""
+    """Compare the target's fact rows and yearly totals with those of another warehouse."""
     parity = compare_targets(Warehouse(spark, args.source), _target(spark, args), REPORT_YEARS)
     _output(parity.totals.orderBy("matches", "year", "offense_category"), args)
-    return parity.source_fact_rows == parity.target_fact_rows and parity.totals.where("NOT matches").isEmpty()
+    return parity.totals.where("NOT matches").isEmpty() and parity.differing_facts.isEmpty()
 
 
 def _make_calendar(spark: SparkSession, args: Namespace) -> None:
@@ -140,7 +147,10 @@ def _run(spark: SparkSession, args: Namespace) -> bool:
 
 def _check(spark: SparkSession, args: Namespace) -> bool:
     """Run the twenty declared checks on what is stored."""
-    return passed(build.check_warehouse(_target(spark, args), args.today))
+    warehouse = _target(spark, args)
+    if args.out:
+        _output(failing_values(quality.declared_checks(args.today), build.checked_relations(warehouse)), args)
+    return passed(build.check_warehouse(warehouse, args.today))
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -159,7 +169,7 @@ def _load_fact(spark: SparkSession, args: Namespace) -> None:
 def _refresh_months(spark: SparkSession, args: Namespace) -> None:
     """Replace the fact's recent months with the raw table's."""
     warehouse = _target(spark, args)
-    fact_loads.refresh_months(warehouse, warehouse.read(RAW), timedelta(args.lookback_days))
+    fact_loads.refresh_months(warehouse, warehouse.read(RAW), Run(args.run_at), timedelta(args.lookback_days))
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
@@ -194,7 +204,7 @@ def _migrate_keys(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from Parquet files as they land."""
     job, source = _STREAMS[args.job]
-    job(_target(spark, args), read_landing(spark, args.landing, SCHEMAS[source]), args.every).awaitTermination()
+    await_all(job(_target(spark, args), read_landing(spark, args.landing, SCHEMAS[source]), args.every))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -267,6 +277,9 @@ def _parser() -> argparse.ArgumentParser:
     argument("--page-size", type=int, default=Portal.page_size)
     argument("--connections", type=int, default=Portal.connections, help="how many requests may run at once")
 
+    argument = command(_load_json)
+    argument("--files", required=True)
+
     argument = command(_feed_report, "--out")
     argument("--pages", help="Parquet files of recorded pages")
     argument("--datasets", nargs="+", help="by default all")
@@ -294,13 +307,15 @@ def _parser() -> argparse.ArgumentParser:
     argument = command(_run, "--run-at", "--full-refresh", "--calendar")
     argument("--download", help="Parquet files that replace the raw table first")
 
-    command(_check, "--today")
+    argument = command(_check, "--today")
+    argument("--out", help="write the failing values to this new folder")
+
     command(_quarantine, "--today")
 
     argument = command(_load_fact, "--full-refresh", "--lookback-days")
     argument("--cap", type=_local_time, help="stored times after this one don't raise the cutoff")
 
-    command(_refresh_months, "--lookback-days")
+    command(_refresh_months, "--run-at", "--lookback-days")
 
     argument = command(_deliver)
     argument("--changes", required=True, help="Parquet files of numbered deliveries")

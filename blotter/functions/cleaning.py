@@ -28,7 +28,7 @@ def clean_text_sql(text: str) -> str:
     return f"lower({trimmed_sql(text)})"
 
 
-def matching_sql(text: str, shape: str) -> str:
+def _matching_sql(text: str, shape: str) -> str:
     """``text`` if it matches the regular expression ``shape``, else null."""
     return f"CASE WHEN {text} RLIKE r'{shape}' THEN {text} END"
 
@@ -41,17 +41,17 @@ def timestamp_sql(text: str) -> str:
         f"octet_length({text}) = 23 AND endswith({text}, '.000') "
         f"AND {text} >= '1' AND instr({text}, '-') = 5 AND NOT contains({text}, '/')"
     )
-    castable = f"if({is_usual}, {text}, replace({matching_sql(text, _TIMESTAMP_SHAPE)}, '/', '-'))"
+    castable = f"if({is_usual}, {text}, replace({_matching_sql(text, _TIMESTAMP_SHAPE)}, '/', '-'))"
     return f"try_cast({castable} AS TIMESTAMP_NTZ)"
 
 
 def number_sql(text: str, zero_is_missing: bool = False) -> str:
     """Read a finite decimal number. Feeds that write 0 for "unknown" ask for ``zero_is_missing``."""
-    number = f"try_cast({matching_sql(text, _NUMBER_SHAPE)} AS DOUBLE)"
+    number = f"try_cast({_matching_sql(text, _NUMBER_SHAPE)} AS DOUBLE)"
     large_enough = f"abs({number}) {'>' if zero_is_missing else '>='} 0"
     return f"CASE WHEN {large_enough} AND abs({number}) < double('inf') THEN {number} END"
 
 
 def integer_sql(text: str) -> str:
     """Read a 32-bit integer: an optional sign and ASCII digits."""
-    return f"try_cast({matching_sql(text, _INTEGER_SHAPE)} AS INT)"
+    return f"try_cast({_matching_sql(text, _INTEGER_SHAPE)} AS INT)"

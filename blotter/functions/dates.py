@@ -39,15 +39,19 @@ def calendar_attributes(day: Column) -> list[Column]:
 
 
 def microseconds(span: timedelta) -> int:
-    """``span`` in the unit of `elapsed`."""
+    """``span`` in the default unit of `elapsed`."""
     return span // _MICROSECOND
 
 
-def elapsed(start: str | Column, end: str | Column) -> Column:
-    """Microseconds from ``start`` to ``end``; negative if ``end`` is earlier."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+def elapsed(start: str | Column, end: str | Column, unit: timedelta = _MICROSECOND) -> Column:
+    """The whole units from ``start`` to ``end``; negative if ``end`` is earlier.
+
+    ``timestamp_diff`` would not do: it moves times that the session's zone skips when its clocks go forward.
+    """
+    start, end = (F.col(time) if isinstance(time, str) else time for time in (start, end))
+    return F.call_function("div", end - start, F.lit(unit))
 
 
 def time_slot(time: str | Column, width: timedelta) -> Column:
     """The number of the slot that ``time`` falls in, when all time is cut into slots of equal ``width``."""
-    return F.call_function("div", elapsed(local_time(datetime.min), time), F.lit(microseconds(width)))
+    return elapsed(local_time(datetime.min), time, width)

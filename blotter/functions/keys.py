@@ -29,3 +29,9 @@ def surrogate_key(parts: Sequence[str | Column], form: KeyForm = CURRENT_KEYS) -
     columns = (F.col(part) if isinstance(part, str) else part for part in parts)
     texts = (F.coalesce(column.cast("string"), F.lit(form.null_token)) for column in columns)
     return F.md5(F.concat_ws(form.separator, *texts))
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """32 bytes that stand for the values of ``columns``. Unlike a surrogate key, it keeps all values apart."""
+    values = F.to_json(F.array(*(F.col(name).cast("string") for name in columns)))
+    return F.unhex(F.sha2(values, 256))

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.dates import elapsed
 from blotter.functions.literals import local_time, sql_name, sql_string
 from blotter.operators.joins import lookup
 
@@ -164,13 +165,15 @@ def _describe(check: Check, **more: str) -> str:
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
-def _sighting(number: int, column: str | None = None, in_parent: bool = False) -> Column:
-    value = sql_name(column) if column else sql_string("")
-    return F.expr(f"struct({number} AS check, string({value}) AS value, {in_parent} AS parent)")
+def _sighting(number: int, column: str | None, in_parent: bool = False, null_too: bool = False) -> Column:
+    """A row's report of its value to one check. A null value is reported only if asked for."""
+    value = sql_name(column) if column else "NULL"
+    report = f"struct({number} AS check, string({value}) AS value, {in_parent} AS parent)"
+    return F.expr(report if null_too else f"if({value} IS NULL, NULL, {report})")
 
 
-def count_failures(checks: Sequence[Check], relations: Relations) -> DataFrame:
-    """One row per check, with its ``failures`` and a ``status`` of pass, warn or fail.
+def _failing_values(checks: Sequence[Check], relations: Relations) -> DataFrame:
+    """The ``failures`` of each ``check``, by its position, and ``value``.
 
     Each relation is scanned once for all its checks, and there is no join. A row reports the values that the
     checks care about; one aggregate counts how often each value was seen and whether a parent has it.
@@ -179,22 +182,33 @@ def count_failures(checks: Sequence[Check], relations: Relations) -> DataFrame:
     for number, check in enumerate(checks):
         match check:
             case RowCheck():
-                sightings[check.relation].append(F.when(check.broken, _sighting(number)))
+                sightings[check.relation].append(F.when(check.broken, _sighting(number, check.column, null_too=True)))
             case UniqueCheck():
                 sightings[check.relation].append(_sighting(number, check.column))
             case RelationshipCheck():
                 sightings[check.relation].append(_sighting(number, check.column))
                 sightings[check.parent].append(_sighting(number, check.parent_column, in_parent=True))
             case _:
-                scans.append(check.violations(relations).select(F.inline(F.array(_sighting(number)))))
+                violation = F.array(_sighting(number, None, null_too=True))
+                scans.append(check.violations(relations).select(F.inline(violation)))
     scans += [relations[name].select(F.inline(F.array(*columns))) for name, columns in sightings.items()]
 
-    seen = reduce(DataFrame.union, scans).where("value IS NOT NULL")
+    seen = reduce(DataFrame.union, scans).where("check IS NOT NULL")
     values = seen.groupBy("check", "value").agg(F.expr("count_if(NOT parent) AS rows"), F.expr("any(parent) AS known"))
     is_unique = F.col("check").isin([number for number, check in enumerate(checks) if isinstance(check, UniqueCheck)])
     failures = F.when(is_unique, F.expr("bigint(rows > 1)")).otherwise(F.expr("if(known, 0, rows)"))
-    failing = values.select("check", failures.alias("failures")).where("failures > 0")
+    return values.select("check", "value", "rows", failures.alias("failures")).where("failures > 0")
+
+
+def failing_values(checks: Sequence[Check], relations: Relations) -> DataFrame:
+    """For every check, each ``value`` of its column that fails it, as text, and the number of ``rows`` with it."""
+    described = F.expr(f"array({', '.join(map(_describe, checks))})[check]")
+    return _failing_values(checks, relations).withColumn("check", described).select("check.*", "value", "rows")
 
+
+def count_failures(checks: Sequence[Check], relations: Relations) -> DataFrame:
+    """One row per check, with its ``failures`` and a ``status`` of pass, warn or fail."""
+    failing = _failing_values(checks, relations)
     counts = (f"coalesce(sum(failures) FILTER (WHERE check = {number}), 0)" for number in range(len(checks)))
     results = ", ".join(_describe(check, failures=count) for check, count in zip(checks, counts))
     report = failing.selectExpr(f"array({results}) AS results").select(F.inline("results"))
@@ -222,7 +236,7 @@ def run_checks(checks: Sequence[Check], relations: Relations) -> list[CheckResul
     """Run every check, whether or not others fail, and log the results."""
     results = [CheckResult(**row.asDict()) for row in count_failures(checks, relations).collect()] if checks else []
     for result in results:
-        log.info("%s", result)
+        log.log(logging.INFO if result.status == "pass" else logging.WARNING, "%s", result)
     return results
 
 
@@ -241,6 +255,6 @@ def freshness(arrivals: Mapping[str, DataFrame], now: datetime, max_age: timedel
         for name, times in arrivals.items()
     ]
     newest = reduce(DataFrame.union, ends).toDF("source_name", "newest_at")
-    aged = newest.withColumn("age_seconds", F.timestamp_diff("SECOND", "newest_at", local_time(now)))
+    aged = newest.withColumn("age_seconds", elapsed("newest_at", local_time(now), timedelta(seconds=1)))
     recent = F.col("age_seconds") <= max_age.total_seconds()
     return aged.withColumn("status", F.when(recent, "fresh").otherwise("stale"))

@@ -103,7 +103,8 @@ def upsert(
             replace_keys(table, keys, winners, on_schema_change=on_schema_change, marks=marks)
 
     _, count = run_together(table.spark, write, set_aside.count)
-    log.info("%s: set aside %d rows with a null %s", table.name, count, " or ".join(key))
+    level = logging.WARNING if count else logging.INFO
+    log.log(level, "%s: set aside %d rows with a null %s", table.name, count, " or ".join(key))
     return SetAside(count, set_aside)
 
 

@@ -36,7 +36,7 @@ from blotter.plans.models import (
     stage,
     staging_columns,
 )
-from blotter.plans.quality import foreign_key_checks, mart_checks, staging_checks
+from blotter.plans.quality import declared_checks, foreign_key_checks, mart_checks, staging_checks
 from blotter.plans.runs import Run, list_runs
 from blotter.plans.snapshots import snapshot_offenses
 from blotter.session import run_together
@@ -126,7 +126,7 @@ def checked_relations(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def check_warehouse(warehouse: Warehouse, today: date | None = None) -> list[CheckResult]:
     """Run the twenty declared checks on what is stored."""
-    return run_checks(staging_checks(today) + mart_checks(), checked_relations(warehouse))
+    return run_checks(declared_checks(today), checked_relations(warehouse))
 
 
 def full_build(warehouse: Warehouse, calendar: DataFrame, today: date | None = None) -> list[CheckResult]:

@@ -145,17 +145,20 @@ def drift(stored: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def refresh_months(warehouse: Warehouse, raw: DataFrame, lookback: timedelta = LOOKBACK) -> None:
+def refresh_months(warehouse: Warehouse, raw: DataFrame, run: Run, lookback: timedelta = LOOKBACK) -> None:
     """Replace whole months of the fact with the download's, from the cutoff's month on; all the first time.
 
     No ids are matched, so nothing stored is shuffled or even read, apart from the newest month for the cutoff.
+    A refresh can move that cutoff, so a run that has been applied is not applied again.
     """
     fact = warehouse.table(FACT_BY_MONTH)
+    if run.is_applied_to(fact):
+        return
     if not fact.exists:
-        fact.replace(fact_rows(stage(raw)))
+        fact.replace(fact_rows(stage(raw)), run.marks)
         return
     if not fact.is_partitioned:
         fact.rewrite(fact.read())
     cutoff = find_cutoff(fact, lookback)
     recent = fact_rows(stage(_from_time(raw, datetime(cutoff.year, cutoff.month, 1))))
-    fact.overwrite_partitions(conform(recent, fact.schema))
+    fact.overwrite_partitions(conform(recent, fact.schema), run.marks)

@@ -3,23 +3,29 @@
 import logging
 from collections.abc import Sequence
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.keys import EARLIER_KEYS
+from blotter.operators.compare import differing_rows
+from blotter.operators.dimensions import Dimension
+from blotter.operators.joins import lookup
 from blotter.operators.merge import replace_keys
 from blotter.operators.schema_changes import SchemaChangeError, SchemaPolicy
 from blotter.plans.build import dimension_writes
 from blotter.plans.layout import DIM_LOCATION, DIM_OFFENSE, FACT, KEY_CROSSWALK
 from blotter.plans.models import LOCATION, OFFENSE, fact_rows, fact_rows_by_lookup, spread_raw, stage
-from blotter.plans.quality import foreign_key_checks, require
-from blotter.scratch import materialize, scratch_location
+from blotter.plans.quality import FOREIGN_KEYS, foreign_key_checks, require
+from blotter.scratch import materialize, materialize_measuring, scratch_location
 from blotter.session import run_together
 from blotter.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
+_STORED_AS = {LOCATION: DIM_LOCATION, OFFENSE: DIM_OFFENSE}
+
 
 def build_with_earlier_keys(warehouse: Warehouse, raw: DataFrame) -> None:
     """Write both dimensions with the earlier keys, then a fact that takes its keys from the stored dimensions."""
@@ -28,34 +34,64 @@ def build_with_earlier_keys(warehouse: Warehouse, raw: DataFrame) -> None:
     warehouse.table(FACT).replace(fact_rows_by_lookup(stage(spread_raw(raw)), locations, offenses))
 
 
-def key_crosswalk(staged: DataFrame) -> DataFrame:
-    """Each pair of an earlier and a current key, with the number of fact rows that have it."""
-    pairs = [
-        staged.groupBy(*dimension.natural_key)
-        .count()
-        .select(F.lit(dimension.name), dimension.key(EARLIER_KEYS), dimension.key(), "count")
-        .toDF("dimension", "old_key", "new_key", "count")
-        for dimension in (LOCATION, OFFENSE)
-    ]
-    crosswalk = reduce(DataFrame.union, pairs).groupBy("dimension", "old_key", "new_key")
-    return crosswalk.agg(F.sum("count").alias("fact_rows"))
+def migrate_keys(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Store the crosswalk, rewrite the stored fact and dimensions with the current keys, and verify them.
 
+    The dimensions go last, because they hold the old keys, so a stopped migration can be started again.
+    """
+    fact = warehouse.table(FACT)
+    if "keys_migrated" not in fact.marks:
+        _require_resolvable_keys(warehouse)
+        translated = _translate(warehouse, fact.read(), raw)
+        warehouse.table(KEY_CROSSWALK).replace(_crosswalk(translated))
+        fact.rewrite(translated.select(fact.schema.names), marks={"keys_migrated": True})
 
-def migrate_keys(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Store the crosswalk, rewrite dimensions and fact with the current keys, and verify that all keys resolve.
+    def rekey(dimension: Dimension, spec: TableSpec) -> None:
+        table = warehouse.table(spec)
+        table.replace(table.read().withColumn(dimension.key_name, dimension.key()))
+
+    run_together(warehouse.spark, *(partial(rekey, *pair) for pair in _STORED_AS.items()))
+    _require_resolvable_keys(warehouse)
+
+
+def _require_resolvable_keys(warehouse: Warehouse) -> None:
+    relations = {FOREIGN_KEYS[dimension.key_name]: warehouse.read(spec) for dimension, spec in _STORED_AS.items()}
+    keys = [dimension.key_name for dimension in _STORED_AS]
+    require(foreign_key_checks(keys), {"fact": warehouse.read(FACT), **relations})
+
+
+def _translate(warehouse: Warehouse, fact: DataFrame, raw: DataFrame) -> DataFrame:
+    """The fact with its current keys, and the stored ones as ``old_<key>``.
 
-    The fact is keyed again from ``raw`` rather than translated through the crosswalk. An earlier key that
-    two natural keys shared has two successors, and only the raw row tells which one is meant.
+    An old key that several natural keys shared has several successors, and the fact cannot tell which is meant.
+    Those rows, and only those, are made again from ``raw``.
     """
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.table(FACT).replace(fact_rows(stage(spread_raw(raw)))),
-        lambda: warehouse.table(KEY_CROSSWALK).replace(key_crosswalk(stage(raw))),
-        *dimension_writes(warehouse, raw),
-    )
-    stored = {"fact": FACT, "dim_location": DIM_LOCATION, "dim_offense": DIM_OFFENSE}
-    relations = {name: warehouse.read(spec) for name, spec in stored.items()}
-    require(foreign_key_checks([LOCATION.key_name, OFFENSE.key_name]), relations)
+    staged = stage(raw)
+    ambiguous = 0
+    for dimension, spec in _STORED_AS.items():
+        key, old_key = dimension.key_name, f"old_{dimension.key_name}"
+        pairs = warehouse.read(spec).select(F.col(key).alias(old_key), dimension.key())
+        successors = pairs.groupBy(old_key).agg(F.when(F.min(key) == F.max(key), F.min(key)).alias(key))
+        successors, found = materialize_measuring(successors, "successors", several=F.count_if(F.isnull(key)))
+        ambiguous += found["several"]
+        fact = lookup(fact.withColumnRenamed(key, old_key), successors, [old_key])
+        staged = lookup(staged.withColumn(old_key, dimension.key(EARLIER_KEYS)), successors, [old_key])
+    if not ambiguous:
+        return fact
+
+    keys = [dimension.key_name for dimension in _STORED_AS]
+    unclear = reduce(or_, map(F.isnull, keys))
+    remade = fact_rows(staged.where(unclear).drop(*keys), [f"old_{key}" for key in keys])
+    comparable = remade.drop(*keys)
+    if set(fact.columns) != set(remade.columns) or differing_rows(comparable, fact.where(unclear).drop(*keys)).take(1):
+        raise ValueError("some fact rows have an ambiguous key, and the raw table no longer reproduces them")
+    return fact.where(~unclear).unionByName(remade)
+
+
+def _crosswalk(translated: DataFrame) -> DataFrame:
+    pairs = ", ".join(f"'{each.name}', old_{each.key_name}, {each.key_name}" for each in _STORED_AS)
+    keys = translated.selectExpr(f"stack({len(_STORED_AS)}, {pairs}) AS (dimension, old_key, new_key)")
+    return keys.groupBy(keys.columns).agg(F.count("*").alias("fact_rows"))
 
 
 def rehearse_schema_change(warehouse: Warehouse, stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.compare import differing_rows
 from blotter.plans.layout import FACT
+from blotter.plans.models import FACT_COLUMNS
 from blotter.plans.reports import stored_yearly_totals
 from blotter.session import run_together
 from blotter.warehouse import Warehouse
@@ -16,20 +18,23 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Parity:
-    """The size of each fact, and both sides' yearly totals with a ``matches`` column."""
+    """The size of each fact, both sides' yearly totals with a ``matches`` column, and the unequal fact rows."""
 
     source_fact_rows: int
     target_fact_rows: int
     totals: DataFrame
+    differing_facts: DataFrame
 
 
 def compare_targets(source: Warehouse, target: Warehouse, years: range) -> Parity:
     """Read the same figures from the stored tables of two warehouses."""
-    source_rows, target_rows = run_together(source.spark, source.read(FACT).count, target.read(FACT).count)
+    source_fact, target_fact = (warehouse.read(FACT).select(*FACT_COLUMNS) for warehouse in (source, target))
+    source_rows, target_rows = run_together(source.spark, source_fact.count, target_fact.count)
     level = logging.INFO if source_rows == target_rows else logging.WARNING
     log.log(level, "the fact has %d rows in %s and %d in %s", source_rows, source.root, target_rows, target.root)
 
     here = stored_yearly_totals(source, years).withColumnRenamed("incidents", "source_incidents")
     there = stored_yearly_totals(target, years).withColumnRenamed("incidents", "target_incidents")
     totals = here.join(there, ["year", "offense_category"], "full").fillna(0, ["source_incidents", "target_incidents"])
-    return Parity(source_rows, target_rows, totals.withColumn("matches", F.expr("source_incidents = target_incidents")))
+    totals = totals.withColumn("matches", F.expr("source_incidents = target_incidents"))
+    return Parity(source_rows, target_rows, totals, differing_rows(source_fact, target_fact))

@@ -60,6 +60,11 @@ def mart_checks() -> list[Check]:
     ]
 
 
+def declared_checks(today: date | None = None) -> list[Check]:
+    """All twenty checks."""
+    return staging_checks(today) + mart_checks()
+
+
 def plausibility_rules() -> list[RowCheck]:
     """Hand-written rules for staged rows that carry ``published_at``."""
     return [

@@ -1,6 +1,5 @@
 """Runs: the moments at which a complete download was taken and built."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -39,15 +38,12 @@ def list_runs(run_log: DataFrame, having_rows_in: DataFrame | None = None) -> li
     return sorted(Run(*row) for row in run_log.select("run_at", "run_id", "full_refresh").collect())
 
 
-def each_download(extracts: DataFrame, run_log: DataFrame) -> Iterator[tuple[Run, DataFrame]]:
+def each_download(extracts: DataFrame, run_log: DataFrame) -> list[tuple[Run, DataFrame]]:
     """Every run that returned rows, in time order, with those rows."""
-    for run in list_runs(run_log, having_rows_in=extracts):
-        yield run, run.download(extracts)
+    return [(run, run.download(extracts)) for run in list_runs(run_log, having_rows_in=extracts)]
 
 
-def first_and_last_download(extracts: DataFrame, run_log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of the earliest and of the latest run that returned any."""
+def latest_download(extracts: DataFrame, run_log: DataFrame) -> DataFrame:
+    """The rows of the latest run that returned any."""
     runs = list_runs(run_log, having_rows_in=extracts)
-    if not runs:
-        return extracts.limit(0), extracts.limit(0)
-    return runs[0].download(extracts), runs[-1].download(extracts)
+    return runs[-1].download(extracts) if runs else extracts.limit(0)

@@ -7,14 +7,16 @@ from datetime import MAXYEAR, MINYEAR, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.keys import row_digest
 from blotter.operators import history
+from blotter.operators.compare import changes_between_states
 from blotter.operators.grouping import RepeatedKeyError, commonest
 from blotter.operators.joins import lookup
 from blotter.plans.deliveries import pending_batches, select_batches
 from blotter.plans.fact_loads import FACT_KEY
 from blotter.plans.layout import DELIVERED_HISTORY, INCIDENT_HISTORY, OFFENSE_HISTORY
-from blotter.plans.models import dated_in, stage, stage_changes
-from blotter.plans.runs import Run, each_download
+from blotter.plans.models import STAGING_SQL, dated_in, stage, stage_changes
+from blotter.plans.runs import Run, each_download, list_runs
 from blotter.scratch import materialize
 from blotter.warehouse import Warehouse
 
@@ -83,6 +85,24 @@ def snapshot_deliveries(
     history.create_if_absent(table, stage_changes(changes), FACT_KEY, tracked)
 
 
+def capture_changes(extracts: DataFrame, run_log: DataFrame) -> DataFrame:
+    """The records that each download inserted, updated or deleted, compared with the one before it.
+
+    Records are compared after staging, so an edit that cleaning undoes is no change. Runs without rows are passed
+    over. Only a digest of each record is shuffled.
+    """
+    run_ids = [run.run_id for run in list_runs(run_log, having_rows_in=extracts)]
+    in_order = F.lit(run_ids).cast("array<bigint>")
+    states = stage(extracts.where(F.col("run_id").isin(run_ids)), ["row_id", "run_id"]).select(
+        (F.array_position(in_order, F.col("run_id")) - 1).cast("int").alias("state"),
+        "row_id",
+        "incident_id",
+        row_digest(list(STAGING_SQL)).alias("digest"),
+    )
+    changes = changes_between_states(states, ["row_id"], "state", len(run_ids))
+    return changes.select(F.get(in_order, "state").alias("run_id"), "row_id", "change_type", "incident_id")
+
+
 def current_classification(offense_history: DataFrame) -> DataFrame:
     """The open version of every description ever recorded, and how many ``versions`` it has had."""
     return offense_history.groupBy(_DESCRIPTION).agg(

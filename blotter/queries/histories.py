@@ -58,6 +58,11 @@ def offense_mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.mapping_conflicts(read_staged(spark, data_dir))
 
 
+def extract_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that were added, edited or withdrawn from each download to the next."""
+    return snapshots.capture_changes(*read_downloads(spark, data_dir))
+
+
 def incident_history_by_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of every incident, found by comparing successive downloads."""
     warehouse = Warehouse.temporary(spark)

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from blotter.functions.cleaning import timestamp_sql
 from blotter.functions.literals import column_named
+from blotter.operators.schema_changes import conform
 from blotter.plans.feed_report import report_from_feed
-from blotter.plans.ingest import load_feed
+from blotter.plans.ingest import load_feed, replace_raw
 from blotter.plans.layout import RAW, RAW_TYPED, REJECTED_ROWS
 from blotter.plans.transfer import TYPED_FIELDS, load_typed, reclassify, transfer_raw
 from blotter.queries.common import REPORT_ROWS, REPORT_YEARS, read_pages, read_raw, warehouse_on_raw
 from blotter.scratch import scratch_location
 from blotter.sources.inputs import INCIDENT_FIELDS, RECORD_ID_FIELD, input_location
+from blotter.sources.json_lines import read_json_lines, write_json_lines
 from blotter.sources.pages import field_inventory, judge_pulls, pull_outcomes
 from blotter.sources.parquet_stage import ParquetStage
 from blotter.warehouse import Warehouse
@@ -48,6 +50,15 @@ def feed_to_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_from_feed(Warehouse.temporary(spark), read_pages(spark, data_dir), REPORT_YEARS, REPORT_ROWS)
 
 
+def raw_from_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after dumping the main feed as JSON Lines and loading that with an inferred schema."""
+    dump, warehouse = scratch_location(spark, "dump"), Warehouse.temporary(spark)
+    raw = read_raw(spark, data_dir)
+    write_json_lines(raw, dump)
+    loaded = replace_raw(warehouse, read_json_lines(spark, dump, INCIDENT_FIELDS))
+    return conform(warehouse.read(RAW), raw.schema) if loaded else raw
+
+
 def raw_export_and_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table of a second warehouse, shaped and filled from a Parquet export of the main feed."""
     target = Warehouse.temporary(spark)

@@ -1,16 +1,20 @@
 """The ways of bringing a stored fact up to date, and what each of them misses."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.compare import differing_rows
 from blotter.operators.grouping import latest_per_key
 from blotter.plans import deliveries, fact_loads, quality
 from blotter.plans.fact_loads import FACT_KEY
 from blotter.plans.layout import FACT, OFFENSE_MONTH
 from blotter.plans.migration import rehearse_schema_change
 from blotter.plans.models import stage_changes
-from blotter.plans.runs import first_and_last_download
+from blotter.plans.runs import Run, each_download, latest_download
 from blotter.queries.common import read_changes, read_downloads, read_raw, read_staged
+from blotter.session import run_together
 from blotter.warehouse import Warehouse
 
 
@@ -44,10 +48,18 @@ def late_rows_missed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the incrementally loaded fact differs from a rebuild of the latest download."""
-    _, latest = first_and_last_download(*read_downloads(spark, data_dir))
+    latest = latest_download(*read_downloads(spark, data_dir))
     return fact_loads.drift(fact_incremental_load(spark, data_dir), latest)
 
 
+def future_date_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows on which the plain and the capped incremental load disagree: what future dates have cost."""
+    plain, capped = run_together(
+        spark, lambda: fact_incremental_load(spark, data_dir), lambda: fact_incremental_capped(spark, data_dir)
+    )
+    return differing_rows(plain, capped).withColumnsRenamed({"left_rows": "plain_rows", "right_rows": "capped_rows"})
+
+
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of incidents that lookbacks from one to ninety days would catch."""
     return quality.lookback_coverage(read_staged(spark, data_dir, "row_id", "published_at"), (1, 3, 7, 14, 30, 90))
@@ -56,8 +68,10 @@ def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_month_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of the first download after its recent months were replaced with those of the latest."""
     warehouse = Warehouse.temporary(spark)
-    for download in first_and_last_download(*read_downloads(spark, data_dir)):
-        fact_loads.refresh_months(warehouse, download)
+    extracts, run_log = read_downloads(spark, data_dir)
+    downloads = each_download(extracts, run_log) or [(Run(datetime.min), extracts.limit(0))]
+    for run, download in (downloads[0], downloads[-1]):
+        fact_loads.refresh_months(warehouse, download, run)
     return warehouse.read(FACT).withColumn(OFFENSE_MONTH.column, F.expr(OFFENSE_MONTH.expression))
 
 

@@ -10,8 +10,8 @@ from blotter.operators.compare import compare_counts
 from blotter.plans import quality
 from blotter.plans.build import build_star, checked_relations
 from blotter.plans.layout import FACT, RAW
-from blotter.plans.models import LOCATION, OFFENSE, fact_rows, spread_raw, stage
-from blotter.plans.runs import first_and_last_download
+from blotter.plans.models import LOCATION, OFFENSE, dimension_rows, fact_rows, spread_raw, stage
+from blotter.plans.runs import latest_download
 from blotter.plans.transfer import transfer_raw
 from blotter.queries.common import (
     TODAY,
@@ -29,12 +29,20 @@ from blotter.session import run_together
 from blotter.warehouse import Warehouse
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failures of each of the twenty declared checks after a full build."""
+def _built_relations(spark: SparkSession, data_dir: str) -> checks.Relations:
     warehouse = warehouse_on_raw(spark, data_dir)
     build_star(warehouse, read_calendar(spark, data_dir))
-    declared = quality.staging_checks(TODAY) + quality.mart_checks()
-    return checks.count_failures(declared, checked_relations(warehouse)).drop("severity")
+    return checked_relations(warehouse)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures of each of the twenty declared checks after a full build."""
+    return checks.count_failures(quality.declared_checks(TODAY), _built_relations(spark, data_dir)).drop("severity")
+
+
+def quality_failing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values behind those failures, each with the number of rows that have it."""
+    return checks.failing_values(quality.declared_checks(TODAY), _built_relations(spark, data_dir)).drop("severity")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +60,12 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the incrementally loaded fact that the latest dimensions and the calendar don't have."""
-    latest = stage(first_and_last_download(*read_downloads(spark, data_dir))[1])
+    latest = latest_download(*read_downloads(spark, data_dir))
     relations = {
         "fact": fact_incremental_load(spark, data_dir),
         "dim_date": read_calendar(spark, data_dir),
-        "dim_location": LOCATION.build(latest),
-        "dim_offense": OFFENSE.build(latest),
+        "dim_location": dimension_rows(LOCATION, latest),
+        "dim_offense": dimension_rows(OFFENSE, latest),
     }
     return checks.orphans(quality.foreign_key_checks(), relations).select("incident_id", F.inline("missing"))
 

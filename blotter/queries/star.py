@@ -9,9 +9,10 @@ from blotter.plans.layout import DIM_DATE, DIM_LOCATION, DIM_OFFENSE, FACT, KEY_
 from blotter.plans.migration import build_with_earlier_keys, migrate_keys
 from blotter.plans.models import LOCATION, OFFENSE, dimension_rows, fact_rows
 from blotter.plans.parity import compare_targets
-from blotter.plans.reports import sorted_extract
+from blotter.plans.reports import sorted_extract, stored_yearly_totals, yearly_report
 from blotter.plans.transfer import transfer_raw
 from blotter.queries.common import (
+    REPORT_ROWS,
     REPORT_YEARS,
     TODAY,
     read_calendar,
@@ -80,8 +81,9 @@ def fact_by_dimension_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crosswalk from earlier to current keys that a migration of the star leaves for its consumers."""
-    warehouse = Warehouse.temporary(spark)
-    migrate_keys(warehouse, read_raw(spark, data_dir))
+    warehouse, raw = Warehouse.temporary(spark), read_raw(spark, data_dir)
+    build_with_earlier_keys(warehouse, raw)
+    migrate_keys(warehouse, raw)
     return warehouse.read(KEY_CROSSWALK)
 
 
@@ -92,6 +94,13 @@ def warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_star(warehouse)
 
 
+def star_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main report as a reader of the marts gets it: from the stored fact, joined to its dimensions."""
+    warehouse = warehouse_on_raw(spark, data_dir)
+    build_star(warehouse, read_calendar(spark, data_dir))
+    return yearly_report(stored_yearly_totals(warehouse, REPORT_YEARS), REPORT_ROWS)
+
+
 def warehouse_gated_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The build log after running the gated build on each download: what was published, and what was blocked."""
     warehouse = Warehouse.temporary(spark)

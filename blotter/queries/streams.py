@@ -7,19 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.sources.inputs import SCHEMAS, input_location
 from blotter.streaming import changes, pages
-from blotter.streaming.runner import read_landing
+from blotter.streaming.runner import await_all, read_landing
 from blotter.warehouse import TableSpec, Warehouse
 
 
 def _caught_up(
     spark: SparkSession,
     data_dir: str,
-    job: Callable[[Warehouse, DataFrame], StreamingQuery],
+    job: Callable[[Warehouse, DataFrame], list[StreamingQuery]],
     result: TableSpec,
     source: str = "incident_changes",
 ) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    job(warehouse, read_landing(spark, input_location(data_dir, source), SCHEMAS[source])).awaitTermination()
+    await_all(job(warehouse, read_landing(spark, input_location(data_dir, source), SCHEMAS[source])))
     return warehouse.read(result)
 
 

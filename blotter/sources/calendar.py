@@ -1,44 +1,32 @@
 """The date dimension: generated for a range of days, or loaded from its CSV file."""
 
 from datetime import date
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.cleaning import integer_sql, matching_sql
 from blotter.functions.dates import calendar_attributes
+from blotter.operators.planning import computed_once
 
 # The years that the standard calendar covers.
 CALENDAR_YEARS = range(2015, 2031)
 
-_DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
-_BOOLEAN_SHAPE = r"(?i)\A(?:true|false)\z"
-
-
-def _date_sql(text: str) -> str:
-    return f"try_cast({matching_sql(text, _DATE_SHAPE)} AS DATE)"
-
-
-def _boolean_sql(text: str) -> str:
-    return f"try_cast({matching_sql(text, _BOOLEAN_SHAPE)} AS BOOLEAN)"
-
-
-# The columns of the CSV file in order, each with the function that reads it.
+# The columns of the CSV file in order, with their types.
 _COLUMNS = {
-    "date_key": integer_sql,
-    "full_date": _date_sql,
-    "year": integer_sql,
-    "quarter": integer_sql,
-    "month_num": integer_sql,
-    "month_name": str,
-    "day_of_month": integer_sql,
-    "day_of_week": integer_sql,
-    "day_name": str,
-    "is_weekend": _boolean_sql,
-    "week_of_year": integer_sql,
+    "date_key": "int",
+    "full_date": "date",
+    "year": "int",
+    "quarter": "int",
+    "month_num": "int",
+    "month_name": "string",
+    "day_of_month": "int",
+    "day_of_week": "int",
+    "day_name": "string",
+    "is_weekend": "boolean",
+    "week_of_year": "int",
 }
+# How each type must be written. The CSV reader alone would also take dates such as 2023-1-4.
+_SHAPES = {"int": r"[+-]?\d+", "date": r"(?!0000)\d{4}-\d\d-\d\d", "boolean": "(?i:true|false)", "string": "[^,]+"}
 
 
 def make_calendar(
@@ -66,11 +54,11 @@ def parse_calendar(lines: DataFrame, column: str = "line_text") -> DataFrame:
     An empty field is null. A line with the wrong number of fields, or with one that doesn't convert, gives no
     row. That disposes of the header too, wherever it stands, so the lines can come in any order.
     """
-    fields = lines.select(F.split(column, ",").alias("fields")).where(F.size("fields") == len(_COLUMNS))
-    texts = [f"nullif(get(fields, {position}), '')" for position in range(len(_COLUMNS))]
-    values = [F.expr(read(text)) for read, text in zip(_COLUMNS.values(), texts)]
-    converts = [F.expr(text).isNull() | value.isNotNull() for text, value in zip(texts, values)]
-    return fields.where(reduce(and_, converts)).select(values).toDF(*_COLUMNS)
+    shape = ",".join(f"(?:{_SHAPES[kind]})?" for kind in _COLUMNS.values())
+    schema = ", ".join(f"{name} {kind}" for name, kind in (_COLUMNS | {"unreadable": "string"}).items())
+    day = F.from_csv(column, schema, {"quote": "", "columnNameOfCorruptRecord": "unreadable"})
+    days = lines.where(F.col(column).rlike(rf"\A{shape}\z")).select(day.alias("day"))
+    return computed_once(days, "day").select("day.*").where("unreadable IS NULL").drop("unreadable")
 
 
 def read_calendar_csv(spark: SparkSession, location: str) -> DataFrame:

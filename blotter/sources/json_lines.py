@@ -1,13 +1,16 @@
-"""Landing feed records as UTF-8 JSON Lines, and reading them back as a table.
+"""UTF-8 JSON Lines files, one object per line: plain ones, and the feed's landing files.
 
-Each line is ``{"dataset_id": ..., "record": {...}}``. Every field is read as text, nested ones as their JSON
-text, so a field that changes its type between records or downloads cannot break a load. Staging does the typing.
+A landed line is ``{"dataset_id": ..., "record": {...}}``. Its fields are all read as text, nested ones as their
+JSON text, so a field that changes its type between records or downloads cannot break a load. Staging types them.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from blotter.operators.schema_changes import fields_not_in
 
 # Holds the fields that get no column: the rarest beyond the limit, and names that differ only in case.
 OTHER_FIELDS = "other_fields"
@@ -16,6 +19,21 @@ MAX_FIELD_COLUMNS = 500
 _LINE_SCHEMA = "dataset_id string, record map<string, string>"
 
 
+def write_json_lines(rows: DataFrame, location: str) -> None:
+    """Write each row as one object into the new folder ``location``. As in the feed, a null is a missing key."""
+    rows.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(location)
+
+
+def read_json_lines(spark: SparkSession, location: str, text_fields: Sequence[str] = ()) -> DataFrame:
+    """Read objects with the names and types found in all of them. A malformed line is an error.
+
+    The ``text_fields`` come first and are text, even if no object has them or some send them as numbers.
+    """
+    inferred = spark.read.json(location, mode="FAILFAST").schema
+    texts = StructType([StructField(name, StringType()) for name in text_fields])
+    return spark.read.json(location, StructType(texts.fields + fields_not_in(inferred, texts)), mode="FAILFAST")
+
+
 def land_records(records: DataFrame, location: str) -> int:
     """Write rows of ``dataset_id`` and one-line ``json`` into the new folder ``location``; returns their number."""
     opening = F.regexp_replace(F.to_json(F.struct("dataset_id"), {"ignoreNullFields": "false"}), r"\}\z", ",")

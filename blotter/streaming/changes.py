@@ -1,7 +1,7 @@
 """Tables that follow the stream of new and corrected incidents.
 
 Corrections reach back over years and arrive out of order, so no job here has a watermark: nothing is dropped for
-being late, and each result is the same however the stream is split or ordered.
+being late, and each result is the same however the stream is split or ordered. Each job returns its started queries.
 """
 
 from datetime import timedelta
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.dates import elapsed, microseconds, month_key_sql
+from blotter.functions.keys import row_digest
 from blotter.operators.grouping import latest_per_key
 from blotter.operators.history import close_versions
 from blotter.operators.joins import lookup
@@ -20,7 +21,7 @@ from blotter.plans.layout import OFFENSE_MONTH
 from blotter.plans.models import fact_rows, stage_changes
 from blotter.plans.snapshots import TRACKED_IN_DELIVERIES
 from blotter.sources.inputs import INCIDENT_FIELDS
-from blotter.streaming.runner import start_stream
+from blotter.streaming.runner import start_appending, start_merging
 from blotter.warehouse import Marks, Partitioning, TableSpec, Warehouse
 
 LIVE_FACT = TableSpec("live.fct_incidents", OFFENSE_MONTH)
@@ -33,29 +34,27 @@ QUALITY_BY_DAY = TableSpec("live.quality_by_day")
 _NEWEST = ("updated_at", "change_id")
 
 
-def maintain_fact(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_fact(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> list[StreamingQuery]:
     """Keep the newest version of every incident as its fact row."""
     fact = warehouse.table(LIVE_FACT)
 
     def merge(batch: DataFrame, marks: Marks) -> None:
         upsert(fact, batch, FACT_KEY, order=_NEWEST, keep_newer=True, marks=marks)
 
-    return start_stream(fact_rows(stage_changes(changes), _NEWEST), [(fact, merge)], every)
+    return [start_merging(fact_rows(stage_changes(changes), _NEWEST), [(fact, merge)], every)]
 
 
-def maintain_versions(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_versions(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> list[StreamingQuery]:
     """Append each distinct version the first time it is seen.
 
     A repeat can come at any time, so the state never expires. It holds a 32-byte digest per version, not the text.
     """
-    versions = warehouse.table(VERSIONS)
-    texts = ["case_status", *INCIDENT_FIELDS]
-    digest = F.unhex(F.sha2(F.to_json(F.array(F.col("updated_at").cast("string"), *texts)), 256))
-    fresh = changes.select("updated_at", *texts, digest.alias("digest")).dropDuplicates(["digest"]).drop("digest")
-    return start_stream(fresh, [(versions, versions.append)], every)
+    version = ["updated_at", "case_status", *INCIDENT_FIELDS]
+    fresh = changes.select(*version, row_digest(version).alias("digest")).dropDuplicates(["digest"])
+    return [start_appending(fresh.drop("digest"), warehouse.table(VERSIONS), every)]
 
 
-def maintain_history(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_history(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> list[StreamingQuery]:
     """Keep one version per incident and update time. Only the incidents in a micro-batch are worked out again."""
     history = warehouse.table(LIVE_HISTORY)
     versions = stage_changes(changes).dropna(subset="incident_id")
@@ -74,10 +73,10 @@ def maintain_history(warehouse: Warehouse, changes: DataFrame, every: str | None
     def merge(batch: DataFrame, marks: Marks) -> None:
         replace_keys(history, batch.select(*FACT_KEY).distinct(), batch, reconcile=put_in_order, marks=marks)
 
-    return start_stream(versions, [(history, merge)], every)
+    return [start_merging(versions, [(history, merge)], every)]
 
 
-def maintain_daily_counts(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_daily_counts(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> list[StreamingQuery]:
     """Count every incident once, under the day and category of its newest version.
 
     A second table remembers where each incident is counted, so a correction takes one from its old group and
@@ -103,12 +102,12 @@ def maintain_daily_counts(warehouse: Warehouse, changes: DataFrame, every: str |
         upsert(counted, batch, FACT_KEY, order=_NEWEST, keep_newer=True, marks=marks)
 
     versions = stage_changes(changes).dropna(subset="incident_id").select(*FACT_KEY, *_NEWEST, *group)
-    return start_stream(versions, [(counts, adjust_counts), (counted, remember)], every)
+    return [start_merging(versions, [(counts, adjust_counts), (counted, remember)], every)]
 
 
 def maintain_quality_report(
     warehouse: Warehouse, changes: DataFrame, every: str | None = None, late_after: timedelta = LOOKBACK
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Count faulty and late rows per day of update. The state is one row per day; only changed days are written."""
     report = warehouse.table(QUALITY_BY_DAY)
     staged = stage_changes(changes).withColumn("update_date", F.col("updated_at").cast("date"))
@@ -124,4 +123,4 @@ def maintain_quality_report(
     def update(batch: DataFrame, marks: Marks) -> None:
         delete_insert(report, batch, ["update_date"], marks=marks)
 
-    return start_stream(days.withColumn("status", F.expr(status)), [(report, update)], every, output_mode="update")
+    return [start_merging(days.withColumn("status", F.expr(status)), [(report, update)], every, output_mode="update")]

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.plans.models import STAGING_SQL, stage
 from blotter.sources.inputs import INCIDENT_FIELDS
 from blotter.sources.pages import parse_pages
-from blotter.streaming.runner import start_stream
-from blotter.warehouse import Marks, TableSpec, Warehouse
+from blotter.streaming.runner import start_appending
+from blotter.warehouse import TableSpec, Warehouse
 
 STAGED_RECORDS = TableSpec("live.staged_records")
 UNUSABLE_PAGES = TableSpec("audit.unusable_pages")
@@ -16,18 +16,13 @@ UNUSABLE_PAGES = TableSpec("audit.unusable_pages")
 _RECORD_TYPE = f"struct<{', '.join(f'{field}: string' for field in INCIDENT_FIELDS)}>"
 
 
-def maintain_staged_records(warehouse: Warehouse, pages: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_staged_records(warehouse: Warehouse, pages: DataFrame, every: str | None = None) -> list[StreamingQuery]:
     """Append the staged records of usable pages to one table, and the other pages, whole, to a quarantine."""
-    staged, quarantine = warehouse.table(STAGED_RECORDS), warehouse.table(UNUSABLE_PAGES)
     origin = ["page_id", "record_no", "dataset_id"]
-
-    def append_records(batch: DataFrame, marks: Marks) -> None:
-        records = batch.select("page_id", "dataset_id", F.posexplode("records").alias("position", "record"))
-        raw = records.selectExpr("page_id", "position + 1 AS record_no", "dataset_id", "record.*")
-        staged.append(stage(raw, origin).select(*origin, *STAGING_SQL), marks)
-
-    def append_unusable(batch: DataFrame, marks: Marks) -> None:
-        quarantine.append(batch.where(F.col("records").isNull()).drop("records"), marks)
-
-    parsed = parse_pages(pages, _RECORD_TYPE).withColumn("body", F.when(F.col("records").isNull(), F.col("body")))
-    return start_stream(parsed, [(staged, append_records), (quarantine, append_unusable)], every)
+    records = parse_pages(pages, _RECORD_TYPE).select("*", F.posexplode("records").alias("position", "record"))
+    raw = records.selectExpr("page_id", "position + 1 AS record_no", "dataset_id", "record.*")
+    unusable = parse_pages(pages).where(F.col("records").isNull()).drop("records")
+    return [
+        start_appending(stage(raw, origin).select(*origin, *STAGING_SQL), warehouse.table(STAGED_RECORDS), every),
+        start_appending(unusable, warehouse.table(UNUSABLE_PAGES), every),
+    ]

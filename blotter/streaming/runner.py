@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.warehouse import Marks, Table
 
@@ -27,15 +27,26 @@ def read_landing(spark: SparkSession, location: str, schema: str, max_files: int
     return spark.readStream.schema(schema).option(*limit).parquet(pattern)
 
 
-def start_stream(
+def start_appending(rows: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
+    """Append ``rows`` to ``table`` through Spark's file sink, whose own log makes each file count exactly once.
+
+    The query ends when it has caught up, unless ``every`` gives an interval such as "5 minutes".
+    """
+    if table.exists:
+        table.register()
+    else:
+        table.adopt(f"{table.location}/appended", rows.schema)
+    with _state_on_disk(table.spark):
+        return _writer(rows, table, every).format("parquet").toTable(table.external_name)
+
+
+def start_merging(
     rows: DataFrame, sinks: Sequence[Sink], every: str | None = None, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Write each micro-batch of ``rows`` to the sinks in order.
+    """Merge each micro-batch of ``rows`` into the sinks in order. ``every`` is that of `start_appending`.
 
-    The query ends when it has caught up, unless ``every`` gives an interval such as "5 minutes". After a stop,
-    Spark repeats the last micro-batch. Each table is marked with the number of the last one that it took, in the
-    same step as the rows, so it takes none twice. The checkpoint lies with the first table, so that the numbers
-    cannot start over while the marks remain.
+    After a stop, Spark repeats the last micro-batch. Each table is marked with the number of the last one that it
+    took, in the same step as the rows, so it takes none twice.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -48,11 +59,26 @@ def start_stream(
         finally:
             batch.unpersist()
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply)
-    writer = writer.option("checkpointLocation", f"{sinks[0][0].location}/checkpoint")
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(rows.sparkSession):
-        return writer.start()
+    first_table, _ = sinks[0]
+    with _state_on_disk(first_table.spark):
+        return _writer(rows, first_table, every).outputMode(output_mode).foreachBatch(apply).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
+def _writer(rows: DataFrame, table: Table, every: str | None) -> DataStreamWriter:
+    # The checkpoint lies with the table, so that micro-batch numbers cannot start over while its rows remain.
+    writer = rows.writeStream.option("checkpointLocation", f"{table.location}/checkpoint")
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
 @contextmanager

@@ -156,6 +156,11 @@ class Table:
     def marks(self) -> Marks:
         return self._release.marks if self._release else {}
 
+    @property
+    def external_name(self) -> str:
+        """The external catalog table of this release, on which ``name`` is a view."""
+        return f"{self.name}__{self._published().tag}"
+
     @property
     def schema(self) -> StructType:
         return StructType.fromDDL(self._published().schema)
@@ -183,7 +188,7 @@ class Table:
         """Start the table afresh, forgetting earlier rows and marks. Returns the number of rows written."""
         partitioning = self._choose_partitioning(rows)
         written, count = self._write(rows, partitioning)
-        self._publish(rows, partitioning, written, marks or {})
+        self._publish(rows.schema, partitioning, written, marks or {})
         return count
 
     def rewrite(self, rows: DataFrame, partitions: PartitionValues | None = None, marks: Marks | None = None) -> int:
@@ -195,26 +200,27 @@ class Table:
             # The catalog cannot list an adopted single file beside folders, so its rows are copied in.
             return self.replace(self.read().unionByName(rows, allowMissingColumns=True), marks)
         written, count = self._write(rows, self._release.partitioning)
-        self._publish(rows, self._release.partitioning, self._folders_outside(partitions) | written, marks)
+        self._publish(rows.schema, self._release.partitioning, self._folders_outside(partitions) | written, marks)
         return count
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Add ``rows``, which have the table's columns, without touching the stored ones."""
         return self.rewrite(self._conform(rows), (), marks)
 
-    def overwrite_partitions(self, rows: DataFrame) -> int:
+    def overwrite_partitions(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Replace exactly those partitions in which ``rows`` has any."""
         if not self.is_partitioned:
             raise ValueError(f"{self.name} is not partitioned")
         rows = self._conform(rows)
         written, count = self._write(rows, self._release.partitioning)
         kept = self._folders_outside(set(written.values()))
-        self._publish(rows, self._release.partitioning, kept | written, self.marks)
+        self._publish(rows.schema, self._release.partitioning, kept | written, {**self.marks, **(marks or {})})
         return count
 
-    def adopt(self, location: str) -> None:
-        """Start the table afresh from existing Parquet files, without copying or ever changing them."""
-        self._publish(self.spark.read.parquet(location), None, {files.qualify(self.spark, location): None}, {})
+    def adopt(self, location: str, schema: StructType | None = None) -> None:
+        """Start the table afresh from Parquet files that something else writes, without copying or changing them."""
+        schema = schema or self.spark.read.parquet(location).schema
+        self._publish(schema, None, {files.qualify(self.spark, location): None}, {})
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier releases and stopped jobs. Ask only while no job is writing the table."""
@@ -231,8 +237,7 @@ class Table:
 
         The name is a view on an external table, so readers switch from one release to the next at once.
         """
-        release = self._published()
-        external = f"{self.name}__{release.tag}"
+        release, external = self._published(), self.external_name
         create = f"CREATE TABLE IF NOT EXISTS {external} ({release.schema}) USING parquet"
         self.warehouse.create_namespace(self.spec.name)
         if len(release.folders) == 1 and not release.partitioning:
@@ -301,9 +306,9 @@ class Table:
         return {f"{folder}/{name}": None if value == _NULL_PARTITION else int(value) for name, value in values.items()}
 
     def _publish(
-        self, rows: DataFrame, partitioning: Partitioning | None, folders: dict[str, int | None], marks: Marks
+        self, schema: StructType, partitioning: Partitioning | None, folders: dict[str, int | None], marks: Marks
     ) -> None:
-        release = Release(uuid4().hex[:12], rows.schema.toNullable().toDDL(), partitioning, folders, dict(marks))
+        release = Release(uuid4().hex[:12], schema.toNullable().toDDL(), partitioning, folders, dict(marks))
         files.create_text(self.spark, self._note(self._number + 1), json.dumps(asdict(release)))
         previous, self._release, self._number = self._release, release, self._number + 1
         self.register()

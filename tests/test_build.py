@@ -71,12 +71,19 @@ def test_gated_builds_go_on_wherever_they_stopped(spark, large_warehouse, awkwar
     assert_matches_sql(entries, statement("warehouse_gated_builds"), awkward_tables)
 
 
+def test_a_stopped_migration_goes_on_and_needs_no_raw_rows(warehouse):
+    build_with_earlier_keys(warehouse, raw("a", "b"))
+    with stopped_before_publishing(DIM_OFFENSE):
+        migrate_keys(warehouse, raw())
+    migrate_keys(warehouse, raw())
+    assert bag(warehouse.read(FACT)) == bag(fact_rows(stage(raw("a", "b"))))
+    assert warehouse.read(KEY_CROSSWALK).where("old_key <> new_key AND fact_rows = 2").count() == 2
+
+
 def test_a_migration_separates_natural_keys_that_shared_an_earlier_key(warehouse):
-    rows = [incident(1, "a", ward="a|b", precinct="c"), incident(2, "b", ward="a", precinct="b|c")]
-    colliding = frame("raw_incidents", *rows)
-    build_with_earlier_keys(warehouse, colliding)
-    (shared,) = {row.location_key for row in warehouse.read(FACT).collect()}
-    migrate_keys(warehouse, colliding)
-    assert bag(warehouse.read(FACT)) == bag(fact_rows(stage(colliding)))
-    successors = warehouse.read(KEY_CROSSWALK).where(f"old_key = '{shared}'").select("new_key")
-    assert bag(successors) == bag(warehouse.read(FACT).select("location_key").distinct()) and successors.count() == 2
+    rows = [incident(1, "a", ward="a|b", precinct="c"), incident(2, "b", ward="a", precinct="b|c"), incident(3, "c")]
+    build_with_earlier_keys(warehouse, frame("raw_incidents", *rows))
+    with pytest.raises(ValueError, match="ambiguous"):
+        migrate_keys(warehouse, frame("raw_incidents", rows[0]))
+    migrate_keys(warehouse, frame("raw_incidents", *rows[:2]))
+    assert bag(warehouse.read(FACT)) == bag(fact_rows(stage(frame("raw_incidents", *rows))))

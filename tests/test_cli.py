@@ -52,9 +52,10 @@ def test_maintaining_a_warehouse(run, warehouse, tmp_path, capsys):
     assert run("reclassify", "--description", "shoplifting", "--category", "retail") == 0
     assert run("snapshot", "--run-at", "2023-05-01") == 0
     assert warehouse.read(OFFENSE_HISTORY).count() == 2
-    assert run("load-fact", "--lookback-days", "1") == run("refresh-months") == 0
-    assert run("check") == 1
-    assert run("migrate-keys") == run("check") == 0
+    assert run("load-fact", "--lookback-days", "1") == run("refresh-months", "--run-at", "2023-06-01") == 0
+    assert run("check", "--out", str(tmp_path / "failing")) == run("migrate-keys") == 1
+    assert warehouse.spark.read.parquet(str(tmp_path / "failing")).first().column_name == "offense_key"
+    assert run("build") == run("migrate-keys") == 0
     assert run("deliver", "--changes", changes, "--strategy", "append") == 0
     assert warehouse.read(FACT).count() == 2
     assert run("stream", "fact", "--landing", changes) == 0

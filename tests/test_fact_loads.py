@@ -75,13 +75,20 @@ def test_a_stopped_replay_of_a_partitioned_fact_goes_on(spark, large_warehouse,
 
 
 def test_refreshing_months_leaves_the_files_of_other_months(warehouse):
-    refresh_months(warehouse, download({"A": "2024-01-31", "B": "2024-02-01", "C": "2024-03-05", "N": None}))
+    first = download({"A": "2024-01-31", "B": "2024-02-01", "C": "2024-03-05", "N": None})
+    refresh_months(warehouse, first, Run(at("2024-04-01")))
     untouched = {folder for folder, month in warehouse.table(FACT).folders.items() if month != 202402}
-    refresh_months(warehouse, download({"A": "2024-01-31", "D": "2024-02-02", "E": "2024-04-20", "N": None}, "new"))
-    expected = {"A": "old", "C": "old", "D": "new", "E": "new", "N": "old"}
-    assert addresses(warehouse) == expected and untouched < set(warehouse.table(FACT).folders)
-    refresh_months(warehouse, download({"D": "2024-02-02", "E": "2024-04-20"}, "new"))
-    assert bag(warehouse.read(FACT).select("incident_id", "street_address")) == bag(expected.items())
+    second = download({"A": "2024-01-31", "D": "2024-02-02", "E": "2024-04-20", "N": None}, "new")
+    refresh_months(warehouse, second, Run(at("2024-05-01")))
+    assert addresses(warehouse) == {"A": "old", "C": "old", "D": "new", "E": "new", "N": "old"}
+    assert untouched < set(warehouse.table(FACT).folders)
+
+
+def test_repeating_a_month_refresh_changes_nothing_although_it_lowered_the_cutoff(warehouse):
+    load_fact(warehouse, download({"A": "2024-02-10", "B": "2024-03-09"}))
+    for _ in range(2):
+        refresh_months(warehouse, download({"A": "2024-02-10", "B": "2024-03-05"}, "new"), Run(at("2024-04-01")))
+    assert bag(warehouse.read(FACT).select("incident_id", "street_address")) == bag([("A", "old"), ("B", "new")])
 
 
 def merge_noting_the_batch(warehouse, changes):

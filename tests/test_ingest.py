@@ -13,7 +13,7 @@ from blotter.plans.feed_report import report_from_feed
 from blotter.plans.ingest import DownloadError, download_feed, load_feed, replace_raw
 from blotter.plans.layout import FACT, RAW
 from blotter.sources import json_lines, portal
-from blotter.sources.json_lines import land_records, read_landed
+from blotter.sources.json_lines import land_records, read_json_lines, read_landed
 from blotter.sources.pages import judge_pulls, read_records
 from blotter.sources.portal import Portal, http_get
 from tests.builders import frame, incident, page, record, stopped_before_publishing, whole_pull
@@ -71,6 +71,13 @@ def test_records_land_as_one_object_per_line(spark, tmp_path):
     assert landed.where("incident_number = '2'").first().other_fields == {"rare": "x"}
 
 
+def test_plain_json_lines_get_inferred_types_except_for_the_text_fields(spark, tmp_path):
+    (tmp_path / "rows.jsonl").write_text('{"ward": 5, ":id": 1}\n{"geocode": {"score": 9}}\n')
+    rows = read_json_lines(spark, str(tmp_path / "rows.jsonl"), ["ward", "absent"])
+    assert rows.schema.simpleString() == "struct<ward:string,absent:string,:id:bigint,geocode:struct<score:bigint>>"
+    assert bag(rows) == bag([("5", None, 1, None), (None, None, None, (9,))])
+
+
 def test_a_filter_applies_after_the_pull_is_judged(spark):
     recorded = pages(*whole_pull("a", 1, [record(number) for number in "12345"]))
     kept = read_records(recorded, judge_pulls(recorded), F.col("record")["incident_number"].isin("1", "5"), [":id"])

@@ -6,62 +6,91 @@ import pyarrow.parquet as pq
 import pytest
 
 from blotter.queries.statements import statement
+from blotter.sources import files
 from blotter.sources.inputs import SCHEMAS, input_location
 from blotter.streaming import changes, pages
-from blotter.streaming.runner import read_landing
+from blotter.streaming.runner import await_all, read_landing
 from tests.builders import change, page, record, settings, stopped_before_publishing, write_file
 from tests.comparison import assert_matches_sql, bag
 
 # Each query's job, its result, and the last table that it writes in a micro-batch.
-JOBS = {
+MERGING = {
     "stream_incremental_merge": (changes.maintain_fact, changes.LIVE_FACT, changes.LIVE_FACT),
-    "stream_deduplicate_changes": (changes.maintain_versions, changes.VERSIONS, changes.VERSIONS),
     "stream_daily_category_counts": (changes.maintain_daily_counts, changes.DAILY_COUNTS, changes.COUNTED_INCIDENTS),
     "stream_quality_monitor": (changes.maintain_quality_report, changes.QUALITY_BY_DAY, changes.QUALITY_BY_DAY),
     "stream_incident_history": (changes.maintain_history, changes.LIVE_HISTORY, changes.LIVE_HISTORY),
-    "stream_pages_to_staging": (pages.maintain_staged_records, pages.STAGED_RECORDS, pages.UNUSABLE_PAGES),
+}
+# Each query's job, its result, and its input.
+APPENDING = {
+    "stream_deduplicate_changes": (changes.maintain_versions, changes.VERSIONS, "incident_changes"),
+    "stream_pages_to_staging": (pages.maintain_staged_records, pages.STAGED_RECORDS, "feed_pages"),
 }
 
 
-@pytest.mark.parametrize("query", JOBS)
-def test_a_shuffled_and_interrupted_stream(spark, large_warehouse, awkward_tables, tmp_path, monkeypatch, query):
-    job, result, written_last = JOBS[query]
-    source = "feed_pages" if "pages" in query else "incident_changes"
-    rows, landing = pq.read_table(input_location(awkward_tables, source)), tmp_path / "landing"
-    order = random.Random(query).sample(range(len(rows)), len(rows))
+@pytest.fixture
+def catch_up(spark, large_warehouse, awkward_tables, tmp_path):
+    """Land some thirds of a shuffled input table, and run a job on them, one file per micro-batch."""
+    landing = tmp_path / "landing"
     landing.mkdir()
 
-    def catch_up(*parts):
-        for part in parts:
-            pq.write_table(rows.take(order[part::3]), landing / f"{part}.parquet")
+    def run(job, *thirds, source="incident_changes", unless="false"):
+        rows = pq.read_table(input_location(awkward_tables, source))
+        order = random.Random(1).sample(range(len(rows)), len(rows))
+        for third in thirds:
+            pq.write_table(rows.take(order[third::3]), landing / f"{third}.parquet")
+        landed = read_landing(spark, str(landing), SCHEMAS[source], max_files=1)
         with settings(shuffle_partitions=2):
-            job(large_warehouse, read_landing(spark, str(landing), SCHEMAS[source], max_files=1)).awaitTermination()
+            await_all(job(large_warehouse, landed.where(f"if({unless}, raise_error('task lost'), true)")))
+
+    return run
 
+
+@pytest.mark.parametrize("query", MERGING)
+def test_an_interrupted_merging_stream(catch_up, large_warehouse, awkward_tables, monkeypatch, query):
+    job, result, written_last = MERGING[query]
     with stopped_before_publishing(written_last, after=1):
-        catch_up(0, 1)
-    catch_up()
+        catch_up(job, 0, 1)
+    catch_up(job)
     # This stop comes after the rows are published, but before Spark has noted that the micro-batch is done.
     with monkeypatch.context() as patched, pytest.raises(Exception, match="division by zero"):
         patched.setattr("blotter.warehouse.Table.register", lambda table: 1 / 0)
-        catch_up(2)
-    catch_up()
+        catch_up(job, 2)
+    catch_up(job)
 
     stored = large_warehouse.read(result)
     assert_matches_sql(stored.drop("change_id") if "history" in query else stored, statement(query), awkward_tables)
 
 
+@pytest.mark.parametrize("query", APPENDING)
+def test_an_interrupted_appending_stream(catch_up, large_warehouse, awkward_tables, query):
+    job, result, source = APPENDING[query]
+    with pytest.raises(Exception, match="task lost"):
+        catch_up(job, 0, 1, source=source, unless="_metadata.file_name = '1.parquet' AND _metadata.row_index > 5")
+    catch_up(job, 2, source=source)
+    assert_matches_sql(large_warehouse.read(result), statement(query), awkward_tables)
+    by_name = large_warehouse.spark.table(large_warehouse.catalog_name(result.name))
+    assert by_name.count() == large_warehouse.read(result).count()
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, catch_up, large_warehouse):
+    catch_up(changes.maintain_versions, 0)
+    offsets = files.read_text(spark, f"{large_warehouse.table(changes.VERSIONS).location}/checkpoint/offsets/0")
+    assert "RocksDBStateStoreProvider" in offsets
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_correction_moves_an_incident_out_of_its_group(spark, warehouse, tmp_path):
     versions = [("2026-01-02", "theft", "theft"), ("2026-01-03", "fraud", "fraud"), ("2026-01-01", "arson", "fraud")]
     for number, (updated_at, category, expected) in enumerate(versions):
         version = change(number, 1, "a", updated_at, offense_category=category)
         write_file(tmp_path / "landing" / f"{number}.parquet", "incident_changes", version)
         landed = read_landing(spark, str(tmp_path / "landing"), SCHEMAS["incident_changes"])
-        changes.maintain_daily_counts(warehouse, landed).awaitTermination()
+        await_all(changes.maintain_daily_counts(warehouse, landed))
         assert warehouse.read(changes.DAILY_COUNTS).drop("offense_date").collect() == [(expected, 1)]
 
 
 def test_unusable_pages_are_kept_whole(spark, warehouse, tmp_path):
     rows = [page("a", 1, 0, [record("1")]), page("a", 1, 2, "[{"), page("a", 1, 4, "[]", status=500)]
     landed = read_landing(spark, write_file(tmp_path / "pages.parquet", "feed_pages", *rows), SCHEMAS["feed_pages"])
-    pages.maintain_staged_records(warehouse, landed).awaitTermination()
+    await_all(pages.maintain_staged_records(warehouse, landed))
     assert bag(warehouse.read(pages.UNUSABLE_PAGES).select("page_offset", "body")) == bag([(2, "[{"), (4, "[]")])
