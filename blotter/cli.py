@@ -10,9 +10,11 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.checks import failing_values, passed
+from blotter.operators.merge import compact
 from blotter.operators.schema_changes import SchemaChangeError, SchemaPolicy
 from blotter.plans import build, deliveries, fact_loads, ingest, migration, quality, snapshots, transfer
 from blotter.plans.feed_report import report_from_feed
@@ -36,10 +38,14 @@ log = logging.getLogger("blotter")
 TOKEN_VARIABLE = "BLOTTER_APP_TOKEN"
 
 _SHOWN_ROWS = 100
+# Errors that the input explains. They are reported in one line; anything else gets its traceback.
 _DATA_ERRORS = (
+    AnalysisException,
+    FileExistsError,
     FileNotFoundError,
     SchemaChangeError,
     ingest.DownloadError,
+    migration.AmbiguousKeyError,
     quality.ChecksFailedError,
     transfer.CountMismatchError,
 )
@@ -213,6 +219,12 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _output(spark.sql(args.statement), args)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that many appends and upserts have left."""
+    for table in _target(spark, args).tables():
+        compact(table)
+
+
 def _unused_folders(spark: SparkSession, args: Namespace) -> None:
     """List the folders that no table uses any more. Nothing is deleted."""
     for table in _target(spark, args).tables():
@@ -231,6 +243,12 @@ def _filled(text: str) -> str:
     return text
 
 
+def _prefix(text: str) -> str:
+    if text and not (text.isascii() and text.isidentifier()):
+        raise argparse.ArgumentTypeError("use only letters, digits and underscores, and no digit first")
+    return text
+
+
 def _local_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     if moment.tzinfo:
@@ -260,7 +278,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         if target:
             added.add_argument("--target", type=_filled, required=True, help="the warehouse's root folder")
-            added.add_argument("--prefix", default="", help="put before the names of its catalog namespaces")
+            added.add_argument("--prefix", type=_prefix, default="", help="put before the names of its namespaces")
         for option in options:
             added.add_argument(option, **_OPTIONS[option])
         return added.add_argument
@@ -340,6 +358,7 @@ def _parser() -> argparse.ArgumentParser:
     argument = command(_sql, "--out")
     argument("statement")
 
+    command(_compact)
     command(_unused_folders)
 
     argument = command(_query, "--out", target=False)
@@ -356,5 +375,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         return 1 if args.handler(SparkSession.getActiveSession() or get_session(), args) is False else 0
     except _DATA_ERRORS as error:
-        log.error("%s", error)
+        log.error("%s", str(error).partition("\n")[0])
         return 1

@@ -6,6 +6,7 @@ partition are added beside its files.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -33,6 +34,10 @@ class SetAside:
     rows: DataFrame
 
 
+def _has_null(key: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, key))
+
+
 def replace_keys(
     table: Table,
     keys: DataFrame,
@@ -84,11 +89,10 @@ def upsert(
     so a late, older version changes nothing. ``from_scratch`` ignores what the table holds. Rows with a null
     in the key can never be matched again, so they are set aside and reported.
     """
-    unkeyed = reduce(or_, (F.col(name).isNull() for name in key))
-    keyed, set_aside = batch.where(~unkeyed), batch.where(unkeyed)
-    keys = keyed.select(*key).distinct()
     if keep_newer and (not order or discard):
         raise ValueError("keep_newer needs order columns that are stored in the table")
+    keyed, set_aside = batch.where(~_has_null(key)), batch.where(_has_null(key))
+    keys = keyed.select(*key).distinct()
 
     def newest(versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, key, order)
@@ -120,7 +124,7 @@ def delete_insert(
 
     Keys may repeat on both sides. A key with a null matches nothing.
     """
-    keys = batch.select(*key).where(~reduce(or_, (F.col(name).isNull() for name in key))).distinct()
+    keys = batch.select(*key).where(~_has_null(key)).distinct()
     replace_keys(table, keys, batch, on_schema_change=on_schema_change, marks=marks)
 
 
@@ -149,3 +153,11 @@ def update_where(table: Table, condition: Column, values: dict[str, Column]) ->
     }
     partitions = table.partitions_of(stored.where(condition))
     table.rewrite(table.read(partitions).withColumns(updated), partitions)
+
+
+def compact(table: Table) -> None:
+    """Rewrite the partitions that inserts have scattered over several folders. No row or mark changes."""
+    scattered = [partition for partition, folders in Counter(table.folders.values()).items() if folders > 1]
+    if scattered:
+        partitions = scattered if table.is_partitioned else None
+        table.rewrite(table.read(partitions), partitions)

@@ -18,10 +18,10 @@ def source_bytes(rows: DataFrame) -> int:
     return max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)
 
 
-def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
+def spread_if_small(rows: DataFrame) -> DataFrame:
     """Before costly work on every row, share out a source that is too small to be read by several tasks."""
     size = source_bytes(rows)
-    return rows.repartition(size // _BYTES_PER_SPREAD_TASK, by) if size in _FEW_ROW_GROUPS else rows
+    return rows.repartition(size // _BYTES_PER_SPREAD_TASK) if size in _FEW_ROW_GROUPS else rows
 
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:

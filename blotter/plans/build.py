@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from blotter.functions.keys import CURRENT_KEYS, KeyForm
 from blotter.operators.checks import CheckResult, orphans, passed, run_checks
+from blotter.operators.planning import spread_if_small
 from blotter.plans.fact_loads import load_fact
 from blotter.plans.ingest import replace_raw
 from blotter.plans.layout import (
@@ -26,16 +27,7 @@ from blotter.plans.layout import (
     RAW,
     STAGING_VIEW,
 )
-from blotter.plans.models import (
-    LOCATION,
-    OFFENSE,
-    dimension_rows,
-    fact_rows,
-    join_star,
-    spread_raw,
-    stage,
-    staging_columns,
-)
+from blotter.plans.models import LOCATION, OFFENSE, dimension_rows, fact_rows, join_star, stage, staging_columns
 from blotter.plans.quality import declared_checks, foreign_key_checks, mart_checks, staging_checks
 from blotter.plans.runs import Run, list_runs
 from blotter.plans.snapshots import snapshot_offenses
@@ -113,7 +105,7 @@ def build_star(warehouse: Warehouse, calendar: DataFrame, carry: Sequence[str] =
     raw = warehouse.read(RAW)
     run_together(
         warehouse.spark,
-        lambda: warehouse.table(FACT).replace(fact_rows(stage(spread_raw(raw), carry), carry)),
+        lambda: warehouse.table(FACT).replace(fact_rows(stage(spread_if_small(raw), carry), carry)),
         lambda: warehouse.table(DIM_DATE).replace(calendar),
         *dimension_writes(warehouse, raw),
     )

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup
 from blotter.operators.merge import SetAside, delete_insert, insert, upsert
+from blotter.operators.planning import spread_if_small
 from blotter.operators.schema_changes import SchemaPolicy
 from blotter.plans.fact_loads import FACT_KEY
 from blotter.plans.layout import FACT
-from blotter.plans.models import fact_rows, spread_raw, stage, stage_changes
+from blotter.plans.models import fact_rows, stage, stage_changes
 from blotter.warehouse import Marks, Table, Warehouse
 
 _VERSION_ORDER = ("batch_no", "updated_at", "change_id")
@@ -66,7 +67,7 @@ def merge_deliveries(
 
 def start_unkeyed_fact(warehouse: Warehouse, raw: DataFrame) -> None:
     """Store every raw row as a fact row, repeats and null ids too, with a ``batch_no`` for later deliveries."""
-    warehouse.table(FACT).replace(fact_rows(stage(spread_raw(raw), ["int(NULL) AS batch_no"]), ["batch_no"]))
+    warehouse.table(FACT).replace(fact_rows(stage(spread_if_small(raw), ["int(NULL) AS batch_no"]), ["batch_no"]))
 
 
 def delete_insert_deliveries(warehouse: Warehouse, changes: DataFrame) -> None:

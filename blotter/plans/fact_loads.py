@@ -18,9 +18,10 @@ from blotter.operators.compare import differences_by_key
 from blotter.operators.grouping import latest_per_key
 from blotter.operators.joins import lookup
 from blotter.operators.merge import SetAside, upsert
+from blotter.operators.planning import spread_if_small
 from blotter.operators.schema_changes import conform
 from blotter.plans.layout import FACT, FACT_BY_MONTH
-from blotter.plans.models import STAGING_SQL, fact_rows, narrow_to_years, spread_raw, stage, with_row_id
+from blotter.plans.models import STAGING_SQL, fact_rows, narrow_to_years, stage, with_row_id
 from blotter.plans.runs import Run, each_download
 from blotter.warehouse import Marks, Table, Warehouse
 
@@ -84,7 +85,7 @@ def load_fact(
     fact = warehouse.table(FACT)
     from_scratch = full_refresh or not fact.exists or "awaits_first_load" in fact.marks
     cutoff = None if from_scratch else find_cutoff(fact, lookback, cap)
-    taken = offered_rows(spread_raw(raw) if from_scratch else _from_time(raw, cutoff))
+    taken = offered_rows(spread_if_small(raw) if from_scratch else _from_time(raw, cutoff))
     log.info("%s: %s", fact.name, f"loading rows from {cutoff} on" if cutoff else "building from scratch")
     order = ["row_id"]
     set_aside = upsert(fact, taken, FACT_KEY, order=order, discard=order, from_scratch=from_scratch, marks=marks)

@@ -21,7 +21,7 @@ from blotter.scratch import materialize, materialize_measuring
 PLACEHOLDER_NUMBERS = ("pending",)
 
 # An address with this many rows is too busy to be sorted in one task.
-BUSY_FROM_ROWS = 500_000
+BUSY_FROM_ROWS = 100_000
 
 _SLOTS_PER_BLOCK = 4096
 _TIME = "offense_datetime"

@@ -13,10 +13,11 @@ from blotter.operators.compare import differing_rows
 from blotter.operators.dimensions import Dimension
 from blotter.operators.joins import lookup
 from blotter.operators.merge import replace_keys
+from blotter.operators.planning import spread_if_small
 from blotter.operators.schema_changes import SchemaChangeError, SchemaPolicy
 from blotter.plans.build import dimension_writes
 from blotter.plans.layout import DIM_LOCATION, DIM_OFFENSE, FACT, KEY_CROSSWALK
-from blotter.plans.models import LOCATION, OFFENSE, fact_rows, fact_rows_by_lookup, spread_raw, stage
+from blotter.plans.models import LOCATION, OFFENSE, fact_rows, fact_rows_by_lookup, stage
 from blotter.plans.quality import FOREIGN_KEYS, foreign_key_checks, require
 from blotter.scratch import materialize, materialize_measuring, scratch_location
 from blotter.session import run_together
@@ -27,11 +28,15 @@ log = logging.getLogger(__name__)
 _STORED_AS = {LOCATION: DIM_LOCATION, OFFENSE: DIM_OFFENSE}
 
 
+class AmbiguousKeyError(ValueError):
+    """Some stored fact rows cannot be given their current keys. Only a rebuild helps."""
+
+
 def build_with_earlier_keys(warehouse: Warehouse, raw: DataFrame) -> None:
     """Write both dimensions with the earlier keys, then a fact that takes its keys from the stored dimensions."""
     run_together(warehouse.spark, *dimension_writes(warehouse, raw, EARLIER_KEYS))
     locations, offenses = warehouse.read(DIM_LOCATION), warehouse.read(DIM_OFFENSE)
-    warehouse.table(FACT).replace(fact_rows_by_lookup(stage(spread_raw(raw)), locations, offenses))
+    warehouse.table(FACT).replace(fact_rows_by_lookup(stage(spread_if_small(raw)), locations, offenses))
 
 
 def migrate_keys(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -84,7 +89,7 @@ def _translate(warehouse: Warehouse, fact: DataFrame, raw: DataFrame) -> DataFra
     remade = fact_rows(staged.where(unclear).drop(*keys), [f"old_{key}" for key in keys])
     comparable = remade.drop(*keys)
     if set(fact.columns) != set(remade.columns) or differing_rows(comparable, fact.where(unclear).drop(*keys)).take(1):
-        raise ValueError("some fact rows have an ambiguous key, and the raw table no longer reproduces them")
+        raise AmbiguousKeyError("some fact rows have an ambiguous key, and the raw table no longer reproduces them")
     return fact.where(~unclear).unionByName(remade)
 
 

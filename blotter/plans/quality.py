@@ -13,8 +13,9 @@ from blotter.functions.geo import on_the_globe
 from blotter.operators import checks
 from blotter.operators.checks import Check, CheckResult, RelationshipCheck, RowCheck
 from blotter.operators.joins import lookup
+from blotter.operators.planning import spread_if_small
 from blotter.plans.layout import FACT, QUARANTINE
-from blotter.plans.models import LOCATION, OFFENSE, STAGING_SQL, fact_rows, spread_raw, stage, with_row_id
+from blotter.plans.models import LOCATION, OFFENSE, STAGING_SQL, fact_rows, stage, with_row_id
 from blotter.scratch import materialize
 from blotter.session import run_together
 from blotter.sources.inputs import INCIDENT_FIELDS
@@ -94,7 +95,7 @@ def publish_with_quarantine(warehouse: Warehouse, raw: DataFrame, today: date |
     Returns each record's ``row_id``, ``incident_id`` and ``offense_date``, its number of ``copies``, and its
     ``outcome``: null_id, null_date, future_date, superseded (a later sound record has its id) or published.
     """
-    raw = with_row_id(spread_raw(raw))
+    raw = with_row_id(spread_if_small(raw))
     verdicts = _judge_records(stage(raw, ["row_id"]), today)
 
     # Records are judged on three narrow columns. Whole rows are compared only for the few that need anything.

@@ -13,19 +13,9 @@ from pyspark.sql import functions as F
 
 from blotter.operators.grouping import top_rows, with_share
 from blotter.operators.ordering import number_rows
-from blotter.operators.planning import computed_once
+from blotter.operators.planning import computed_once, spread_if_small
 from blotter.plans.layout import DIM_DATE, DIM_LOCATION, DIM_OFFENSE, FACT
-from blotter.plans.models import (
-    LOCATION,
-    OFFENSE,
-    STAGING_SQL,
-    dated_in,
-    dimension_rows,
-    fact_rows,
-    join_star,
-    spread_raw,
-    stage,
-)
+from blotter.plans.models import LOCATION, OFFENSE, STAGING_SQL, dated_in, dimension_rows, fact_rows, join_star, stage
 from blotter.scratch import materialize
 from blotter.session import run_together
 from blotter.warehouse import Warehouse
@@ -175,7 +165,7 @@ def sorted_extract(raw: DataFrame, dates: DataFrame) -> DataFrame:
         lambda: materialize(dimension_rows(LOCATION, raw), "locations"),
         lambda: materialize(dimension_rows(OFFENSE, raw), "offenses"),
     )
-    star = join_star(fact_rows(stage(spread_raw(raw))), dates, locations, offenses, undated=False)
+    star = join_star(fact_rows(stage(spread_if_small(raw))), dates, locations, offenses, undated=False)
     directions = {
         "year": F.desc_nulls_last,
         "precinct": F.asc_nulls_last,

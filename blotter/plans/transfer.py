@@ -10,8 +10,8 @@ from blotter.functions.cleaning import clean_text_sql, integer_sql, number_sql,
 from blotter.functions.literals import sql_string
 from blotter.operators.conversion import convert_or_reject
 from blotter.operators.merge import update_where
+from blotter.operators.planning import spread_if_small
 from blotter.plans.layout import RAW, RAW_TYPED, REJECTED_ROWS
-from blotter.plans.models import spread_raw
 from blotter.session import run_together
 from blotter.sources.parquet_stage import ParquetStage, export_rows
 from blotter.warehouse import Warehouse
@@ -45,7 +45,7 @@ def _require_all_accounted_for(source: int, loaded: int, skipped: int) -> None:
 def transfer_raw(raw: DataFrame, stage: str, target: Warehouse) -> Transfer:
     """Export ``raw`` to the ``stage`` folder, and make the export the raw table of ``target``."""
     table = target.table(RAW)
-    export, source_rows = run_together(target.spark, lambda: export_rows(spread_raw(raw), stage), raw.count)
+    export, source_rows = run_together(target.spark, lambda: export_rows(spread_if_small(raw), stage), raw.count)
     copy = ParquetStage(target.spark, [export]).copy_into(table, replace=True)
     _require_all_accounted_for(source_rows, copy.loaded, copy.skipped)
     preview = table.read().take(_PREVIEW_ROWS)
@@ -56,7 +56,7 @@ def transfer_raw(raw: DataFrame, stage: str, target: Warehouse) -> Transfer:
 
 def load_typed(warehouse: Warehouse, raw: DataFrame) -> tuple[int, int]:
     """Write the rows that convert to the typed table and the others to the rejects; returns both counts."""
-    converted, rejects = convert_or_reject(spread_raw(raw), TYPED_FIELDS, prepare=trimmed_sql)
+    converted, rejects = convert_or_reject(spread_if_small(raw), TYPED_FIELDS, prepare=trimmed_sql)
     loaded, rejected, source_rows = run_together(
         warehouse.spark,
         lambda: warehouse.table(RAW_TYPED).replace(converted),

@@ -28,14 +28,13 @@ _DESCRIPTION = "offense_description"
 
 
 def consolidate_wordings(staged: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Each description with its ``canonical_description``, its ``relation`` to that one, and its ``records``.
+    """Each description with its ``canonical_description``, its ``relation`` to that one, and its ``uses``.
 
-    ``staged`` is one feed with ``row_id``; ``downloads`` are successive staged states of another, with ``row_id``
-    and ``run_at``. The canonical wording of a group is its commonest one that the source has not retired.
+    ``staged`` is one feed; ``downloads`` are successive staged states of another, with ``row_id`` and ``run_at``.
+    The canonical wording of a group is its commonest one that the source has not retired.
     """
-    wording = F.col(_DESCRIPTION).alias("wording")
-    uses = staged.select(wording, "row_id", F.lit(1)).union(downloads.select(wording, "row_id", F.lit(2)))
-    wordings = uses.dropna(subset="wording").distinct().groupBy("wording").agg(F.count("*").alias("records"))
+    uses = staged.select(_DESCRIPTION).union(downloads.select(_DESCRIPTION)).toDF("wording")
+    wordings = uses.groupBy("wording").agg(F.count("wording").alias("uses")).where("uses > 0")
     wordings, rewordings = run_together(
         staged.sparkSession,
         lambda: materialize(wordings.withColumn("letters", _letters("wording")), "wordings"),
@@ -43,18 +42,18 @@ def consolidate_wordings(staged: DataFrame, downloads: DataFrame) -> DataFrame:
     )
 
     spellings = wordings.groupBy("letters").agg(
-        commonest("wording", "records").alias("wording"), F.sum("records").alias("records")
+        commonest("wording", "uses").alias("wording"), F.sum("uses").alias("uses")
     )
     components = connected_components(_slips(spellings).union(rewordings)).toDF("letters", "component")
     retired = rewordings.select(F.col("old").alias("letters"), F.lit(True).alias("retired")).distinct()
     members = lookup(lookup(wordings, components, ["letters"]), retired, ["letters"]).fillna(False, "retired")
     members = members.withColumn("offense", F.coalesce("component", "letters"))
 
-    canonical = F.expr("min_by(wording, (retired, -records, wording))")
+    canonical = F.expr("min_by(wording, (retired, -uses, wording))")
     names = members.groupBy("offense").agg(canonical.alias("canonical_description"))
     relation = "if(wording = canonical_description, 'canonical', if(retired, 'reworded', 'variant'))"
     return lookup(members, names, ["offense"]).selectExpr(
-        f"wording AS {_DESCRIPTION}", "canonical_description", f"{relation} AS relation", "records"
+        f"wording AS {_DESCRIPTION}", "canonical_description", f"{relation} AS relation", "uses"
     )
 
 
@@ -68,17 +67,17 @@ def _slips(spellings: DataFrame) -> DataFrame:
     """Link each rare spelling to the commonest one nearby, unless they differ in a number or a grade."""
     described = spellings.select(
         "letters",
-        "records",
+        "uses",
         F.regexp_replace("letters", r"\P{N}+", "").alias("digits"),
         F.regexp_extract_all("wording", F.lit(r"(?U)\b(?:\p{L}|[ivx]+)\b"), 0).alias("grades"),
     )
     near = _with_deletion_hashes(described.where(F.length("letters") >= MIN_LETTERS - 1))
-    candidate = F.struct(F.col("records"), F.col("letters"), F.col("grades"))
+    candidate = F.struct(F.col("uses"), F.col("letters"), F.col("grades"))
     leaders = near.groupBy("hash", "digits").agg(F.max(candidate).alias("leader"))
     offers = lookup(near, leaders, ["hash", "digits"])
-    best = offers.groupBy("letters", "records", "grades").agg(F.max("leader").alias("meant"))
+    best = offers.groupBy("letters", "uses", "grades").agg(F.max("leader").alias("meant"))
     plausible = (
-        f"meant.records >= {SLIP_RARITY} * records AND length(meant.letters) >= {MIN_LETTERS} "
+        f"meant.uses >= {SLIP_RARITY} * uses AND length(meant.letters) >= {MIN_LETTERS} "
         "AND (grades = meant.grades OR size(grades) = 0 OR size(meant.grades) = 0)"
     )
     return best.where(plausible).select(F.col("letters").alias("old"), F.col("meant.letters").alias("new"))
@@ -105,9 +104,11 @@ def _with_deletion_hashes(spellings: DataFrame) -> DataFrame:
 
 def _rewordings(downloads: DataFrame) -> DataFrame:
     """The ``old`` and ``new`` spelling of each wording that the source replaced wholesale in some download."""
-    states = downloads.select("row_id", "run_at", _letters(_DESCRIPTION).alias("new")).dropna().distinct()
+    states = downloads.select("row_id", "run_at", F.col(_DESCRIPTION).alias("new")).dropna(subset="run_at").distinct()
     steps = states.withColumn("old", F.lag("new").over(Window.partitionBy("row_id").orderBy("run_at")))
     moves = steps.dropna().groupBy("run_at", "old", "new").count()
+    moves = moves.groupBy("run_at", _letters("old").alias("old"), _letters("new").alias("new"))
+    moves = moves.agg(F.sum("count").alias("count"))
     fates = moves.groupBy("run_at", "old").agg(
         commonest("new", "count").alias("new"), F.max("count").alias("moved"), F.sum("count").alias("carried")
     )

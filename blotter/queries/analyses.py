@@ -56,7 +56,7 @@ def offense_wording_consolidation(spark: SparkSession, data_dir: str) -> DataFra
     """Every description of both feeds with the canonical wording of its offense."""
     extracts, run_log = read_downloads(spark, data_dir)
     downloads = stage(extracts, ["row_id", "run_id"]).join(run_log, "run_id", "left")
-    return wording.consolidate_wordings(read_staged(spark, data_dir, "row_id"), downloads)
+    return wording.consolidate_wordings(read_staged(spark, data_dir), downloads)
 
 
 def predict_missing_precinct(spark: SparkSession, data_dir: str) -> DataFrame:

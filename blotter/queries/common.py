@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.operators.planning import spread_if_small
 from blotter.plans.layout import RAW
-from blotter.plans.models import narrow_to_years, spread_raw, stage
+from blotter.plans.models import narrow_to_years, stage
 from blotter.sources.calendar import parse_calendar
 from blotter.sources.inputs import input_location, read_input
 from blotter.warehouse import Warehouse
@@ -31,7 +32,7 @@ def read_staged(spark: SparkSession, data_dir: str, *carry: str, years: range |
 
 def read_staged_spread(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
     """`read_staged` for jobs that clean and keep most columns of every row."""
-    return stage(spread_raw(read_raw(spark, data_dir)), carry)
+    return stage(spread_if_small(read_raw(spark, data_dir)), carry)
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from blotter.operators import checks
 from blotter.operators.compare import compare_counts
+from blotter.operators.planning import spread_if_small
 from blotter.plans import quality
 from blotter.plans.build import build_star, checked_relations
 from blotter.plans.layout import FACT, RAW
-from blotter.plans.models import LOCATION, OFFENSE, dimension_rows, fact_rows, spread_raw, stage
+from blotter.plans.models import LOCATION, OFFENSE, dimension_rows, fact_rows, stage
 from blotter.plans.runs import latest_download
 from blotter.plans.transfer import transfer_raw
 from blotter.queries.common import (
@@ -106,7 +107,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         lambda: transfer_raw(raw, scratch_location(spark, "stage"), warehouse),
-        lambda: warehouse.table(FACT).replace(fact_rows(stage(spread_raw(raw)))),
+        lambda: warehouse.table(FACT).replace(fact_rows(stage(spread_if_small(raw)))),
     )
     fact = warehouse.read(FACT)
     return compare_counts(

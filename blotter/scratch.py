@@ -24,13 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _session_folder(spark: SparkSession) -> str:
-    return files.create_temporary_folder(spark, shared_folder(spark))
+def _session_folder(spark: SparkSession, parent: str) -> str:
+    return files.create_temporary_folder(spark, parent)
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
     """An unused location that lasts as long as the application."""
-    return f"{_session_folder(spark)}/{label}-{uuid4().hex[:12]}"
+    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:

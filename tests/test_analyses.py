@@ -183,7 +183,7 @@ def test_slips_and_rewordings_are_merged_but_different_offenses_are_not(spark):
         *((at("2023-01-01"), *row) for row in enumerate(before)),
         *((at("2023-02-01"), *row) for row in enumerate(after)),
     )
-    assert bag(wording.consolidate_wordings(staged, downloads).drop("records")) == bag(
+    assert bag(wording.consolidate_wordings(staged, downloads).drop("uses")) == bag(
         [
             *((text, "auto burglary", "variant") for text in slips[:-2]),
             (slips[-1], regular[-1], "variant"),

@@ -20,6 +20,7 @@ def run(warehouse):
         ["ingest", "--pages", "p", "--target", "t"],
         ["ingest", "--pages", "p", "--datasets", "a"],
         ["ingest", "--pages", "p", "--datasets", "a", "--target", ""],
+        ["check", "--target", "t", "--prefix", "a-b"],
         ["snapshot", "--target", "t", "--run-at", "2023-01-01T00:00Z"],
     ],
 )
@@ -32,7 +33,7 @@ def test_missing_arguments_are_an_error(arguments):
 def test_from_pages_to_sql(run, warehouse, tmp_path, capsys):
     rows = [page("a", 1, 0, [record("1", offense_category="Arson")]), page("b", 1, 0, None)]
     pages = write_file(tmp_path / "pages.parquet", "feed_pages", *rows)
-    assert run("check") == 1
+    assert run("check") == run("build", "--raw", str(tmp_path / "absent")) == run("sql", "SELECT nope") == 1
     assert run("ingest", "--pages", pages, "--datasets", "a", "b", "absent") == 1
     assert run("feed-report") == 0
     assert "arson" in capsys.readouterr().out
@@ -60,7 +61,7 @@ def test_maintaining_a_warehouse(run, warehouse, tmp_path, capsys):
     assert warehouse.read(FACT).count() == 2
     assert run("stream", "fact", "--landing", changes) == 0
     assert warehouse.read(LIVE_FACT).count() == 1
-    assert run("unused-folders") == 0
+    assert run("compact") == run("unused-folders") == 0
     assert "/marts/fct_incidents/data/" in capsys.readouterr().out
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.grouping import RepeatedKeyError
-from blotter.operators.merge import delete_insert, update_where, upsert
+from blotter.operators.merge import compact, delete_insert, insert, update_where, upsert
 from blotter.operators.schema_changes import SchemaChangeError
 from blotter.warehouse import Partitioning, TableSpec
 from tests.builders import frame, stopped_before_publishing
@@ -93,6 +93,15 @@ def test_a_dropped_column_does_not_come_back_with_its_old_values(table):
     assert bag(table.read()) == bag([("a", 1, "new"), ("b", 2, None), ("c", None, None)])
 
 
+def test_an_insert_follows_the_schema_policy_and_compaction_tidies_up_after_it(table):
+    insert(table, frame("id string, month int", ("a", 1)), on_schema_change="sync_all_columns")
+    insert(table, frame(SCHEMA, ("a", 1, "new")), marks={"step": 2})
+    scattered = len(table.folders)
+    compact(table)
+    assert (len(table.folders), table.marks) == (scattered - 1, {"step": 2})
+    assert bag(table.read()) == bag([("a", 1, None)] * 2 + [("a", 1, "new"), ("b", 2, None), ("c", None, None)])
+
+
 def test_a_bulk_update_sees_the_old_row_and_skips_null_conditions(table):
     update_where(table, F.col("month") < 2, {"month": F.col("month") + 1, "value": F.col("month")})
     assert bag(table.read()) == bag([("a", 2, "1"), *STORED[1:]])

@@ -116,6 +116,7 @@ def test_the_calendar_agrees_with_python(spark):
         for day in days
     ]
     assert bag(make_calendar(spark)) == bag(expected)
+    assert make_calendar(spark).where("date_key <> int(date_format(full_date, 'yyyyMMdd'))").isEmpty()
 
 
 @pytest.mark.parametrize("last, days", [(date(2020, 2, 27), 0), (date(2020, 2, 28), 1), (date(2020, 3, 1), 3)])
