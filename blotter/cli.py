@@ -26,7 +26,7 @@ from blotter.queries.common import REPORT_ROWS, REPORT_YEARS
 from blotter.session import get_session
 from blotter.sources.calendar import make_calendar, read_calendar_csv, write_calendar_csv
 from blotter.sources.inputs import INCIDENT_FIELDS, SCHEMAS
-from blotter.sources.json_lines import read_json_lines
+from blotter.sources.json_lines import read_json_lines, write_json_lines
 from blotter.sources.parquet_stage import ParquetStage
 from blotter.sources.portal import Portal
 from blotter.streaming import changes, pages
@@ -98,6 +98,11 @@ def _load_json(spark: SparkSession, args: Namespace) -> None:
     log.info("loaded %d rows", loaded)
 
 
+def _dump_json(spark: SparkSession, args: Namespace) -> None:
+    """Write the raw table as JSON Lines."""
+    write_json_lines(_target(spark, args).read(RAW), args.out)
+
+
 def _feed_report(spark: SparkSession, args: Namespace) -> None:
     """Load recorded pages, build the star, and report on each dataset. Without pages, start from the raw table."""
     recorded = spark.read.parquet(args.pages) if args.pages else None
@@ -298,6 +303,9 @@ def _parser() -> argparse.ArgumentParser:
     argument = command(_load_json)
     argument("--files", required=True)
 
+    argument = command(_dump_json)
+    argument("--out", required=True, help="a new folder")
+
     argument = command(_feed_report, "--out")
     argument("--pages", help="Parquet files of recorded pages")
     argument("--datasets", nargs="+", help="by default all")

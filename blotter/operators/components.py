@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high <> low")
     while True:
-        links = materialize(links.hint("rebalance", "high").mapInArrow(_contract_task, links.schema), "links")
+        # Linked nodes tend to have close ids, so ranges let a task contract more than hashing would.
+        links = materialize(links.repartitionByRange("high", "low").mapInArrow(_contract_task, links.schema), "links")
         neighbours = links.union(links.select("low", "high")).toDF("node", "neighbour")
         nodes = neighbours.groupBy("node").agg(F.min("neighbour").alias("least"), F.max("neighbour").alias("most"))
         unsettled = F.expr("count_if(least < node AND least <> most)")

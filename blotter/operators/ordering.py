@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.scratch import materialize
+from blotter.scratch import materialize, materialize_measuring
 
 # monotonically_increasing_id puts the partition number above this many bits of row number.
 _ROW_BITS = 33
+_MIN_RANGE_ROWS, _MAX_RANGE_ROWS = 1_000, 20_000_000
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str, ties: bool = True) -> DataFrame:
@@ -17,18 +18,23 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str, ties: bool
     The rows are range-partitioned and numbered within their partitions; adding the size of all earlier
     partitions makes the numbers global. Pass ``ties=False`` if no two rows are equal in ``order``.
     """
-    bounds = list(order)
     if ties:
         # Equal rows would all share one range. Their place in a file parts them, in the same way on every retry.
         # The file also spares the sampling of range bounds from computing the rows a second time.
-        rows = materialize(rows, "unordered").withColumn("_place", F.col("_metadata.row_index"))
-        bounds.append(F.asc("_place"))
-    ranges = rows.repartitionByRange(*bounds).drop("_place").sortWithinPartitions(*order)
+        rows, size = materialize_measuring(rows, "unordered", rows=F.count("*"))
+        # Ranges are sized by rows. Equal rows compress so well that sizing by bytes would gather them again.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        count = 1 + max(size["rows"] // _MAX_RANGE_ROWS, min(size["rows"] // _MIN_RANGE_ROWS, cores - 1))
+        placed = rows.withColumn("_place", F.col("_metadata.row_index"))
+        ranges = placed.repartitionByRange(count, *order, "_place").drop("_place")
+    else:
+        ranges = rows.repartitionByRange(*order)
+    ranges = ranges.sortWithinPartitions(*order)
     # Range bounds are sampled, so the numbers are written down before they are read twice.
     numbered = materialize(ranges.withColumn("_serial", F.monotonically_increasing_id()), "ordered")
     numbered = numbered.withColumn("_range", F.shiftright("_serial", _ROW_BITS))
 
-    # One row per shuffle partition, whatever the size of the data.
+    # One row per range: some 100,000 for two trillion rows.
     sizes = numbered.groupBy("_range").agg(F.count("*").alias("_rows"))
     earlier = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")
     offsets = sizes.select("_range", earlier.alias("_offset"))

@@ -16,6 +16,7 @@ from blotter.operators.components import connected_components
 from blotter.operators.joins import lookup
 from blotter.operators.ordering import over_preceding_rows
 from blotter.scratch import materialize, materialize_measuring
+from blotter.session import run_together
 
 # Report numbers that only say that none has been issued yet.
 PLACEHOLDER_NUMBERS = ("pending",)
@@ -91,20 +92,25 @@ def duplicate_groups(
     )
     records = materialize(records, "records")
 
-    numbered = records.select("row_id", "number").dropna()
-    numbers = numbered.groupBy("number").agg(F.min("row_id").alias("leader"), F.max("row_id").alias("last"))
-    by_number = lookup(numbered, numbers.where("leader < last"), ["number"], "inner")
-
     slot = ["street_address", "offense_description", "slot"]
-    placed = records.dropna(subset=slot)
-    by_burst = lookup(placed, _bursts(placed, gap), slot, "inner")
+    numbered, placed = records.dropna(subset="number"), records.dropna(subset=slot)
+    numbers = numbered.groupBy("number").agg(F.min("row_id").alias("leader"), F.max("row_id").alias("last"))
+    shared_numbers, bursts = run_together(
+        staged.sparkSession,
+        lambda: materialize(numbers.where("leader < last"), "numbers"),
+        lambda: materialize(_bursts(placed, gap), "bursts"),
+    )
+    by_number, by_burst = lookup(numbered, shared_numbers, ["number"], "inner"), lookup(placed, bursts, slot, "inner")
 
-    sets = by_number.select("row_id", "leader").union(by_burst.select("row_id", "leader"))
-    # A record has at most three leaders: of its number, of its burst, and of that burst's part in the next block.
-    members = sets.groupBy("row_id").agg(F.min("leader").alias("node"), F.collect_set("leader").alias("leaders"))
-    members = materialize(members, "members")
+    # A record has up to three leaders: of its number, of its burst, and of that burst's part in the next block.
+    leaders = ["of_number", "of_burst", "of_next_part"]
+    sets = by_number.selectExpr("row_id", "leader", "NULL", "NULL")
+    sets = sets.union(by_burst.selectExpr("row_id", "NULL", "if(at_home, leader, NULL)", "if(at_home, NULL, leader)"))
+    members = sets.toDF("row_id", *leaders).groupBy("row_id").agg(*(F.min(name).alias(name) for name in leaders))
+    members = materialize(members, "members").withColumn("node", F.least(*leaders))
 
-    labelled = lookup(members, connected_components(members.select("node", F.explode("leaders"))), ["node"])
+    ties = members.where(F.col("node") < F.greatest(*leaders)).select("node", F.explode(F.array(*leaders)))
+    labelled = lookup(members, connected_components(ties.dropna().distinct()), ["node"])
     grouped = labelled.select("row_id", F.coalesce("component", "node").alias("group_id"))
     return lookup(grouped, grouped.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"])
 
@@ -130,5 +136,5 @@ def _bursts(placed: DataFrame, gap: timedelta) -> DataFrame:
     numbered = slots.withColumn("pause", after_a_pause).withColumn("burst", F.count_if("pause").over(in_time))
     burst = Window.partitionBy(*place, "block", "burst")
     extremes = [F.min("first").over(burst).alias("leader"), F.max("last").over(burst).alias("last")]
-    bursts = numbered.select(*place, "slot", *extremes)
+    bursts = numbered.select(*place, "slot", *extremes, F.expr(f"block = slot div {_SLOTS_PER_BLOCK} AS at_home"))
     return bursts.where("leader < last")

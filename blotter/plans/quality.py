@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import elapsed, microseconds
 from blotter.functions.geo import on_the_globe
+from blotter.functions.literals import column_named
 from blotter.operators import checks
 from blotter.operators.checks import Check, CheckResult, RelationshipCheck, RowCheck
 from blotter.operators.joins import lookup
-from blotter.operators.planning import spread_if_small
 from blotter.plans.layout import FACT, QUARANTINE
 from blotter.plans.models import LOCATION, OFFENSE, STAGING_SQL, fact_rows, stage, with_row_id
 from blotter.scratch import materialize
@@ -92,41 +92,39 @@ def repeated_ids(staged: DataFrame) -> DataFrame:
 def publish_with_quarantine(warehouse: Warehouse, raw: DataFrame, today: date | None = None) -> DataFrame:
     """Publish a fact that passes the staging checks, by setting offending records aside instead of blocking.
 
-    Returns each record's ``row_id``, ``incident_id`` and ``offense_date``, its number of ``copies``, and its
-    ``outcome``: null_id, null_date, future_date, superseded (a later sound record has its id) or published.
+    Returns each record once, raw, with its number of ``copies`` and its ``outcome``: null_id, null_date,
+    future_date, superseded (a later sound record has its id) or published.
     """
-    raw = with_row_id(spread_if_small(raw))
-    verdicts = _judge_records(stage(raw, ["row_id"]), today)
-
-    # Records are judged on three narrow columns. Whole rows are compared only for the few that need anything.
-    unusual = materialize(verdicts.where("outcome <> 'published' OR copies > 1"), "unusual")
-    usual = lookup(raw, unusual.select("row_id"), ["row_id"], "left_anti")
-    singled = lookup(raw, unusual.select("row_id", "outcome", "copies"), ["row_id"], "inner").dropDuplicates(["row_id"])
-    singled, is_published = materialize(singled, "singled"), F.col("outcome") == "published"
-
-    published = stage(usual.unionByName(singled.where(is_published).drop("outcome", "copies")))
+    judged = materialize(_judge_records(with_row_id(raw), today), "judged")
+    is_published = F.col("outcome") == "published"
+    published = stage(judged.where(is_published))
     require(staging_checks(today), {"staging": published})
     kept, set_aside = run_together(
         warehouse.spark,
         lambda: warehouse.table(FACT).replace(fact_rows(published)),
-        lambda: warehouse.table(QUARANTINE).replace(singled.where(~is_published)),
+        lambda: warehouse.table(QUARANTINE).replace(judged.where(~is_published)),
     )
     log.info("published %d records, quarantined %d", kept, set_aside)
-    return unusual.union(stage(usual, ["row_id", "'published' AS outcome", "1L AS copies"]).select(unusual.columns))
+    return judged
 
 
-def _judge_records(staged: DataFrame, today: date | None) -> DataFrame:
-    identity = ["row_id", "incident_id", "offense_date"]
+def _judge_records(raw: DataFrame, today: date | None) -> DataFrame:
+    """Refilings are found on two narrow columns, so whole rows are shuffled only once, with their copies merged."""
+    day = F.expr(STAGING_SQL["offense_date"])
     fault = (
-        F.when(F.isnull("incident_id"), "null_id")
-        .when(F.isnull("offense_date"), "null_date")
-        .when(F.col("offense_date") > (F.lit(today) if today else F.current_date()), "future_date")
+        F.when(F.isnull("incident_number"), "null_id")
+        .when(day.isNull(), "null_date")
+        .when(day > (F.lit(today) if today else F.current_date()), "future_date")
     )
-    sound = staged.where(fault.isNull()).groupBy("incident_id")
-    refiled = sound.agg(F.min("row_id").alias("first"), F.max("row_id").alias("last")).where("first < last")
-    outcome = F.coalesce(fault, F.when(F.col("row_id") < F.col("last"), "superseded"), F.lit("published"))
-    records = staged.groupBy(identity).agg(F.count("*").alias("copies"))
-    return lookup(records, refiled, ["incident_id"]).select(*identity, outcome.alias("outcome"), "copies")
+    sound = raw.where(fault.isNull()).select("incident_number", "row_id").dropna().distinct()
+    filings = sound.groupBy("incident_number").agg(F.count("*").alias("filings"), F.max("row_id").alias("last"))
+    refiled = lookup(sound, filings.where("filings > 1"), ["incident_number"], "inner")
+    superseded = refiled.where("row_id < last").select("row_id", F.lit("superseded").alias("outcome"))
+
+    whole_row = F.any_value(F.struct(*map(column_named, raw.drop("row_id").columns))).alias("row")
+    records = raw.groupBy("row_id").agg(whole_row, F.count("*").alias("copies")).select("row_id", "row.*", "copies")
+    outcome = F.coalesce(fault, "outcome", F.lit("published"))
+    return records.join(superseded, "row_id", "left").withColumn("outcome", outcome)
 
 
 def key_collisions(staged: DataFrame) -> DataFrame:

@@ -88,8 +88,8 @@ def snapshot_deliveries(
 def capture_changes(extracts: DataFrame, run_log: DataFrame) -> DataFrame:
     """The records that each download inserted, updated or deleted, compared with the one before it.
 
-    Records are compared after staging, so an edit that cleaning undoes is no change. Runs without rows are passed
-    over. Only a digest of each record is shuffled.
+    Records are compared after staging, so an edit that cleaning undoes is no change. Empty runs are passed over.
+    Only a digest of each record is shuffled.
     """
     run_ids = [run.run_id for run in list_runs(run_log, having_rows_in=extracts)]
     in_order = F.lit(run_ids).cast("array<bigint>")

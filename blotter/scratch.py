@@ -45,7 +45,7 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def materialize_measuring(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and compute the named aggregates during the write instead of in a second pass."""
     observation = Observation()
     measured = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))

@@ -45,8 +45,8 @@ def bag(rows) -> Counter:
     return Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names, types and rows."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Require the same column names, types and rows. Returns the number of rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         columns = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
@@ -54,3 +54,4 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         found, wanted = bag(result), bag(expected.fetchall())
     unexpected, missing = list((found - wanted).items()), list((wanted - found).items())
     assert not unexpected and not missing, f"unexpected: {unexpected[:3]}; missing: {missing[:3]}"
+    return found.total()

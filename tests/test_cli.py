@@ -74,6 +74,7 @@ def test_setting_up_a_second_warehouse(run, warehouse, new_warehouse, tmp_path):
     assert run("compare", "--source", first.root) == 0
     assert run("seed", "--calendar", calendar) == run("copy", "--files", raw) == 0
     assert warehouse.read(DIM_DATE).count() == warehouse.read(RAW).count() == 2
+    assert run("dump-json", "--out", dump := str(tmp_path / "dump")) == run("load-json", "--files", dump) == 0
     assert run("build") == run("compare", "--source", first.root) == 1
 
 

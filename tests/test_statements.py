@@ -1,5 +1,7 @@
 """Every query with an exact result returns what its SQL statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from blotter.queries import all_queries
@@ -7,19 +9,31 @@ from blotter.queries.statements import stated_queries, statement
 from tests.comparison import assert_matches_sql, connect
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_the_sample_tables(spark, test_data, name):
-    data_dir = str(test_data / "sf0.01")
-    assert_matches_sql(all_queries()[name](spark, data_dir), statement(name), data_dir)
+@pytest.fixture(scope="module")
+def folders(test_data, awkward_tables):
+    return {"samples": str(test_data / "sf0.01"), "awkward": awkward_tables}
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, folders):
+    """The selected queries, started a few at a time. On tables this small, one alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_and_statement]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(all_queries()[case["name"]], spark, folders[case["tables"]])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["samples", "awkward"])
 @pytest.mark.parametrize("name", stated_queries())
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert connect(awkward_tables).sql(statement(name)).fetchall(), "two empty results would prove nothing"
-    assert_matches_sql(all_queries()[name](spark, awkward_tables), statement(name), awkward_tables)
+def test_query_and_statement(running, folders, name, tables):
+    compared = assert_matches_sql(running[name, tables].result(), statement(name), folders[tables])
+    assert compared, "two empty results prove nothing"
 
 
-def test_the_main_report_comes_in_order(spark, test_data):
-    name, data_dir = "incidents_by_year_category", str(test_data / "sf0.001")
+def test_the_main_report_comes_in_order(spark, folders):
+    name, data_dir = "incidents_by_year_category", folders["samples"]
     rows = all_queries()[name](spark, data_dir).collect()
     assert list(map(tuple, rows)) == connect(data_dir).sql(statement(name)).fetchall()
