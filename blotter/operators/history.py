@@ -3,6 +3,7 @@
 The open version of a key has a null ``valid_to``. A key that disappears from the source stays open.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -15,6 +16,8 @@ from blotter.operators.grouping import one_per_key
 from blotter.operators.ordering import over_preceding_rows
 from blotter.warehouse import Marks, Partitioning, Table
 
+log = logging.getLogger(__name__)
+
 # Open and closed versions lie apart. A run rewrites the open ones and only ever adds to the closed ones.
 OPEN_APART = Partitioning("is_closed", "int(valid_to IS NOT NULL)", always=True, gather=False)
 _OPEN = 0
@@ -36,6 +39,7 @@ def record_by_check(
     """
     moment = observed_at.isoformat(timespec="microseconds")
     if table.marks.get("observed_at", "") >= moment:
+        log.info("%s already reflects %s", table.name, observed_at)
         return False
     relevant = observed.select(*dict.fromkeys([*key, *tracked, *order])).dropna(subset=list(key))
     current = one_per_key(relevant, key, order).select(*key, *tracked)

@@ -1,6 +1,8 @@
 """Applying numbered deliveries of new and corrected incidents to a large stored fact.
 
 The fact notes which deliveries it holds, so each is applied exactly once however often a job is started.
+For that, a delivery must be complete by the time that a job can see any of it.
+
 Corrections reach back over all years, which makes every pass over the fact expensive. When several deliveries
 are waiting, they are therefore folded into one pass that leaves the same rows as applying them in order.
 """

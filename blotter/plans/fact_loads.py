@@ -33,6 +33,9 @@ TIME_FLOOR = datetime(1900, 1, 1)
 
 FACT_KEY = ("incident_id",)
 
+# The marks of a fact that was created empty. It has no cutoff, unlike one that a load left empty.
+_NEVER_LOADED = {"never_loaded": True}
+
 
 @dataclass(frozen=True)
 class FactLoad:
@@ -83,7 +86,7 @@ def load_fact(
     the run's time as ``cap`` prevents that.
     """
     fact = warehouse.table(FACT)
-    from_scratch = full_refresh or not fact.exists or "awaits_first_load" in fact.marks
+    from_scratch = full_refresh or not fact.exists or fact.marks == _NEVER_LOADED
     cutoff = None if from_scratch else find_cutoff(fact, lookback, cap)
     taken = offered_rows(spread_if_small(raw) if from_scratch else _from_time(raw, cutoff))
     log.info("%s: %s", fact.name, f"loading rows from {cutoff} on" if cutoff else "building from scratch")
@@ -117,7 +120,7 @@ def replay_fact_loads(
                 marks=run.marks,
             )
     if not loads and not before.exists:
-        before.replace(fact_rows(stage(extracts.limit(0))), {"awaits_first_load": True})
+        before.replace(fact_rows(stage(extracts.limit(0))), _NEVER_LOADED)
     return loads
 
 
@@ -154,6 +157,7 @@ def refresh_months(warehouse: Warehouse, raw: DataFrame, run: Run, lookback: tim
     """
     fact = warehouse.table(FACT_BY_MONTH)
     if run.is_applied_to(fact):
+        log.info("%s already reflects the run of %s", fact.name, run.run_at)
         return
     if not fact.exists:
         fact.replace(fact_rows(stage(raw)), run.marks)

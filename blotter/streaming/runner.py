@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +15,7 @@ MAX_BYTES_PER_TRIGGER = 256 << 30
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SETTING_LOCK = Lock()
 
 # A table, and the function that writes a micro-batch to it along with the given marks.
 Sink = tuple[Table, Callable[[DataFrame, Marks], object]]
@@ -84,11 +86,11 @@ def _writer(rows: DataFrame, table: Table, every: str | None) -> DataStreamWrite
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Unless the session names a state store, start queries with RocksDB: the default keeps state on the heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    with _SETTING_LOCK:
+        chosen = spark.conf.get(_STATE_STORE, None)
+        spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+        try:
+            yield
+        finally:
+            if not chosen:
+                spark.conf.unset(_STATE_STORE)

@@ -134,6 +134,7 @@ def _feed_pages(rng: random.Random) -> list[dict]:
         record("types", ward=5, precinct=True, latitude=41.5, street_address={"a": [1, None]}, offense_category=None),
         record("names", Ward="shouted", dataset_id="mine", other_fields=1, **{"a.b": 1, "`": 2, "": 3, "é /~": []}),
         record("text", offense_category="A\n\"\\ \U0001f600", notes=" ", always_null=None),
+        record("quoted", ward="5", flags="[]", notes='true": "' * 20_000),
         {},
     ]
     bodies = [None, "", "null", "{}", '[{"a": 1}', "[{}] junk", "[{}][{}]", "[1]", "[null]", '["{}"]', "[[]]", "[{},]"]

@@ -14,7 +14,7 @@ from blotter.plans.ingest import DownloadError, download_feed, load_feed, replac
 from blotter.plans.layout import FACT, RAW
 from blotter.sources import json_lines, portal
 from blotter.sources.json_lines import land_records, read_json_lines, read_landed
-from blotter.sources.pages import judge_pulls, read_records
+from blotter.sources.pages import field_inventory, judge_pulls, read_records
 from blotter.sources.portal import Portal, http_get
 from tests.builders import frame, incident, page, record, stopped_before_publishing, whole_pull
 from tests.comparison import bag
@@ -59,6 +59,18 @@ def test_the_raw_table_has_every_field(warehouse):
     assert (row.dataset_id, row.other_fields) == ("a", {"Ward": "shouted", "dataset_id": "own"})
 
 
+def test_valid_but_unusual_json_loses_no_record(warehouse):
+    # The repeated key and the broken character are made up for the test.
+    body = r'[{"ward": "1", "ward": "1", "notes": "\ud800 \u0000", "n": 1e999, "m": {"a": 1, "a": 2}}]'
+    recorded = pages(page("a", 1, 0, body))
+    for fields in (None, ["ward"]):
+        assert load_feed(warehouse, recorded, fields=fields).loaded_rows == 1
+        assert warehouse.read(RAW).select("ward").collect() == [("1",)]
+    inventory = field_inventory(recorded).select("field_name", "filled", F.explode("json_types"))
+    types = {"ward": "string", "notes": "string", "n": "number", "m": "object"}
+    assert bag(inventory) == bag((name, 1, kind) for name, kind in types.items())
+
+
 def test_records_land_as_one_object_per_line(spark, tmp_path):
     sent = [record("1", notes="two\nlines é", geocode={"score": 9}), record("2", rare="x")]
     recorded = pages(*whole_pull('a"', 1, sent))
