@@ -36,7 +36,11 @@ def learn_votes(examples: DataFrame, inputs: Sequence[str], clues: Column, label
 
 
 def decide(rows: DataFrame, votes: DataFrame, inputs: Sequence[str], clues: Column, name: str) -> DataFrame:
-    """The label with the most votes, as ``name``, for each distinct value of ``inputs`` among ``rows``."""
-    ballots = rows.select(*inputs).distinct().select(*inputs, _each_clue(clues))
-    tally = lookup(ballots, votes, ["clue"], "inner").groupBy(*inputs, "label").agg(F.sum("weight").alias("weight"))
-    return tally.groupBy(*inputs).agg(commonest("label", "weight").alias(name))
+    """Add to ``rows`` the label with the most votes, as ``name``. Each distinct case is decided once.
+
+    Ballots name their case by a hash, so a long text is not repeated for each of its clues.
+    """
+    rows = rows.withColumn("_case", F.xxhash64(*inputs))
+    ballots = rows.select("_case", *inputs).distinct().select("_case", _each_clue(clues))
+    tally = lookup(ballots, votes, ["clue"], "inner").groupBy("_case", "label").agg(F.sum("weight").alias("weight"))
+    return lookup(rows, tally.groupBy("_case").agg(commonest("label", "weight").alias(name)), ["_case"]).drop("_case")

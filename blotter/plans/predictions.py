@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import cell_index
 from blotter.functions.literals import local_time
-from blotter.operators.joins import lookup
 from blotter.operators.voting import decide, learn_votes
 from blotter.plans.models import dated_in, located
 from blotter.scratch import materialize, materialize_measuring
@@ -72,12 +71,13 @@ def _predict(
     records = materialize(rows.select("row_id", *inputs, label, training.alias("training")).distinct(), "records")
     others = records.where(~F.col("training")).drop("training")
     votes = learn_votes(records.where("training"), inputs, clues, label)
-    predicted = lookup(others, decide(others, votes, inputs, clues, name), inputs)
+    predicted = decide(others, votes, inputs, clues, name)
     predicted, score = materialize_measuring(
         predicted, "predictions", labelled=F.count(label), right=F.count_if(F.col(label) == F.col(name))
     )
-    log.info("%s is right for %d of %d held-out rows", name, score["right"], score["labelled"])
-    return Prediction(predicted, **score)
+    prediction = Prediction(predicted, **score)
+    log.info("%s: accuracy %s on %d held-out rows", name, prediction.accuracy, prediction.labelled)
+    return prediction
 
 
 def forecast_months(staged: DataFrame, history_years: range) -> DataFrame:

@@ -24,6 +24,8 @@ SLIP_RARITY = 3
 REWORDED_RECORDS = 3
 REWORDED_SHARE = 0.8
 
+# A lone letter or a Roman numeral, as in "class b". Offenses of different grades are different offenses.
+_GRADE = r"(?U)\b(?:\p{L}|[ivx]+)\b"
 _DESCRIPTION = "offense_description"
 
 
@@ -65,32 +67,32 @@ def _letters(wording: str) -> Column:
 
 def _slips(spellings: DataFrame) -> DataFrame:
     """Link each rare spelling to the commonest one nearby, unless they differ in a number or a grade."""
-    described = spellings.select(
-        "letters",
-        "uses",
-        F.regexp_replace("letters", r"\P{N}+", "").alias("digits"),
-        F.regexp_extract_all("wording", F.lit(r"(?U)\b(?:\p{L}|[ivx]+)\b"), 0).alias("grades"),
-    )
-    near = _with_deletion_hashes(described.where(F.length("letters") >= MIN_LETTERS - 1))
-    candidate = F.struct(F.col("uses"), F.col("letters"), F.col("grades"))
-    leaders = near.groupBy("hash", "digits").agg(F.max(candidate).alias("leader"))
-    offers = lookup(near, leaders, ["hash", "digits"])
-    best = offers.groupBy("letters", "uses", "grades").agg(F.max("leader").alias("meant"))
+    spellings = spellings.withColumn("id", F.xxhash64("letters"))
+    near = _deletion_hashes(spellings.where(F.length("letters") >= MIN_LETTERS - 1))
+    leaders = near.groupBy("hash").agg(F.max(F.struct("uses", "id")).alias("leader"))
+    best = lookup(near, leaders, ["hash"]).groupBy("id").agg(F.max("leader")["id"].alias("meant_id"))
+
+    grades = F.regexp_extract_all("wording", F.lit(_GRADE), 0)
+    described = spellings.select("id", F.struct("letters", "uses", grades.alias("grades")).alias("typed"))
+    pairs = lookup(best.join(described, "id"), described.toDF("meant_id", "meant"), ["meant_id"])
     plausible = (
-        f"meant.uses >= {SLIP_RARITY} * uses AND length(meant.letters) >= {MIN_LETTERS} "
-        "AND (grades = meant.grades OR size(grades) = 0 OR size(meant.grades) = 0)"
+        f"meant.uses >= {SLIP_RARITY} * typed.uses AND length(meant.letters) >= {MIN_LETTERS} "
+        "AND (typed.grades = meant.grades OR size(typed.grades) = 0 OR size(meant.grades) = 0)"
     )
-    return best.where(plausible).select(F.col("letters").alias("old"), F.col("meant.letters").alias("new"))
+    return pairs.where(plausible).select(F.col("typed.letters").alias("old"), F.col("meant.letters").alias("new"))
 
 
-def _with_deletion_hashes(spellings: DataFrame) -> DataFrame:
-    """One row per spelling and ``hash`` of itself or of itself without one character.
+def _deletion_hashes(spellings: DataFrame) -> DataFrame:
+    """Each spelling's ``id`` and ``uses`` with the ``hash`` of itself, and of itself without each character.
 
-    Two texts that differ by one missing, extra, wrong or swapped character share such a hash. A text's hash is
-    the XOR of its characters hashed with their positions, so running XORs yield all of them in linear time.
+    Two texts with the same digits share such a hash if they differ by one missing, extra, wrong or swapped
+    character. A text's hash is the XOR of its characters hashed with their positions, so running XORs yield all
+    of them in linear time.
     """
+    digits = F.xxhash64(F.regexp_replace("letters", r"\P{N}+", ""))
     characters = F.array_append(F.regexp_extract_all("letters", F.lit("(?s)."), 0), F.lit(None).cast("string"))
-    spelt = spellings.select(F.xxhash64("letters").alias("id"), F.posexplode(characters).alias("position", "character"))
+    spelt = spellings.withColumn("digits", digits)
+    spelt = spelt.select("id", "uses", "digits", F.posexplode(characters).alias("position", "character"))
     in_place, moved_left = (
         F.when(F.col("character").isNotNull(), F.xxhash64("character", F.col("position") - shift)).otherwise(0)
         for shift in (0, 1)
@@ -98,8 +100,7 @@ def _with_deletion_hashes(spellings: DataFrame) -> DataFrame:
     text = Window.partitionBy("id").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.bit_xor(in_place).over(text.orderBy("position")), F.lit(0))
     after = F.coalesce(F.bit_xor(moved_left).over(text.orderBy(F.desc("position"))), F.lit(0))
-    hashes = spelt.select("id", before.bitwiseXOR(after).alias("hash"))
-    return spellings.withColumn("id", F.xxhash64("letters")).join(hashes, "id").drop("id")
+    return spelt.select("id", "uses", before.bitwiseXOR(after).bitwiseXOR(F.col("digits")).alias("hash"))
 
 
 def _rewordings(downloads: DataFrame) -> DataFrame:

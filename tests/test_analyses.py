@@ -136,6 +136,15 @@ def test_most_unseen_wordings_get_the_right_category(spark, test_data):
     assert sum(row.offense_category == row.predicted_category for row in unseen) >= 0.9 * len(unseen)
 
 
+def test_the_end_of_a_very_long_description_still_votes(spark):
+    rows = [incident(number, "a", offense_description="arson", offense_category="fire") for number in range(2)]
+    rows += [incident(number, "a") for number in range(2, 7)]
+    long = " ".join(map(str, range(100_000))) + " arson"
+    rows.append(incident(7, "a", offense_description=long, offense_category=None))
+    staged = stage(frame("raw_incidents", *rows), ["row_id", "published_at"])
+    assert predictions.predict_categories(staged, HELD_OUT_FROM).rows.first().predicted_category == "fire"
+
+
 def test_without_training_rows_nothing_is_proposed(spark):
     staged = stage(frame("raw_incidents", incident(1, "a")), ["row_id", "published_at"])
     prediction = predictions.predict_precincts(staged, train_before=at("2000-01-01"))
@@ -171,10 +180,11 @@ def test_the_forecast_continues_trend_and_season_and_never_sees_its_year(spark):
 
 def test_slips_and_rewordings_are_merged_but_different_offenses_are_not(spark):
     # The misspellings are made up for the test.
+    long = "x" * 100_000
     slips = ["auto burglray", "auto  burglary", "aut oburglary", "autoburglary\t", "auto burlary", "aauto burglary"]
-    slips += ["auto burglery", "bicycle thfet", "x" * 20_000 + "yz"]
-    distinct = ["auto burglary - attempted", "assault degree 2", "felony class b", "arsen", "???", "x" * 20_000 + "abc"]
-    regular = ["auto burglary", "bicycle theft", "assault degree 1", "felony class a", "arson", "x" * 20_000 + "zy"]
+    slips += ["auto burglery", "bicycle thfet", long + "yz"]
+    distinct = ["auto burglary - attempted", "assault degree 2", "felony class b", "arsen", "???", long + "abc"]
+    regular = ["auto burglary", "bicycle theft", "assault degree 1", "felony class a", "arson", long + "zy"]
     staged = frame("row_id bigint, offense_description string", *enumerate([*regular * 9, *slips, *distinct, None]))
     before = ["bicycle theft"] * 3 + ["arson"] * 9
     after = ["theft of pedal cycle"] * 3 + ["auto burglary"] * 3 + ["arson"] * 6
