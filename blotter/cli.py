@@ -116,6 +116,12 @@ def _copy(spark: SparkSession, args: Namespace) -> None:
     ParquetStage(spark, args.files).copy_into(table, replace=args.replace or not table.exists)
 
 
+def _load_typed(spark: SparkSession, args: Namespace) -> None:
+    """Make a typed copy of the raw table, and keep the rows that don't convert in a rejects table."""
+    warehouse = _target(spark, args)
+    transfer.load_typed(warehouse, warehouse.read(RAW))
+
+
 def _transfer(spark: SparkSession, args: Namespace) -> None:
     """Move the raw table of another warehouse into the target through a Parquet export."""
     transfer.transfer_raw(Warehouse(spark, args.source).read(RAW), args.stage, _target(spark, args))
@@ -201,6 +207,17 @@ def _snapshot(spark: SparkSession, args: Namespace) -> bool:
     return snapshots.snapshot_offenses(warehouse, warehouse.read(RAW), args.run_at)
 
 
+def _snapshot_incidents(spark: SparkSession, args: Namespace) -> None:
+    """Add a version to the history of each incident that has changed in the raw table."""
+    warehouse = _target(spark, args)
+    snapshots.snapshot_incidents(warehouse, warehouse.read(RAW), args.run_at)
+
+
+def _snapshot_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Add the versions in new deliveries to the history of delivered incidents."""
+    snapshots.snapshot_deliveries(_target(spark, args), spark.read.parquet(args.changes))
+
+
 def _reclassify(spark: SparkSession, args: Namespace) -> None:
     """File all raw rows with one description under another category."""
     transfer.reclassify(_target(spark, args), args.description, args.category)
@@ -315,6 +332,8 @@ def _parser() -> argparse.ArgumentParser:
     argument("--table", default=RAW.name)
     argument("--replace", action="store_true", help="take the files' columns and drop the stored rows")
 
+    command(_load_typed)
+
     argument = command(_transfer, "--source")
     argument("--stage", type=_filled, required=True, help="a folder that both sides can reach")
 
@@ -351,6 +370,10 @@ def _parser() -> argparse.ArgumentParser:
     argument("--on-schema-change", type=SchemaPolicy, choices=SchemaPolicy, default=SchemaPolicy.APPEND_NEW_COLUMNS)
 
     command(_snapshot, "--run-at")
+    command(_snapshot_incidents, "--run-at")
+
+    argument = command(_snapshot_deliveries)
+    argument("--changes", required=True, help="Parquet files of numbered deliveries")
 
     argument = command(_reclassify)
     argument("--description", required=True)

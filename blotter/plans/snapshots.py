@@ -15,7 +15,7 @@ from blotter.operators.joins import lookup
 from blotter.plans.deliveries import pending_batches, select_batches
 from blotter.plans.fact_loads import FACT_KEY
 from blotter.plans.layout import DELIVERED_HISTORY, INCIDENT_HISTORY, OFFENSE_HISTORY
-from blotter.plans.models import STAGING_SQL, dated_in, stage, stage_changes
+from blotter.plans.models import STAGING_SQL, dated_in, stage, stage_changes, with_row_id
 from blotter.plans.runs import Run, each_download, list_runs
 from blotter.scratch import materialize
 from blotter.warehouse import Warehouse
@@ -60,6 +60,18 @@ def backfill_offense_history(extracts: DataFrame, run_log: DataFrame) -> DataFra
     return history.backfill_by_check(pairs.join(accepted, "run_id"), [_DESCRIPTION], [_CATEGORY], "run_at")
 
 
+def snapshot_incidents(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    run_at: datetime,
+    key: Sequence[str] = FACT_KEY,
+    tracked: Sequence[str] = TRACKED_IN_DOWNLOADS,
+) -> None:
+    """Record the ``tracked`` values that each incident's latest filing has at ``run_at``."""
+    staged = stage(with_row_id(raw), ["row_id"])
+    history.record_by_check(warehouse.table(INCIDENT_HISTORY), staged, key, tracked, run_at, order=["row_id"])
+
+
 def replay_incident_snapshots(
     warehouse: Warehouse,
     extracts: DataFrame,
@@ -68,10 +80,9 @@ def replay_incident_snapshots(
     tracked: Sequence[str] = TRACKED_IN_DOWNLOADS,
 ) -> None:
     """Version every incident by comparing its ``tracked`` columns from one download to the next."""
-    table = warehouse.table(INCIDENT_HISTORY)
     for run, download in each_download(extracts, run_log):
-        history.record_by_check(table, stage(download, ["row_id"]), key, tracked, run.run_at, order=["row_id"])
-    history.create_if_absent(table, stage(extracts, ["row_id"]), key, tracked)
+        snapshot_incidents(warehouse, download, run.run_at, key, tracked)
+    history.create_if_absent(warehouse.table(INCIDENT_HISTORY), stage(extracts, ["row_id"]), key, tracked)
 
 
 def snapshot_deliveries(

@@ -3,7 +3,16 @@
 import pytest
 
 from blotter.cli import main
-from blotter.plans.layout import DIM_DATE, FACT, OFFENSE_HISTORY, QUARANTINE, RAW
+from blotter.plans.layout import (
+    DELIVERED_HISTORY,
+    DIM_DATE,
+    FACT,
+    INCIDENT_HISTORY,
+    OFFENSE_HISTORY,
+    QUARANTINE,
+    RAW,
+    RAW_TYPED,
+)
 from blotter.streaming.changes import LIVE_FACT
 from tests.builders import change, incident, page, record, write_file
 
@@ -39,6 +48,8 @@ def test_from_pages_to_sql(run, warehouse, tmp_path, capsys):
     assert "arson" in capsys.readouterr().out
     assert run("check") == 0
     assert run("run", "--run-at", "2023-02-01") == 0
+    assert run("snapshot-incidents", "--run-at", "2023-02-01") == run("load-typed") == 0
+    assert warehouse.read(INCIDENT_HISTORY).count() == warehouse.read(RAW_TYPED).count() == 1
     assert run("quarantine", "--today", "2020-01-01") == 0
     assert warehouse.read(QUARANTINE).first().outcome == "future_date"
     assert run("sql", f"SELECT upper(offense_category) FROM {warehouse.prefix}staging.incidents") == 0
@@ -59,8 +70,8 @@ def test_maintaining_a_warehouse(run, warehouse, tmp_path, capsys):
     assert run("build") == run("migrate-keys") == 0
     assert run("deliver", "--changes", changes, "--strategy", "append") == 0
     assert warehouse.read(FACT).count() == 2
-    assert run("stream", "fact", "--landing", changes) == 0
-    assert warehouse.read(LIVE_FACT).count() == 1
+    assert run("stream", "fact", "--landing", changes) == run("snapshot-deliveries", "--changes", changes) == 0
+    assert warehouse.read(LIVE_FACT).count() == warehouse.read(DELIVERED_HISTORY).count() == 1
     assert run("compact") == run("unused-folders") == 0
     assert "/marts/fct_incidents/data/" in capsys.readouterr().out
 
