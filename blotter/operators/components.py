@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.skew import salted_join
 from blotter.scratch import materialize, materialize_measuring
 
 # How many links a task holds in memory at a time.
@@ -36,7 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = nodes.select("node", F.least("node", "least").alias("component"))
         if not measures["unsettled"]:
             return labels
-        labelled = links.join(labels.toDF("high", "high_sees"), "high").join(labels.toDF("low", "low_sees"), "low")
+        # Contracted links are stars, so only their low end can be a hot key.
+        labelled = salted_join(links, labels.toDF("low", "low_sees"), ["low"], spread_by=F.col("high"))
+        labelled = labelled.join(labels.toDF("high", "high_sees"), "high")
         links = labelled.selectExpr("if(low_sees <= high_sees, high, low) AS high", "least(low_sees, high_sees) AS low")
 
 

@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -11,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from blotter.sources import files
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,8 +33,20 @@ def _session_folder(spark: SparkSession, parent: str) -> str:
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """An unused location that lasts as long as the application."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex[:12]}"
+    """An unused location that lasts as long as the enclosing `scratch_scope`, or else as long as the application."""
+    parent = _scope_folder.get() or _session_folder(spark, shared_folder(spark))
+    return f"{parent}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results made inside the block when it ends. Nothing may read them afterwards."""
+    with files.folder_for_block(spark, _session_folder(spark, shared_folder(spark))) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:

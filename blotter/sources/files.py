@@ -1,5 +1,7 @@
 """Small metadata operations on whichever file system Spark is configured for (HDFS, object store, local)."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -60,3 +62,15 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(path)
     system.deleteOnExit(path)
     return folder
+
+
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in ``parent``, and remove it when the block ends."""
+    folder = f"{parent.rstrip('/')}/block-{uuid4().hex}"
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
