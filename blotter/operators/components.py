@@ -58,12 +58,17 @@ def _contract_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _contract(links: pa.Table) -> pa.RecordBatch:
     """Replace ``links`` by stars that connect the same nodes."""
     nodes, positions = np.unique(np.concatenate([end.to_numpy() for end in links.columns]), return_inverse=True)
-    one, other = np.split(positions, 2)
-    root = np.arange(len(nodes))
+    root = find_roots(len(nodes), *np.split(positions, 2))
+    leaves = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch([nodes[leaves], nodes[root[leaves]]], schema=links.schema)
+
+
+def find_roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Within one task: for nodes 0 to ``count`` - 1, the smallest that each reaches by links ``one`` to ``other``."""
+    root = np.arange(count)
     while (apart := root[one] != root[other]).any():
         one, other = root[one[apart]], root[other[apart]]
         np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
         while ((further := root[root]) != root).any():
             root = further
-    leaves = np.flatnonzero(root != np.arange(len(nodes)))
-    return pa.record_batch([nodes[leaves], nodes[root[leaves]]], schema=links.schema)
+    return root

@@ -55,6 +55,13 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"{location} was written by another job")
 
 
+def create_folder(spark: SparkSession, folder: str) -> str:
+    """Make ``folder`` unless it exists, and return its qualified name."""
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+    return qualify(spark, folder)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in ``parent``, which is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/blotter-{uuid4().hex}"
