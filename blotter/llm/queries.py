@@ -1,10 +1,24 @@
 """Each corpus operator with its production parameters, as a function of a session and a folder of input tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import exact_dedup, language, packing, piece_codec, sharding
+from blotter.llm import (
+    exact_dedup,
+    jaccard_join,
+    language,
+    licenses,
+    packing,
+    piece_codec,
+    sharding,
+    vector_dedup,
+    warc,
+    wrappers,
+)
 from blotter.llm.vocabulary import BYTE_BPE_MODEL, PIECE_MODEL, tokenizer_file
+from blotter.scratch import scratch_location
 from blotter.sources.inputs import input_location
 
 SEQUENCE_TOKENS = 2048
@@ -40,6 +54,23 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return place_documents(read_table(spark, folder, "documents"))
 
 
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding, how many others have a cosine of at least 0.9 with it, and the group that such links form."""
+    return vector_dedup.find_near_duplicates(read_table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC, make the archives seekable, and describe each page as read back through the index."""
+    written, seekable = scratch_location(spark, "archives"), scratch_location(spark, "seekable")
+    warc.normalise(warc.write_archives(read_table(spark, folder, "pages"), written, datetime.now(UTC)), seekable)
+    return warc.describe_pages(warc.read_records(warc.read_index(spark, seekable)))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return wrappers.extract_main_text(read_table(spark, folder, "pages"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Deal all documents into 40 shards of equal row counts, each with the corpus's mixture of sources.
 
@@ -80,6 +111,12 @@ WINDOW copies AS (PARTITION BY text)
 """
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license that each document states, if any, with the place of every notice in its text."""
+    scanned = licenses.scan_licenses(read_table(spark, folder, "documents"))
+    return scanned.select("doc_id", "license", "coverage", "matches")
+
+
 def _held_out() -> Column:
     """Whether a document is in the fifth that no model learns from. Null if it has no id."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -90,3 +127,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     model = language.train(documents.where(~_held_out()), tokenizer_file(PIECE_MODEL))
     return language.identify(documents, model).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the group that it forms with those that share nine tenths of their three-word shingles."""
+    components = jaccard_join.jaccard_components(read_table(spark, folder, "documents"), width=3, threshold=0.9)
+    return components.select("doc_id", "n_shingles", "component_id")
