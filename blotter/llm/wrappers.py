@@ -209,14 +209,22 @@ def _mark_template(page: _Node) -> None:
     def constant(blocks: list[_Node], pages: int, share: float) -> list[_Node]:
         return [block for block in blocks if block.slot.texts[block.text] >= max(pages, share * alike)]
 
+    copied = set()
     for blocks in by_slot.values():
         template = constant(blocks, *_TEMPLATE_SUPPORT)
         if blocks[0].in_article or len(template) < len(blocks):
             template = constant(blocks, *_TEMPLATE_SUPPORT_IN_ARTICLE)
-        # A slot that varies only in a small part holds near copies of one text.
-        if len(template) == len(blocks) or len(template) == 1 or 2 * _characters(template) <= _characters(blocks):
+        if 1 < len(template) < len(blocks) and 2 * _characters(template) > _characters(blocks):
+            # A slot that varies only in a small part holds near copies of one text.
+            copied.add(blocks[0])
+        else:
             for block in template:
                 block.is_template = True
+    # The headline beside such a text is part of the copy.
+    for box in page.walk() if copied else ():
+        if any(copied.intersection(child.children) for child in box.children):
+            for block in (block for child in box.children if child.tag == "h1" for block in child.blocks()):
+                block.is_template = False
     if not page.weigh() and alike < _TEMPLATE_SUPPORT_IN_ARTICLE[0]:
         # A few pages that differ in links alone are copies too.
         for block in page.blocks():
