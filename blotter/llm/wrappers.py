@@ -4,13 +4,15 @@ Pages of one host come from the same template. Their trees are aligned by simple
 into a wrapper, whose slots remember the texts that were aligned with them. Text that is the same on the host's pages is
 template. Of the slots that vary, those in the region that holds the article are the content.
 
-Pages are parsed where they are read, so only their text and structure are shuffled. A large host is dealt into batches
-that each induce a wrapper, so every page takes part in an induction and no task holds a whole host.
+Pages are parsed where they are read, so only their text and structure are shuffled, and only once. A large host is cut
+into batches that each induce a wrapper, so every page takes part in an induction and no task holds a whole host.
 """
 
 import marshal
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from blotter.llm import html_tree
-from blotter.llm.frames import add_columns, record_batch, text_or_empty
-from blotter.operators.skew import salted_join
-from blotter.scratch import materialize
+from blotter.llm import html_tree, ragged
+from blotter.llm.frames import add_columns, batch_of_rows, text_or_empty
 
-_BATCH_BYTES = 32 << 20
+# A batch ends early when its compressed trees have this size.
+_BATCH_BYTES = 8 << 20
+_BATCHES_PER_PART = 2
+# The list of the largest hosts is broadcast, so its length is fixed. Any other has less than this fraction of the pages.
+_SPLIT_HOSTS = 100_000
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
 # An article has any number of these in any order, so such siblings share one slot. So do many siblings of one label.
@@ -53,16 +57,21 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 128) -> DataFra
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
         text_or_empty("html").alias("html"),
-        F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)).alias("host"),
+        F.xxhash64(F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1))).alias("host"),
+        F.xxhash64("page_id", "url", "html").alias("lot"),
     )
-    needed = F.greatest(F.count("*") / pages_per_wrapper, F.sum(F.octet_length("html")) / _BATCH_BYTES)
-    large_hosts = materialize(rows.groupBy("host").agg(F.ceil(needed).alias("batches")).where("batches > 1"), "hosts")
-    page = F.xxhash64("page_id", "url", "html")
-    dealt = salted_join(rows, large_hosts, ["host"], spread_by=page, how="left")
-    dealt = dealt.withColumn("batch", F.pmod(page, F.coalesce("batches", F.lit(1))))
-
-    trees = add_columns(dealt, F.col("html"), _TREES, _parse_pages).select("host", "batch", "page_id", "url", "tree")
-    texts = trees.groupBy("host", "batch").applyInArrow(_extract_batch, from_arrow_schema(_TEXTS))
+    parts = F.ceil(F.count("*") / (_BATCHES_PER_PART * pages_per_wrapper)).alias("parts")
+    large_hosts = rows.groupBy("host").agg(parts).where("parts > 1").orderBy(F.desc("parts"), "host").limit(_SPLIT_HOSTS)
+    dealt = rows.join(F.broadcast(large_hosts), "host", "left").withColumn("part", F.expr("pmod(lot, coalesce(parts, 1))"))
+    trees = add_columns(dealt, F.col("html"), _TREES, _parse_pages).drop("html", "parts")
+
+    def extract_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (batch[run] for batch in batches for run in ragged.slices(batch["tree"], _BATCH_BYTES))
+        for _, of_part in groupby((page for run in runs for page in run.to_pylist()), itemgetter("host", "part")):
+            yield from map(_extract_batch, _cut_into_batches(of_part, pages_per_wrapper))
+
+    in_order = trees.repartition("host", "part").sortWithinPartitions("host", "part", "lot")
+    texts = in_order.mapInArrow(extract_task, from_arrow_schema(_TEXTS))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -71,11 +80,22 @@ def _parse_pages(pages: pa.Array) -> list[list[bytes]]:
     return [[packer.compress(marshal.dumps(html_tree.parse(html), 2)) for html in pages.to_pylist()]]
 
 
-def _extract_batch(pages: pa.Table) -> pa.Table:
-    # The wrapper depends on the order in which pages are merged, so that order is fixed.
-    pages = pages.sort_by("tree").combine_chunks().to_batches()[0]
-    texts = extract([marshal.loads(zstandard.decompress(tree)) for tree in pages["tree"].to_pylist()])
-    return pa.table(record_batch(_TEXTS, pages["page_id"], pages["url"], texts))
+def _cut_into_batches(pages: Iterable[dict], size: int) -> Iterator[list[dict]]:
+    """Batches of ``size`` pages. A remainder joins the batch before it, since a few pages show no template."""
+    held, held_bytes = [], 0
+    for page in pages:
+        held.append(page)
+        held_bytes += len(page["tree"])
+        if len(held) == 2 * size or (held_bytes >= 2 * _BATCH_BYTES and len(held) > 1):
+            yield held[: len(held) // 2]
+            held = held[len(held) // 2 :]
+            held_bytes = sum(len(page["tree"]) for page in held)
+    yield held
+
+
+def _extract_batch(pages: list[dict]) -> pa.RecordBatch:
+    texts = extract([marshal.loads(zstandard.decompress(page["tree"])) for page in pages])
+    return batch_of_rows(_TEXTS, [(page["page_id"], page["url"], text) for page, text in zip(pages, texts)])
 
 
 class _Slot:
