@@ -1,23 +1,16 @@
 """k-means for points on a map, with the same centres whatever the partitioning.
 
-Each pass of Lloyd's algorithm scans all points, and from a cold start it takes dozens. So the centres are
-first settled on a density grid of bounded size, after which a few exact passes over the points remain.
+Seeds are drawn as in k-means++, with odds by weight and squared distance, but by a hash instead of by chance. Then
+Lloyd's passes move them. Every step is an aggregate over all points; only the centres come back from it.
 """
 
 import math
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import cell_index
-
 Point = tuple[float, float]
 
-_FINEST_CELLS_PER_DEGREE = 256
-_MAX_GRID_CELLS = 20_000
-_GRID_RESTARTS = 3
-_GRID_PASSES = 200
 # Coordinates are summed as whole numbers of this many steps per degree, so that the order doesn't matter.
 _STEPS_PER_DEGREE = 2**30
 
@@ -27,91 +20,43 @@ def assign(points: DataFrame, centres: list[Point]) -> DataFrame:
     distances = ", ".join(
         f"(latitude - {y!r}D) * (latitude - {y!r}D) + (longitude - {x!r}D) * (longitude - {x!r}D)" for y, x in centres
     )
-    measured = points.selectExpr("latitude", "longitude", f"CAST(array({distances}) AS ARRAY<DOUBLE>) AS distances")
-    return measured.selectExpr(
-        "latitude",
-        "longitude",
-        "int(array_position(distances, array_min(distances))) AS centre_no",
-        "array_min(distances) AS squared_distance",
-    )
+    measured = points.selectExpr("*", f"CAST(array({distances}) AS ARRAY<DOUBLE>) AS distances")
+    nearest = "int(array_position(distances, array_min(distances))) AS centre_no"
+    return measured.selectExpr(*points.columns, nearest, "array_min(distances) AS squared_distance")
 
 
 def fit_centres(points: DataFrame, count: int, tolerance: float) -> list[Point]:
-    """``count`` sorted centres, or one per distinct point if there are fewer.
+    """``count`` sorted centres of distinct ``points`` that have a ``weight``, or one per point if there are fewer.
 
-    Every centre is the nearest of some point, and lies within ``tolerance`` degrees of the mean of those.
+    Every centre is the nearest of some point, and lies within ``tolerance`` degrees of the weighted mean of those.
     """
     if tolerance * _STEPS_PER_DEGREE < 4:
         raise ValueError(f"a tolerance of {tolerance} degrees is finer than the means are computed")
-    centres = _settle_on_grid(*_density_grid(points), count)
+    centres = _draw(points.withColumn("squared_distance", F.lit(1.0)), min(count, 1))
     while centres:
         assigned = assign(points, centres)
-        clusters = assigned.groupBy("centre_no").agg(*_size_and_mean()).collect()
-        means = {centres[cluster.centre_no - 1]: (cluster.y, cluster.x) for cluster in clusters}
-        if newcomers := _farthest_points(assigned, count - len(means)):
-            centres = sorted([*means, *newcomers])
-        elif all(math.dist(centre, mean) <= tolerance for centre, mean in means.items()):
-            return sorted(means)
-        else:
-            centres = sorted(set(means.values()))
-    return []
-
+        # Each draw doubles the centres, so that a few passes find them all.
+        if newcomers := _draw(assigned, min(len(centres), count - len(centres))):
+            centres = sorted([*centres, *newcomers])
+            continue
+        clusters = assigned.groupBy("centre_no").agg(_mean("latitude"), _mean("longitude")).collect()
+        means = {centres[number - 1]: (y, x) for number, y, x in clusters}
+        if len(means) == len(centres) and all(math.dist(centre, mean) <= tolerance for centre, mean in means.items()):
+            break
+        centres = sorted(set(means.values()))
+    return centres
 
-def _size_and_mean() -> list[Column]:
-    def mean(degrees: str) -> Column:
-        steps = F.floor(F.col(degrees) * _STEPS_PER_DEGREE).cast("decimal(18, 0)")
-        return F.sum(steps).cast("double") / F.count("*") / _STEPS_PER_DEGREE
 
-    return [F.count("*").alias("size"), mean("latitude").alias("y"), mean("longitude").alias("x")]
+def _mean(degrees: str) -> Column:
+    steps = F.floor(F.col(degrees) * _STEPS_PER_DEGREE).cast("decimal(13, 0)")
+    return F.sum(steps * F.col("weight")).cast("double") / F.sum("weight") / _STEPS_PER_DEGREE
 
 
-def _farthest_points(assigned: DataFrame, count: int) -> list[Point]:
+def _draw(assigned: DataFrame, count: int) -> list[Point]:
+    """Up to ``count`` points that are no centre yet: those whose exponential clocks, fast by their odds, ring first."""
     if not count:
         return []
-    candidates = assigned.where("squared_distance > 0").distinct()
-    farthest = candidates.orderBy(F.desc("squared_distance"), "latitude", "longitude").take(count)
-    return [(row.latitude, row.longitude) for row in farthest]
-
-
-def _density_grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the size of each occupied cell of the finest grid that has few enough of them."""
-    cells_per_degree = _FINEST_CELLS_PER_DEGREE
-    while True:
-        cells = points.groupBy(cell_index("latitude", cells_per_degree), cell_index("longitude", cells_per_degree))
-        summary = cells.agg(*_size_and_mean()).select("y", "x", "size").limit(_MAX_GRID_CELLS + 1).toArrow()
-        if len(summary) <= _MAX_GRID_CELLS:
-            y, x, size = (column.to_numpy() for column in summary.sort_by([(name, "ascending") for name in "yx"]))
-            return np.column_stack([y, x]), size
-        cells_per_degree /= 4
-
-
-def _settle_on_grid(cells: np.ndarray, weights: np.ndarray, count: int) -> list[Point]:
-    if len(cells) <= count:
-        return sorted(map(tuple, cells.tolist()))
-    fits = [_weighted_k_means(cells, weights, count, np.random.default_rng(seed)) for seed in range(_GRID_RESTARTS)]
-    _, centres = min(fits, key=lambda fit: fit[0])
-    return sorted(set(map(tuple, centres.tolist())))
-
-
-def _weighted_k_means(
-    cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """k-means++ seeding and Lloyd's passes. Returns the cost and the centres."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return (cells[:, :1] - centres[:, 0]) ** 2 + (cells[:, 1:] - centres[:, 1]) ** 2
-
-    centres, odds = np.empty((0, 2)), weights
-    for _ in range(count):
-        centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-
-    for _ in range(_GRID_PASSES):
-        nearest = distances(centres).argmin(axis=1)
-        mass = np.bincount(nearest, weights, count)[:, None]
-        sums = np.column_stack([np.bincount(nearest, weights * axis, count) for axis in cells.T])
-        means = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return float((weights * distances(centres).min(axis=1)).sum()), centres
+    uniform = (F.shiftrightunsigned(F.xxhash64("latitude", "longitude"), 12) + 0.5) / 2**52
+    rings_at = -F.log(uniform) / (F.col("weight") * F.col("squared_distance"))
+    drawn = assigned.where("squared_distance > 0").orderBy(rings_at, "latitude", "longitude").take(count)
+    return [(row.latitude, row.longitude) for row in drawn]

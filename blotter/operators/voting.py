@@ -12,27 +12,27 @@ from pyspark.sql import functions as F
 
 from blotter.operators.grouping import commonest
 from blotter.operators.joins import lookup
+from blotter.operators.skew import salted_join
+from blotter.scratch import materialize
 
 # A vote weighs its clue's reliability to this power, so one telling clue beats many vague ones.
 _SHARPNESS = 6
 # Weights are whole numbers, which add up to the same in any order.
 _WEIGHT_SCALE = 10**9
-
-
-def _each_clue(clues: Column) -> Column:
-    """Every row also has the empty clue. It votes for the commonest label, so no row is left without a vote."""
-    return F.explode(F.array_append(clues, "")).alias("clue")
+# Every example has this clue too. It votes for the commonest label, so that no case is left without a vote.
+_ANY_ROW = ""
 
 
 def learn_votes(examples: DataFrame, inputs: Sequence[str], clues: Column, label: str) -> DataFrame:
     """The ``label`` and ``weight`` of each clue. ``clues`` makes an array of strings from the ``inputs``."""
     cases = examples.groupBy(*inputs, F.col(label).alias("label")).agg(F.count("*").alias("examples"))
-    counts = cases.select(_each_clue(clues), "label", "examples")
+    counts = cases.select(F.explode(F.array_append(clues, _ANY_ROW)).alias("clue"), "label", "examples")
     counts = counts.groupBy("clue", "label").agg(F.sum("examples").alias("examples"))
     # One imagined counterexample keeps a clue that was seen only once or twice from looking certain.
     reliability = F.max("examples") / (F.sum("examples") + 1)
     weight = F.ceil(F.pow(reliability, _SHARPNESS) * _WEIGHT_SCALE)
-    return counts.groupBy("clue").agg(commonest("label", "examples").alias("label"), weight.alias("weight"))
+    votes = counts.groupBy("clue").agg(commonest("label", "examples").alias("label"), weight.alias("weight"))
+    return materialize(votes, "votes")
 
 
 def decide(rows: DataFrame, votes: DataFrame, inputs: Sequence[str], clues: Column, name: str) -> DataFrame:
@@ -41,6 +41,11 @@ def decide(rows: DataFrame, votes: DataFrame, inputs: Sequence[str], clues: Colu
     Ballots name their case by a hash, so a long text is not repeated for each of its clues.
     """
     rows = rows.withColumn("_case", F.xxhash64(*inputs))
-    ballots = rows.select("_case", *inputs).distinct().select("_case", _each_clue(clues))
-    tally = lookup(ballots, votes, ["clue"], "inner").groupBy("_case", "label").agg(F.sum("weight").alias("weight"))
+    cases = materialize(rows.select("_case", *inputs).distinct(), "cases")
+    ballots = cases.select("_case", F.explode(clues).alias("clue"))
+    cast = salted_join(ballots, votes, ["clue"], spread_by=F.col("_case")).select("_case", "label", "weight")
+    # The vote that all cases get is one row. Joining it would put them all under one key.
+    if default := votes.where(F.col("clue") == _ANY_ROW).first():
+        cast = cast.union(cases.select("_case", F.lit(default.label), F.lit(default.weight)))
+    tally = cast.groupBy("_case", "label").agg(F.sum("weight").alias("weight"))
     return lookup(rows, tally.groupBy("_case").agg(commonest("label", "weight").alias(name)), ["_case"]).drop("_case")

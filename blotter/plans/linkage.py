@@ -1,7 +1,7 @@
 """Relating incidents to each other: repeats at an address, and several reports of one event.
 
 One address, such as a records desk, can hold a large part of all incidents. So nothing here pairs up the
-incidents of an address or sorts those of a busy one in one task.
+incidents of an address or sorts them in one task.
 """
 
 from collections.abc import Collection
@@ -13,63 +13,33 @@ from pyspark.sql import functions as F
 from blotter.functions.cleaning import clean_text_sql
 from blotter.functions.dates import elapsed, microseconds, time_slot
 from blotter.operators.components import connected_components
-from blotter.operators.joins import lookup
 from blotter.operators.ordering import over_preceding_rows
-from blotter.scratch import materialize, materialize_measuring
+from blotter.operators.skew import salted_join
+from blotter.scratch import materialize
 from blotter.session import run_together
 
 # Report numbers that only say that none has been issued yet.
 PLACEHOLDER_NUMBERS = ("pending",)
 
-# An address with this many rows is too busy to be sorted in one task.
-BUSY_FROM_ROWS = 100_000
-
 _SLOTS_PER_BLOCK = 4096
 _TIME = "offense_datetime"
 
 
-def repeats_at_address(staged: DataFrame, days: int, busy_from: int = BUSY_FROM_ROWS) -> DataFrame:
+def repeats_at_address(staged: DataFrame, days: int) -> DataFrame:
     """For each record: how many others its address had in the ``days`` before, and when it last had one.
 
-    Addresses are counted first. Those with fewer than ``busy_from`` rows get a plain window, which takes a single
-    shuffle. The others take several more, but are spread over as many tasks as they have days.
-    """
-    rows = staged.select("row_id", "street_address", _TIME)
-    sizes = rows.groupBy("street_address").count().dropna()
-    busy, found = materialize_measuring(sizes.where(F.col("count") >= busy_from), "busy", addresses=F.count("*"))
-    if not found["addresses"]:
-        return _repeats_at_quiet_addresses(rows.dropna(), days)
-    quiet = _repeats_at_quiet_addresses(lookup(rows.dropna(), busy, ["street_address"], "left_anti"), days)
-    return quiet.union(_repeats_at_busy_addresses(lookup(rows.dropna(), busy, ["street_address"], "left_semi"), days))
-
-
-def _repeats_at_quiet_addresses(rows: DataFrame, days: int) -> DataFrame:
-    """The difference of two growing frames. A sliding frame would be counted again for every row."""
-    in_time = Window.partitionBy("street_address").orderBy("instant")
-    before = in_time.rangeBetween(Window.unboundedPreceding, -1)
-    long_before = in_time.rangeBetween(Window.unboundedPreceding, -1 - microseconds(timedelta(days)))
-    records = rows.repartition("street_address").distinct()
-    return records.withColumn("instant", time_slot(_TIME, timedelta.resolution)).select(
-        *rows.columns,
-        (F.count("*").over(before) - F.count("*").over(long_before)).alias(f"earlier_{days}d"),
-        F.max(_TIME).over(before).alias("previous_datetime"),
-    )
-
-
-def _repeats_at_busy_addresses(rows: DataFrame, days: int) -> DataFrame:
-    """Each incident raises its address's level by one when it happens, and lowers it again ``days`` later.
-
-    The level just before an incident is the count that is wanted, and it is a running sum over distinct moments.
+    Each incident raises its address's level by one when it happens, and lowers it again ``days`` later. The level just
+    before an incident is the count that is wanted. It is a running sum over distinct moments, which is split by day.
     """
     moment = ["street_address", _TIME]
-    records = materialize(rows.distinct(), "records")
+    records = materialize(staged.select("row_id", *moment).dropna().distinct(), "records")
     up_and_down = f"stack(2, {_TIME}, 1, {_TIME} + INTERVAL {days} DAYS, -1) AS ({_TIME}, step)"
     steps = records.selectExpr("street_address", up_and_down)
     happened = F.expr(f"max(if(step > 0, {_TIME}, NULL))")
     steps = steps.groupBy(*moment).agg(F.sum("step").alias("step"), happened.alias("happened"))
     wanted = {f"earlier_{days}d": ("sum", "step"), "previous_datetime": ("max", "happened")}
     levels = over_preceding_rows(steps, ["street_address"], _TIME, wanted).dropna(subset="happened")
-    return lookup(records, levels.select(*moment, *wanted), moment)
+    return salted_join(records, levels, moment, spread_by=F.col("row_id")).select(*records.columns, *wanted)
 
 
 def duplicate_groups(
@@ -100,7 +70,9 @@ def duplicate_groups(
         lambda: materialize(numbers.where("leader < last"), "numbers"),
         lambda: materialize(_bursts(placed, gap), "bursts"),
     )
-    by_number, by_burst = lookup(numbered, shared_numbers, ["number"], "inner"), lookup(placed, bursts, slot, "inner")
+    record = F.col("row_id")
+    by_number = salted_join(numbered, shared_numbers, ["number"], spread_by=record)
+    by_burst = salted_join(placed, bursts, slot, spread_by=record)
 
     # A record has up to three leaders: of its number, of its burst, and of that burst's part in the next block.
     leaders = ["of_number", "of_burst", "of_next_part"]
@@ -110,9 +82,11 @@ def duplicate_groups(
     members = materialize(members, "members").withColumn("node", F.least(*leaders))
 
     ties = members.where(F.col("node") < F.greatest(*leaders)).select("node", F.explode(F.array(*leaders)))
-    labelled = lookup(members, connected_components(ties.dropna().distinct()), ["node"])
-    grouped = labelled.select("row_id", F.coalesce("component", "node").alias("group_id"))
-    return lookup(grouped, grouped.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"])
+    # At a busy address, bursts chain into giant groups, so every join on a leader or a group is salted.
+    labelled = salted_join(members, connected_components(ties.dropna().distinct()), ["node"], record, how="left")
+    grouped = materialize(labelled.select("row_id", F.coalesce("component", "node").alias("group_id")), "grouped")
+    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return salted_join(grouped, sizes, ["group_id"], spread_by=record).select("row_id", "group_id", "group_size")
 
 
 def _bursts(placed: DataFrame, gap: timedelta) -> DataFrame:

@@ -16,8 +16,6 @@ from blotter.operators.joins import lookup
 from blotter.scratch import materialize
 from blotter.session import run_together
 
-# Shorter wordings are too often one letter away from an unrelated one.
-MIN_LETTERS = 6
 # A slip is at least this many times rarer than the wording that was meant.
 SLIP_RARITY = 3
 # A rewording moves at least this many records, and at least this share of those that had the old wording.
@@ -29,11 +27,14 @@ _GRADE = r"(?U)\b(?:\p{L}|[ivx]+)\b"
 _DESCRIPTION = "offense_description"
 
 
-def consolidate_wordings(staged: DataFrame, downloads: DataFrame) -> DataFrame:
+def consolidate_wordings(staged: DataFrame, downloads: DataFrame, min_letters: int = 6) -> DataFrame:
     """Each description with its ``canonical_description``, its ``relation`` to that one, and its ``uses``.
 
     ``staged`` is one feed; ``downloads`` are successive staged states of another, with ``row_id`` and ``run_at``.
     The canonical wording of a group is its commonest one that the source has not retired.
+
+    Typing slips are only matched to wordings of at least ``min_letters``, because a shorter one is too often a letter
+    away from an unrelated word, as "rape" is from "race". Pass 1 to match all.
     """
     uses = staged.select(_DESCRIPTION).union(downloads.select(_DESCRIPTION)).toDF("wording")
     wordings = uses.groupBy("wording").agg(F.count("wording").alias("uses")).where("uses > 0")
@@ -46,7 +47,7 @@ def consolidate_wordings(staged: DataFrame, downloads: DataFrame) -> DataFrame:
     spellings = wordings.groupBy("letters").agg(
         commonest("wording", "uses").alias("wording"), F.sum("uses").alias("uses")
     )
-    components = connected_components(_slips(spellings).union(rewordings)).toDF("letters", "component")
+    components = connected_components(_slips(spellings, min_letters).union(rewordings)).toDF("letters", "component")
     retired = rewordings.select(F.col("old").alias("letters"), F.lit(True).alias("retired")).distinct()
     members = lookup(lookup(wordings, components, ["letters"]), retired, ["letters"]).fillna(False, "retired")
     members = members.withColumn("offense", F.coalesce("component", "letters"))
@@ -65,10 +66,10 @@ def _letters(wording: str) -> Column:
     return F.coalesce(F.nullif(stripped, F.lit("")), wording)
 
 
-def _slips(spellings: DataFrame) -> DataFrame:
+def _slips(spellings: DataFrame, min_letters: int) -> DataFrame:
     """Link each rare spelling to the commonest one nearby, unless they differ in a number or a grade."""
     spellings = spellings.withColumn("id", F.xxhash64("letters"))
-    near = _deletion_hashes(spellings.where(F.length("letters") >= MIN_LETTERS - 1))
+    near = _deletion_hashes(spellings.where(F.length("letters") >= min_letters - 1))
     leaders = near.groupBy("hash").agg(F.max(F.struct("uses", "id")).alias("leader"))
     best = lookup(near, leaders, ["hash"]).groupBy("id").agg(F.max("leader")["id"].alias("meant_id"))
 
@@ -76,7 +77,7 @@ def _slips(spellings: DataFrame) -> DataFrame:
     described = spellings.select("id", F.struct("letters", "uses", grades.alias("grades")).alias("typed"))
     pairs = lookup(best.join(described, "id"), described.toDF("meant_id", "meant"), ["meant_id"])
     plausible = (
-        f"meant.uses >= {SLIP_RARITY} * typed.uses AND length(meant.letters) >= {MIN_LETTERS} "
+        f"meant.uses >= {SLIP_RARITY} * typed.uses AND length(meant.letters) >= {min_letters} "
         "AND (typed.grades = meant.grades OR size(typed.grades) = 0 OR size(meant.grades) = 0)"
     )
     return pairs.where(plausible).select(F.col("typed.letters").alias("old"), F.col("meant.letters").alias("new"))

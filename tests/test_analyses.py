@@ -105,6 +105,12 @@ def test_points_in_one_grid_cell_still_get_their_own_centres(spark, distinct):
     assert_settled_centres(centres.collect(), points, 4)
 
 
+def test_points_all_over_the_globe_get_settled_centres(spark):
+    points = [(-80 + step * 0.006, (-120, 10, 150)[step % 3] + step % 7) for step in range(25_000)]
+    centres = geography.activity_centres(frame("latitude double, longitude double", *points), 3)
+    assert_settled_centres(centres.collect(), points, 3)
+
+
 @pytest.mark.parametrize(
     "query, label, inputs, usable, allowed",
     [
@@ -193,6 +199,8 @@ def test_slips_and_rewordings_are_merged_but_different_offenses_are_not(spark):
         *((at("2023-01-01"), *row) for row in enumerate(before)),
         *((at("2023-02-01"), *row) for row in enumerate(after)),
     )
+    with_short_ones = wording.consolidate_wordings(staged, downloads, min_letters=1).drop("uses")
+    assert ("arsen", "arson", "variant") in bag(with_short_ones)
     assert bag(wording.consolidate_wordings(staged, downloads).drop("uses")) == bag(
         [
             *((text, "auto burglary", "variant") for text in slips[:-2]),

@@ -43,12 +43,6 @@ def test_running_aggregates_carry_over_between_days(newest_first):
     assert bag(over_preceding_rows(table, ["key"], "time", wanted, newest_first)) == bag(expected)
 
 
-@pytest.mark.parametrize("busy_from", [1, 50])
-def test_busy_addresses_get_the_same_repeat_counts_as_quiet_ones(spark, awkward_tables, busy_from):
-    repeats = repeats_at_address(read_staged(spark, awkward_tables, "row_id"), 30, busy_from)
-    assert_matches_sql(repeats, statement("repeat_address_incidents"), awkward_tables)
-
-
 def test_a_burst_is_one_group_however_long_it_lasts():
     times = [at("2023-01-01") + timedelta(minutes=15 * step, microseconds=step >= 9000) for step in range(9002)]
     raw = frame("raw_incidents", *(incident(-step, None, time.isoformat()) for step, time in enumerate(times)))
