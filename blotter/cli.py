@@ -13,12 +13,17 @@ from datetime import date, datetime, timedelta
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.functions.spines import DateSpine
 from blotter.operators.checks import failing_values, passed
 from blotter.operators.merge import compact
 from blotter.operators.schema_changes import SchemaChangeError, SchemaPolicy
-from blotter.plans import build, deliveries, fact_loads, ingest, migration, quality, snapshots, transfer
+from blotter.plans import build, deliveries, fact_loads, ingest, migration, quality, reports, snapshots, transfer
+from blotter.plans.backlog import cases_by_status
 from blotter.plans.feed_report import report_from_feed
+from blotter.plans.growing_star import load_star
 from blotter.plans.layout import DIM_DATE, RAW
+from blotter.plans.load_audit import audited_load
+from blotter.plans.models import stage_changes
 from blotter.plans.parity import compare_targets
 from blotter.plans.runs import Run
 from blotter.queries import all_queries
@@ -27,7 +32,8 @@ from blotter.session import get_session
 from blotter.sources.calendar import make_calendar, read_calendar_csv, write_calendar_csv
 from blotter.sources.inputs import INCIDENT_FIELDS, SCHEMAS
 from blotter.sources.json_lines import read_json_lines, write_json_lines
-from blotter.sources.parquet_stage import ParquetStage
+from blotter.sources.landing import TooManyFieldsError
+from blotter.sources.parquet_stage import CountMismatchError, ParquetStage
 from blotter.sources.portal import Portal
 from blotter.streaming import changes, pages
 from blotter.streaming.runner import await_all, read_landing
@@ -41,13 +47,14 @@ _SHOWN_ROWS = 100
 # Errors that the input explains. They are reported in one line; anything else gets its traceback.
 _DATA_ERRORS = (
     AnalysisException,
+    CountMismatchError,
     FileExistsError,
     FileNotFoundError,
     SchemaChangeError,
+    TooManyFieldsError,
     ingest.DownloadError,
     migration.AmbiguousKeyError,
     quality.ChecksFailedError,
-    transfer.CountMismatchError,
 )
 
 # Each streaming job, and the input table whose schema its landed files have.
@@ -183,6 +190,31 @@ def _load_fact(spark: SparkSession, args: Namespace) -> None:
     fact_loads.load_fact(warehouse, raw, full_refresh=args.full_refresh, lookback=lookback, cap=args.cap)
 
 
+def _load_audited(spark: SparkSession, args: Namespace) -> None:
+    """Load the raw table into the fact and the offense history, and account for every row in the load log."""
+    warehouse = _target(spark, args)
+    log.info("%s", audited_load(warehouse, warehouse.read(RAW), Run(args.run_at, args.run_id)) or "already recorded")
+
+
+def _load_star(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the raw table's recent rows into the fact, and add their new locations and offenses to the dimensions."""
+    warehouse = _target(spark, args)
+    load_star(warehouse, warehouse.read(RAW), Run(args.run_at, args.run_id))
+
+
+def _review(spark: SparkSession, args: Namespace) -> None:
+    """Break down one quarter of the stored star, against the same quarter a year before."""
+    review = reports.quarter_review(_target(spark, args), args.year, args.quarter)
+    _output(review.orderBy("breakdown", "offense_category", "member"), args)
+
+
+def _backlog(spark: SparkSession, args: Namespace) -> None:
+    """Count the delivered incidents in each case status at even steps."""
+    spine = DateSpine(args.first, args.last, args.unit, args.every)
+    backlog = cases_by_status(stage_changes(spark.read.parquet(args.changes)), spine)
+    _output(backlog.orderBy("as_of_date", "case_status"), args)
+
+
 def _refresh_months(spark: SparkSession, args: Namespace) -> None:
     """Replace the fact's recent months with the raw table's."""
     warehouse = _target(spark, args)
@@ -265,6 +297,12 @@ def _filled(text: str) -> str:
     return text
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def _prefix(text: str) -> str:
     if text and not (text.isascii() and text.isidentifier()):
         raise argparse.ArgumentTypeError("use only letters, digits and underscores, and no digit first")
@@ -285,6 +323,7 @@ _OPTIONS = {
     "--lookback-days": {"type": float, "default": fact_loads.LOOKBACK.days, "help": "how late a row may come"},
     "--out": {"help": "write all rows to this new folder as Parquet instead of showing the first ones"},
     "--run-at": {"type": _local_time, "required": True, "help": "the time of the run, such as 2023-06-12T06:00"},
+    "--run-id": {"type": int, "default": 0, "help": "the number under which the run is recorded"},
     "--source": {"type": _filled, "required": True, "help": "the root folder of the other warehouse"},
     "--today": {"type": date.fromisoformat, "help": "later dates count as future; by default the current date"},
 }
@@ -360,6 +399,20 @@ def _parser() -> argparse.ArgumentParser:
     argument = command(_load_fact, "--full-refresh", "--lookback-days")
     argument("--cap", type=_local_time, help="stored times after this one don't raise the cutoff")
 
+    command(_load_audited, "--run-at", "--run-id")
+    command(_load_star, "--run-at", "--run-id")
+
+    argument = command(_review, "--out")
+    argument("--year", type=int, required=True)
+    argument("--quarter", type=int, choices=range(1, 5), required=True)
+
+    argument = command(_backlog, "--out", target=False)
+    argument("--changes", required=True, help="Parquet files of numbered deliveries")
+    argument("--first", type=date.fromisoformat, required=True)
+    argument("--last", type=date.fromisoformat, required=True)
+    argument("--unit", choices=["day", "week", "month"], default="week")
+    argument("--every", type=_positive, default=1, help="how many units make a step")
+
     command(_refresh_months, "--run-at", "--lookback-days")
 
     argument = command(_deliver)

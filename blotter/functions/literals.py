@@ -2,8 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def sql_string(text: str) -> str:
@@ -24,3 +27,9 @@ def column_named(name: str) -> Column:
 def local_time(moment: datetime | None) -> Column:
     """``moment`` as a timestamp without a zone. A plain literal would shift with the session's zone."""
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+
+
+def rows_of(spark: SparkSession, entries: list[dict], schema: str) -> DataFrame:
+    """A few ``entries`` as rows with the columns of the DDL ``schema``. Missing values are null; others are ignored."""
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(entries, to_arrow_schema(columns)), columns)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from enum import StrEnum
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,7 +133,8 @@ def no_rows(relation: str, name: str, query: Callable[[Relations], DataFrame], s
 def broken_rules(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Each row once per check that it fails, with ``rule_name``, ``column_name`` and ``severity``; one scan."""
     failed = [F.when(check.broken, F.expr(_describe(check, rule_name=sql_string(check.name)))) for check in checks]
-    listed = rows.withColumn("_checks", F.array(*failed)).withColumn("_check", F.explode_outer("_checks"))
+    failing = rows.where(reduce(or_, (check.broken for check in checks)))
+    listed = failing.withColumn("_checks", F.array(*failed)).withColumn("_check", F.explode_outer("_checks"))
     listed = listed.where(F.col("_check").isNotNull())
     return listed.select(*rows.columns, "_check.rule_name", "_check.column_name", "_check.severity")
 
@@ -176,13 +178,14 @@ def _failing_values(checks: Sequence[Check], relations: Relations) -> DataFrame:
     """The ``failures`` of each ``check``, by its position, and ``value``.
 
     Each relation is scanned once for all its checks, and there is no join. A row reports the values that the
-    checks care about; one aggregate counts how often each value was seen and whether a parent has it.
+    checks care about; one aggregate counts how often each value was seen and whether a parent has it. A row that
+    passes its row checks reports nothing to them.
     """
-    sightings, scans = defaultdict(list), []
+    sightings, rules, scans = defaultdict(list), defaultdict(dict), []
     for number, check in enumerate(checks):
         match check:
             case RowCheck():
-                sightings[check.relation].append(F.when(check.broken, _sighting(number, check.column, null_too=True)))
+                rules[check.relation][number] = check
             case UniqueCheck():
                 sightings[check.relation].append(_sighting(number, check.column))
             case RelationshipCheck():
@@ -191,7 +194,13 @@ def _failing_values(checks: Sequence[Check], relations: Relations) -> DataFrame:
             case _:
                 violation = F.array(_sighting(number, None, null_too=True))
                 scans.append(check.violations(relations).select(F.inline(violation)))
-    scans += [relations[name].select(F.inline(F.array(*columns))) for name, columns in sightings.items()]
+    for name in sightings | rules:
+        reports = F.array(*sightings[name])
+        if own := rules[name]:
+            faults = [F.when(own[number].broken, _sighting(number, own[number].column, null_too=True)) for number in own]
+            any_broken = reduce(or_, (check.broken for check in own.values()))
+            reports = F.when(any_broken, F.array(*sightings[name], *faults)).otherwise(reports)
+        scans.append(relations[name].select(F.inline(reports)))
 
     seen = reduce(DataFrame.union, scans).where("check IS NOT NULL")
     values = seen.groupBy("check", "value").agg(F.expr("count_if(NOT parent) AS rows"), F.expr("any(parent) AS known"))

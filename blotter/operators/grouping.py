@@ -14,11 +14,12 @@ class RepeatedKeyError(ValueError):
     """A key that must be unique occurs more than once, and nothing says which row should win."""
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each ``key``, the row that is greatest in the ``order`` columns."""
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
+    """For each ``key``, the row that is greatest in the ``order`` columns. ``count_as`` adds how many there were."""
+    counts = {count_as: F.count("*").alias(count_as)} if count_as else {}
     others = [name for name in rows.columns if name not in key and name not in order]
-    winners = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_winner"))
-    return winners.select(*key, "_winner.*").select(rows.columns)
+    winners = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_winner"), *counts.values())
+    return winners.select(*key, "_winner.*", *counts).select(*rows.columns, *counts)
 
 
 def one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

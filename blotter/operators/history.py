@@ -19,7 +19,7 @@ from blotter.warehouse import Marks, Partitioning, Table
 log = logging.getLogger(__name__)
 
 # Open and closed versions lie apart. A run rewrites the open ones and only ever adds to the closed ones.
-OPEN_APART = Partitioning("is_closed", "int(valid_to IS NOT NULL)", always=True, gather=False)
+OPEN_APART = Partitioning("is_closed", "int(valid_to IS NOT NULL)", gather=False)
 _OPEN = 0
 
 

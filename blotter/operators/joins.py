@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.literals import column_named, sql_name
+
+_FILTER_WORDS_LOG2 = 21
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` on the ``key`` columns, with null matching null.
@@ -17,3 +21,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     aliases = {name: f"_lookup_{position}" for position, name in enumerate(key)}
     condition = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows`` whose key is among ``keys``, and few others, found without shuffling ``rows``.
+
+    The keys are broadcast as a Bloom filter in which each sets three bits of one word. It has a fixed number of words
+    however many keys there are. Up to some twenty million keys, it lets through less than a tenth of the other rows.
+    """
+    code = f"xxhash64({', '.join(map(sql_name, keys.columns))})"
+    word = F.expr(f"shiftrightunsigned({code}, {64 - _FILTER_WORDS_LOG2})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (0, 6, 12)))
+    # Equal numbers of different types hash differently.
+    keys = keys.select([column_named(own.name).try_cast(own.dataType).alias(own.name) for own in rows[keys.columns].schema])
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")

@@ -8,7 +8,7 @@ partition are added beside its files.
 import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import or_
 
@@ -17,21 +17,32 @@ from pyspark.sql import functions as F
 
 from blotter.functions.literals import column_named
 from blotter.operators.grouping import latest_per_key, one_per_key
-from blotter.operators.joins import lookup
+from blotter.operators.joins import narrow_to_keys
 from blotter.operators.schema_changes import SchemaPolicy, conform, evolve, fields_not_in
-from blotter.scratch import materialize
-from blotter.session import run_together
+from blotter.operators.skew import salted_join
+from blotter.scratch import materialize, materialize_measuring, scratch_scope
 from blotter.warehouse import Marks, Table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class SetAside:
-    """The rows of a batch that could not be merged because their key has a null."""
+class Merge:
+    """What an upsert did with the rows of its batch. Each row counts once.
 
-    count: int
-    rows: DataFrame
+    Rows with a null in the key are ``set_aside``. Of the others, one per key has either been ``inserted`` or has
+    ``matched`` a stored row, and the rest are ``outranked``.
+    """
+
+    set_aside: int = 0
+    outranked: int = 0
+    inserted: int = 0
+    matched: int = 0
+
+    @classmethod
+    def last_of(cls, table: Table) -> "Merge":
+        """The counts of the table's latest upsert, which were published together with its rows."""
+        return cls(**table.marks.get("last_merge", {}))
 
 
 def _has_null(key: Sequence[str]) -> Column:
@@ -47,27 +58,44 @@ def replace_keys(
     on_schema_change: SchemaPolicy = SchemaPolicy.APPEND_NEW_COLUMNS,
     marks: Marks | None = None,
 ) -> None:
-    """Delete the stored rows that match one of the distinct ``keys``, and insert ``rows``.
+    """Delete the stored rows that match one of the distinct ``keys``, and insert ``rows``. A null matches nothing.
 
-    If given, ``reconcile`` receives the deleted rows together with ``rows`` and returns what to insert.
+    Any number of stored rows may have one key. If given, ``reconcile`` receives the deleted rows together with
+    ``rows`` and returns what to insert.
     """
     if not table.exists:
         table.replace(reconcile(rows) if reconcile else rows, marks)
         return
 
-    stored = table.read()
-    schema = evolve(stored.schema, rows.schema, on_schema_change)
-    partitions = None
-    # A dropped column has to leave every file, or its old values would return if it were added again.
-    if table.is_partitioned and not fields_not_in(stored.schema, schema):
+    def join(stored: DataFrame, how: str) -> DataFrame:
+        # Their place in a file parts even equal rows, in the same way on every retry.
+        placed = stored.withColumn("_place", F.col("_metadata.row_index"))
+        return salted_join(placed, keys, keys.columns, F.col("_place"), how).drop("_place")
+
+    with scratch_scope(table.spark):
         keys = materialize(keys, "keys")
-        partitions = table.partitions_of(lookup(stored, keys, keys.columns, "left_semi"))
-        stored = table.read(partitions)
+        matches = table.count_by_partition(join(narrow_to_keys(table.read(), keys), "left_semi"))
+        _swap_rows(table, list(matches), join, rows, reconcile, on_schema_change, marks)
 
-    stored, rows = conform(stored, schema), conform(rows, schema)
+
+def _swap_rows(
+    table: Table,
+    partitions: Sequence[int | None] | None,
+    join_with_keys: Callable[[DataFrame, str], DataFrame],
+    rows: DataFrame,
+    reconcile: Callable[[DataFrame], DataFrame] | None,
+    on_schema_change: SchemaPolicy,
+    marks: Marks | None,
+) -> None:
+    """Rewrite the ``partitions`` that hold matching rows, with ``rows`` in the place of those."""
+    schema = evolve(table.schema, rows.schema, on_schema_change)
+    if fields_not_in(table.schema, schema):
+        # A dropped column has to leave every file, or its old values would return if it were added again.
+        partitions = None
+    stored, rows = table.read(partitions), conform(rows, schema)
     if reconcile:
-        rows = reconcile(lookup(stored, keys, keys.columns, "left_semi").unionByName(rows))
-    table.rewrite(lookup(stored, keys, keys.columns, "left_anti").unionByName(rows), partitions, marks)
+        rows = reconcile(conform(join_with_keys(stored, "left_semi"), schema).unionByName(rows))
+    table.rewrite(conform(join_with_keys(stored, "left_anti"), schema).unionByName(rows), partitions, marks)
 
 
 def upsert(
@@ -81,35 +109,57 @@ def upsert(
     from_scratch: bool = False,
     on_schema_change: SchemaPolicy = SchemaPolicy.APPEND_NEW_COLUMNS,
     marks: Marks | None = None,
-) -> SetAside:
+) -> Merge:
     """Merge ``batch`` into a table with one row per ``key``: matching rows are replaced whole, others added.
 
     Of several batch rows with one key, the greatest in ``order`` wins; without an order they are an error.
     ``discard`` names columns that only served that choice. With ``keep_newer`` the stored row competes too,
     so a late, older version changes nothing. ``from_scratch`` ignores what the table holds. Rows with a null
-    in the key can never be matched again, so they are set aside and reported.
+    in the key can never be matched again, so they are set aside and counted.
     """
     if keep_newer and (not order or discard):
         raise ValueError("keep_newer needs order columns that are stored in the table")
-    keyed, set_aside = batch.where(~_has_null(key)), batch.where(_has_null(key))
-    keys = keyed.select(*key).distinct()
+    unkeyed = _has_null(key)
+    winners = one_per_key(batch.where(~unkeyed), key, order)
 
-    def newest(versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, key, order)
+    def with_counts(offered: int, set_aside: int, keys: int, matched: int = 0) -> Marks:
+        merge = Merge(set_aside, offered - set_aside - keys, keys - matched, matched)
+        return {**(marks or {}), "last_merge": asdict(merge)}
 
-    def write() -> None:
-        if from_scratch:
-            table.replace(one_per_key(keyed, key, order).drop(*discard), marks)
-        elif keep_newer:
-            replace_keys(table, keys, keyed, reconcile=newest, on_schema_change=on_schema_change, marks=marks)
-        else:
-            winners = one_per_key(keyed, key, order).drop(*discard)
-            replace_keys(table, keys, winners, on_schema_change=on_schema_change, marks=marks)
+    def join(stored: DataFrame, how: str) -> DataFrame:
+        return stored.join(keys, list(key), how)
 
-    _, count = run_together(table.spark, write, set_aside.count)
-    level = logging.WARNING if count else logging.INFO
-    log.log(level, "%s: set aside %d rows with a null %s", table.name, count, " or ".join(key))
-    return SetAside(count, set_aside)
+    if from_scratch or not table.exists:
+        # Counting reads only the key, and the winners go straight into the table.
+        offered, set_aside = batch.agg(F.count("*"), F.count_if(unkeyed)).first()
+        table.replace(winners.drop(*discard), lambda written: with_counts(offered, set_aside, written))
+    else:
+        with scratch_scope(table.spark):
+            winners, counts = _store_winners(batch, key, order)
+            keys = winners.select(*key)
+            matches = table.count_by_partition(join(narrow_to_keys(table.read(), keys), "left_semi"))
+            reconcile = (lambda versions: latest_per_key(versions, key, order)) if keep_newer else None
+            noted = with_counts(**counts, matched=sum(matches.values()))
+            _swap_rows(table, list(matches), join, winners.drop(*discard), reconcile, on_schema_change, noted)
+
+    merge = Merge.last_of(table)
+    level = logging.WARNING if merge.set_aside else logging.INFO
+    log.log(level, "%s: set aside %d rows with a null %s", table.name, merge.set_aside, " or ".join(key))
+    return merge
+
+
+def _store_winners(batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
+    """Write down the winning row of each key, and count the batch's rows in the same single pass."""
+    unkeyed = _has_null(key)
+    winners = latest_per_key(batch, key, order, count_as="_rows") if order else batch.withColumn("_rows", F.lit(1))
+    winners, counts = materialize_measuring(
+        winners,
+        "winners",
+        offered=F.zeroifnull(F.sum("_rows")),
+        set_aside=F.zeroifnull(F.sum(F.when(unkeyed, F.col("_rows")))),
+        keys=F.count_if(~unkeyed),
+    )
+    return winners.where(~unkeyed).drop("_rows"), counts
 
 
 def delete_insert(
@@ -151,13 +201,12 @@ def update_where(table: Table, condition: Column, values: dict[str, Column]) ->
         name: F.when(condition, value.cast(stored.schema[name].dataType)).otherwise(column_named(name))
         for name, value in values.items()
     }
-    partitions = table.partitions_of(stored.where(condition))
+    partitions = list(table.count_by_partition(stored.where(condition))) if table.is_partitioned else None
     table.rewrite(table.read(partitions).withColumns(updated), partitions)
 
 
-def compact(table: Table) -> None:
-    """Rewrite the partitions that inserts have scattered over several folders. No row or mark changes."""
-    scattered = [partition for partition, folders in Counter(table.folders.values()).items() if folders > 1]
+def compact(table: Table, tolerated: int = 1) -> None:
+    """Rewrite the partitions that inserts have scattered over more than so many folders. No row or mark changes."""
+    scattered = [partition for partition, folders in Counter(table.folders.values()).items() if folders > tolerated]
     if scattered:
-        partitions = scattered if table.is_partitioned else None
-        table.rewrite(table.read(partitions), partitions)
+        table.rewrite(table.read(scattered), scattered)

@@ -1,28 +1,9 @@
-"""Small nudges to how Spark runs a plan. None of them changes a result."""
+"""A nudge to how Spark runs a plan. It changes no result."""
 
 from pyspark.sql import DataFrame
 
 from blotter.functions.literals import sql_name
 
-_UNKNOWN_SIZE = 2**63 - 1
-
-# Parquet of this size is one or two row groups, and so one or two tasks, yet holds seconds of parsing.
-_FEW_ROW_GROUPS = range(3 << 20, 16 << 20)
-_BYTES_PER_SPREAD_TASK = 1 << 20
-
-
-def source_bytes(rows: DataFrame) -> int:
-    """The size of the largest source that ``rows`` is read from, as far as the planner knows it."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size())]
-    return max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)
-
-
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Before costly work on every row, share out a source that is too small to be read by several tasks."""
-    size = source_bytes(rows)
-    return rows.repartition(size // _BYTES_PER_SPREAD_TASK) if size in _FEW_ROW_GROUPS else rows
-
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """``rows``, with the named, costly columns computed once per row however they are filtered afterwards.

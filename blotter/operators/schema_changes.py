@@ -1,10 +1,11 @@
 """What to do when a batch's columns differ from those of the table it is loaded into."""
 
+from collections.abc import Callable
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from blotter.functions.literals import column_named
 
@@ -35,11 +36,14 @@ def fields_not_in(schema: StructType, other: StructType) -> list[StructField]:
 
 
 def evolve(stored: StructType, batch: StructType, policy: SchemaPolicy | str) -> StructType:
-    """The table's schema after loading the batch. Columns that both have keep their stored type."""
+    """The table's schema after loading the batch.
+
+    Columns that both have keep their stored type. Under ``append_new_columns``, structs gain new members too.
+    """
     added, missing = fields_not_in(batch, stored), fields_not_in(stored, batch)
     match SchemaPolicy(policy):
         case SchemaPolicy.APPEND_NEW_COLUMNS:
-            return StructType(stored.fields + added)
+            return _with_new_members(stored, batch)
         case SchemaPolicy.SYNC_ALL_COLUMNS:
             return StructType([field for field in stored if field not in missing] + added)
         case SchemaPolicy.FAIL if added or missing:
@@ -48,10 +52,43 @@ def evolve(stored: StructType, batch: StructType, policy: SchemaPolicy | str) ->
             return stored
 
 
+def _with_new_members(stored: DataType, batch: DataType | None) -> DataType:
+    match stored, batch:
+        case StructType(), StructType():
+            offered = {field.name.lower(): field.dataType for field in batch}
+            grown = [StructField(own.name, _with_new_members(own.dataType, offered.get(own.name.lower()))) for own in stored]
+            return StructType(grown + fields_not_in(batch, stored))
+        case ArrayType(), ArrayType():
+            return ArrayType(_with_new_members(stored.elementType, batch.elementType))
+        case _:
+            return stored
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """``rows`` with exactly the columns of ``schema``, paired by name; those that they lack are null."""
+    """``rows`` with exactly the columns of ``schema``. They are paired by name at any depth; missing ones are null."""
     if rows.schema.simpleString() == schema.simpleString():
         return rows
-    absent = fields_not_in(schema, rows.schema)
-    values = (F.lit(None) if field in absent else column_named(field.name) for field in schema)
-    return rows.select([value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)])
+    return rows.select(_pair_by_name(column_named, rows.schema, schema))
+
+
+def _pair_by_name(get: Callable[[str], Column], present: StructType, wanted: StructType) -> list[Column]:
+    found = {field.name.lower(): field for field in present}
+
+    def value_of(field: StructField) -> Column:
+        own = found.get(field.name.lower())
+        return _convert(get(own.name), own.dataType, field.dataType) if own else F.lit(None).cast(field.dataType)
+
+    return [value_of(field).alias(field.name) for field in wanted]
+
+
+def _convert(value: Column, present: DataType, wanted: DataType) -> Column:
+    match present, wanted:
+        case StructType(), StructType():
+            return F.when(value.isNotNull(), F.struct(*_pair_by_name(value.getField, present, wanted)))
+        case ArrayType(), ArrayType():
+            return F.transform(value, lambda element: _convert(element, present.elementType, wanted.elementType))
+        case StringType(), StructType() | ArrayType():
+            # Schema inference calls a field text if it is null in every row, or of mixed shapes.
+            return F.from_json(value, wanted)
+        case _:
+            return value.cast(wanted)

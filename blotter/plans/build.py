@@ -3,19 +3,17 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from blotter.functions.keys import CURRENT_KEYS, KeyForm
+from blotter.functions.literals import rows_of
 from blotter.operators.checks import CheckResult, orphans, passed, run_checks
-from blotter.operators.planning import spread_if_small
-from blotter.plans.fact_loads import load_fact
+from blotter.operators.merge import insert
+from blotter.plans.fact_loads import FactLoad, load_fact
 from blotter.plans.ingest import replace_raw
 from blotter.plans.layout import (
     BUILD_LOG,
@@ -38,17 +36,14 @@ log = logging.getLogger(__name__)
 
 MARTS = {"fact": FACT, "dim_date": DIM_DATE, "dim_location": DIM_LOCATION, "dim_offense": DIM_OFFENSE}
 
-# The build log's counts, and the relation that each one counts.
-_COUNTED = {
-    "fact_rows": "fact",
-    "location_rows": "dim_location",
-    "offense_rows": "dim_offense",
-    "history_rows": "history",
-    "orphan_facts": "orphans",
-}
+# The build log's row counts, and the table that each one counts.
+_COUNTED = {"fact_rows": FACT, "location_rows": DIM_LOCATION, "offense_rows": DIM_OFFENSE, "history_rows": OFFENSE_HISTORY}
+# The columns of the build log that sum up a run.
+LOG_SUMMARY = ("run_id", "status", "staging_failures", *_COUNTED, "orphan_facts")
 _LOG_SCHEMA = f"""
     run_id bigint, run_at timestamp_ntz, status string, staging_failures bigint,
-    {", ".join(f"{column} bigint" for column in _COUNTED)},
+    {", ".join(f"{column} bigint" for column in _COUNTED)}, orphan_facts bigint,
+    cutoff timestamp_ntz, set_aside_rows bigint, snapshot_status string,
     checks array<struct<
         relation: string, check_name: string, column_name: string, severity: string, failures: bigint, status: string
     >>
@@ -57,11 +52,18 @@ _LOG_SCHEMA = f"""
 
 @dataclass(frozen=True)
 class Build:
-    """How a gated build ended (empty, blocked or published), the checks that it ran, and the rows stored after."""
+    """How a gated build ended (empty, blocked or published), the checks that it ran, and the rows stored after.
+
+    A published build also tells the fact's cutoff, the rows set aside for a null id, and whether the offense snapshot was
+    applied or refused.
+    """
 
     status: str
     checks: list[CheckResult]
     stored: dict[str, int]
+    cutoff: datetime | None = None
+    set_aside_rows: int | None = None
+    snapshot_status: str | None = None
 
 
 def define_staging(warehouse: Warehouse, carry: Sequence[str] = ()) -> None:
@@ -105,7 +107,7 @@ def build_star(warehouse: Warehouse, calendar: DataFrame, carry: Sequence[str] =
     raw = warehouse.read(RAW)
     run_together(
         warehouse.spark,
-        lambda: warehouse.table(FACT).replace(fact_rows(stage(spread_if_small(raw), carry), carry)),
+        lambda: warehouse.table(FACT).replace(fact_rows(stage(raw, carry), carry)),
         lambda: warehouse.table(DIM_DATE).replace(calendar),
         *dimension_writes(warehouse, raw),
     )
@@ -140,15 +142,19 @@ def gated_build(warehouse: Warehouse, download: DataFrame | None, calendar: Data
 
     status, results = _admit(warehouse, download, run.run_at.date())
     if status == "published":
-        _publish(warehouse, calendar, run)
+        outcome = _publish(warehouse, calendar, run)
+        marts = read_marts(warehouse)
         after, stored = run_together(
-            warehouse.spark, lambda: run_checks(mart_checks(), read_marts(warehouse)), lambda: _count_stored(warehouse)
+            warehouse.spark, lambda: run_checks(mart_checks(), marts), lambda: _count_rows(warehouse)
         )
-        build = Build(status, results + after, stored)
+        build = Build(status, results + after, stored | {"orphan_facts": _count_orphans(warehouse, after)}, **outcome)
+    elif build_log.marks.get("releases") == _releases(warehouse):
+        build = Build(status, results, build_log.marks["stored"])
     else:
-        build = Build(status, results, _count_stored(warehouse))
+        build = Build(status, results, _count_rows(warehouse) | {"orphan_facts": _count_orphans(warehouse)})
 
-    build_log.append(_log_entries(warehouse.spark, {run: build}), run.marks)
+    counted = {"releases": _releases(warehouse), "stored": build.stored}
+    insert(build_log, _log_entries(warehouse.spark, {run: build}), marks=run.marks | counted)
     log.info("run of %s: %s, %s", run.run_at, build.status, build.stored)
     return build
 
@@ -182,26 +188,45 @@ def _admit(warehouse: Warehouse, download: DataFrame | None, today: date) -> tup
     return "published" if passed(results) else "blocked", results
 
 
-def _publish(warehouse: Warehouse, calendar: DataFrame | None, run: Run) -> None:
+def _publish(warehouse: Warehouse, calendar: DataFrame | None, run: Run) -> dict:
+    """Update the marts and the history, and return what `Build` tells about that."""
     raw = warehouse.read(RAW)
     jobs = [lambda: snapshot_offenses(warehouse, raw, run.run_at), *dimension_writes(warehouse, raw)]
     if calendar is not None:
         jobs.append(lambda: warehouse.table(DIM_DATE).replace(calendar))
     if not run.is_applied_to(warehouse.table(FACT)):
         jobs.append(lambda: load_fact(warehouse, raw, full_refresh=run.full_refresh, marks=run.marks))
-    run_together(warehouse.spark, *jobs)
+    accepted, *_ = run_together(warehouse.spark, *jobs)
+    load = FactLoad.last_of(warehouse.table(FACT))
+    return {
+        "cutoff": load.cutoff,
+        "set_aside_rows": load.merge.set_aside,
+        "snapshot_status": "applied" if accepted else "refused",
+    }
+
 
+def _releases(warehouse: Warehouse) -> list[int]:
+    """As long as these stay the same, so do all counts."""
+    return [warehouse.table(spec).releases for spec in (DIM_DATE, *_COUNTED.values())]
 
-def _count_stored(warehouse: Warehouse) -> dict[str, int]:
-    tables = {name: warehouse.table(spec) for name, spec in (MARTS | {"history": OFFENSE_HISTORY}).items()}
-    stored = {name: table.read() for name, table in tables.items() if table.exists}
-    if stored.keys() >= MARTS.keys():
-        stored["orphans"] = orphans(foreign_key_checks(), stored)
-    labelled = [stored[name].select(F.lit(column).alias("name")) for column, name in _COUNTED.items() if name in stored]
+
+def _count_rows(warehouse: Warehouse) -> dict[str, int]:
+    tables = {column: warehouse.table(spec) for column, spec in _COUNTED.items()}
+    labelled = [table.read().select(F.lit(column).alias("name")) for column, table in tables.items() if table.exists]
     counts = reduce(DataFrame.union, labelled).groupBy("name").count().collect() if labelled else []
     return dict.fromkeys(_COUNTED, 0) | dict(counts)
 
 
+def _count_orphans(warehouse: Warehouse, results: Sequence[CheckResult] = ()) -> int:
+    """The fact rows with a key that doesn't resolve. The mart checks have counted them, unless two keys fail."""
+    failures = [result.failures for result in results if result.check_name == "relationships" and result.failures]
+    if results and len(failures) < 2:
+        return sum(failures)
+    if not all(warehouse.table(spec).exists for spec in MARTS.values()):
+        return 0
+    return orphans(foreign_key_checks(), read_marts(warehouse)).count()
+
+
 def _log_entries(spark: SparkSession, builds: Mapping[Run, Build]) -> DataFrame:
     entries = [
         {
@@ -212,5 +237,4 @@ def _log_entries(spark: SparkSession, builds: Mapping[Run, Build]) -> DataFrame:
         }
         for run, build in builds.items()
     ]
-    schema = StructType.fromDDL(_LOG_SCHEMA)
-    return spark.createDataFrame(pa.Table.from_pylist(entries, to_arrow_schema(schema)), schema)
+    return rows_of(spark, entries, _LOG_SCHEMA)

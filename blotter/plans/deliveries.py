@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup
-from blotter.operators.merge import SetAside, delete_insert, insert, upsert
-from blotter.operators.planning import spread_if_small
+from blotter.operators.merge import Merge, insert, replace_keys, upsert
 from blotter.operators.schema_changes import SchemaPolicy
+from blotter.operators.skew import salted_join
 from blotter.plans.fact_loads import FACT_KEY
 from blotter.plans.layout import FACT
 from blotter.plans.models import fact_rows, stage, stage_changes
+from blotter.scratch import materialize, scratch_scope
 from blotter.warehouse import Marks, Table, Warehouse
 
 _VERSION_ORDER = ("batch_no", "updated_at", "change_id")
@@ -50,11 +50,11 @@ def merge_deliveries(
     key: Sequence[str] = FACT_KEY,
     carry: Sequence[str] = (),
     on_schema_change: SchemaPolicy = SchemaPolicy.APPEND_NEW_COLUMNS,
-) -> SetAside | None:
+) -> Merge | None:
     """Upsert the pending deliveries. Per ``key``, the latest version in the latest delivery wins.
 
-    ``carry`` names further columns for the fact, such as ``case_status`` or ``last_batch_no``. Returns the rows
-    set aside for a null key, or None if nothing was pending.
+    ``carry`` names further columns for the fact, such as ``case_status`` or ``last_batch_no``. Returns what became
+    of the rows, or None if nothing was pending.
     """
     fact = warehouse.table(FACT)
     staged, marks = _pending(fact, changes)
@@ -69,7 +69,7 @@ def merge_deliveries(
 
 def start_unkeyed_fact(warehouse: Warehouse, raw: DataFrame) -> None:
     """Store every raw row as a fact row, repeats and null ids too, with a ``batch_no`` for later deliveries."""
-    warehouse.table(FACT).replace(fact_rows(stage(spread_if_small(raw), ["int(NULL) AS batch_no"]), ["batch_no"]))
+    warehouse.table(FACT).replace(fact_rows(stage(raw, ["int(NULL) AS batch_no"]), ["batch_no"]))
 
 
 def delete_insert_deliveries(warehouse: Warehouse, changes: DataFrame) -> None:
@@ -78,10 +78,12 @@ def delete_insert_deliveries(warehouse: Warehouse, changes: DataFrame) -> None:
     staged, marks = _pending(fact, changes)
     if staged is None:
         return
-    rows = fact_rows(staged, ["batch_no"])
-    last = rows.dropna(subset="incident_id").groupBy("incident_id").agg(F.max("batch_no").alias("last_batch_no"))
-    surviving = lookup(rows, last, FACT_KEY).where("incident_id IS NULL OR batch_no = last_batch_no")
-    delete_insert(fact, surviving.drop("last_batch_no"), FACT_KEY, marks=marks)
+    with scratch_scope(warehouse.spark):
+        rows = materialize(fact_rows(staged, ["batch_no"]), "delivered").withColumn("place", F.col("_metadata.row_index"))
+        last = rows.groupBy("incident_id").agg(F.max("batch_no").alias("last_batch_no"))
+        rows = salted_join(rows, last, FACT_KEY, spread_by=F.col("place"), how="left")
+        surviving = rows.where("incident_id IS NULL OR batch_no = last_batch_no").drop("place", "last_batch_no")
+        replace_keys(fact, last.select(*FACT_KEY), surviving, marks=marks)
 
 
 def append_deliveries(warehouse: Warehouse, changes: DataFrame) -> None:

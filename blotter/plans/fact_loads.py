@@ -13,16 +13,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.dates import month_key_sql
 from blotter.functions.literals import local_time
 from blotter.operators.compare import differences_by_key
 from blotter.operators.grouping import latest_per_key
 from blotter.operators.joins import lookup
-from blotter.operators.merge import SetAside, upsert
-from blotter.operators.planning import spread_if_small
+from blotter.operators.merge import Merge, upsert
 from blotter.operators.schema_changes import conform
-from blotter.plans.layout import FACT, FACT_BY_MONTH
+from blotter.plans.layout import AFTER_CALENDAR, BEFORE_CALENDAR, FACT, partition_of_month
 from blotter.plans.models import STAGING_SQL, fact_rows, narrow_to_years, stage, with_row_id
 from blotter.plans.runs import Run, each_download
+from blotter.scratch import materialize, scratch_scope
 from blotter.warehouse import Marks, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,8 +43,14 @@ class FactLoad:
     """What one load did. ``cutoff`` is None when it built the fact from scratch."""
 
     cutoff: datetime | None
-    set_aside: SetAside
-    fact_after: DataFrame
+    merge: Merge
+    fact_after: Table
+
+    @classmethod
+    def last_of(cls, fact: Table) -> "FactLoad":
+        """The latest load, as noted together with its rows. So it can be reported even after a stop."""
+        cutoff = fact.marks.get("cutoff")
+        return cls(cutoff and datetime.fromisoformat(cutoff), Merge.last_of(fact), fact)
 
 
 def offered_rows(raw: DataFrame) -> DataFrame:
@@ -62,8 +69,10 @@ def find_cutoff(fact: Table, lookback: timedelta = LOOKBACK, cap: datetime | Non
     partitions = None
     if fact.is_partitioned:
         months = sorted({month for month in fact.folders.values() if month is not None})
-        # All of the cap's own month may lie after the cap, so the month before is read as well.
-        partitions = [month for month in months if month <= cap.year * 100 + cap.month][-2:] if cap else months[-1:]
+        partitions = months[-1:]
+        if cap:
+            # All of the cap's own partition may lie after the cap, so the one before is read as well.
+            partitions = [month for month in months if month <= partition_of_month(cap.year * 100 + cap.month)][-2:]
     rows = fact.read(partitions)
     if cap:
         rows = rows.where(F.col("offense_datetime") <= local_time(cap))
@@ -71,6 +80,31 @@ def find_cutoff(fact: Table, lookback: timedelta = LOOKBACK, cap: datetime | Non
     return max(newest, datetime.min + lookback) - lookback
 
 
+def rows_to_load(
+    fact: Table, raw: DataFrame, lookback: timedelta = LOOKBACK, cap: datetime | None = None
+) -> tuple[DataFrame, datetime | None]:
+    """The raw rows that the next load takes, and its cutoff. The first load has none, and takes all rows."""
+    if not fact.exists or fact.marks == _NEVER_LOADED:
+        return raw, None
+    cutoff = find_cutoff(fact, lookback, cap)
+    return _from_time(raw, cutoff), cutoff
+
+
+def merge_offered(fact: Table, offered: DataFrame, cutoff: datetime | None, marks: Marks | None) -> FactLoad:
+    """Upsert fact rows that carry their ``row_id``. Without a ``cutoff``, they replace all stored rows."""
+    log.info("%s: %s", fact.name, f"loading rows from {cutoff} on" if cutoff else "building from scratch")
+    marks = {**(marks or {}), "cutoff": cutoff and cutoff.isoformat()}
+    upsert(fact, offered, FACT_KEY, order=["row_id"], discard=["row_id"], from_scratch=not cutoff, marks=marks)
+    return FactLoad.last_of(fact)
+
+
+def create_fact_if_absent(warehouse: Warehouse, like: DataFrame) -> None:
+    """Give readers an empty fact, as long as no download has had rows."""
+    fact = warehouse.table(FACT)
+    if not fact.exists:
+        fact.replace(fact_rows(stage(like.limit(0))), _NEVER_LOADED)
+
+
 def load_fact(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -86,13 +120,8 @@ def load_fact(
     the run's time as ``cap`` prevents that.
     """
     fact = warehouse.table(FACT)
-    from_scratch = full_refresh or not fact.exists or fact.marks == _NEVER_LOADED
-    cutoff = None if from_scratch else find_cutoff(fact, lookback, cap)
-    taken = offered_rows(spread_if_small(raw) if from_scratch else _from_time(raw, cutoff))
-    log.info("%s: %s", fact.name, f"loading rows from {cutoff} on" if cutoff else "building from scratch")
-    order = ["row_id"]
-    set_aside = upsert(fact, taken, FACT_KEY, order=order, discard=order, from_scratch=from_scratch, marks=marks)
-    return FactLoad(cutoff, set_aside, fact.read())
+    taken, cutoff = (raw, None) if full_refresh else rows_to_load(fact, raw, lookback, cap)
+    return merge_offered(fact, offered_rows(taken), cutoff, marks)
 
 
 def replay_fact_loads(
@@ -119,8 +148,7 @@ def replay_fact_loads(
                 cap=run.run_at if capped else None,
                 marks=run.marks,
             )
-    if not loads and not before.exists:
-        before.replace(fact_rows(stage(extracts.limit(0))), _NEVER_LOADED)
+    create_fact_if_absent(warehouse, extracts)
     return loads
 
 
@@ -133,7 +161,7 @@ def missed_rows(extracts: DataFrame, loads: Mapping[Run, FactLoad]) -> DataFrame
         if load.cutoff:
             offered = run.download(records).dropna(subset="incident_id").withColumn("cutoff", local_time(load.cutoff))
             left_behind = offered.where(F.coalesce(time < F.col("cutoff"), F.lit(True)))
-            missed = missed.unionByName(lookup(left_behind, load.fact_after, FACT_KEY, "left_anti"))
+            missed = missed.unionByName(lookup(left_behind, load.fact_after.read(), FACT_KEY, "left_anti"))
     return missed.distinct().withColumn("reason", F.when(time.isNull(), "no_time").otherwise("before_cutoff"))
 
 
@@ -152,10 +180,10 @@ def drift(stored: DataFrame, raw: DataFrame) -> DataFrame:
 def refresh_months(warehouse: Warehouse, raw: DataFrame, run: Run, lookback: timedelta = LOOKBACK) -> None:
     """Replace whole months of the fact with the download's, from the cutoff's month on; all the first time.
 
-    No ids are matched, so nothing stored is shuffled or even read, apart from the newest month for the cutoff.
-    A refresh can move that cutoff, so a run that has been applied is not applied again.
+    No ids are matched, so of the stored rows only the newest month is read, for the cutoff, and any months that share
+    a partition with a replaced one. A refresh can move the cutoff, so a run that has been applied is not applied again.
     """
-    fact = warehouse.table(FACT_BY_MONTH)
+    fact = warehouse.table(FACT)
     if run.is_applied_to(fact):
         log.info("%s already reflects the run of %s", fact.name, run.run_at)
         return
@@ -166,4 +194,9 @@ def refresh_months(warehouse: Warehouse, raw: DataFrame, run: Run, lookback: tim
         fact.rewrite(fact.read())
     cutoff = find_cutoff(fact, lookback)
     recent = fact_rows(stage(_from_time(raw, datetime(cutoff.year, cutoff.month, 1))))
-    fact.overwrite_partitions(conform(recent, fact.schema), run.marks)
+    with scratch_scope(warehouse.spark):
+        recent = materialize(conform(recent, fact.schema), "months")
+        month = F.expr(month_key_sql("offense_datetime"))
+        months = [row[0] for row in recent.select(month).distinct().collect()]
+        shared = {BEFORE_CALENDAR, AFTER_CALENDAR}.intersection(map(partition_of_month, months))
+        fact.overwrite_partitions(recent.union(fact.read(shared).where(~month.isin(months))), run.marks)

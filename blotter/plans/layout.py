@@ -2,9 +2,25 @@
 
 from blotter.functions.dates import month_key_sql
 from blotter.operators.history import OPEN_APART
+from blotter.sources.calendar import CALENDAR_YEARS
 from blotter.warehouse import Partitioning, TableSpec
 
-OFFENSE_MONTH = Partitioning("month_key", month_key_sql("offense_datetime"))
+# Mistyped years would each leave a tiny partition. All months before and after the calendar share these two instead.
+BEFORE_CALENDAR, AFTER_CALENDAR = CALENDAR_YEARS[0] * 100, (CALENDAR_YEARS[-1] + 1) * 100
+
+
+def by_month(time: str) -> Partitioning:
+    """One partition, numbered YYYYMM, for each month of ``time`` within the calendar."""
+    folded = f"least(greatest({month_key_sql(time)}, {BEFORE_CALENDAR}), {AFTER_CALENDAR})"
+    return Partitioning("month_key", f"if({time} IS NULL, NULL, {folded})")
+
+
+def partition_of_month(month: int) -> int:
+    """The partition in which `by_month` puts the month YYYYMM."""
+    return min(max(month, BEFORE_CALENDAR), AFTER_CALENDAR)
+
+
+OFFENSE_MONTH = by_month("offense_datetime")
 
 RAW = TableSpec("raw.incidents")
 # The same table when it holds several datasets. Reloading one rewrites only the datasets in its bucket.
@@ -17,8 +33,6 @@ DIM_DATE = TableSpec("marts.dim_date")
 DIM_LOCATION = TableSpec("marts.dim_location")
 DIM_OFFENSE = TableSpec("marts.dim_offense")
 FACT = TableSpec("marts.fct_incidents", OFFENSE_MONTH)
-# The same table when it is refreshed month by month, which needs the partitions however small it is.
-FACT_BY_MONTH = TableSpec(FACT.name, Partitioning(OFFENSE_MONTH.column, OFFENSE_MONTH.expression, always=True))
 KEY_CROSSWALK = TableSpec("marts.key_crosswalk")
 
 OFFENSE_HISTORY = TableSpec("snapshots.offense_categories", OPEN_APART)
@@ -26,5 +40,7 @@ INCIDENT_HISTORY = TableSpec("snapshots.incidents", OPEN_APART)
 DELIVERED_HISTORY = TableSpec("snapshots.delivered_incidents", OPEN_APART)
 
 BUILD_LOG = TableSpec("audit.builds")
+LOAD_LOG = TableSpec("audit.loads")
+PULL_LOG = TableSpec("audit.pulls")
 REJECTED_ROWS = TableSpec("audit.rejected_incidents")
 QUARANTINE = TableSpec("audit.quarantined_incidents")

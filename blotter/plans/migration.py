@@ -13,12 +13,11 @@ from blotter.operators.compare import differing_rows
 from blotter.operators.dimensions import Dimension
 from blotter.operators.joins import lookup
 from blotter.operators.merge import replace_keys
-from blotter.operators.planning import spread_if_small
 from blotter.operators.schema_changes import SchemaChangeError, SchemaPolicy
 from blotter.plans.build import dimension_writes
 from blotter.plans.layout import DIM_LOCATION, DIM_OFFENSE, FACT, KEY_CROSSWALK
 from blotter.plans.models import LOCATION, OFFENSE, fact_rows, fact_rows_by_lookup, stage
-from blotter.plans.quality import FOREIGN_KEYS, foreign_key_checks, require
+from blotter.plans.quality import require_resolvable_keys
 from blotter.scratch import materialize, materialize_measuring, scratch_location
 from blotter.session import run_together
 from blotter.warehouse import TableSpec, Warehouse
@@ -36,7 +35,7 @@ def build_with_earlier_keys(warehouse: Warehouse, raw: DataFrame) -> None:
     """Write both dimensions with the earlier keys, then a fact that takes its keys from the stored dimensions."""
     run_together(warehouse.spark, *dimension_writes(warehouse, raw, EARLIER_KEYS))
     locations, offenses = warehouse.read(DIM_LOCATION), warehouse.read(DIM_OFFENSE)
-    warehouse.table(FACT).replace(fact_rows_by_lookup(stage(spread_if_small(raw)), locations, offenses))
+    warehouse.table(FACT).replace(fact_rows_by_lookup(stage(raw), locations, offenses))
 
 
 def migrate_keys(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -46,7 +45,7 @@ def migrate_keys(warehouse: Warehouse, raw: DataFrame) -> None:
     """
     fact = warehouse.table(FACT)
     if "keys_migrated" not in fact.marks:
-        _require_resolvable_keys(warehouse)
+        require_resolvable_keys(warehouse)
         translated = _translate(warehouse, fact.read(), raw)
         warehouse.table(KEY_CROSSWALK).replace(_crosswalk(translated))
         fact.rewrite(translated.select(fact.schema.names), marks={"keys_migrated": True})
@@ -56,13 +55,7 @@ def migrate_keys(warehouse: Warehouse, raw: DataFrame) -> None:
         table.replace(table.read().withColumn(dimension.key_name, dimension.key()))
 
     run_together(warehouse.spark, *(partial(rekey, *pair) for pair in _STORED_AS.items()))
-    _require_resolvable_keys(warehouse)
-
-
-def _require_resolvable_keys(warehouse: Warehouse) -> None:
-    relations = {FOREIGN_KEYS[dimension.key_name]: warehouse.read(spec) for dimension, spec in _STORED_AS.items()}
-    keys = [dimension.key_name for dimension in _STORED_AS]
-    require(foreign_key_checks(keys), {"fact": warehouse.read(FACT), **relations})
+    require_resolvable_keys(warehouse)
 
 
 def _translate(warehouse: Warehouse, fact: DataFrame, raw: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from blotter.functions.geo import on_the_globe
 from blotter.functions.literals import column_named
 from blotter.operators import checks
 from blotter.operators.checks import Check, CheckResult, RelationshipCheck, RowCheck
-from blotter.operators.joins import lookup
-from blotter.plans.layout import FACT, QUARANTINE
+from blotter.operators.joins import lookup, narrow_to_keys
+from blotter.plans.layout import DIM_LOCATION, DIM_OFFENSE, FACT, QUARANTINE
 from blotter.plans.models import LOCATION, OFFENSE, STAGING_SQL, fact_rows, stage, with_row_id
 from blotter.scratch import materialize
 from blotter.session import run_together
@@ -82,9 +82,21 @@ def require(required: Sequence[Check], relations: checks.Relations) -> None:
         raise ChecksFailedError(results)
 
 
+def require_resolvable_keys(warehouse: Warehouse) -> None:
+    """Raise `ChecksFailedError` unless every stored fact row has its location and its offense."""
+    stored = {"fact": FACT, "dim_location": DIM_LOCATION, "dim_offense": DIM_OFFENSE}
+    relations = {name: warehouse.read(spec) for name, spec in stored.items()}
+    require(foreign_key_checks([LOCATION.key_name, OFFENSE.key_name]), relations)
+
+
 def repeated_ids(staged: DataFrame) -> DataFrame:
-    """The ids that fail the uniqueness check. With one ``source_records``, only overlapping pages repeated it."""
-    records = staged.dropna(subset="incident_id").groupBy("incident_id", "row_id").count()
+    """The ids that fail the uniqueness check. With one ``source_records``, only overlapping pages repeated it.
+
+    All ids are shuffled once. Records are told apart only for the few that turn out to be repeated.
+    """
+    named = staged.dropna(subset="incident_id")
+    repeated = checks.unique("staging", "incident_id").violations({"staging": named}).select("incident_id")
+    records = narrow_to_keys(named, repeated).groupBy("incident_id", "row_id").count()
     ids = records.groupBy("incident_id").agg(F.sum("count").alias("occurrences"), F.count("*").alias("source_records"))
     return ids.where(F.col("occurrences") > 1)
 

@@ -1,7 +1,7 @@
 """Counting reports.
 
-Most take staged rows: a report reads two or three columns, which is cheaper than hashing keys and joining them
-back, and it cannot be doubled by a key collision. `stored_yearly_totals` answers from the stored star instead.
+A report takes incidents: staged rows, or those of the stored star from `stored_incidents`. The star is already typed,
+and only the months that are asked for are opened. Staging needs no build, and cannot be doubled by a key collision.
 """
 
 import calendar
@@ -11,10 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.spines import DateSpine
 from blotter.operators.grouping import top_rows, with_share
 from blotter.operators.ordering import number_rows
-from blotter.operators.planning import computed_once, spread_if_small
-from blotter.plans.layout import DIM_DATE, DIM_LOCATION, DIM_OFFENSE, FACT
+from blotter.operators.planning import computed_once
+from blotter.plans.layout import DIM_DATE, DIM_LOCATION, DIM_OFFENSE, FACT, partition_of_month
 from blotter.plans.models import LOCATION, OFFENSE, STAGING_SQL, dated_in, dimension_rows, fact_rows, join_star, stage
 from blotter.scratch import materialize
 from blotter.session import run_together
@@ -33,16 +34,51 @@ def yearly_totals(staged: DataFrame, years: range, within: Sequence[str] = ()) -
     return _count_by(dated_in(staged, years).dropna(subset="offense_category"), *within, "year", "offense_category")
 
 
+def stored_incidents(warehouse: Warehouse, years: range | None = None, quarter: int | None = None) -> DataFrame:
+    """The stored fact with its dimensions, which gives it every column of staging.
+
+    With ``years`` or a ``quarter``, only facts whose calendar row lies there count, and no other month is opened.
+    """
+    fact, dates, months = warehouse.table(FACT), warehouse.read(DIM_DATE), None
+    if years is not None:
+        dates = dates.where(F.col("year").isin(list(years)))
+    if quarter is not None:
+        dates = dates.where(F.col("quarter") == quarter)
+    if (years, quarter) != (None, None):
+        months = {partition_of_month(row[0]) for row in dates.selectExpr("date_key div 100").dropna().distinct().collect()}
+    dimensions = warehouse.read(DIM_LOCATION), warehouse.read(DIM_OFFENSE)
+    star = join_star(fact.read(months), dates, *dimensions, undated=months is None)
+    return star.withColumn("offense_date", F.col("offense_datetime").cast("date"))
+
+
 def stored_yearly_totals(warehouse: Warehouse, years: range, within: Sequence[str] = ()) -> DataFrame:
-    """`yearly_totals` from the stored star. Of a partitioned fact, only the months of those years are opened."""
-    fact = warehouse.table(FACT)
-    dates = warehouse.read(DIM_DATE).where(F.col("year").between(years[0], years[-1]))
-    months = None
-    if fact.is_partitioned:
-        months = [row[0] for row in dates.selectExpr("date_key div 100").distinct().collect()]
-    star = join_star(fact.read(months), dates, warehouse.read(DIM_LOCATION), warehouse.read(DIM_OFFENSE), undated=False)
-    groups = star.where(F.col("offense_category").isNotNull()).groupBy(*within, "year", "offense_category")
-    return groups.agg(F.sum("incident_count").alias("incidents"))
+    """`yearly_totals` from the stored star, by the years that its calendar states."""
+    classified = stored_incidents(warehouse, years).dropna(subset="offense_category")
+    return classified.groupBy(*within, "year", "offense_category").agg(F.sum("incident_count").alias("incidents"))
+
+
+def quarter_review(warehouse: Warehouse, year: int, quarter: int) -> DataFrame:
+    """Each category's incidents in one quarter and in the same quarter a year before, in five breakdowns.
+
+    They are by ward, precinct, description, hour, and whether any location is known. Six months of the fact are read once.
+    """
+    breakdowns = {
+        "ward": F.col("ward"),
+        "precinct": F.col("precinct"),
+        "offense_description": F.col("offense_description"),
+        "hour": F.hour("offense_datetime").cast("string"),
+        "location": F.when(F.coalesce(*LOCATION.natural_key).isNull(), "none").otherwise("known"),
+    }
+    incidents = stored_incidents(warehouse, range(year - 1, year + 1), quarter).withColumns(breakdowns)
+    members = incidents.unpivot(["offense_category", "year", "incident_count"], list(breakdowns), "breakdown", "member")
+    counts = members.groupBy("breakdown", "member", "offense_category").agg(
+        *(
+            F.sum(F.when(F.col("year") == counted, F.col("incident_count")).otherwise(0)).alias(name)
+            for name, counted in (("incidents", year), ("prior_incidents", year - 1))
+        )
+    )
+    counts = materialize(counts, "review")
+    return with_share(counts, counts, ["breakdown", "offense_category"], "incidents", "share_of_category")
 
 
 def yearly_report(totals: DataFrame, limit: int, within: Sequence[str] = ()) -> DataFrame:
@@ -121,7 +157,7 @@ def daily_series(staged: DataFrame, years: range, trailing_days: int = 7) -> Dat
     """
     rows = dated_in(staged.dropna(subset="precinct"), years)
     counts = _count_by(rows, "precinct", F.col("offense_date").alias("full_date"))
-    days = F.sequence(F.lit(date(years[0], 1, 1)), F.lit(date(years[-1], 12, 31)))
+    days = DateSpine(date(years[0], 1, 1), date(years[-1], 12, 31)).days()
     # Totalling the counts, rather than taking distinct precincts, lets Spark reuse them instead of scanning again.
     precincts = counts.groupBy("precinct").agg(F.sum("incidents").alias("total")).where("total > 0")
     spine = precincts.select("precinct", F.explode(days).alias("full_date"), F.lit(0).alias("incidents"))
@@ -165,7 +201,7 @@ def sorted_extract(raw: DataFrame, dates: DataFrame) -> DataFrame:
         lambda: materialize(dimension_rows(LOCATION, raw), "locations"),
         lambda: materialize(dimension_rows(OFFENSE, raw), "offenses"),
     )
-    star = join_star(fact_rows(stage(spread_if_small(raw))), dates, locations, offenses, undated=False)
+    star = join_star(fact_rows(stage(raw)), dates, locations, offenses, undated=False)
     directions = {
         "year": F.desc_nulls_last,
         "precinct": F.asc_nulls_last,

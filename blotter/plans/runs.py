@@ -26,6 +26,10 @@ class Run:
         """Whether ``table`` already reflects this run or a later one."""
         return table.marks.get("run", []) >= self.marks["run"]
 
+    def is_latest_in(self, table: Table) -> bool:
+        """Whether this is the last run that ``table`` took in."""
+        return table.marks.get("run") == self.marks["run"]
+
     def download(self, extracts: DataFrame) -> DataFrame:
         """This run's rows among those of all downloads."""
         return extracts.where(F.col("run_id") == self.run_id)

@@ -10,10 +10,9 @@ from blotter.functions.cleaning import clean_text_sql, integer_sql, number_sql,
 from blotter.functions.literals import sql_string
 from blotter.operators.conversion import convert_or_reject
 from blotter.operators.merge import update_where
-from blotter.operators.planning import spread_if_small
 from blotter.plans.layout import RAW, RAW_TYPED, REJECTED_ROWS
 from blotter.session import run_together
-from blotter.sources.parquet_stage import ParquetStage, export_rows
+from blotter.sources.parquet_stage import ParquetStage, export_rows, require_all_accounted_for
 from blotter.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,10 +23,6 @@ _PREVIEW_ROWS = 5
 TYPED_FIELDS = {"offense_date": timestamp_sql, "latitude": number_sql, "longitude": number_sql, "ward": integer_sql}
 
 
-class CountMismatchError(RuntimeError):
-    """The rows that a load accounts for are not as many as its source has."""
-
-
 @dataclass(frozen=True)
 class Transfer:
     """The row counts of a finished transfer, and its first few rows."""
@@ -37,17 +32,11 @@ class Transfer:
     preview: list[Row]
 
 
-def _require_all_accounted_for(source: int, loaded: int, skipped: int) -> None:
-    if loaded + skipped != source:
-        raise CountMismatchError(f"loaded {loaded} and skipped {skipped} of {source} rows")
-
-
 def transfer_raw(raw: DataFrame, stage: str, target: Warehouse) -> Transfer:
-    """Export ``raw`` to the ``stage`` folder, and make the export the raw table of ``target``."""
+    """Export ``raw`` to the ``stage`` folder, and make the export the raw table of ``target`` if it is complete."""
     table = target.table(RAW)
-    export, source_rows = run_together(target.spark, lambda: export_rows(spread_if_small(raw), stage), raw.count)
-    copy = ParquetStage(target.spark, [export]).copy_into(table, replace=True)
-    _require_all_accounted_for(source_rows, copy.loaded, copy.skipped)
+    export, source_rows = run_together(target.spark, lambda: export_rows(raw, stage), raw.count)
+    copy = ParquetStage(target.spark, [export]).copy_into(table, replace=True, expected_rows=source_rows)
     preview = table.read().take(_PREVIEW_ROWS)
     for row in preview:
         log.info("%s: %.300s", table.name, row)
@@ -56,14 +45,14 @@ def transfer_raw(raw: DataFrame, stage: str, target: Warehouse) -> Transfer:
 
 def load_typed(warehouse: Warehouse, raw: DataFrame) -> tuple[int, int]:
     """Write the rows that convert to the typed table and the others to the rejects; returns both counts."""
-    converted, rejects = convert_or_reject(spread_if_small(raw), TYPED_FIELDS, prepare=trimmed_sql)
+    converted, rejects = convert_or_reject(raw, TYPED_FIELDS, prepare=trimmed_sql)
     loaded, rejected, source_rows = run_together(
         warehouse.spark,
         lambda: warehouse.table(RAW_TYPED).replace(converted),
         lambda: warehouse.table(REJECTED_ROWS).replace(rejects),
         raw.count,
     )
-    _require_all_accounted_for(source_rows, loaded, rejected)
+    require_all_accounted_for(source_rows, loaded, rejected)
     log.info("loaded %d typed rows, rejected %d", loaded, rejected)
     return loaded, rejected
 

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators.planning import spread_if_small
 from blotter.plans.layout import RAW
 from blotter.plans.models import narrow_to_years, stage
 from blotter.sources.calendar import parse_calendar
@@ -30,11 +29,6 @@ def read_staged(spark: SparkSession, data_dir: str, *carry: str, years: range |
     return stage(narrow_to_years(raw, years) if years else raw, carry)
 
 
-def read_staged_spread(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
-    """`read_staged` for jobs that clean and keep most columns of every row."""
-    return stage(spread_if_small(read_raw(spark, data_dir)), carry)
-
-
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries of new and corrected incidents."""
     return read_input(spark, data_dir, "incident_changes")

@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.functions.cleaning import timestamp_sql
 from blotter.functions.literals import column_named
 from blotter.operators.schema_changes import conform
 from blotter.plans.feed_report import report_from_feed
-from blotter.plans.ingest import load_feed, replace_raw
+from blotter.plans.ingest import load_feed
 from blotter.plans.layout import RAW, RAW_TYPED, REJECTED_ROWS
 from blotter.plans.transfer import TYPED_FIELDS, load_typed, reclassify, transfer_raw
 from blotter.queries.common import REPORT_ROWS, REPORT_YEARS, read_pages, read_raw, warehouse_on_raw
 from blotter.scratch import scratch_location
-from blotter.sources.inputs import INCIDENT_FIELDS, RECORD_ID_FIELD, input_location
+from blotter.sources.inputs import INCIDENT_FIELDS, RECORD_ID_FIELD, SCHEMAS, input_location
 from blotter.sources.json_lines import read_json_lines, write_json_lines
+from blotter.sources.landing import nested_field
 from blotter.sources.pages import field_inventory, judge_pulls, pull_outcomes
 from blotter.sources.parquet_stage import ParquetStage
 from blotter.warehouse import Warehouse
@@ -26,6 +28,15 @@ def ingest_paged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(RAW).select("dataset_id", column_named(RECORD_ID_FIELD).alias("source_id"), *INCIDENT_FIELDS)
 
 
+def feed_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loaded record's geocode and flags, in the types that a Parquet download gives them."""
+    warehouse = Warehouse.temporary(spark)
+    load_feed(warehouse, read_pages(spark, data_dir))
+    raw, download = warehouse.read(RAW), StructType.fromDDL(SCHEMAS["raw_incidents"])
+    nested = (nested_field(raw, name, download[name].dataType) for name in ("geocode", "flags"))
+    return raw.select("dataset_id", column_named(RECORD_ID_FIELD).alias("source_id"), *nested)
+
+
 def ingest_pull_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each download attempt ended, and how many raw rows its dataset had afterwards."""
     return pull_outcomes(judge_pulls(read_pages(spark, data_dir)))
@@ -55,8 +66,8 @@ def raw_from_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     dump, warehouse = scratch_location(spark, "dump"), Warehouse.temporary(spark)
     raw = read_raw(spark, data_dir)
     write_json_lines(raw, dump)
-    loaded = replace_raw(warehouse, read_json_lines(spark, dump, INCIDENT_FIELDS))
-    return conform(warehouse.read(RAW), raw.schema) if loaded else raw
+    warehouse.table(RAW).replace(read_json_lines(spark, dump, INCIDENT_FIELDS))
+    return conform(warehouse.read(RAW), raw.schema)
 
 
 def raw_export_and_copy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.dates import month_key_sql
 from blotter.operators.compare import differing_rows
 from blotter.operators.grouping import latest_per_key
-from blotter.plans import deliveries, fact_loads, quality
+from blotter.plans import deliveries, fact_loads, growing_star, load_audit, quality
 from blotter.plans.fact_loads import FACT_KEY
-from blotter.plans.layout import FACT, OFFENSE_MONTH
+from blotter.plans.layout import FACT
 from blotter.plans.migration import rehearse_schema_change
 from blotter.plans.models import stage_changes
 from blotter.plans.runs import Run, each_download, latest_download
@@ -39,6 +40,20 @@ def fact_incremental_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed_fact(spark, data_dir, capped=True)
 
 
+def load_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load log: per run, what became of every source row, and what the offense snapshot did."""
+    warehouse = Warehouse.temporary(spark)
+    load_audit.replay_audited_loads(warehouse, *read_downloads(spark, data_dir))
+    return load_audit.read_load_log(warehouse).drop("run_at")
+
+
+def star_incremental_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both dimensions after growing with the incrementally loaded fact, each row with its first run and its use."""
+    warehouse = Warehouse.temporary(spark)
+    growing_star.replay_star_loads(warehouse, *read_downloads(spark, data_dir))
+    return growing_star.dimension_usage(warehouse)
+
+
 def late_rows_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each incremental run, the incidents that it lost because they came behind the lookback window."""
     extracts, run_log = read_downloads(spark, data_dir)
@@ -72,7 +87,7 @@ def fact_month_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     downloads = each_download(extracts, run_log) or [(Run(datetime.min), extracts.limit(0))]
     for run, download in (downloads[0], downloads[-1]):
         fact_loads.refresh_months(warehouse, download, run)
-    return warehouse.read(FACT).withColumn(OFFENSE_MONTH.column, F.expr(OFFENSE_MONTH.expression))
+    return warehouse.read(FACT).withColumn("month_key", F.expr(month_key_sql("offense_datetime")))
 
 
 def _merged_fact(spark: SparkSession, data_dir: str, new_column: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Counts of the main feed's incidents by time, place and offense."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.functions.spines import DateSpine
 from blotter.plans import reports
-from blotter.plans.models import fact_rows
-from blotter.queries.common import COMPLETED_YEARS, REPORT_ROWS, REPORT_YEARS, read_raw, read_staged
+from blotter.plans.backlog import cases_by_status
+from blotter.plans.models import fact_rows, stage_changes
+from blotter.queries.common import COMPLETED_YEARS, REPORT_ROWS, REPORT_YEARS, read_changes, read_raw, read_staged
 from blotter.sources.calendar import CALENDAR_YEARS
 
 
@@ -73,3 +77,10 @@ def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_addresses_per_precinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten addresses with the most incidents in each precinct."""
     return reports.top_addresses(read_staged(spark, data_dir), limit=10)
+
+
+def case_backlog_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered incidents in each case status at the end of every week and month of the first half of 2026."""
+    changes, last = stage_changes(read_changes(spark, data_dir)), date(2026, 6, 30)
+    weekly = cases_by_status(changes, DateSpine(date(2026, 1, 4), last, "week"))
+    return weekly.union(cases_by_status(changes, DateSpine(date(2026, 1, 31), last, "month")))

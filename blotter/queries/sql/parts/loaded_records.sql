@@ -1,7 +1,2 @@
-WITH loaded AS (
-    FROM ${pages_read}
-    WHERE is_sound AND len(records) > 0
-    QUALIFY pull_no = max(pull_no) OVER (PARTITION BY dataset_id)
-),
-feed_records AS (SELECT dataset_id, unnest(records) AS record FROM loaded)
+WITH feed_records AS ${loaded_objects}
 FROM ${fields_of_records}

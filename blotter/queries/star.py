@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.planning import computed_once
-from blotter.plans.build import build_star, full_build, read_build_log, read_star, replay_gated_builds
+from blotter.plans.build import LOG_SUMMARY, build_star, full_build, read_build_log, read_star, replay_gated_builds
 from blotter.plans.layout import DIM_DATE, DIM_LOCATION, DIM_OFFENSE, FACT, KEY_CROSSWALK, RAW
 from blotter.plans.migration import build_with_earlier_keys, migrate_keys
 from blotter.plans.models import LOCATION, OFFENSE, dimension_rows, fact_rows
 from blotter.plans.parity import compare_targets
-from blotter.plans.reports import sorted_extract, stored_yearly_totals, yearly_report
+from blotter.plans.reports import quarter_review, sorted_extract, stored_yearly_totals, yearly_report
 from blotter.plans.transfer import transfer_raw
 from blotter.queries.common import (
     REPORT_ROWS,
@@ -19,7 +19,6 @@ from blotter.queries.common import (
     read_downloads,
     read_raw,
     read_staged,
-    read_staged_spread,
     warehouse_on_raw,
 )
 from blotter.scratch import scratch_location
@@ -36,7 +35,7 @@ def _stored(spec: TableSpec, rows: DataFrame) -> DataFrame:
 
 def stage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw incident, typed and cleaned."""
-    return read_staged_spread(spark, data_dir)
+    return read_staged(spark, data_dir)
 
 
 def calendar_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +68,7 @@ def sequential_offense_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after a full build: one row per raw row."""
-    return _stored(FACT, fact_rows(read_staged_spread(spark, data_dir)))
+    return _stored(FACT, fact_rows(read_staged(spark, data_dir)))
 
 
 def fact_by_dimension_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,11 +100,18 @@ def star_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_report(stored_yearly_totals(warehouse, REPORT_YEARS), REPORT_ROWS)
 
 
+def star_quarter_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard of the third quarter of 2023 against that of 2022, read from the stored star."""
+    warehouse = warehouse_on_raw(spark, data_dir)
+    build_star(warehouse, read_calendar(spark, data_dir))
+    return quarter_review(warehouse, year=2023, quarter=3)
+
+
 def warehouse_gated_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The build log after running the gated build on each download: what was published, and what was blocked."""
     warehouse = Warehouse.temporary(spark)
     replay_gated_builds(warehouse, *read_downloads(spark, data_dir), read_calendar(spark, data_dir))
-    return read_build_log(warehouse).drop("run_at", "checks")
+    return read_build_log(warehouse).select(*LOG_SUMMARY)
 
 
 def second_target_parity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a file rather than a folder."""
     system, path = _resolve(spark, location)

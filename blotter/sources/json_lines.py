@@ -1,27 +1,19 @@
-"""UTF-8 JSON Lines files, one object per line: plain ones, and the feed's landing files.
-
-A landed line is ``{"dataset_id": ..., "record": {...}}``. Its fields are all read as text, nested ones as their
-JSON text, so a field that changes its type between records or downloads cannot break a load. Staging types them.
-"""
+"""UTF-8 JSON Lines files, one object per line."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from blotter.operators.schema_changes import fields_not_in
 
-# Holds the fields that get no column: the rarest beyond the limit, and names that differ only in case.
-OTHER_FIELDS = "other_fields"
-MAX_FIELD_COLUMNS = 500
-
-_LINE_SCHEMA = "dataset_id string, record map<string, string>"
-
 
 def write_json_lines(rows: DataFrame, location: str) -> None:
-    """Write each row as one object into the new folder ``location``. As in the feed, a null is a missing key."""
-    rows.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(location)
+    """Write each row as one object into the new folder ``location``.
+
+    Nulls are written out, or else a reader could not infer a struct whose members are null in every row.
+    """
+    rows.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(location, ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, location: str, text_fields: Sequence[str] = ()) -> DataFrame:
@@ -32,28 +24,3 @@ def read_json_lines(spark: SparkSession, location: str, text_fields: Sequence[st
     inferred = spark.read.json(location, mode="FAILFAST").schema
     texts = StructType([StructField(name, StringType()) for name in text_fields])
     return spark.read.json(location, StructType(texts.fields + fields_not_in(inferred, texts)), mode="FAILFAST")
-
-
-def land_records(records: DataFrame, location: str) -> int:
-    """Write rows of ``dataset_id`` and one-line ``json`` into the new folder ``location``; returns their number."""
-    opening = F.regexp_replace(F.to_json(F.struct("dataset_id"), {"ignoreNullFields": "false"}), r"\}\z", ",")
-    lines = records.select(F.concat(opening, F.lit('"record":'), "json", F.lit("}")))
-    observation = Observation()
-    lines.observe(observation, F.count("*").alias("lines")).write.text(location)
-    return observation.get["lines"]
-
-
-def read_landed(spark: SparkSession, location: str, required: Sequence[str] = ()) -> DataFrame:
-    """The landed records with a column for each ``required`` field and each field that any record has."""
-    lines = spark.read.schema(_LINE_SCHEMA).option("mode", "FAILFAST").json(location)
-    found = lines.select(F.explode(F.map_keys("record")).alias("name")).groupBy("name").count()
-    commonest = found.orderBy(F.desc("count"), "name").take(MAX_FIELD_COLUMNS)
-
-    columns, taken = [], {"", "dataset_id", OTHER_FIELDS}
-    for name in [*required, *(row.name for row in commonest)]:
-        if name.lower() not in taken:
-            taken.add(name.lower())
-            columns.append(name)
-    others = F.map_filter("record", lambda name, _: ~name.isin(columns))
-    values = (F.col("record")[name].alias(name) for name in columns)
-    return lines.select("dataset_id", *values, others.alias(OTHER_FIELDS))

@@ -13,11 +13,21 @@ from pyspark.sql.types import DataType, StructType
 from blotter.functions.literals import column_named
 from blotter.operators.conversion import convert_or_reject
 from blotter.operators.schema_changes import conform
-from blotter.warehouse import Table
+from blotter.warehouse import Marks, Table
 
 log = logging.getLogger(__name__)
 
 
+class CountMismatchError(RuntimeError):
+    """The rows that a load accounts for are not as many as its source has."""
+
+
+def require_all_accounted_for(source: int, loaded: int, skipped: int) -> None:
+    """Raise `CountMismatchError` unless every row of the source was either loaded or skipped."""
+    if loaded + skipped != source:
+        raise CountMismatchError(f"loaded {loaded} and skipped {skipped} of {source} rows")
+
+
 @dataclass(frozen=True)
 class CopyResult:
     """``rejects`` has the ``bad_column`` and the ``row``, as JSON, of each row skipped; None if none was."""
@@ -59,10 +69,11 @@ class ParquetStage:
         log.info("%s: creating with the columns %s", table.name, self.schema.simpleString())
         table.replace(self._union.limit(0))
 
-    def copy_into(self, table: Table, replace: bool = False) -> CopyResult:
+    def copy_into(self, table: Table, replace: bool = False, expected_rows: int | None = None) -> CopyResult:
         """Append the files to ``table`` by column name, skipping rows with a value that doesn't fit its column.
 
-        With ``replace``, the table takes the files' columns and rows in one step, so it is never seen empty.
+        With ``replace``, the table takes the files' columns and rows in one step, so it is never seen empty. If the
+        files do not hold the ``expected_rows``, the table stays as it is.
         """
         schema = self.schema if replace else table.schema
         types = {field.name.lower(): field.dataType for field in schema}
@@ -80,9 +91,15 @@ class ParquetStage:
                 rejected.append(bad.select("bad_column", whole_row.alias("row")))
             loadable.append(conform(good, schema))
 
-        rows = reduce(DataFrame.union, loadable)
-        loaded = table.replace(rows) if replace else table.append(rows)
         rejects = reduce(DataFrame.union, rejected) if rejected else None
         skipped = rejects.count() if rejected else 0
+
+        def approve(loaded: int) -> Marks:
+            if expected_rows is not None:
+                require_all_accounted_for(expected_rows, loaded, skipped)
+            return {}
+
+        rows = reduce(DataFrame.union, loadable)
+        loaded = table.replace(rows, approve) if replace else table.append(rows, approve)
         log.info("%s: loaded %d rows, skipped %d", table.name, loaded, skipped)
         return CopyResult(loaded, skipped, rejects if skipped else None)

@@ -10,25 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.functions.dates import elapsed, microseconds, month_key_sql
+from blotter.functions.dates import elapsed, microseconds
 from blotter.functions.keys import row_digest
 from blotter.operators.grouping import latest_per_key
 from blotter.operators.history import close_versions
-from blotter.operators.joins import lookup
+from blotter.operators.joins import narrow_to_keys
 from blotter.operators.merge import delete_insert, replace_keys, upsert
 from blotter.plans.fact_loads import FACT_KEY, LOOKBACK
-from blotter.plans.layout import OFFENSE_MONTH
+from blotter.plans.layout import OFFENSE_MONTH, by_month
 from blotter.plans.models import fact_rows, stage_changes
 from blotter.plans.snapshots import TRACKED_IN_DELIVERIES
 from blotter.sources.inputs import INCIDENT_FIELDS
 from blotter.streaming.runner import start_appending, start_merging
-from blotter.warehouse import Marks, Partitioning, TableSpec, Warehouse
+from blotter.warehouse import Marks, TableSpec, Warehouse
 
 LIVE_FACT = TableSpec("live.fct_incidents", OFFENSE_MONTH)
 VERSIONS = TableSpec("live.incident_versions")
-LIVE_HISTORY = TableSpec("live.incident_history", Partitioning("month_key", month_key_sql("valid_from")))
+LIVE_HISTORY = TableSpec("live.incident_history", by_month("valid_from"))
 DAILY_COUNTS = TableSpec("live.daily_category_counts")
-COUNTED_INCIDENTS = TableSpec("live.counted_incidents", Partitioning("month_key", month_key_sql("offense_date")))
+COUNTED_INCIDENTS = TableSpec("live.counted_incidents", by_month("offense_date"))
 QUALITY_BY_DAY = TableSpec("live.quality_by_day")
 
 _NEWEST = ("updated_at", "change_id")
@@ -88,7 +88,8 @@ def maintain_daily_counts(warehouse: Warehouse, changes: DataFrame, every: str |
     def adjust_counts(batch: DataFrame, marks: Marks) -> None:
         before = batch.limit(0)
         if counted.exists:
-            before = lookup(counted.read(), batch.select(*FACT_KEY).distinct(), FACT_KEY, "left_semi")
+            # An incident that only slips through the filter is taken from its group and put back.
+            before = narrow_to_keys(counted.read(), batch.select(*FACT_KEY))
         version = F.struct(*_NEWEST, *group)
         contenders = before.withColumn("old", version).unionByName(batch, allowMissingColumns=True)
         moves = contenders.groupBy(*FACT_KEY).agg(F.max("old").alias("old"), F.max(version).alias("new"))

@@ -4,24 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.functions.json_text import as_text
 from blotter.plans.models import STAGING_SQL, stage
 from blotter.sources.inputs import INCIDENT_FIELDS
-from blotter.sources.pages import parse_pages
+from blotter.sources.pages import explode_records, is_usable, with_fields
 from blotter.streaming.runner import start_appending
 from blotter.warehouse import TableSpec, Warehouse
 
 STAGED_RECORDS = TableSpec("live.staged_records")
 UNUSABLE_PAGES = TableSpec("audit.unusable_pages")
 
-_RECORD_TYPE = f"struct<{', '.join(f'{field}: string' for field in INCIDENT_FIELDS)}>"
-
 
 def maintain_staged_records(warehouse: Warehouse, pages: DataFrame, every: str | None = None) -> list[StreamingQuery]:
     """Append the staged records of usable pages to one table, and the other pages, whole, to a quarantine."""
     origin = ["page_id", "record_no", "dataset_id"]
-    records = parse_pages(pages, _RECORD_TYPE).select("*", F.posexplode("records").alias("position", "record"))
-    raw = records.selectExpr("page_id", "position + 1 AS record_no", "dataset_id", "record.*")
-    unusable = parse_pages(pages).where(F.col("records").isNull()).drop("records")
+    records = with_fields(explode_records(pages.where(is_usable()).select("page_id", "dataset_id", "body")))
+    raw = records.select(*origin, *(as_text(F.col("fields")[name]).alias(name) for name in INCIDENT_FIELDS))
+    unusable = pages.where(~is_usable())
     return [
         start_appending(stage(raw, origin).select(*origin, *STAGING_SQL), warehouse.table(STAGED_RECORDS), every),
         start_appending(unusable, warehouse.table(UNUSABLE_PAGES), every),

@@ -8,11 +8,16 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from blotter.operators.merge import compact
+from blotter.scratch import scratch_scope
 from blotter.warehouse import Marks, Table
 
 # Keeps the micro-batches of a large backlog to a size that is cheap to repeat.
 MAX_BYTES_PER_TRIGGER = 256 << 30
 
+# Every micro-batch may add a folder to a partition. Beyond this many, they are merged.
+_FOLDERS_PER_PARTITION = 16
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SETTING_LOCK = Lock()
@@ -48,7 +53,7 @@ def start_merging(
     """Merge each micro-batch of ``rows`` into the sinks in order. ``every`` is that of `start_appending`.
 
     After a stop, Spark repeats the last micro-batch. Each table is marked with the number of the last one that it
-    took, in the same step as the rows, so it takes none twice.
+    took, in the same step as the rows, so it takes none twice. A micro-batch frees its own intermediate results.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -57,7 +62,9 @@ def start_merging(
         try:
             for table, write in sinks:
                 if table.marks.get("micro_batch", -1) < number:
-                    write(batch, {"micro_batch": number})
+                    with scratch_scope(table.spark):
+                        write(batch, {"micro_batch": number})
+                    compact(table, _FOLDERS_PER_PARTITION)
         finally:
             batch.unpersist()
 

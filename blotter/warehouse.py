@@ -14,7 +14,8 @@ retention job may remove. Each table has one writer at a time.
 
 import json
 import re
-from collections.abc import Collection, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 from uuid import uuid4
@@ -23,17 +24,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.functions.literals import sql_string
-from blotter.operators.planning import source_bytes
+from blotter.functions.literals import sql_name, sql_string
 from blotter.scratch import scratch_location
 from blotter.sources import files
 
-# Below this size, partitions would be so small that opening their files costs more than skipping them saves.
-PARTITION_FROM_BYTES = 4 << 30
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Marks = Mapping[str, Any]
+# Marks, or a function that makes them from the number of rows written. If it raises, nothing is published.
+NewMarks = Marks | Callable[[int], Marks] | None
 PartitionValues = Collection[int | None]
 
 
@@ -41,13 +40,12 @@ PartitionValues = Collection[int | None]
 class Partitioning:
     """Split a table into folders by ``expression``, integer SQL over its columns, named ``column``.
 
-    Small tables stay in one piece unless ``always`` is set. ``gather`` shuffles the rows by partition before
-    a write, which keeps files large; it is not worth it for an expression with only a few values.
+    ``gather`` shuffles the rows by partition before a write, which keeps files large; it is not worth it for an
+    expression with only a few values.
     """
 
     column: str
     expression: str
-    always: bool = False
     gather: bool = True
 
 
@@ -72,20 +70,18 @@ class Release:
     @classmethod
     def from_json(cls, text: str) -> "Release":
         fields = json.loads(text)
-        partitioning = fields.pop("partitioning")
-        return cls(partitioning=Partitioning(**partitioning) if partitioning else None, **fields)
+        if layout := fields["partitioning"]:
+            fields["partitioning"] = Partitioning(layout["column"], layout["expression"], layout["gather"])
+        return cls(**fields)
 
 
 class Warehouse:
     """A build target: a root folder, and one catalog namespace per layer, named ``prefix`` + layer."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, prefix: str = "", partition_from_bytes: int = PARTITION_FROM_BYTES
-    ):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = files.qualify(spark, root)
         self.prefix = prefix
-        self.partition_from_bytes = partition_from_bytes
         self._layers: set[str] = set()
 
     @classmethod
@@ -142,8 +138,7 @@ class Table:
         self.spec = spec
         self.name = warehouse.catalog_name(spec.name)
         self.location = f"{warehouse.root}/{spec.name.replace('.', '/')}"
-        notes = files.list_names(self.spark, f"{self.location}/releases")
-        self._number = max((int(note.removesuffix(".json")) for note in notes if note.endswith(".json")), default=0)
+        self._number = self._count_releases()
         self._release = None
         if self._number:
             self._release = Release.from_json(files.read_text(self.spark, self._note(self._number)))
@@ -152,6 +147,11 @@ class Table:
     def exists(self) -> bool:
         return self._release is not None
 
+    @property
+    def releases(self) -> int:
+        """How many times the table has been published."""
+        return self._number
+
     @property
     def marks(self) -> Marks:
         return self._release.marks if self._release else {}
@@ -175,35 +175,35 @@ class Table:
         return self._release.folders if self._release else {}
 
     def read(self, partitions: PartitionValues | None = None) -> DataFrame:
-        """All rows, or those of some partitions. Later writes don't change the returned rows."""
+        """All rows, or those of the folders that hold some partitions. Later writes don't change the returned rows."""
         return self.spark.read.schema(self._published().schema).parquet(*self._folders_of(partitions))
 
-    def partitions_of(self, rows: DataFrame) -> list[int | None] | None:
-        """The partitions that ``rows`` fall in. For a table in one piece that is None, meaning all of it."""
-        if not self.is_partitioned:
-            return None
-        return [row[0] for row in rows.selectExpr(self._release.partitioning.expression).distinct().collect()]
+    def count_by_partition(self, rows: DataFrame) -> dict[int | None, int]:
+        """How many of ``rows`` fall in each partition. A table in one piece has only the partition None."""
+        partition = self._release.partitioning.expression if self.is_partitioned else "int(NULL)"
+        return dict(rows.groupBy(F.expr(partition)).count().collect())
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> int:
+    def replace(self, rows: DataFrame, marks: NewMarks = None) -> int:
         """Start the table afresh, forgetting earlier rows and marks. Returns the number of rows written."""
-        partitioning = self._choose_partitioning(rows)
-        written, count = self._write(rows, partitioning)
-        self._publish(rows.schema, partitioning, written, marks or {})
+        written, count = self._write(rows, self.spec.partitioning)
+        self._publish(rows.schema, self.spec.partitioning, written, _settle(marks, count))
         return count
 
-    def rewrite(self, rows: DataFrame, partitions: PartitionValues | None = None, marks: Marks | None = None) -> int:
+    def rewrite(self, rows: DataFrame, partitions: PartitionValues | None = None, marks: NewMarks = None) -> int:
         """Put ``rows`` in the place of what ``read(partitions)`` returns, leaving other folders alone."""
-        marks = {**self.marks, **(marks or {})}
-        if partitions is None or not self.exists:
+        if not self.exists:
             return self.replace(rows, marks)
-        if len(self.folders) == 1 and files.is_file(self.spark, *self.folders):
-            # The catalog cannot list an adopted single file beside folders, so its rows are copied in.
-            return self.replace(self.read().unionByName(rows, allowMissingColumns=True), marks)
-        written, count = self._write(rows, self._release.partitioning)
-        self._publish(rows.schema, self._release.partitioning, self._folders_outside(partitions) | written, marks)
+        partitioning = self.spec.partitioning or self._release.partitioning
+        kept = {} if partitions is None else self._folders_outside(partitions)
+        # Rows that were stored in another layout are moved into the declared one. So is an adopted single file,
+        # which the catalog cannot list beside folders.
+        if kept and (partitioning != self._release.partitioning or files.is_file(self.spark, next(iter(kept)))):
+            kept, _ = self._write(self.spark.read.schema(self.schema).parquet(*kept), partitioning)
+        written, count = self._write(rows, partitioning)
+        self._publish(rows.schema, partitioning, kept | written, {**self.marks, **_settle(marks, count)})
         return count
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
+    def append(self, rows: DataFrame, marks: NewMarks = None) -> int:
         """Add ``rows``, which have the table's columns, without touching the stored ones."""
         return self.rewrite(self._conform(rows), (), marks)
 
@@ -235,7 +235,8 @@ class Table:
     def register(self) -> None:
         """Point the table's catalog name at this release.
 
-        The name is a view on an external table, so readers switch from one release to the next at once.
+        The name is a view on an external table, so readers switch from one release to the next at once. The view has
+        the table's own columns and shows nothing of its layout.
         """
         release, external = self._published(), self.external_name
         create = f"CREATE TABLE IF NOT EXISTS {external} ({release.schema}) USING parquet"
@@ -253,7 +254,8 @@ class Table:
         ]
         if clauses:
             self.spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(clauses)}")
-        self.warehouse.create_view(self.spec.name, f"SELECT * EXCEPT (_folder_no) FROM {external}")
+        own_columns = ", ".join(map(sql_name, self.schema.names))
+        self.warehouse.create_view(self.spec.name, f"SELECT {own_columns} FROM {external}")
 
     def _published(self) -> Release:
         if not self.exists:
@@ -263,10 +265,21 @@ class Table:
     def _note(self, number: int) -> str:
         return f"{self.location}/releases/{number:08d}.json"
 
+    def _count_releases(self) -> int:
+        """Notes are numbered without gaps, so a few probes find the last one however many a stream has left."""
+
+        def absent(number: int) -> bool:
+            return not files.exists(self.spark, self._note(number))
+
+        beyond = 1
+        while not absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1
+
     def _folders_of(self, partitions: PartitionValues | None) -> list[str]:
-        if partitions and not self.is_partitioned:
-            raise ValueError(f"{self.name} is not partitioned")
-        return [folder for folder, value in self.folders.items() if partitions is None or value in partitions]
+        if partitions is None or (partitions and not self.is_partitioned):
+            return list(self.folders)
+        return [folder for folder, value in self.folders.items() if value in partitions]
 
     def _folders_outside(self, partitions: PartitionValues) -> dict[str, int | None]:
         inside = set(self._folders_of(partitions))
@@ -280,12 +293,6 @@ class Table:
             raise ValueError(f"{self.name} has the columns {stored.names}, not {rows.columns}")
         return rows.to(stored)
 
-    def _choose_partitioning(self, rows: DataFrame) -> Partitioning | None:
-        wanted = self.spec.partitioning
-        if wanted and (wanted.always or source_bytes(rows) >= self.warehouse.partition_from_bytes):
-            return wanted
-        return None
-
     def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> tuple[dict[str, int | None], int]:
         folder = f"{self.location}/data/{uuid4().hex[:12]}"
         if partitioning:
@@ -317,6 +324,10 @@ class Table:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name}__{previous.tag}")
 
 
+def _settle(marks: NewMarks, rows_written: int) -> Marks:
+    return marks(rows_written) if callable(marks) else marks or {}
+
+
 def _partition_clause(values: Mapping[str, int | None], folder: str) -> str:
     pairs = ", ".join(f"{column} = {'NULL' if value is None else value}" for column, value in values.items())
     return f"PARTITION ({pairs}) LOCATION {sql_string(folder)}"

@@ -4,9 +4,12 @@ from uuid import uuid4
 
 import pytest
 
+from blotter.queries import all_queries
 from blotter.session import get_session
-from blotter.warehouse import PARTITION_FROM_BYTES, Warehouse
+from blotter.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
+from tests.builders import write_tables
+from tests.comparison import bag
 
 
 @pytest.fixture(scope="session")
@@ -39,9 +42,9 @@ def awkward_tables(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def new_warehouse(spark, tmp_path):
-    def create(partition_from_bytes: int = PARTITION_FROM_BYTES) -> Warehouse:
+    def create() -> Warehouse:
         name = f"test_{uuid4().hex[:8]}_"
-        return Warehouse(spark, str(tmp_path / name), name, partition_from_bytes)
+        return Warehouse(spark, str(tmp_path / name), name)
 
     return create
 
@@ -52,6 +55,6 @@ def warehouse(new_warehouse) -> Warehouse:
 
 
 @pytest.fixture
-def large_warehouse(new_warehouse) -> Warehouse:
-    """Lays its tables out in partitions, as a warehouse with much data does."""
-    return new_warehouse(partition_from_bytes=0)
+def answer(spark, tmp_path):
+    """Runs a query on the given rows of the input tables, and returns its rows as a bag."""
+    return lambda query, **tables: bag(all_queries()[query](spark, write_tables(tmp_path / uuid4().hex, **tables)))

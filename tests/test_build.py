@@ -1,15 +1,16 @@
 """Whole builds."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
-from blotter.plans import build
+from blotter.plans import build, reports
 from blotter.plans.layout import BUILD_LOG, DIM_OFFENSE, FACT, KEY_CROSSWALK, OFFENSE_HISTORY, RAW, STAGING_VIEW
 from blotter.plans.migration import build_with_earlier_keys, migrate_keys
-from blotter.plans.models import fact_rows, stage
+from blotter.plans.models import FACT_COLUMNS, fact_rows, stage
 from blotter.plans.runs import Run
-from blotter.queries.common import read_calendar, read_downloads
+from blotter.queries.common import read_calendar, read_downloads, read_staged, warehouse_on_raw
 from blotter.queries.statements import statement
 from blotter.sources.calendar import make_calendar
 from tests.builders import at, frame, incident, stopped_before_publishing
@@ -39,6 +40,8 @@ def test_a_full_build_passes_on_clean_rows_and_can_be_read_by_name(spark, wareho
     """
     assert spark.sql(report).collect() == [(2023, "theft", 2)]
 
+    assert spark.table(f"{marts}.fct_incidents").columns == list(FACT_COLUMNS)
+
     spark.sql(f"DROP VIEW {marts}.fct_incidents")
     build.attach(warehouse)
     warehouse.table(RAW).replace(raw("c"))
@@ -52,8 +55,9 @@ def test_a_blocked_run_replaces_only_the_raw_table(warehouse, calendar):
     guarded = [*build.MARTS.values(), OFFENSE_HISTORY]
     before = [warehouse.table(spec).folders for spec in guarded]
 
-    blocked = build.gated_build(warehouse, raw("b", "b"), calendar, Run(at("2023-05-01"), full_refresh=True))
-    assert (blocked.status, len(blocked.checks)) == ("blocked", 4)
+    with patch.object(build, "_count_rows", side_effect=AssertionError("nothing has changed")):
+        blocked = build.gated_build(warehouse, raw("b", "b"), calendar, Run(at("2023-05-01"), full_refresh=True))
+    assert (blocked.status, len(blocked.checks), blocked.stored) == ("blocked", 4, published.stored)
     assert [warehouse.table(spec).folders for spec in guarded] == before
     assert warehouse.read(RAW).count() == 2
     assert build.gated_build(warehouse, raw("c"), calendar, Run(at("2023-05-01"))) is None
@@ -61,13 +65,39 @@ def test_a_blocked_run_replaces_only_the_raw_table(warehouse, calendar):
     assert failed.select("check_name", "failures").collect() == [("unique", 1)]
 
 
-def test_gated_builds_go_on_wherever_they_stopped(spark, large_warehouse, awkward_tables):
+def test_the_build_log_tells_of_cutoffs_and_refused_snapshots(warehouse, calendar):
+    build.gated_build(warehouse, raw("a"), calendar, Run(at("2023-04-01")))
+    ambiguous = frame("raw_incidents", incident(1, "a"), incident(2, "b", offense_category="fraud"))
+    build.gated_build(warehouse, ambiguous, None, Run(at("2023-05-01")))
+    logged = build.read_build_log(warehouse).select("status", "cutoff", "set_aside_rows", "snapshot_status")
+    assert bag(logged) == bag([("published", None, 0, "applied"), ("published", at("2023-02-22 12:00"), 0, "refused")])
+
+
+def test_the_stored_star_answers_the_reports_as_staging_does(spark, test_data):
+    data_dir = str(test_data / "sf0.01")
+    warehouse, staged = warehouse_on_raw(spark, data_dir), read_staged(spark, data_dir)
+    build.build_star(warehouse, read_calendar(spark, data_dir))
+    star, years = reports.stored_incidents(warehouse), range(2020, 2024)
+    for report in (reports.hourly_totals, reports.unlocated_share, reports.description_shares):
+        assert bag(report(star)) == bag(report(staged))
+    changes = [reports.largest_yearly_changes(rows, "assault", years, 10) for rows in (reports.stored_incidents(warehouse, years), staged)]
+    assert bag(changes[0]) == bag(changes[1])
+
+    quarter = reports.stored_incidents(warehouse, range(2023, 2024), quarter=3)
+    assert {name.split("/")[-2] for name in quarter.inputFiles() if "fct_incidents" in name} == {
+        f"month_key={month}" for month in (202307, 202308, 202309)
+    }
+    counts = [reports.count_slice(rows, "theft", "5", 2023, 3).first().incidents for rows in (quarter, staged)]
+    assert counts[0] == counts[1] > 0
+
+
+def test_gated_builds_go_on_wherever_they_stopped(spark, warehouse, awkward_tables):
     inputs = (*read_downloads(spark, awkward_tables), read_calendar(spark, awkward_tables))
     for table, releases in ((FACT, 0), (BUILD_LOG, 1), (OFFENSE_HISTORY, 1)):
         with stopped_before_publishing(table, after=releases):
-            build.replay_gated_builds(large_warehouse, *inputs)
-    build.replay_gated_builds(large_warehouse, *inputs)
-    entries = build.read_build_log(large_warehouse).drop("run_at", "checks")
+            build.replay_gated_builds(warehouse, *inputs)
+    build.replay_gated_builds(warehouse, *inputs)
+    entries = build.read_build_log(warehouse).select(*build.LOG_SUMMARY)
     assert_matches_sql(entries, statement("warehouse_gated_builds"), awkward_tables)
 
 

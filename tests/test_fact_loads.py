@@ -4,9 +4,13 @@ from datetime import timedelta
 
 import pytest
 
+from blotter.operators.merge import Merge
 from blotter.plans import deliveries
 from blotter.plans.fact_loads import drift, find_cutoff, load_fact, missed_rows, refresh_months, replay_fact_loads
-from blotter.plans.layout import FACT
+from blotter.plans.growing_star import dimension_usage, replay_star_loads
+from blotter.plans.layout import AFTER_CALENDAR, BEFORE_CALENDAR, DIM_OFFENSE, FACT, LOAD_LOG
+from blotter.plans.load_audit import read_load_log, replay_audited_loads
+from blotter.plans.quality import require_resolvable_keys
 from blotter.plans.runs import Run
 from blotter.queries.common import read_changes, read_downloads, read_raw
 from blotter.queries.statements import statement
@@ -26,16 +30,11 @@ def addresses(warehouse):
     return dict(warehouse.read(FACT).select("incident_id", "street_address").collect())
 
 
-@pytest.fixture(params=["warehouse", "large_warehouse"])
-def either_warehouse(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_a_load_takes_the_lookback_window_and_a_refresh_takes_all(either_warehouse):
-    warehouse, second = either_warehouse, download({**SECOND, None: "2024-03-21"}, "new")
+def test_a_load_takes_the_lookback_window_and_a_refresh_takes_all(warehouse):
+    second = download({**SECOND, None: "2024-03-21"}, "new")
     assert load_fact(warehouse, download(FIRST)).cutoff is None
     load = load_fact(warehouse, second)
-    assert (load.cutoff, load.set_aside.count) == (at("2024-03-13 12:00"), 1)
+    assert (load.cutoff, load.merge) == (at("2024-03-13 12:00"), Merge(set_aside=1, inserted=1, matched=1))
     assert addresses(warehouse) == {"A": "old", "B": "new", "C": "old", "D": "new"}
 
     missed = missed_rows(second, {Run(at("2024-03-22")): load})
@@ -47,15 +46,52 @@ def test_a_load_takes_the_lookback_window_and_a_refresh_takes_all(either_warehou
     assert addresses(warehouse) == dict.fromkeys(SECOND, "new")
 
 
-def test_cutoffs(either_warehouse):
-    load_fact(either_warehouse, download({"A": "2023-11-10", "B": "2024-03-18", "C": "2202-01-15", "D": None}))
-    fact = either_warehouse.table(FACT)
+def test_cutoffs(warehouse):
+    load_fact(warehouse, download({"A": "2023-11-10", "B": "2024-03-18", "C": "2202-01-15", "D": None}))
+    fact = warehouse.table(FACT)
     assert find_cutoff(fact) == at("2202-01-08")
     assert find_cutoff(fact, timedelta(days=1), cap=at("2024-03-18")) == at("2024-03-17")
     assert find_cutoff(fact, cap=at("2024-03-17")) == at("2023-11-03")
+    assert find_cutoff(fact, cap=at("2100-01-01")) == at("2024-03-11")
     assert find_cutoff(fact, cap=at("2020-01-01")) == at("1899-12-25")
 
 
+def test_a_load_scans_its_download_once_and_leaves_the_files_of_older_months(spark, warehouse):
+    load_fact(warehouse, download({"A": "1999-01-01", "B": "2001-01-01", "C": "2024-01-10", "D": "2024-03-18"}))
+    before, scanned = dict(warehouse.table(FACT).folders), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    second = download({"D": "2024-03-18", "E": "2024-04-01"}, "new")
+    load_fact(warehouse, second.mapInArrow(counting, second.schema))
+    assert scanned.value == 2
+    assert [month for folder, month in before.items() if folder in warehouse.table(FACT).folders] == [BEFORE_CALENDAR, 202401]
+
+
+def test_stopped_audited_loads_are_each_recorded_once(spark, warehouse, awkward_tables):
+    downloads = read_downloads(spark, awkward_tables)
+    for table, releases in ((LOAD_LOG, 0), (FACT, 1), (LOAD_LOG, 1)):
+        with stopped_before_publishing(table, after=releases):
+            replay_audited_loads(warehouse, *downloads)
+    for _ in range(2):
+        replay_audited_loads(warehouse, *downloads)
+    assert_matches_sql(read_load_log(warehouse).drop("run_at"), statement("load_run_audit"), awkward_tables)
+
+
+def test_a_stop_never_leaves_a_fact_row_without_its_growing_dimensions(spark, warehouse, awkward_tables):
+    downloads = read_downloads(spark, awkward_tables)
+    for table in (DIM_OFFENSE, FACT):
+        with stopped_before_publishing(table, after=1):
+            replay_star_loads(warehouse, *downloads)
+        require_resolvable_keys(warehouse)
+    for _ in range(2):
+        replay_star_loads(warehouse, *downloads)
+    assert_matches_sql(dimension_usage(warehouse), statement("star_incremental_dimensions"), awkward_tables)
+
+
 def test_a_download_without_row_ids_can_be_loaded(warehouse):
     load_fact(warehouse, download(FIRST).union(download(FIRST)).drop("row_id"))
     assert warehouse.read(FACT).count() == 3
@@ -65,13 +101,13 @@ def test_a_download_without_row_ids_can_be_loaded(warehouse):
     "query, options",
     [("fact_incremental_capped", {"capped": True}), ("fact_scheduled_refresh", {"refresh_when_flagged": True})],
 )
-def test_a_stopped_replay_of_a_partitioned_fact_goes_on(spark, large_warehouse, awkward_tables, query, options):
+def test_a_stopped_replay_of_a_partitioned_fact_goes_on(spark, warehouse, awkward_tables, query, options):
     downloads = read_downloads(spark, awkward_tables)
     with stopped_before_publishing(FACT, after=3):
-        replay_fact_loads(large_warehouse, *downloads, **options)
-    assert [run.run_id for run in replay_fact_loads(large_warehouse, *downloads, **options)] == [8, 1]
-    assert not replay_fact_loads(large_warehouse, *downloads, **options)
-    assert_matches_sql(large_warehouse.read(FACT), statement(query), awkward_tables)
+        replay_fact_loads(warehouse, *downloads, **options)
+    assert [run.run_id for run in replay_fact_loads(warehouse, *downloads, **options)] == [8, 1]
+    assert not replay_fact_loads(warehouse, *downloads, **options)
+    assert_matches_sql(warehouse.read(FACT), statement(query), awkward_tables)
 
 
 def test_refreshing_months_leaves_the_files_of_other_months(warehouse):
@@ -84,6 +120,13 @@ def test_refreshing_months_leaves_the_files_of_other_months(warehouse):
     assert untouched < set(warehouse.table(FACT).folders)
 
 
+def test_months_that_share_a_partition_are_still_replaced_one_by_one(warehouse):
+    refresh_months(warehouse, download({"A": "2202-01-20", "B": "2202-02-20", "C": "2100-01-01"}), Run(at("2024-04-01")))
+    refresh_months(warehouse, download({"A": "2202-01-20", "D": "2202-02-01"}, "new"), Run(at("2024-05-01")))
+    assert addresses(warehouse) == {"A": "old", "C": "old", "D": "new"}
+    assert list(warehouse.table(FACT).folders.values()) == [AFTER_CALENDAR]
+
+
 def test_repeating_a_month_refresh_changes_nothing_although_it_lowered_the_cutoff(warehouse):
     load_fact(warehouse, download({"A": "2024-02-10", "B": "2024-03-09"}))
     for _ in range(2):
@@ -103,15 +146,15 @@ def merge_noting_the_batch(warehouse, changes):
         ("fact_append_changes", deliveries.start_unkeyed_fact, deliveries.append_deliveries),
     ],
 )
-def test_deliveries_one_by_one_equal_all_at_once(spark, large_warehouse, awkward_tables, query, start, apply):
+def test_deliveries_one_by_one_equal_all_at_once(spark, warehouse, awkward_tables, query, start, apply):
     changes = read_changes(spark, awkward_tables)
-    start(large_warehouse, read_raw(spark, awkward_tables))
-    apply(large_warehouse, changes.where("batch_no = -1"))
+    start(warehouse, read_raw(spark, awkward_tables))
+    apply(warehouse, changes.where("batch_no = -1"))
     with stopped_before_publishing(FACT):
-        apply(large_warehouse, changes.where("batch_no = 4"))
+        apply(warehouse, changes.where("batch_no = 4"))
     for landed in ("batch_no <= 4", "batch_no = 9", "true"):
-        apply(large_warehouse, changes.where(landed))
-    assert_matches_sql(large_warehouse.read(FACT), statement(query), awkward_tables)
+        apply(warehouse, changes.where(landed))
+    assert_matches_sql(warehouse.read(FACT), statement(query), awkward_tables)
 
 
 def test_a_delivery_that_lands_out_of_turn_is_not_lost(warehouse):

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from blotter.plans.feed_report import report_from_feed
 from blotter.plans.ingest import DownloadError, download_feed, load_feed, replace_raw
-from blotter.plans.layout import FACT, RAW
-from blotter.sources import json_lines, portal
-from blotter.sources.json_lines import land_records, read_json_lines, read_landed
+from blotter.plans.layout import FACT, PULL_LOG, RAW
+from blotter.queries import ingestion, streams
+from blotter.sources import landing, portal
+from blotter.sources.json_lines import read_json_lines
+from blotter.sources.landing import TooManyFieldsError, land_records
 from blotter.sources.pages import field_inventory, judge_pulls, read_records
 from blotter.sources.portal import Portal, http_get
-from tests.builders import frame, incident, page, record, stopped_before_publishing, whole_pull
+from tests.builders import frame, incident, page, record, stopped_before_publishing, whole_pull, write_tables
 from tests.comparison import bag
 
 # Made up for the tests.
@@ -31,9 +33,7 @@ def numbers_in(warehouse):
     return sorted(map(tuple, warehouse.read(RAW).select("dataset_id", "incident_number").collect()))
 
 
-@pytest.mark.parametrize("layout", ["warehouse", "large_warehouse"])
-def test_only_a_complete_pull_with_rows_replaces_a_dataset(request, layout, caplog):
-    warehouse = request.getfixturevalue(layout)
+def test_only_a_complete_pull_with_rows_replaces_a_dataset(warehouse, caplog):
     load_feed(warehouse, pages(*(page(dataset, 1, 0, [record("old")]) for dataset in "abcd")))
     later = pages(*whole_pull("a", 2, [record("x"), record("x")]), page("b", 2, 0, []), page("c", 2, 0, [], status=500))
     for _ in range(2):
@@ -41,7 +41,8 @@ def test_only_a_complete_pull_with_rows_replaces_a_dataset(request, layout, capl
         assert numbers_in(warehouse) == [("a", "x"), ("a", "x"), ("b", "old"), ("c", "old"), ("d", "old")]
     assert load.loaded_rows == 2
     assert dict(load.pulls.select("dataset_id", "status").collect()) == {"a": "loaded", "b": "empty", "c": "failed"}
-    assert "pull 2 of dataset c failed" in caplog.text
+    assert "1 pulls failed" in caplog.text and warehouse.read(PULL_LOG).count() == 7
+    assert warehouse.read(PULL_LOG).where("status = 'failed'").select("dataset_id", "pull_no").collect() == [("c", 2)]
 
 
 def test_a_stopped_load_leaves_the_raw_rows(warehouse):
@@ -55,8 +56,70 @@ def test_the_raw_table_has_every_field(warehouse):
     rare = record("2", geocode={"score": 9}, flags=["x"], ward=5, Ward="shouted", dataset_id="own", **{"a.b `": 1})
     load_feed(warehouse, pages(*whole_pull("a", 1, [record("1"), rare])))
     row = warehouse.spark.table(warehouse.catalog_name(RAW.name)).where("incident_number = '2'").first()
-    assert (row[":id"], row.geocode, row.flags, row.ward, row["a.b `"]) == ("row-2", '{"score":9}', '["x"]', "5", "1")
-    assert (row.dataset_id, row.other_fields) == ("a", {"Ward": "shouted", "dataset_id": "own"})
+    assert (row[":id"], row.geocode.score, row.flags, row.ward, row["a.b `"]) == ("row-2", 9, ["x"], "5", "1")
+    assert (row.dataset_id, row.other_fields) == ("a", {"Ward": '"shouted"', "dataset_id": '"own"'})
+
+
+def test_six_hundred_fields_get_six_hundred_columns_and_endless_ones_are_refused(warehouse):
+    wide = {f"field_{number}": str(number) for number in range(600)}
+    load_feed(warehouse, pages(page("a", 1, 0, [wide])))
+    with patch.object(landing, "MAX_FIELDS", 3), pytest.raises(TooManyFieldsError):
+        load_feed(warehouse, pages(page("a", 2, 0, [record("1", more={"x": 1})])))
+    assert warehouse.read(RAW).first().asDict().items() >= wide.items()
+
+
+def test_nested_types_grow_from_load_to_load_and_misfits_stay_retrievable(warehouse):
+    load_feed(warehouse, pages(page("a", 1, 0, [record("1", geocode={"score": 9}, trail=[{"at": [1, 2.5]}])])))
+    later = [record("2", geocode={"score": "high", "exact": True}, trail="none"), record("3", geocode={}, ward=[5])]
+    load_feed(warehouse, pages(*whole_pull("b", 1, later)))
+    raw = warehouse.spark.table(warehouse.catalog_name(RAW.name)).select("geocode", "trail", "ward", "other_fields")
+    assert [kind for _, kind in raw.dtypes[:2]] == ["struct<score:bigint,exact:boolean>", "array<struct<at:array<double>>>"]
+    assert [tuple(row) for row in raw.orderBy("incident_number").collect()] == [
+        ((9, None), [([1.0, 2.5],)], None, {"trail": '[{"at":[1,2.5]}]'}),
+        ((None, True), None, None, {"geocode": '{"score":"high","exact":true}', "trail": '"none"'}),
+        ((None, None), None, "[5]", {"ward": "[5]"}),
+    ]
+
+
+@pytest.mark.parametrize("usual", ['"geocode": {"score": 1}, "flags": ["a"]', '"geocode": "{}", "flags": [7]'])
+def test_nested_fields_are_read_alike_whatever_most_records_hold(spark, tmp_path, usual):
+    sent = {
+        '"geocode": {}, "flags": []': ((None, None), []),
+        '"geocode": {"score": 7, "score": 8, "method": 5.10}, "flags": ["a", null, "a"]': (("5.10", 8), ["a", None, "a"]),
+        '"geocode": {"score": 7.0, "Method": "x"}, "flags": [1e2, true, ["|"]]': ((None, None), ["1e2", "true", '["|"]']),
+        '"geocode": {"score": "7", "method": {"a": null}}, "flags": "[]"': (('{"a":null}', None), None),
+        '"geocode": {"score": 9223372036854775808}, "flags": {}': ((None, None), None),
+        '"geocode": [{"score": 1}], "Flags": ["a"]': (None, None),
+    }
+    body = f"[{', '.join([*(f'{{{fields}}}' for fields in sent), *[f'{{{usual}, \":id\": \"usual\"}}'] * 9])}]"
+    found = ingestion.feed_nested_fields(spark, write_tables(tmp_path, feed_pages=[page("a", 1, 0, body, limit=99)]))
+    assert bag(found.where("source_id IS NULL").select("geocode", "flags")) == bag(sent.values())
+
+
+@pytest.mark.parametrize(
+    "query, column",
+    [
+        (ingestion.ingest_paged_feed, "incident_number"),
+        (ingestion.feed_filtered_scan, "incident_number"),
+        (streams.stream_pages_to_staging, "incident_id"),
+    ],
+)
+def test_every_reader_keeps_values_as_they_were_sent(spark, tmp_path, query, column):
+    as_written = ["20230001.50", "1e2", "-0", "12345678901.234567890", "1E+400", "true", '{"k\\"":[5.10,"5|5","|"]}']
+    strings = {'"1", "incident_number" : "2"': "2", '"|\\"a\\": 5\\\\"': '|"a": 5\\', '"[1.0]"': "[1.0]", '""': "", "null": None}
+    records = (f'{{"offense_date": "2023-01-05", "incident_number": {value}}}' for value in (*as_written, *strings))
+    # These bodies are broken on purpose. Each tries to close the array around it.
+    broken = ['[{"incident_number": "c", "offense_date": "2023-01-05"}]' + end for end in (",[]] <html>", ',[{"seal":1}]]')]
+    sent = [page("a", pull, 0, body, limit=99) for pull, body in enumerate([f" \n[{', '.join(records)}]\n", *broken])]
+    found = query(spark, write_tables(tmp_path, feed_pages=sent)).select(column)
+    assert bag(found) == bag(zip([*as_written, *strings.values()]))
+
+
+@pytest.mark.parametrize("geocode", [{"score": 9}, {}, None])
+def test_json_lines_round_trip_when_a_nested_field_is_always_null(spark, tmp_path, geocode):
+    rows = [incident(1, "a", geocode=geocode), incident(2, "b")]
+    loaded = ingestion.raw_from_json_lines(spark, write_tables(tmp_path, raw_incidents=rows))
+    assert bag(loaded) == bag(frame("raw_incidents", *rows))
 
 
 def test_valid_but_unusual_json_loses_no_record(warehouse):
@@ -78,10 +141,6 @@ def test_records_land_as_one_object_per_line(spark, tmp_path):
     lines = [line for file in (tmp_path / "landing").glob("part-*") for line in file.read_bytes().splitlines()]
     assert list(map(json.loads, lines)) == [{"dataset_id": 'a"', "record": each} for each in sent]
 
-    with patch.object(json_lines, "MAX_FIELD_COLUMNS", 3):
-        landed = read_landed(spark, str(tmp_path / "landing"))
-    assert landed.where("incident_number = '2'").first().other_fields == {"rare": "x"}
-
 
 def test_plain_json_lines_get_inferred_types_except_for_the_text_fields(spark, tmp_path):
     (tmp_path / "rows.jsonl").write_text('{"ward": 5, ":id": 1}\n{"geocode": {"score": 9}}\n')

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.grouping import RepeatedKeyError
-from blotter.operators.merge import compact, delete_insert, insert, update_where, upsert
+from blotter.operators.merge import Merge, compact, delete_insert, insert, update_where, upsert
 from blotter.operators.schema_changes import SchemaChangeError
 from blotter.warehouse import Partitioning, TableSpec
 from tests.builders import frame, stopped_before_publishing
@@ -15,23 +15,22 @@ SPEC = TableSpec("layer.things", Partitioning("part", "month"))
 STORED = [("a", 1, "old"), ("b", 2, "old"), ("c", None, "old")]
 
 
-@pytest.fixture(params=["warehouse", "large_warehouse"])
-def table(request):
-    table = request.getfixturevalue(request.param).table(SPEC)
+@pytest.fixture(params=[TableSpec(SPEC.name), SPEC], ids=["in one piece", "partitioned"])
+def table(request, warehouse):
+    table = warehouse.table(request.param)
     table.replace(frame(SCHEMA, *STORED))
     return table
 
 
 def test_an_upsert_replaces_rows_whole_even_across_partitions(table):
     batch = frame(SCHEMA, ("a", 2, None), ("c", 3, "new"), ("d", None, "new"), (None, 1, "unkeyed"))
-    for _ in range(2):
-        set_aside = upsert(table, batch, ["id"])
+    for new in (1, 0):
+        assert upsert(table, batch, ["id"]) == Merge(set_aside=1, inserted=new, matched=3 - new)
         assert bag(table.read()) == bag([("a", 2, None), ("b", 2, "old"), ("c", 3, "new"), ("d", None, "new")])
-    assert set_aside.count == 1 and set_aside.rows.first().value == "unkeyed"
 
 
-def test_an_upsert_rewrites_only_partitions_that_hold_its_keys(large_warehouse):
-    table = large_warehouse.table(SPEC)
+def test_an_upsert_rewrites_only_partitions_that_hold_its_keys(warehouse):
+    table = warehouse.table(SPEC)
     table.replace(frame(SCHEMA, *STORED))
     before = dict(table.folders)
     upsert(table, frame(SCHEMA, ("a", 1, "new"), ("d", 2, "new")), ["id"])
@@ -39,16 +38,16 @@ def test_an_upsert_rewrites_only_partitions_that_hold_its_keys(large_warehouse):
 
 
 def test_the_key_can_have_several_columns(table):
-    set_aside = upsert(table, frame(SCHEMA, ("a", 1, "new"), ("a", 2, "new"), ("c", None, "new")), ["id", "month"])
+    merge = upsert(table, frame(SCHEMA, ("a", 1, "new"), ("a", 2, "new"), ("c", None, "new")), ["id", "month"])
     assert bag(table.read()) == bag([("a", 1, "new"), ("a", 2, "new"), *STORED[1:]])
-    assert set_aside.count == 1
+    assert merge == Merge(set_aside=1, inserted=1, matched=1)
 
 
 def test_repeated_keys_need_an_order(table):
     batch = frame(f"{SCHEMA}, version int", ("a", 1, "z", 1), ("a", 1, "later", 2))
     with pytest.raises(RepeatedKeyError, match="'a'"):
         upsert(table, batch, ["id"])
-    upsert(table, batch, ["id"], order=["version"], discard=["version"])
+    assert upsert(table, batch, ["id"], order=["version"], discard=["version"]) == Merge(outranked=1, matched=1)
     assert bag(table.read()) == bag([("a", 1, "later"), *STORED[1:]])
 
 

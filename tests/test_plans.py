@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from blotter.operators.checks import count_failures
 from blotter.operators.joins import lookup
 from blotter.operators.ordering import number_rows
-from blotter.operators.planning import spread_if_small
 from blotter.plans.models import fact_rows
 from blotter.plans.quality import staging_checks
 from blotter.queries import all_queries
@@ -72,6 +71,17 @@ def test_numbering_spreads_equal_rows_over_tasks(spark):
     assert sorted(row.position for row in numbered.collect()) == list(range(1, 8_001))
 
 
-@pytest.mark.parametrize("size, is_spread", [(10**3, False), (10**6, True), (10**12, False)])
-def test_only_a_small_source_is_shuffled_for_parallelism(spark, plan_of, size, is_spread):
-    assert ("Exchange" in plan_of(spread_if_small(spark.range(size)))) == is_spread
+def test_staging_has_no_shuffle_at_any_size(spark, test_data, plan_of):
+    for scale in ("sf0.001", "sf0.1"):
+        assert "Exchange" not in plan_of(all_queries()["stage_incidents"](spark, str(test_data / scale)))
+
+
+def test_only_rows_that_break_a_rule_are_exploded(spark, awkward_tables, plan_of):
+    plan = plan_of(all_queries()["check_not_null"](spark, awkward_tables))
+    assert plan.index("Generate") < plan.index("Filter (isnull(incident_number") < plan.index("FileScan")
+
+
+def test_the_uniqueness_check_shuffles_all_ids_once(spark, awkward_tables, plan_of):
+    plan = plan_of(all_queries()["check_unique"](spark, awkward_tables))
+    above, narrowing = plan.split("BroadcastHashJoin")
+    assert "FileScan" not in above and narrowing.count("Exchange hashpartitioning(incident_id") == 1

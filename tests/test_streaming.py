@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from blotter.queries.statements import statement
+from blotter.scratch import scratch_location
 from blotter.sources import files
 from blotter.sources.inputs import SCHEMAS, input_location
 from blotter.streaming import changes, pages
@@ -28,7 +29,7 @@ APPENDING = {
 
 
 @pytest.fixture
-def catch_up(spark, large_warehouse, awkward_tables, tmp_path):
+def catch_up(spark, warehouse, awkward_tables, tmp_path):
     """Land some thirds of a shuffled input table, and run a job on them, one file per micro-batch."""
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -40,14 +41,16 @@ def catch_up(spark, large_warehouse, awkward_tables, tmp_path):
             pq.write_table(rows.take(order[third::3]), landing / f"{third}.parquet")
         landed = read_landing(spark, str(landing), SCHEMAS[source], max_files=1)
         with settings(shuffle_partitions=2):
-            await_all(job(large_warehouse, landed.where(f"if({unless}, raise_error('task lost'), true)")))
+            await_all(job(warehouse, landed.where(f"if({unless}, raise_error('task lost'), true)")))
 
     return run
 
 
 @pytest.mark.parametrize("query", MERGING)
-def test_an_interrupted_merging_stream(catch_up, large_warehouse, awkward_tables, monkeypatch, query):
+def test_an_interrupted_merging_stream(catch_up, warehouse, awkward_tables, monkeypatch, query):
     job, result, written_last = MERGING[query]
+    scratch = scratch_location(warehouse.spark, "unused").rpartition("/")[0]
+    left_before = files.list_names(warehouse.spark, scratch)
     with stopped_before_publishing(written_last, after=1):
         catch_up(job, 0, 1)
     catch_up(job)
@@ -57,24 +60,25 @@ def test_an_interrupted_merging_stream(catch_up, large_warehouse, awkward_tables
         catch_up(job, 2)
     catch_up(job)
 
-    stored = large_warehouse.read(result)
+    assert files.list_names(warehouse.spark, scratch) == left_before
+    stored = warehouse.read(result)
     assert_matches_sql(stored.drop("change_id") if "history" in query else stored, statement(query), awkward_tables)
 
 
 @pytest.mark.parametrize("query", APPENDING)
-def test_an_interrupted_appending_stream(catch_up, large_warehouse, awkward_tables, query):
+def test_an_interrupted_appending_stream(catch_up, warehouse, awkward_tables, query):
     job, result, source = APPENDING[query]
     with pytest.raises(Exception, match="task lost"):
         catch_up(job, 0, 1, source=source, unless="_metadata.file_name = '1.parquet' AND _metadata.row_index > 5")
     catch_up(job, 2, source=source)
-    assert_matches_sql(large_warehouse.read(result), statement(query), awkward_tables)
-    by_name = large_warehouse.spark.table(large_warehouse.catalog_name(result.name))
-    assert by_name.count() == large_warehouse.read(result).count()
+    assert_matches_sql(warehouse.read(result), statement(query), awkward_tables)
+    by_name = warehouse.spark.table(warehouse.catalog_name(result.name))
+    assert by_name.count() == warehouse.read(result).count()
 
 
-def test_state_is_kept_on_disk_without_changing_the_session(spark, catch_up, large_warehouse):
+def test_state_is_kept_on_disk_without_changing_the_session(spark, catch_up, warehouse):
     catch_up(changes.maintain_versions, 0)
-    offsets = files.read_text(spark, f"{large_warehouse.table(changes.VERSIONS).location}/checkpoint/offsets/0")
+    offsets = files.read_text(spark, f"{warehouse.table(changes.VERSIONS).location}/checkpoint/offsets/0")
     assert "RocksDBStateStoreProvider" in offsets
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 

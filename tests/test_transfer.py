@@ -2,13 +2,15 @@
 
 import json
 
+import pytest
+
 from blotter.plans.build import build_star
 from blotter.plans.layout import RAW, RAW_TYPED, REJECTED_ROWS
 from blotter.plans.parity import compare_targets
 from blotter.plans.transfer import load_typed, reclassify, transfer_raw
 from blotter.sources.calendar import make_calendar
 from blotter.sources.inputs import read_input
-from blotter.sources.parquet_stage import ParquetStage
+from blotter.sources.parquet_stage import CountMismatchError, ParquetStage, export_rows
 from tests.builders import frame, incident, stopped_before_publishing, write_file
 from tests.comparison import bag
 
@@ -62,7 +64,7 @@ def test_reclassifying_changes_nothing_else(warehouse):
 
 
 def test_two_targets_that_differ_are_told_apart(spark, new_warehouse):
-    source, target = new_warehouse(), new_warehouse(partition_from_bytes=0)
+    source, target = new_warehouse(), new_warehouse()
     rows = [incident(1, "a"), incident(2, "b", "2019-01-01"), incident(3, "c", offense_category="Arson")]
     for warehouse, kept in ((source, rows), (target, rows[:2])):
         warehouse.table(RAW).replace(frame("raw_incidents", *kept))
@@ -70,3 +72,11 @@ def test_two_targets_that_differ_are_told_apart(spark, new_warehouse):
     parity = compare_targets(source, target, range(2023, 2024))
     assert (parity.source_fact_rows, parity.target_fact_rows) == (3, 2)
     assert bag(parity.totals) == bag([(2023, "theft", 1, 1, True), (2023, "arson", 1, 0, False)])
+
+
+def test_a_short_copy_is_never_published(warehouse, tmp_path, monkeypatch):
+    transfer_raw(frame("n int", (0,)), str(tmp_path / "stage"), warehouse)
+    monkeypatch.setattr("blotter.plans.transfer.export_rows", lambda rows, stage: export_rows(rows.limit(1), stage))
+    with pytest.raises(CountMismatchError, match="loaded 1 and skipped 0 of 2"):
+        transfer_raw(frame("n int", (1,), (2,)), str(tmp_path / "stage"), warehouse)
+    assert warehouse.read(RAW).collect() == [(0,)]

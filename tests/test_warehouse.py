@@ -19,7 +19,7 @@ def numbers(*values):
 
 
 def assert_holds(warehouse, spec, *values):
-    by_name = warehouse.spark.table(warehouse.catalog_name(spec.name)).select("n")
+    by_name = warehouse.spark.table(warehouse.catalog_name(spec.name))
     assert bag(warehouse.read(spec)) == bag(by_name) == bag(zip(values))
 
 
@@ -62,30 +62,37 @@ def test_a_second_writer_cannot_undo_the_first(warehouse):
     assert_holds(warehouse, PLAIN, 1)
 
 
-def test_a_table_is_partitioned_once_it_is_large(new_warehouse, tmp_path):
-    warehouse = new_warehouse(partition_from_bytes=5_000)
+def test_a_table_has_its_declared_layout_however_small_it_is_and_however_it_began(warehouse, tmp_path):
     table = warehouse.table(BY_TENS)
     table.replace(numbers(1, 11))
-    assert not table.is_partitioned
-    large = write_file(tmp_path / "large.parquet", "n int, padding string", *((n % 20, str(n)) for n in range(5_000)))
-    table.rewrite(table.read().union(warehouse.spark.read.parquet(large).select("n")))
     assert sorted(table.folders.values()) == [0, 1]
+    table.adopt(str(Path(write_file(tmp_path / "adopted" / "rows.parquet", "n int", (1,), (21,))).parent))
+    assert table.append(numbers(31)) == 1
+    assert sorted(table.folders.values()) == [0, 2, 3]
+    assert_holds(warehouse, BY_TENS, 1, 21, 31)
 
 
-def test_rewriting_some_partitions_leaves_the_files_of_the_others(large_warehouse):
-    table = large_warehouse.table(BY_TENS)
+def test_the_latest_of_many_releases_is_found(warehouse, tmp_path):
+    location, schema = write_file(tmp_path / "rows.parquet", "n int", (1,)), numbers().schema
+    for published in range(10):
+        assert warehouse.table(PLAIN).releases == published
+        warehouse.table(PLAIN).adopt(location, schema)
+
+
+def test_rewriting_some_partitions_leaves_the_files_of_the_others(warehouse):
+    table = warehouse.table(BY_TENS)
     table.replace(numbers(1, 11, 21, None))
     untouched = {folder for folder, tens in table.folders.items() if tens in (2, None)}
     table.rewrite(numbers(2, 22), partitions=[0, 1])
-    assert_holds(large_warehouse, BY_TENS, 2, 21, 22, None)
+    assert_holds(warehouse, BY_TENS, 2, 21, 22, None)
     assert untouched < set(table.folders)
     table.overwrite_partitions(numbers(23, 31))
-    assert_holds(large_warehouse, BY_TENS, 2, 23, 31, None)
-    assert large_warehouse.spark.table(table.name).where("tens IS NULL OR tens = 3").count() == 2
+    assert_holds(warehouse, BY_TENS, 2, 23, 31, None)
+    assert warehouse.spark.table(table.external_name).where("tens IS NULL OR tens = 3").count() == 2
 
 
-def test_unused_folders_are_named_but_not_deleted(large_warehouse):
-    table = large_warehouse.table(BY_TENS)
+def test_unused_folders_are_named_but_not_deleted(warehouse):
+    table = warehouse.table(BY_TENS)
     table.replace(numbers(5))
     table.replace(numbers(1, 11))
     table.overwrite_partitions(numbers(2))
