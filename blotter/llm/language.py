@@ -4,7 +4,11 @@ Each language has a probability for every piece of one fixed, published vocabula
 over all ways to spell it in pieces, of the product of their probabilities, which the forward algorithm computes. The
 probabilities are learned by expectation maximisation from labelled texts; the vocabulary is never changed.
 
-Texts are read as lower-cased runs of letters, so that numbers, punctuation and shouting carry no weight.
+Texts are read as lower-cased runs of letters, so that numbers, punctuation and shouting carry no weight. A model
+in which all pieces are equally likely stands for the languages that were never seen, so a text in one scores near 0.
+
+Any long text is all but certain of one language, even if it mixes several. So its score is that probability times the
+share of the text whose words could be in that language.
 """
 
 from collections.abc import Iterator
@@ -33,6 +37,10 @@ WORD_BYTES = 72
 _SCALE_PER_BYTE = 2.0**11
 # The share of each language's probability that is spread evenly over all pieces.
 _SMOOTHING = 0.01
+# The odds, before reading it, that a text is in none of the known languages.
+_UNKNOWN_ODDS = 0.001
+# A word is foreign to a language if it is this many times likelier in another.
+_FOREIGN_WORD_ODDS = 100
 # How many bytes of words go into one lattice.
 _LATTICE_BYTES = 1 << 19
 
@@ -56,8 +64,8 @@ class PieceTrie:
         self.piece_at[[node[piece] for piece in spellings]] = np.arange(len(spellings))
 
     def weights(self, probabilities: np.ndarray) -> np.ndarray:
-        """Probabilities, one row per piece, scaled for a `Lattice`."""
-        return probabilities * (_SCALE_PER_BYTE**self.sizes)[:, None]
+        """Each column of ``probabilities`` as a row, scaled for a `Lattice`."""
+        return np.ascontiguousarray(probabilities.T * _SCALE_PER_BYTE**self.sizes)
 
 
 class Lattice:
@@ -119,24 +127,34 @@ class LanguageModel(NamedTuple):
     priors: np.ndarray
     probabilities: np.ndarray
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """A row per text and a column per language."""
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The log-likelihood of each text, and the share of its words' bytes that could be in a language.
+
+        Both have a row per text, with a column per language and a last one for an unknown language.
+        """
         chunks, words = _read_words(texts)
-        weights = np.ascontiguousarray(self.trie.weights(self.probabilities).T)
-        per_word = np.zeros((len(words.distinct), len(self.languages)))
+        pieces = len(self.probabilities)
+        weights = self.trie.weights(np.column_stack([self.probabilities, np.full(pieces, 1 / pieces)]))
+        likelihoods = np.zeros((len(words.distinct), len(weights)))
         for part in ragged.slices(words.distinct, _LATTICE_BYTES):
             lattice = Lattice(self.trie, words.distinct[part])
-            per_word[part] = np.column_stack([lattice.log_likelihoods(own) for own in weights])
-        return chunks.total(words.total(per_word))
+            likelihoods[part] = np.column_stack([lattice.log_likelihoods(own) for own in weights])
+        sizes = pc.binary_length(words.distinct).to_numpy()[:, None]
+        possible = likelihoods >= likelihoods.max(axis=1, keepdims=True) - np.log(_FOREIGN_WORD_ODDS)
+        totals = chunks.total(words.total(np.hstack([likelihoods, possible * sizes, sizes])))
+        return totals[:, : len(weights)], totals[:, len(weights) : -1] / np.maximum(totals[:, -1:], 1)
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text, and its posterior probability."""
+        """The likeliest known language of each text, and its score."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        joint = self.log_likelihoods(texts) + np.log(self.priors)
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        likelihoods, shares = self.measure(texts)
+        joint = likelihoods + np.log([*self.priors, _UNKNOWN_ODDS])
+        best = joint[:, :-1].argmax(axis=1)
+        scores = np.exp(joint - np.logaddexp.reduce(joint, axis=1, keepdims=True)) * shares
         lettered = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
-        return np.where(lettered, np.array(self.languages)[joint.argmax(axis=1)], UNDETERMINED), posterior * lettered
+        names = np.where(lettered, np.array(self.languages)[best], UNDETERMINED)
+        return names, scores[np.arange(len(texts)), best] * lettered
 
 
 def _read_words(texts: pa.Array) -> tuple[ragged.Words, ragged.Words]:
@@ -205,7 +223,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _reestimate(words: DataFrame, trie: PieceTrie, probabilities: np.ndarray) -> np.ndarray:
     """One step of expectation maximisation. At most one number per piece and language is collected."""
-    weights = np.ascontiguousarray(trie.weights(probabilities).T)
+    weights = trie.weights(probabilities)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros_like(weights)
@@ -223,7 +241,7 @@ def _reestimate(words: DataFrame, trie: PieceTrie, probabilities: np.ndarray) ->
 
 
 def identify(rows: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its probability. Nothing is shuffled.
+    """Add ``lang_pred``, the likeliest language of the whole text, and a ``score`` from 0 to 1. Nothing is shuffled.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language. A tie
     goes to the first language in alphabetical order. Every row is kept; columns with the new names are replaced.

@@ -41,7 +41,7 @@ def model(spark, piece_model):
 @given(st.lists(st.text("ab c", min_size=1, max_size=10).map(str.encode), min_size=1, max_size=6))
 def test_the_lattice_sums_over_all_segmentations(words):
     probabilities = np.random.default_rng(5).dirichlet(np.ones(len(PIECES)))
-    weights, lattice = TRIE.weights(probabilities[:, None])[:, 0], Lattice(TRIE, pa.array(words))
+    weights, lattice = TRIE.weights(probabilities[:, None])[0], Lattice(TRIE, pa.array(words))
     totals, counts = [], np.zeros(len(PIECES))
     for times, word in enumerate(words, 1):
         chances = [(pieces, math.prod(probabilities[pieces])) for pieces in segmentations(word)]
@@ -60,6 +60,17 @@ def test_unseen_texts_are_recognised_also_when_shouted(spark, model):
     assert all(row.lang_pred == row.lang for row in language.identify(frame(LABELLED, *rows), model).collect())
 
 
+def test_a_language_that_was_never_seen_scores_near_zero(model):
+    chance = random.Random(16)
+    _, scores = model.predict(pa.array([prose(chance, 20, own) for own in ("κα λη με ρα", "xq zv wy", SYLLABLES["aa"])]))
+    assert scores == pytest.approx([0, 0, 1], abs=0.001)
+
+
+def test_a_mixed_text_scores_the_share_of_its_main_language(model):
+    names, scores = model.predict(pa.array([" thanston" * 70 + " schungei" * 30]))
+    assert (names[0], scores[0]) == ("aa", pytest.approx(0.7))
+
+
 def test_the_whole_text_decides(model):
     chance = random.Random(7)
     texts = [prose(chance, 30_000, SYLLABLES["aa"]) + " " + prose(chance, 90_000, SYLLABLES["bb"]), "ung" * 100_000]
@@ -68,8 +79,8 @@ def test_the_whole_text_decides(model):
 
 def test_a_text_is_scored_the_same_in_any_company(model):
     texts = [text or "" for text in AWKWARD_TEXTS]
-    alone = np.vstack([model.log_likelihoods(pa.array([text])) for text in texts])
-    assert np.isfinite(alone).all() and model.log_likelihoods(pa.array(texts)) == pytest.approx(alone)
+    alone = np.vstack([np.hstack(model.measure(pa.array([text]))) for text in texts])
+    assert np.isfinite(alone).all() and np.hstack(model.measure(pa.array(texts))) == pytest.approx(alone)
 
 
 def test_odd_and_repeated_rows_and_clashing_columns(spark, model):
@@ -78,14 +89,14 @@ def test_odd_and_repeated_rows_and_clashing_columns(spark, model):
     assert len(found) == 2 * len(AWKWARD_TEXTS) + 2
     for row in found:
         if any(map(str.isalpha, row.text or "")):
-            assert row.lang_pred in SYLLABLES and 0.25 <= row.score <= 1
+            assert row.lang_pred in SYLLABLES and 0 <= row.score <= 1
         else:
             assert (row.lang_pred, row.score) == ("und", 0)
 
 
 def test_a_tie_goes_to_the_first_language(spark, piece_model):
     tied = language.train(frame(LABELLED, ("same", "zz"), ("same", "mm")), piece_model, iterations=1)
-    assert bag(language.identify(numbered(["same"]), tied)) == bag([(0, "same", "mm", 0.5)])
+    assert language.identify(numbered(["same"]), tied).first()[2:] == ("mm", pytest.approx(0.5, abs=0.001))
 
 
 def test_empty_tables(spark, piece_model, model):

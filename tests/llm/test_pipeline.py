@@ -15,7 +15,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     texts = [(1, one), (2, one.upper()), (3, two), (4, edited(chance, two, 3)), (5, three), (5, three), (5, four)]
     texts += [(None, five), (6, None), (7, ""), (8, "12 + 34")]
     rows = [(doc_id, text, "aa", None, None) for doc_id, text in texts]
-    rows += [(9, foreign, "bb", "web", 1), (9, foreign.title(), None, "web", 1)]
+    rows += [(9, foreign, "bb", "web", 1), (9, foreign.title(), None, "web", 1), (10, "καλημέρα " * 9, None, "web", 1)]
     clashing = "row int, score int, lang_pred int, identity int, text_hash int, kept int, `a.b` map<int, int>"
     docs = frame(f"{SCHEMA}, {clashing}", *((*row, *range(6), [(1, 2)]) for row in rows))
 
