@@ -7,12 +7,12 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.keys import surrogate_key
 from blotter.functions.literals import local_time
-from blotter.operators.grouping import one_per_key
+from blotter.operators.grouping import RepeatedKeyError, latest_per_key
 from blotter.operators.ordering import over_preceding_rows
 from blotter.warehouse import Marks, Partitioning, Table
 
@@ -33,16 +33,19 @@ def record_by_check(
 ) -> bool:
     """Open a version at ``observed_at`` for every key that is new or differs in a ``tracked`` column.
 
-    Of several rows with one key, the greatest in ``order`` counts; without an order they raise
-    `RepeatedKeyError` and nothing changes. Rows with a null in the key are left out. Returns False, and does
-    nothing, if the history has already been brought up to that moment.
+    Of several rows with one key, the greatest in ``order`` counts. Without an order they must agree, or else
+    `RepeatedKeyError` is raised and nothing changes. Rows with a null in the key are left out. Returns False, and does
+    nothing, if the history has already been brought up to that moment. ``observed`` is read once.
     """
     moment = observed_at.isoformat(timespec="microseconds")
     if table.marks.get("observed_at", "") >= moment:
         log.info("%s already reflects %s", table.name, observed_at)
         return False
     relevant = observed.select(*dict.fromkeys([*key, *tracked, *order])).dropna(subset=list(key))
-    current = one_per_key(relevant, key, order).select(*key, *tracked)
+    values = F.struct(*dict.fromkeys([*order, *tracked]))
+    disputed = F.lit(False) if order else F.min(values) != F.max(values)
+    current = relevant.groupBy(*key).agg(F.max(values).alias("_row"), disputed.alias("_disputed"))
+    current = current.select(*key, *(f"_row.{name}" for name in tracked), "_disputed")
 
     def differs(old: Column, new: Column) -> Column:
         return ~F.struct(*(old[name] for name in tracked)).eqNullSafe(F.struct(*(new[name] for name in tracked)))
@@ -66,8 +69,9 @@ def record_by_timestamp(
     in the key or without an update time are left out. Recording the same rows again changes nothing.
     """
     relevant = observed.select(*dict.fromkeys([*key, *tracked, *order]), F.col(updated_at).alias("_since"))
-    current = one_per_key(relevant.dropna(subset=[*key, "_since"]), key, ["_since", *order])
+    current = latest_per_key(relevant.dropna(subset=[*key, "_since"]), key, ["_since", *order])
     versions = _as_versions(current.select(*key, *tracked, "_since"), key, F.col("_since")).drop("_since")
+    versions = versions.withColumn("_disputed", F.lit(False))
     _advance(table, versions, key, lambda old, new: new["valid_from"] > old["valid_from"], marks)
 
 
@@ -94,19 +98,32 @@ def _advance(
     supersedes: Callable[[Column, Column], Column],
     marks: Marks | None,
 ) -> None:
-    """Pair each key's open version with its candidate. Both sides are unique in the key, so no key is hot."""
+    """Pair each key's open version with its candidate. Both sides are unique in the key, so no key is hot.
+
+    Candidates that are ``_disputed`` are noticed during the write, which is then not published.
+    """
     if table.spec.partitioning != OPEN_APART:
         raise ValueError(f"{table.name} must be laid out with OPEN_APART to hold a history")
+    disputes = Observation()
+
+    def watched(rows: DataFrame) -> DataFrame:
+        return rows.observe(disputes, F.min(F.when(F.col("_disputed"), F.to_json(F.struct(*key)))).alias("key"))
+
+    def approve(rows_written: int) -> Marks:
+        if rows_written and (example := disputes.get["key"]):
+            raise RepeatedKeyError(f"a key is repeated with different values, for example {example}")
+        return marks or {}
+
     if not table.exists:
-        table.replace(candidates, marks)
+        table.replace(watched(candidates).drop("_disputed"), approve)
         return
-    version = F.struct(*(name for name in candidates.columns if name not in key))
+    version = F.struct(*candidates.drop(*key, "_disputed").columns)
     stored = table.read([_OPEN]).select(*key, version.alias("_old"))
-    pairs = stored.join(candidates.select(*key, version.alias("_new")), list(key), "full")
+    pairs = stored.join(candidates.select(*key, version.alias("_new"), "_disputed"), list(key), "full")
     old, new = F.col("_old"), F.col("_new")
     opened = F.when(old.isNull() | supersedes(old, new), new)
     versions = F.array_compact(F.array(old.withField("valid_to", opened["valid_from"]), opened))
-    table.rewrite(pairs.select(*key, F.inline(versions)), [_OPEN], marks)
+    table.rewrite(watched(pairs).select(*key, F.inline(versions)), [_OPEN], approve)
 
 
 def backfill_by_check(

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from blotter.functions.keys import row_digest
 from blotter.operators import history
 from blotter.operators.compare import changes_between_states
-from blotter.operators.grouping import commonest
+from blotter.operators.grouping import RepeatedKeyError, commonest
 from blotter.operators.joins import lookup
 from blotter.plans.deliveries import pending_batches, select_batches
 from blotter.plans.fact_loads import FACT_KEY
 from blotter.plans.layout import DELIVERED_HISTORY, INCIDENT_HISTORY, OFFENSE_HISTORY
 from blotter.plans.models import STAGING_SQL, dated_in, stage, stage_changes, with_row_id
 from blotter.plans.runs import Run, each_download, list_runs
-from blotter.scratch import materialize, materialize_measuring, scratch_scope
+from blotter.scratch import materialize
 from blotter.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,18 +34,13 @@ def snapshot_offenses(warehouse: Warehouse, raw: DataFrame, run_at: datetime) ->
     A download that files a description under several categories doesn't say which is true. It is refused as a
     whole: the history stays as it is, and the result is False.
     """
-    # The download is scanned once, and only its distinct spellings are cleaned.
-    pairs = stage(raw.dropDuplicates([_DESCRIPTION, _CATEGORY])).dropna(subset=_DESCRIPTION)
-    least, greatest = F.min(F.struct(_CATEGORY)), F.max(F.struct(_CATEGORY))
-    mapping = pairs.groupBy(_DESCRIPTION).agg(least[_CATEGORY].alias(_CATEGORY), (least != greatest).alias("several"))
-    with scratch_scope(warehouse.spark):
-        example = F.min(F.when(F.col("several"), F.col(_DESCRIPTION)))
-        mapping, conflict = materialize_measuring(mapping, "offense-pairs", example=example)
-        if conflict["example"] is not None:
-            log.warning("refusing the offense snapshot of %s: %r has several categories", run_at, conflict["example"])
-            return False
-        table = warehouse.table(OFFENSE_HISTORY)
-        history.record_by_check(table, mapping, [_DESCRIPTION], [_CATEGORY], run_at, order=[_CATEGORY])
+    # Only the distinct spellings are cleaned.
+    pairs = stage(raw.dropDuplicates([_DESCRIPTION, _CATEGORY]))
+    try:
+        history.record_by_check(warehouse.table(OFFENSE_HISTORY), pairs, [_DESCRIPTION], [_CATEGORY], run_at)
+    except RepeatedKeyError as error:
+        log.warning("refusing the offense snapshot of %s: %s", run_at, error)
+        return False
     return True
 
 
