@@ -81,6 +81,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.stack = [_Element("body")]
         self.open = Counter()
+        self.after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK:
@@ -89,7 +90,9 @@ class _TreeBuilder(HTMLParser):
             self._end_implied(*_IMPLIED_ENDS[tag])
         parent = self.stack[-1]
         if tag in ("br", "hr"):
-            parent.children.append((" ", False) if tag == "br" else None)
+            # One line break is white space; two in a row end a paragraph.
+            parent.children.append(None if tag == "hr" or self.after_break else (" ", False))
+        self.after_break = tag == "br"
         if tag in _VOID or tag in ("html", "head", "body"):
             return
 
@@ -149,6 +152,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.stack[-1].children.append((data, self.open["a"] > 0))
         self.stack[-1].characters += len(data.strip())
+        self.after_break &= data.isspace()
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Read ``<![...`` as a comment, as browsers do. The base class raises an error on unknown keywords."""
@@ -164,7 +168,7 @@ class _TreeBuilder(HTMLParser):
 def parse(html: str) -> Tree:
     """The tree of any text, however broken its markup. Elements without text are left out."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(html.removeprefix("\ufeff"))
     root = builder.finish()
     return "body.", _blocks(root, root.characters)
 

@@ -1,6 +1,6 @@
 """Batches of texts as one flat NumPy buffer with offsets, and their words."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -51,6 +51,11 @@ def slices(values: pa.Array, size: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(values)])
 
 
+def rebatch(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut ``batches`` by the `slices` of one column, so that a task's memory does not depend on how they came."""
+    return (batch[part] for batch in batches for part in slices(batch[column], size))
+
+
 class Words(NamedTuple):
     """A batch of texts cut into words, so that costly work is done once per distinct word."""
 
@@ -80,16 +85,20 @@ def cut_words(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, offsets))
 
 
+def after_visible(data: np.ndarray, byte: int) -> np.ndarray:
+    """The positions at which ``byte`` follows a visible character of one or two bytes."""
+    found = np.flatnonzero(data[2:] == byte) + 2
+    last, lead = data[found - 1], data[found - 2]
+    return found[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+
+
 def split_before_spaces(texts: pa.Array) -> Words:
-    """Cut texts before each space that follows a visible character of one or two bytes. No byte is lost.
+    """Cut texts before each space that follows a visible character. No byte is lost.
 
     Subword tokenizers attach a space to the word after it, so none of their tokens spans such a cut.
     """
     data, offsets = flatten(texts)
-    spaces = np.flatnonzero(data[2:] == SPACE) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
-    visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-    return cut_words(data, offsets, spaces[visible])
+    return cut_words(data, offsets, after_visible(data, SPACE))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

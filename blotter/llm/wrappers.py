@@ -41,6 +41,12 @@ _LIST_FROM = 8
 _TEMPLATE_SUPPORT = (2, 0.6)
 _TEMPLATE_SUPPORT_IN_ARTICLE = (4, 0.9)
 
+# How much more running text counts beside a headline or in a section, the share of link text from which a box is a
+# menu, and the longest line that passes for the name and date over a comment.
+_ARTICLE_BONUS = 4
+_MENU_LINK_SHARE = 0.7
+_BYLINE = 60
+
 _TREES = pa.schema({"tree": pa.binary()})
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
@@ -61,13 +67,14 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 128) -> DataFra
         F.xxhash64("page_id", "url", "html").alias("lot"),
     )
     parts = F.ceil(F.count("*") / (_BATCHES_PER_PART * pages_per_wrapper)).alias("parts")
-    large_hosts = rows.groupBy("host").agg(parts).where("parts > 1").orderBy(F.desc("parts"), "host").limit(_SPLIT_HOSTS)
-    dealt = rows.join(F.broadcast(large_hosts), "host", "left").withColumn("part", F.expr("pmod(lot, coalesce(parts, 1))"))
+    large_hosts = rows.groupBy("host").agg(parts).where("parts > 1").orderBy(F.desc("parts"), "host")
+    dealt = rows.join(F.broadcast(large_hosts.limit(_SPLIT_HOSTS)), "host", "left")
+    dealt = dealt.withColumn("part", F.expr("pmod(lot, coalesce(parts, 1))"))
     trees = add_columns(dealt, F.col("html"), _TREES, _parse_pages).drop("html", "parts")
 
     def extract_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (batch[run] for batch in batches for run in ragged.slices(batch["tree"], _BATCH_BYTES))
-        for _, of_part in groupby((page for run in runs for page in run.to_pylist()), itemgetter("host", "part")):
+        rows = (page for some in ragged.rebatch(batches, "tree", _BATCH_BYTES) for page in some.to_pylist())
+        for _, of_part in groupby(rows, itemgetter("host", "part")):
             yield from map(_extract_batch, _cut_into_batches(of_part, pages_per_wrapper))
 
     in_order = trees.repartition("host", "part").sortWithinPartitions("host", "part", "lot")
@@ -104,24 +111,29 @@ class _Slot:
     def __init__(self, label: str):
         self.label, self.children = label, []
         self.pages, self.texts = 0, Counter()
+        # Over all pages: how many nodes fill the slot, and how much running text they hold.
+        self.nodes, self.running_text = 0, 0
 
 
 class _Node:
     """An element or a text block of one page."""
 
-    def __init__(self, tree: html_tree.Tree, in_article: bool = False):
+    def __init__(self, tree: html_tree.Tree, parent: "_Node | None" = None):
         name, content = tree
         is_text = isinstance(content, int)
         self.text, self.label = (name, _TEXT) if is_text else ("", name)
-        self.tag = self.label.partition(".")[0]
-        self.in_article = in_article or self.tag == "article"
-        self.children = [] if is_text else [_Node(child, self.in_article) for child in content]
+        self.tag, self.parent = self.label.partition(".")[0], parent
+        self.in_article = self.tag == "article" or bool(parent and parent.in_article)
+        self.children = [] if is_text else [_Node(child, self) for child in content]
         self.characters = len(self.text) + sum(child.characters for child in self.children)
         self.linked = content if is_text else sum(child.linked for child in self.children)
+        lays_out_page = self.tag == "table" and any(node.tag in ("div", "h1", "p") for node in self.walk())
+        self.is_prose = is_text or (self.tag in _PROSE_TAGS and not lays_out_page)
         self.slot: _Slot | None = None
         self.is_template = False
-        # Set by `weigh`: the characters that vary and are no links, and whether a headline is among them.
-        self.weight, self.has_headline = 0, False
+        # Set by `weigh`: the characters that vary and are no links, those of them that stand in the node's own
+        # paragraphs, and whether a headline is among them.
+        self.weight, self.running_text, self.has_headline = 0, 0, False
 
     def walk(self) -> Iterator["_Node"]:
         waiting = [self]
@@ -133,8 +145,13 @@ class _Node:
         return [node for node in self.walk() if node.text]
 
     def weigh(self) -> int:
-        own = self.characters - self.linked if self.text and not self.is_template else 0
-        self.weight = own + sum(child.weigh() for child in self.children)
+        if self.text:
+            self.weight = 0 if self.is_template else self.characters - self.linked
+            return self.weight
+        self.weight = sum(child.weigh() for child in self.children)
+        # Several like boxes of bare text serve as paragraphs too.
+        bare = Counter(child.label for child in self.children if all(own.text for own in child.children))
+        self.running_text = sum(child.weight for child in self.children if child.is_prose or bare[child.label] > 1)
         varies = self.tag == "h1" and not all(block.is_template for block in self.blocks())
         self.has_headline = varies or any(child.has_headline for child in self.children)
         return self.weight
@@ -153,7 +170,7 @@ def _shape_of(label: str, nodes: list[_Node]) -> _Shape:
     counts = Counter(child.label for child in children)
     groups = defaultdict(list)
     for place, child in enumerate(children):
-        shared = _PROSE if child.label.removesuffix(".") in _PROSE_TAGS else child.label
+        shared = _PROSE if child.is_prose and child.label.endswith(".") else child.label
         is_list = shared in (_PROSE, _TEXT) or len(nodes) > 1 or counts[child.label] >= _LIST_FROM
         groups[shared, None if is_list else place].append(child)
     return _Shape(label, nodes, [_shape_of(shared, group) for (shared, _), group in groups.items()])
@@ -215,7 +232,10 @@ def extract(trees: list[html_tree.Tree]) -> list[str]:
         stories.add(story)
     for page in pages:
         _mark_template(page)
-    return ["\n".join(text for region in _main_regions(page) for text in _content(region)) for page in pages]
+        for node in page.walk():
+            node.slot.nodes += 1
+            node.slot.running_text += node.running_text
+    return ["\n".join(_content(_main_regions(page))) for page in pages]
 
 
 def _mark_template(page: _Node) -> None:
@@ -265,32 +285,51 @@ def _main_regions(page: _Node) -> list[_Node]:
         if best.has_headline or 4 * sum(node.weight for node in alike) >= page.weight * (1 + 2 * page.has_headline):
             return alike
     mains = [node for node in page.walk() if node.tag == "main"]
-    region = max(mains, key=lambda node: node.weight, default=page)
-    while inner := _inner_region(region):
-        region = inner
-    return [region]
-
-
-def _inner_region(region: _Node) -> _Node | None:
-    """The child of ``region`` that holds all of the article, if there is one."""
-    boxes = [node for node in region.children if node.tag not in _PROSE_TAGS and any(own.children for own in node.children)]
-    best = max(boxes, key=lambda node: (node.has_headline, node.weight), default=None)
-    if not best or any(node.weight for node in region.children if node.tag in _PROSE_TAGS):
-        return None
-    if best.tag == "section" and any(node.weight and node.label == best.label for node in boxes if node is not best):
-        return None
-    if region.has_headline:
-        # What stands with the headline is the article, even if longer comments follow it.
-        has_body = any(node.tag == "p" and node.weight for node in best.walk())
-        return best if best.has_headline and best.weight >= region.weight * (0.25 if has_body else 0.7) else None
-    return best if best.weight >= 0.7 * region.weight else None
-
-
-def _content(node: _Node) -> Iterator[str]:
-    """The varying text under ``node``. Outside a marked article, lists of links are menus."""
-    if node.text and not node.is_template:
-        yield node.text
-    for child in node.children:
-        is_running_text = child.in_article or child.has_headline or {child.tag, node.tag} & (html_tree.HEADINGS | {"p"})
-        if is_running_text or child.linked < 0.7 * child.characters:
-            yield from _content(child)
+    return _around_running_text(max(mains, key=lambda node: node.weight, default=page))
+
+
+def _around_running_text(root: _Node) -> list[_Node]:
+    """The box with the most running text, here and on the host's other pages, and what belongs with it."""
+
+    def merit(box: _Node) -> float:
+        usual = box.slot.running_text / box.slot.nodes
+        looks_the_part = box.tag == "section" or any(own.tag == "h1" for own in box.children)
+        return (box.running_text + usual) * (_ARTICLE_BONUS if looks_the_part else 1)
+
+    boxes = (node for node in root.walk() if node.weight and not node.is_prose and node.tag != "h1")
+    box = max(boxes, key=merit, default=root)
+    regions = [box]
+    # Up to the headline, the article may go on in like boxes and in paragraphs beside them.
+    while box is not root and not box.has_headline:
+        kin = [node for node in box.parent.children if node.is_prose or node.has_headline or node.label == box.label]
+        beside = sum(node.weight for node in kin if node is not box)
+        is_nameless = box.label in ("div.", "td.", "tr.") and not any(node.is_prose and node.weight for node in kin)
+        if not root.has_headline and is_nameless and 0 < 2 * beside < box.weight:
+            break
+        regions = [region for node in kin for region in (regions if node is box else [node])]
+        box = box.parent
+    return regions
+
+
+def _is_thread(box: _Node) -> bool:
+    """Whether ``box`` looks like reader comments: after the last paragraph, like items with a short line and a text."""
+    items = [child for child in box.children if not child.is_prose]
+    if box.is_prose or not items or len({item.label for item in items}) > 1 or items[0].slot.nodes < 2:
+        return False
+    siblings = box.parent.children if box.parent else [box]
+    last_paragraph = next((place for place in reversed(range(len(siblings))) if siblings[place].tag == "p"), None)
+    if last_paragraph is None or box not in siblings[last_paragraph:]:
+        return False
+    signed = (item.tag == "article" or (item.children[1:] and item.children[0].characters <= _BYLINE) for item in items)
+    return all(signed) and not any(item.children[0].tag in ("h1", "h2", "h3") for item in items)
+
+
+def _content(nodes: list[_Node]) -> Iterator[str]:
+    """The varying text under ``nodes``, without comments. Outside a marked article, lists of links are menus."""
+    for node in nodes:
+        tags = {node.tag, node.parent and node.parent.tag}
+        may_be_links = node.in_article or node.has_headline or tags & (html_tree.HEADINGS | {"p", None})
+        if (may_be_links or node.linked < _MENU_LINK_SHARE * node.characters) and not _is_thread(node):
+            if node.text and not node.is_template:
+                yield node.text
+            yield from _content(node.children)

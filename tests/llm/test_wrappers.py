@@ -45,6 +45,7 @@ def unmarked_page(blocks, extra: str = "") -> str:
         ("<p>a &amp; b&nbsp;&lt;c&gt; &#233;&#x41;\n\t d</p>", "a & b <c> éA d"),
         ("<p>un<b>broken</b> <a href=x>word</a>s<br>go on<p>next", "unbroken words go on\nnext"),
         ("<article>before<ul><li>one<li>two</ul>after<hr>end</article>", "before\none\ntwo\nafter\nend"),
+        ("<div>one<br>line<br> <br>another</div>", "one line\nanother"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a\nb\nc"),
         ("<title>t</title><style>p{}</style><script>x='</p><p>no'</script><!-- <p>no --><p>yes", "yes"),
         ("<p hidden>no</p><p style='display: none'>no</p><p>yes <button>no</button><span class=ad>no</span></p>", "yes"),
@@ -81,6 +82,42 @@ def test_constant_nodes_become_template(count):
     assert texts_of(*pages) == ["\n".join(blocks) for blocks in stories(count)]
 
 
+# Layouts in which nothing is named for what it is, and menus, adverts, teasers and comments all vary from page to page.
+NAMELESS_LAYOUTS = [
+    "{menu}<div class=a>{advert}</div><div class=b><h1>{title}</h1>{body}</div>{teasers}{comments}{legal}",
+    "{menu}<div><p>{advert}</p></div><div><div><h1>{title}</h1>{body}{comments}</div>{teasers}</div>{legal}",
+    "{menu}<div class=a><div class=b><h1>{title}</h1></div><div class=c>{advert}</div><div>{body}</div>{comments}</div>",
+    "<table><tr><td>{menu}<td>{advert}<tr><td>{teasers}<td><h1>{title}</h1>{body}<tr><td>{comments}{legal}</table>",
+    "{menu}<div class=a>{advert}</div><div class=b><h2>{title}</h2>{body}</div>{teasers}{comments}{legal}",
+    "{legal}<main><h1>{title}</h1>{sections}<div class=a>{advert}</div></main>{teasers}",
+    "{menu}<div class=a>{advert}</div><div class=b><h1>{title}</h1>{boxes}</div>{comments}",
+    "{menu}<article><h1>{title}</h1>{body}{comments}</article>{teasers}{legal}",
+]
+
+
+@pytest.mark.parametrize("layout", NAMELESS_LAYOUTS)
+def test_the_article_is_told_from_other_varying_slots(layout):
+    chance, pages, expected = random.Random(17), [], []
+
+    def repeat(markup: str, most: int, *words: int) -> str:
+        return "".join(markup.format(*(prose(chance, n) for n in words)) for _ in range(chance.randint(1, most)))
+
+    for _ in range(40):
+        title, *blocks = (prose(chance, chance.randint(5, 60)) for _ in range(chance.randint(2, 8)))
+        expected.append("\n".join([title, *blocks]))
+        parts = {
+            "menu": f"<div class=m>{repeat('<a href=x>{}</a> ', 6, 1)}</div>",
+            "advert": prose(chance, 10),
+            "teasers": f"<div class=t>{repeat('<div><a href=x>{}</a><p>{}</p></div>', 4, 3, 12)}</div>",
+            "comments": f"<div class=k>{repeat('<div class=i><div>{}</div><p>{}</p></div>', 12, 2, 25)}</div>",
+            "legal": f"<div class=l><p>{'No liability is accepted. ' * 30}</p></div>",
+            "sections": "".join(f"<section><p>{block}</p></section>" for block in blocks),
+            "boxes": "".join(f"<div class=p>{block}</div>" for block in blocks),
+        }
+        pages.append(layout.format(title=title, body=paragraphs(blocks), **parts))
+    assert texts_of(*pages) == expected
+
+
 def test_alignment_survives_a_sibling_that_only_some_pages_have():
     links = "<div><div><a href=x>Breaking news</a></div></div>"
     pages = [unmarked_page(blocks, links * (number % 3)) for number, blocks in enumerate(stories(9))]
