@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.llm import ragged
 from blotter.llm.frames import add_columns, record_batch, run_to_table, text_or_empty
+from blotter.operators.joins import narrow_to_keys
 from blotter.operators.skew import salted_join
 from blotter.scratch import materialize, materialize_measuring, scratch_location
 from blotter.sources import files
@@ -49,7 +50,7 @@ def find_exact_copies(documents: DataFrame, **index_settings: int) -> DataFrame:
 
 
 class Directory:
-    """Maps the first ``depth`` bits of a key to its bucket. A bucket's number is a 1 and then the bits it stands for."""
+    """Maps the first ``depth`` bits of a key to its bucket, whose number is a 1 and then the bits it stands for."""
 
     def __init__(self, slots: Collection[int] = (1,)):
         self.slots = np.array(slots, np.int32)
@@ -71,7 +72,7 @@ class Directory:
 def _prefixes(bucket: int, depth: int) -> slice:
     """The values that the first ``depth`` bits of the keys in ``bucket`` can have."""
     spare = depth + 1 - bucket.bit_length()
-    return slice((bucket << spare) - (1 << depth), (bucket + 1 << spare) - (1 << depth))
+    return slice((bucket << spare) - (1 << depth), ((bucket + 1) << spare) - (1 << depth))
 
 
 class HashIndex:
@@ -110,20 +111,22 @@ class HashIndex:
         texts = documents.select(
             F.col("doc_id").cast("long"), text_or_empty("text").alias("text"), F.xxhash64("text").alias("text_hash")
         )
-        key_bits = self.key_bits
-        hashed = add_columns(texts, F.col("text"), _FINGERPRINTS, lambda some: _hash(pc.ascii_lower(some), key_bits))
-        hashed = hashed.withColumn("bytes", F.octet_length("text").cast("long")).drop("text")
+        hashed = self._with_keys(texts).withColumn("bytes", F.octet_length("text").cast("long")).drop("text")
         fingerprints, measures = materialize_measuring(hashed, "fingerprints", bytes=F.sum("bytes"))
 
         directory, rewritten, total = self._make_room(fingerprints, measures["bytes"] or 0)
         stored = self.entries(rewritten).select(F.col("text").cast("string"), "keep_id", "group_size")
         written = self._write_buckets(stored.union(texts.select("text", "doc_id", F.lit(1))), directory)
         homes = {bucket: home for bucket, home in self.homes.items() if bucket not in rewritten} | written
-        note = {"key_bits": key_bits, "bytes": total, "slots": directory.slots.tolist(), "homes": homes}
+        note = {"key_bits": self.key_bits, "bytes": total, "slots": directory.slots.tolist(), "homes": homes}
         files.create_text(self.spark, f"{self.folder}/directory-{self.inserts:09d}.json", json.dumps(note))
         self.inserts, self.bytes, self.directory, self.homes = self.inserts + 1, total, directory, homes
         return self._look_up(fingerprints, texts)
 
+    def _with_keys(self, texts: DataFrame) -> DataFrame:
+        key_bits = self.key_bits
+        return add_columns(texts, F.col("text"), _FINGERPRINTS, lambda some: _hash(pc.ascii_lower(some), key_bits))
+
     def _make_room(self, fingerprints: DataFrame, new_bytes: int) -> tuple[Directory, set[int], int]:
         """The directory after all splits, the present buckets that get new keys, and the bytes that will be stored."""
         # Keys are even, so three bits beyond the depth of an average bucket are enough to measure all of them.
@@ -156,8 +159,8 @@ class HashIndex:
                 grouped = lowered.group_by("text", use_threads=False)
                 for some in grouped.aggregate([("keep_id", "max"), ("group_size", "sum")]).to_batches(1_000):
                     keys, _ = _hash(some["text"], key_bits)
-                    buckets = directory.slots[keys >> key_bits - directory.depth]
-                    yield record_batch(_ROUTED, buckets, keys, some["text"], some["keep_id_max"], some["group_size_sum"])
+                    buckets = directory.slots[keys >> (key_bits - directory.depth)]
+                    yield record_batch(_ROUTED, buckets, keys, *some.columns)
 
         routed = groups.mapInArrow(route, from_arrow_schema(_ROUTED)).repartition("bucket").sortWithinPartitions("key")
         home = f"buckets-{uuid4().hex[:12]}"
@@ -170,12 +173,15 @@ class HashIndex:
         """Find the entry of each inserted row: by key where the owner saw one text under it, otherwise by bytes."""
         entries = self.entries()
         alone = entries.where("NOT collides").select("key", "keep_id", "group_size")
-        found = salted_join(fingerprints, alone, ["key"], spread_by=F.col("doc_id")).drop("key", "bytes")
+        found = salted_join(fingerprints.drop("bytes"), alone, ["key"], spread_by=F.col("doc_id"))
         if not entries.where("collides").isEmpty():
-            chained = materialize(entries.where("collides").select("text", "keep_id", "group_size"), "chains")
-            lowered = texts.withColumn("text", F.translate("text", ascii_uppercase, ascii_lowercase).cast("binary"))
-            compared = salted_join(lowered, chained, ["text"], spread_by=F.col("doc_id"))
-            found = found.unionByName(compared.withColumn("text_sha256", F.unhex(F.sha2("text", 256))).drop("text"))
+            chains = materialize(entries.where("collides").withColumnRenamed("text", "stored"), "chains")
+            # Only the few texts under such keys are fetched again.
+            wanted = narrow_to_keys(fingerprints, chains.select("key")).select("text_hash")
+            fetched = materialize(self._with_keys(narrow_to_keys(texts, wanted)), "collided")
+            is_equal = F.translate("text", ascii_uppercase, ascii_lowercase).cast("binary") == F.col("stored")
+            compared = salted_join(fetched, chains, ["key"], spread_by=F.col("doc_id")).where(is_equal)
+            found = found.union(compared.select(found.columns))
         return found.select(
             "doc_id",
             "keep_id",
@@ -194,9 +200,7 @@ def _hash(texts: pa.Array, key_bits: int) -> tuple[np.ndarray, list[bytes]]:
 
 def _own_key_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn rows that are sorted by key into one entry per distinct text. Only one chain is open at a time."""
-    rows = (
-        row for batch in batches for part in ragged.slices(batch["text"], _BATCH_BYTES) for row in batch[part].to_pylist()
-    )
+    rows = (row for some in ragged.rebatch(batches, "text", _BATCH_BYTES) for row in some.to_pylist())
     done, size = [], 0
     for _, same_key in groupby(rows, itemgetter("key")):
         chain: list[dict] = []
