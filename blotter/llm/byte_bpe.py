@@ -1,4 +1,8 @@
-"""Byte-level BPE ids from the tokenizers library, which is asked only once per distinct word of a batch."""
+"""Byte-level BPE ids as the tokenizers library gives them, at a fraction of its cost.
+
+Each distinct word of a batch is tokenized once. A word of plain letters, which the library would not split further, is
+merged by the model's own table in vectorised rounds. The library tokenizes all other words.
+"""
 
 import json
 import os
@@ -7,10 +11,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from blotter.llm import ragged
+from blotter.llm.merges import MERGED_AWAY, MergeTable
+
+# Latin and Cyrillic letters, about which all versions of Unicode agree.
+_PLAIN_WORD = r"^ ?[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}\x{400}-\x{481}]+$"
+# Vocabularies spell these bytes as the characters with the same numbers, and the others as those from 256 on.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+_BYTES_PER_MERGE = 1 << 17
 _WORDS_PER_CALL = 500
 
 
@@ -20,34 +32,66 @@ class ByteBpe:
     def __init__(self, model_file: str):
         self._definition = Path(model_file).read_text(encoding="utf-8")
         settings = json.loads(self._definition)
-        splitter = settings["pre_tokenizer"] or {}
-        plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-        if not plain or any(settings[step] for step in ("normalizer", "truncation", "padding")):
+        if not _is_plain(settings):
             raise ValueError(f"{model_file} is not a plain byte-level BPE tokenizer")
+        ids = settings["model"]["vocab"]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"])
+        self._merges = MergeTable({(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)})
+        stand_ins = iter(range(256, 512))
+        spellings = (chr(byte if byte in _PRINTABLE_BYTES else next(stand_ins)) for byte in range(256))
+        self._byte_ids = np.array([ids[spelling] for spelling in spellings], np.int32)
+        sizes = {token_id: len(token) for token, token_id in ids.items()}
+        sizes |= {added["id"]: len(added["content"].encode()) for added in settings["added_tokens"]}
+        self._token_bytes = np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)], np.int32)
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _library(self) -> Tokenizer:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        sizes = {token_id: len(token) for token, token_id in self._tokenizer.get_vocab().items()}
-        for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
-            sizes[token_id] = len(added.content.encode())
-        return np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)], np.int32)
-
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, without added special tokens, as little-endian unsigned 32-bit integers."""
-        words = ragged.split_before_spaces(texts)
-        distinct = words.distinct.cast(pa.large_string())
-        parts = [np.empty(0, "<u4")]
-        for start in range(0, len(distinct), _WORDS_PER_CALL):
-            some = distinct.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            [encoding] = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            parts.append(np.array(encoding.ids, "<u4"))
-        ids = np.concatenate(parts)
+        words = _split_words(texts)
+        is_plain = pc.match_substring_regex(words.distinct.cast(pa.large_string()), _PLAIN_WORD).to_numpy(False)
+        order, plain = np.argsort(~is_plain, kind="stable"), np.count_nonzero(is_plain)
+        distinct = words.distinct.take(order)
+        parts = [self._merge(distinct[part]) for part in ragged.slices(distinct[:plain], _BYTES_PER_MERGE)]
+        parts += [self._ask(distinct.slice(at, _WORDS_PER_CALL)) for at in range(plain, len(order), _WORDS_PER_CALL)]
+        ids = np.concatenate([np.empty(0, np.int32), *parts]).astype("<u4")
         # Tokens spell out their words byte for byte, so their sizes tell where each word ends.
         offsets = np.searchsorted(ragged.offsets_of(self._token_bytes[ids]), ragged.flatten(distinct)[1])
-        return words.concatenate(ragged.binaries(ids, offsets))
+        return words.concatenate(ragged.binaries(ids, offsets).take(np.argsort(order)))
+
+    def _merge(self, words: pa.Array) -> np.ndarray:
+        data, offsets = ragged.flatten(words)
+        symbols = self._merges.merge(self._byte_ids[data], np.diff(offsets))
+        return symbols[symbols != MERGED_AWAY]
+
+    def _ask(self, words: pa.Array) -> np.ndarray:
+        some = words.cast(pa.large_string()).to_numpy(False).tolist()
+        [encoding] = self._library.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
+
+
+def _is_plain(settings: dict) -> bool:
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    extras = [settings[step] for step in ("normalizer", "truncation", "padding")]
+    extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+    for added in settings["added_tokens"]:
+        extras += [added["lstrip"], added["rstrip"], added["content"].isalpha(), set(added["content"]) & set(" \n.,")]
+    standard = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
+    return bool(standard) and model["type"] == "BPE" and not any(extras)
+
+
+def _split_words(texts: pa.Array) -> ragged.Words:
+    """Cut where the standard pattern is sure to cut too. The finer the cuts, the more words repeat."""
+    data, offsets = ragged.flatten(texts)
+
+    def is_letter(at: np.ndarray) -> np.ndarray:
+        return (data[at] | 0x20) - np.uint8(ord("a")) < 26
+
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    spaces, breaks = (ragged.after_visible(data[:-1], blank) for blank in b" \n")
+    cuts = [spaces, breaks, breaks[is_letter(breaks + 1)] + 1, marks[is_letter(marks - 1)]]
+    return ragged.cut_words(data, offsets, np.concatenate(cuts))

@@ -1,11 +1,9 @@
-"""SentencePiece BPE encoding and decoding, by merge rounds over flat NumPy arrays.
+"""SentencePiece BPE encoding and decoding. Neither direction shuffles.
 
-All distinct words of a batch lie in one array of symbols. Each round finds every word's best-ranked pair with a
-segmented minimum, merges the leftmost such pair of all words at once, and compacts the array. Words without a pair
-drop out, and the rounds end when none is left. Neither direction shuffles.
+A task cuts its texts into words, merges the distinct ones in the vectorised rounds of `MergeTable`, and gathers their
+ids per text. Decoding is one gather of the tokens' bytes. The sentencepiece library only reads the model file.
 """
 
-import heapq
 import re
 
 import numpy as np
@@ -18,15 +16,12 @@ from pyspark.sql import functions as F
 
 from blotter.llm import ragged
 from blotter.llm.frames import add_columns, text_or_empty
+from blotter.llm.merges import MERGED_AWAY, MergeTable, pair_keys
 from blotter.llm.vocabulary import SPACE_MARK, PieceVocabulary, read_piece_vocabulary
 
-_NO_RANK = 2**30
-_MERGED_AWAY = -1
 _CODE_POINTS = 0x110000
-# A word takes one round per merge. Longer runs, such as a page of one letter, make the same merges off a heap.
-_LONGEST_WORD_IN_ROUNDS = 512
 # Gives other ids under any normalisation, trimming or model type that the codec does not implement.
-_PROBE = "  The ﬁrst ＡBC,  misunderstandings\tand café thereabouts 2024 "
+_PROBE = "  The \ufb01rst \uff21BC,  misunderstandings\tand cafe\u0301 thereabouts 2024 "
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -78,10 +73,6 @@ def _pack(ids) -> bytes:
     return np.asarray(ids, "<u4").tobytes()
 
 
-def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left.astype(np.int64) << 32 | right
-
-
 class PieceCodec:
     """The tables of one model. A symbol is a piece's id, or the vocabulary size plus the code point of a stranger."""
 
@@ -97,17 +88,15 @@ class PieceCodec:
         self.characters[ord(SPACE_MARK)] = pieces[" "]
 
         symbol = {char: self.size + ord(char) for piece in pieces for char in piece} | pieces
+        # Equal scores share a rank, so position decides between them.
+        ranks = np.unique(-np.array(vocabulary.scores), return_inverse=True)[1].tolist()
         merges = {
-            symbol[piece[:cut]] << 32 | symbol[piece[cut:]]: piece_id
+            (symbol[piece[:cut]], symbol[piece[cut:]]): (ranks[piece_id], piece_id)
             for piece, piece_id in pieces.items()
             for cut in range(1, len(piece))
             if piece[:cut] in symbol and piece[cut:] in symbol
         }
-        self.pairs = pd.Index(list(merges))
-        self.merged = np.array(list(merges.values()), np.int32)
-        # Equal scores share a rank, so position decides between them. The last rank is that of a missing pair.
-        _, piece_ranks = np.unique(-np.array(vocabulary.scores), return_inverse=True)
-        self.ranks = np.append(piece_ranks[self.merged], _NO_RANK)
+        self.merges = MergeTable(merges)
         neighbours = {symbol[left] << 32 | symbol[right] for piece in pieces for left, right in zip(piece, piece[1:])}
         self.neighbours = pd.Index(sorted(neighbours))
 
@@ -126,51 +115,12 @@ class PieceCodec:
 
         # Characters that are neighbours in no piece never merge, which parts scripts that are written without spaces.
         is_start = np.ones(len(symbols) + 1, bool)
-        is_start[1:-1] = self.neighbours.get_indexer(_pair_keys(symbols[:-1], symbols[1:])) < 0
+        is_start[1:-1] = self.neighbours.get_indexer(pair_keys(symbols[:-1], symbols[1:])) < 0
         is_start[offsets] = True
-        lengths = np.diff(np.flatnonzero(is_start))
-        short = lengths <= _LONGEST_WORD_IN_ROUNDS
-        for chosen, merge in ((short, self._merge_in_rounds), (~short, self._merge_off_heap)):
-            if chosen.any():
-                within = np.repeat(chosen, lengths)
-                symbols[within] = merge(symbols[within], lengths[chosen])
-
-        left = symbols != _MERGED_AWAY
+        symbols = self.merges.merge(symbols, np.diff(np.flatnonzero(is_start)))
+        left = symbols != MERGED_AWAY
         return self._spell(symbols[left], ragged.offsets_of(left)[offsets])
 
-    def _find_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self.pairs.get_indexer(_pair_keys(left, right))
-
-    def _merge_in_rounds(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Merge consecutive words. Each piece ends up at the place of its first character."""
-        result, place = symbols.copy(), np.arange(len(symbols), dtype=np.int32)
-        pair = np.append(self._find_pairs(symbols[:-1], symbols[1:]), -1)
-        pair[np.cumsum(lengths) - 1] = -1
-        high_ranks = self.ranks << 32
-        while len(lengths):
-            ends = np.cumsum(lengths)
-            starts = ends - lengths
-            best = np.minimum.reduceat(high_ranks[pair] | np.arange(len(pair)), starts)
-            merging = best >> 32 != _NO_RANK
-            at = best[merging] & 0xFFFFFFFF
-
-            result[place[at]] = symbols[at] = self.merged[pair[at]]
-            result[place[at + 1]] = _MERGED_AWAY
-            preceded, followed = at[at > starts[merging]], at[at + 2 < ends[merging]]
-            pair[at] = -1
-            pair[preceded - 1] = self._find_pairs(symbols[preceded - 1], symbols[preceded])
-            pair[followed] = self._find_pairs(symbols[followed], symbols[followed + 2])
-
-            stays = np.repeat(merging, lengths)
-            stays[at + 1] = False
-            stays = np.flatnonzero(stays)
-            symbols, pair, place, lengths = symbols[stays], pair[stays], place[stays], lengths[merging] - 1
-        return result
-
-    def _merge_off_heap(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        merges = dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
-        return np.concatenate([_merge_run(run.tolist(), merges) for run in np.split(symbols, np.cumsum(lengths)[:-1])])
-
     def _spell(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Pack the symbols of each word, with the ids of its bytes for a character that is no piece."""
         strange = symbols >= self.size
@@ -196,34 +146,8 @@ class PieceCodec:
         at = np.flatnonzero(self.is_byte[ids])
         firsts = np.flatnonzero((np.diff(at, prepend=-2) > 1) | np.isin(at, offsets))
         runs = pc.dictionary_encode(ragged.gather(self.surfaces, ids[at], np.append(firsts, len(at))))
-        texts = [_ESCAPED_BYTE.sub("�", run.as_py().decode(errors="surrogateescape")) for run in runs.dictionary]
+        texts = [_ESCAPED_BYTE.sub("\ufffd", run.as_py().decode(errors="surrogateescape")) for run in runs.dictionary]
         index = ids.astype(np.int32)
         index[at] = self.begin_id
         index[at[firsts]] = self.size + runs.indices.to_numpy()
         return pa.concat_arrays([self.surfaces, pa.array(texts, pa.large_binary())]).take(index)
-
-
-def _merge_run(symbols: list[int], merges: dict[int, tuple[int, int]]) -> list[int]:
-    """Merge one long word, best and leftmost pair first. ``merges`` gives the rank and result of each pair."""
-    end = len(symbols)
-    before, after = list(range(-1, end)), list(range(1, end + 1))
-    heap: list[int] = []
-
-    def merge_at(left: int) -> tuple[int, int] | None:
-        return merges.get(symbols[left] << 32 | symbols[after[left]]) if left >= 0 and after[left] < end else None
-
-    def offer(left: int) -> None:
-        if merge := merge_at(left):
-            heapq.heappush(heap, merge[0] << 32 | left)
-
-    for left in range(end):
-        offer(left)
-    while heap:
-        rank, left = divmod(heapq.heappop(heap), 2**32)
-        if (merge := merge_at(left)) and merge[0] == rank:
-            right = after[left]
-            symbols[left], symbols[right] = merge[1], _MERGED_AWAY
-            after[left], before[after[right]] = after[right], left
-            offer(before[left])
-            offer(left)
-    return symbols

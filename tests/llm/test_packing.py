@@ -42,7 +42,9 @@ def fewest_sequences(lengths: tuple, capacity: int, loads: tuple = ()) -> int:
     if not lengths:
         return len(loads)
     first, loads = lengths[0], (*loads, 0)
-    choices = {(*loads[:n], loads[n] + first, *loads[n + 1 : -1]) for n in range(len(loads)) if loads[n] + first <= capacity}
+    choices = {
+        (*loads[:n], loads[n] + first, *loads[n + 1 : -1]) for n in range(len(loads)) if loads[n] + first <= capacity
+    }
     return min(fewest_sequences(lengths[1:], capacity, tuple(sorted(choice))) for choice in choices)
 
 
@@ -61,12 +63,20 @@ def assert_gapless(rows, capacity):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text() | st.text(" \n\t \u0085'sé1!a") | st.sampled_from(AWKWARD_TEXTS), max_size=8))
+@given(st.lists(st.text() | st.text(" \n\t\xa0\x85'sé×1!a.,") | st.sampled_from(AWKWARD_TEXTS), max_size=8))
 def test_words_are_tokenized_as_whole_texts_are(tokenizer, library_ids, texts):
     packed = tokenizer.encode(pa.array(texts, pa.string())).to_pylist()
     assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == [library_ids(text) for text in texts]
 
 
+def test_every_token_and_its_repetition_is_tokenized_as_by_the_library(tokenizer, byte_model):
+    library = Tokenizer.from_file(byte_model)
+    spelt = [library.decode([token_id]) for token_id in range(library.get_vocab_size())]
+    texts = [*(f"{token}{token.strip()}\n{token}" for token in spelt), *(f" a{chr(code)}b" for code in range(0x500))]
+    expected = [np.array(encoding.ids, "<u4").tobytes() for encoding in library.encode_batch_fast(texts)]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == expected
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.integers(1, 30), max_size=9) | st.lists(st.integers(6, 16), max_size=10))
 def test_the_reduction_keeps_an_optimal_packing_within_reach(lengths):
@@ -98,7 +108,8 @@ def test_the_plan_does_not_grow_with_the_corpus():
     histogram = {length: chance.randrange(10**9) + 1 for length in range(1, 2049)}
     patterns = plan_sequences(histogram, 2048)
     assert len(patterns) <= 3 * 2048
-    assert sum(pieces * pattern.sequences for pattern in patterns for _, pieces in pattern.runs) == sum(histogram.values())
+    placed = sum(pieces * pattern.sequences for pattern in patterns for _, pieces in pattern.runs)
+    assert placed == sum(histogram.values())
 
 
 def test_sequences_hold_every_token_of_odd_and_repeated_rows(spark, byte_model, library_ids):
@@ -111,7 +122,9 @@ def test_sequences_hold_every_token_of_odd_and_repeated_rows(spark, byte_model,
     assert {(row.row, row.group, row.place, row.rank, row.size) for row in found} == {("mine",) * 5}
 
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in packing.assemble(placed).collect()}
-    read_back = [(row.doc_id, row.piece, row.start, sequences[row.sequence_id][row.offset :][: row.length]) for row in found]
+    read_back = [
+        (row.doc_id, row.piece, row.start, sequences[row.sequence_id][row.offset :][: row.length]) for row in found
+    ]
     expected = [(doc_id, *piece) for doc_id, text in rows for piece in pieces_of([*library_ids(text), 0], 64)]
     assert bag(read_back) == bag(expected)
 
