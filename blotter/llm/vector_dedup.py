@@ -9,8 +9,9 @@ count only the links that no earlier leaf holds. It then reports one row per vec
 
 import math
 from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import combinations_with_replacement
 from statistics import NormalDist
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,63 +29,32 @@ from blotter.scratch import materialize, materialize_measuring
 
 # Nodes draw their hyperplanes from a pool of this many.
 _DIRECTIONS = 1_024
-# A leaf with more vectors, such as a crowd of near copies, is compared in tiles of two such blocks.
-_BLOCK_VECTORS = 1_024
+# Trees are searched a few at a time, so that the disks hold about this many copies of the vectors.
+_COPIES_PER_PASS = 3
+# The list of the most crowded leaves is broadcast, so its length is fixed. Any other leaf is compared in one task.
+_TILED_LEAVES = 100_000
+# The side of the largest matrix of cosines that a task holds.
+_CHUNK = 1_024
+# Single precision only picks the vectors to verify. This is far more than its rounding error.
+_SCREENING_MARGIN = 0.001
 
 _LEAVES = pa.schema({"leaves": pa.list_(pa.int64())})
 _FINDINGS = pa.schema(dict.fromkeys(("node", "partners", "root"), pa.int64()))
 
 
-class Forest(NamedTuple):
-    """``trees`` of ``depth`` splits each. A vector spills if it is within ``spill`` standard deviations of a plane."""
-
-    trees: int
-    depth: int
-    spill: float
-    seed: int
-
-    @classmethod
-    def sized_for(cls, vectors: int, threshold: float, recall: float, leaf_size: int, spill: float, seed: int) -> "Forest":
-        """The forest in which a pair with a cosine of just ``threshold`` shares a leaf with probability ``recall``."""
-        normal = NormalDist()
-        depth = max(2, math.ceil(math.log(leaf_size / max(vectors, 1)) / math.log(normal.cdf(spill))))
-        # The projections of the pair are correlated normals. It is parted if they lie beyond opposite margins.
-        other = NormalDist(0, math.sqrt(max(1 - threshold**2, 1e-12)))
-        step = 0.001
-        grid = np.arange(spill + step / 2, 8, step)
-        parted = 2 * step * sum(normal.pdf(one) * other.cdf(-spill - threshold * one) for one in grid)
-        missed_by_a_tree = max(1 - (1 - parted) ** depth, 1e-12)
-        return cls(math.ceil(math.log(1 - recall) / math.log(missed_by_a_tree)), depth, spill, seed)
-
-    def directions(self, dimensions: int) -> np.ndarray:
-        """The pool of hyperplanes, as their normals."""
-        return np.random.default_rng(self.seed).standard_normal((_DIRECTIONS, dimensions))
-
-    def descend(self, units: np.ndarray, directions: np.ndarray, trees: int) -> tuple[np.ndarray, np.ndarray]:
-        """Send unit vectors down the first ``trees``: a row number and a leaf for each leaf that a vector reaches."""
-        row, tree = np.divmod(np.arange(len(units) * trees), trees)
-        # A node's children are twice its number and one more. These roots keep the numbers of all trees apart.
-        node = tree + self.trees
-        for _ in range(self.depth):
-            normals = directions[ragged.mix(node.astype(np.uint64)) % np.uint64(_DIRECTIONS)]
-            projection = np.einsum("ij,ij->i", units[row], normals)
-            went, side = np.nonzero(np.column_stack([projection <= self.spill, projection > -self.spill]))
-            row, node = row[went], 2 * node[went] + side
-        return row, node
-
-
 def find_near_duplicates(
     vectors: DataFrame,
     threshold: float = 0.9,
     recall: float = 0.995,
-    leaf_size: int = 256,
+    leaf_size: int = 4_096,
     spill: float = 0.1,
     seed: int = 0,
 ) -> DataFrame:
     """Link rows whose ``embedding`` has a cosine of at least ``threshold``, in double precision.
 
     No pair below the threshold is linked. A pair just at it is found with probability ``recall`` whatever the data, and
-    closer pairs more surely. Trees are so deep that evenly spread vectors leave about ``leaf_size`` in a leaf.
+    closer pairs more surely. Trees are so deep that evenly spread vectors leave at most ``leaf_size`` in a leaf. A leaf
+    with over twice as many, such as a crowd of near copies, is compared in tiles by several tasks.
 
     Returns per row ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable by links) and ``kept`` (whether
     that is its own id). A vector that is null, empty or zero, or has a null or non-finite component, links with
@@ -94,21 +64,24 @@ def find_near_duplicates(
     if not (0 < threshold <= 1 and 0 < recall < 1 and spill >= 0):
         raise ValueError("threshold and recall must lie between 0 and 1, and spill must not be negative")
     usable = F.forall("embedding", lambda x: F.abs(x) < math.inf) & F.exists("embedding", lambda x: x != 0)
-    rows = vectors.select(F.col("vec_id").cast("long"), F.when(usable, F.col("embedding")).alias("vector"))
+    digest = F.struct(*(F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low")))
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding", F.when(usable, digest).alias("digest"))
 
     def link() -> DataFrame:
         # Equal vectors go through the forest once, with their number as a weight.
-        distinct = rows.dropna(subset="vector").groupBy("vector")
+        distinct = rows.dropna(subset="digest").groupBy("digest", "embedding")
         distinct = distinct.agg(F.count("*").alias("weight"), F.min("vec_id").alias("first"))
         numbered = distinct.withColumn("node", F.monotonically_increasing_id())
         nodes, measures = materialize_measuring(numbered, "vectors", count=F.count("*"))
-        forest = Forest.sized_for(measures["count"], threshold, recall, leaf_size, spill, seed)
-        findings = materialize(_compare_in_leaves(nodes.drop("first"), forest, threshold), "findings")
+        forest = Forest(measures["count"], threshold, recall, leaf_size, spill, seed)
+        passes = [materialize(_search(nodes, forest, trees), "findings") for trees in forest.passes()]
+        findings = reduce(DataFrame.union, passes)
 
         partners = findings.groupBy("node").agg(F.sum("partners").alias("partners"))
-        known = with_first_of_component(nodes, findings.select("node", "root")).join(partners, "node", "left")
+        known = with_first_of_component(nodes.drop("embedding"), findings.select("node", "root"))
+        known = known.join(partners, "node", "left")
         component = F.coalesce("first", "vec_id")
-        return salted_join(rows, known, ["vector"], spread_by=F.col("vec_id"), how="left").select(
+        return salted_join(rows, known, ["digest"], spread_by=F.col("vec_id"), how="left").select(
             "vec_id",
             F.expr("coalesce(weight - 1, 0) + coalesce(partners, 0)").alias("n_links"),
             component.alias("component_id"),
@@ -118,63 +91,123 @@ def find_near_duplicates(
     return run_to_table(vectors.sparkSession, "near-duplicates", link)
 
 
-def _compare_in_leaves(nodes: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """Per leaf and ``node`` with new links: the weight of those ``partners``, and a ``root`` that it is connected to."""
-    pools: dict[int, np.ndarray] = {}
+class Forest:
+    """So many trees over so many ``vectors`` that a pair just at ``threshold`` shares a leaf with chance ``recall``.
 
-    def descend(matrix: np.ndarray, trees: int) -> tuple[np.ndarray, np.ndarray]:
-        dimensions = matrix.shape[1]
-        if dimensions not in pools:
-            pools.clear()
-            pools[dimensions] = forest.directions(dimensions)
-        return forest.descend(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), pools[dimensions], trees)
+    A vector spills if its projection is within ``spill`` standard deviations of a plane. A node's children are twice
+    its number and one more, and the roots are numbered so that no two trees share a number.
+    """
+
+    def __init__(self, vectors: int, threshold: float, recall: float, leaf_size: int, spill: float, seed: int):
+        self.threshold, self.leaf_size, self.spill, self.seed = threshold, leaf_size, spill, seed
+        normal = NormalDist()
+        self.depth = max(2, math.ceil(math.log(leaf_size / max(vectors, 1)) / math.log(normal.cdf(spill))))
+        self.copies_per_tree = (2 * normal.cdf(spill)) ** self.depth
+        # The projections of the pair are correlated normals. It is parted if they lie beyond opposite margins.
+        other, step = NormalDist(0, math.sqrt(max(1 - threshold**2, 1e-12))), 0.001
+        beyond = np.arange(spill + step / 2, 8, step)
+        parted = 2 * step * sum(normal.pdf(one) * other.cdf(-spill - threshold * one) for one in beyond)
+        missed_by_a_tree = max(1 - (1 - parted) ** self.depth, 1e-12)
+        self.trees = math.ceil(math.log(1 - recall) / math.log(missed_by_a_tree))
+        self._normals = np.empty((_DIRECTIONS, 0))
+
+    def passes(self) -> list[range]:
+        """The trees, in groups that are searched together."""
+        step = max(1, int(_COPIES_PER_PASS / self.copies_per_tree))
+        return [range(self.trees)[first : first + step] for first in range(0, self.trees, step)]
+
+    def up_to(self, leaf: int) -> range:
+        """The trees from the first to that of ``leaf``."""
+        return range((leaf >> self.depth) - self.trees + 1)
+
+    def descend(self, matrix: np.ndarray, trees: range) -> tuple[np.ndarray, np.ndarray]:
+        """Send the rows of ``matrix`` down some ``trees``: a row number and a leaf for each leaf that one reaches."""
+        if self._normals.shape[1] != matrix.shape[1]:
+            self._normals = np.random.default_rng(self.seed).standard_normal((_DIRECTIONS, matrix.shape[1]))
+        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        row, tree = np.divmod(np.arange(len(units) * len(trees)), len(trees))
+        node = self.trees + trees.start + tree
+        for _ in range(self.depth):
+            normals = self._normals[ragged.mix(node.astype(np.uint64)) % np.uint64(_DIRECTIONS)]
+            projection = np.einsum("ij,ij->i", units[row], normals)
+            went, side = np.nonzero(np.column_stack([projection <= self.spill, projection > -self.spill]))
+            row, node = row[went], 2 * node[went] + side
+        return row, node
+
+
+def _search(nodes: DataFrame, forest: Forest, trees: range) -> DataFrame:
+    """Per leaf of ``trees`` and ``node`` with new links: the weight of those ``partners``, and a connected ``root``."""
 
     def route(vectors: pa.Array) -> list[pa.Array]:
-        reached = [(rows, *descend(matrix, forest.trees)) for rows, matrix in _by_length(vectors)]
+        reached = [(rows, *forest.descend(matrix, trees)) for rows, matrix in _by_length(vectors)]
         row = np.concatenate([rows[within] for rows, within, _ in reached])
         leaves = np.concatenate([leaves for _, _, leaves in reached])[np.argsort(row, kind="stable")]
         return [pa.LargeListArray.from_arrays(ragged.offsets_of(np.bincount(row)), leaves)]
 
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         leaf, _, low, high = (part.as_py() for part in key)
-        [(_, matrix)] = _by_length(tile["vector"].combine_chunks())
-        node, weight, block = (tile[name].to_numpy() for name in ("node", "weight", "block"))
-        norms = np.linalg.norm(matrix, axis=1)
-        linked = np.triu(matrix @ matrix.T / np.outer(norms, norms) >= threshold, 1)
-        if low != high:
-            linked &= block[:, None] != block
-        busy = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
-        row, leaves = descend(matrix[busy], (leaf >> forest.depth) - forest.trees + 1)
-        linked = linked[np.ix_(busy, busy)] & ~_share_a_leaf(len(busy), row[leaves < leaf], leaves[leaves < leaf])
-        partners = (linked | linked.T) @ weight[busy]
-        roots = node[busy][find_roots(len(busy), *np.nonzero(linked))]
-        return pa.table(record_batch(_FINDINGS, node[busy], partners, roots).filter(partners > 0))
-
-    routed = materialize(add_columns(nodes, F.col("vector"), _LEAVES, route, slice_size=1 << 15), "routed")
-    placed = routed.select("node", "weight", "vector", F.explode("leaves").alias("leaf"))
-    crowded = placed.groupBy("leaf").agg(F.ceil(F.count("*") / _BLOCK_VECTORS).alias("blocks")).where("blocks > 1")
-    sized = salted_join(placed, crowded, ["leaf"], spread_by=F.col("node"), how="left").fillna({"blocks": 1})
+        return pa.table(_compare_tile(tile, forest, leaf, across=low != high))
+
+    routed = add_columns(nodes, F.col("embedding"), _LEAVES, route, slice_size=1 << 18)
+    placed = routed.select("node", "weight", "embedding", F.explode("leaves").alias("leaf"))
+    blocks = F.ceil(F.count("*") / (2 * forest.leaf_size)).alias("blocks")
+    crowded = placed.groupBy("leaf").agg(blocks).where("blocks > 1").orderBy(F.desc("blocks"), "leaf")
+    sized = placed.join(F.broadcast(crowded.limit(_TILED_LEAVES)), "leaf", "left").fillna({"blocks": 1})
     tiled = sized.selectExpr("*", "pmod(hash(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS facing")
-    tile = {"length": F.size("vector"), "low": F.least("block", "facing"), "high": F.greatest("block", "facing")}
-    return tiled.withColumns(tile).groupBy("leaf", *tile).applyInArrow(compare, from_arrow_schema(_FINDINGS))
+    tile = {"length": F.size("embedding"), "low": F.least("block", "facing"), "high": F.greatest("block", "facing")}
+    tiled = tiled.withColumns(tile).drop("blocks", "facing")
+    return tiled.groupBy("leaf", *tile).applyInArrow(compare, from_arrow_schema(_FINDINGS))
+
+
+def _compare_tile(tile: pa.Table, forest: Forest, leaf: int, across: bool) -> pa.RecordBatch:
+    """Compare the vectors of one block of a leaf with each other or, ``across`` two blocks, with those of the other."""
+    [(_, matrix)] = _by_length(tile["embedding"].combine_chunks())
+    node, weight, block = (tile[name].to_numpy() for name in ("node", "weight", "block"))
+    norms = np.linalg.norm(matrix, axis=1)
+    chunk_pairs = partial(_chunk_pairs, block=block, across=across)
+
+    units, suspect = (matrix / norms[:, None]).astype(np.float32), np.zeros(len(matrix), bool)
+    for one, other in chunk_pairs(np.arange(len(matrix))):
+        close = units[one] @ units[other].T >= forest.threshold - _SCREENING_MARGIN
+        if one is other:
+            np.fill_diagonal(close, False)
+        suspect[one] |= close.any(axis=1)
+        suspect[other] |= close.any(axis=0)
+
+    partners, root = np.zeros(len(matrix), np.int64), np.arange(len(matrix))
+    for one, other in chunk_pairs(np.flatnonzero(suspect)):
+        linked = matrix[one] @ matrix[other].T / np.outer(norms[one], norms[other]) >= forest.threshold
+        linked = np.triu(linked, 1) if one is other else linked
+        _drop_met_earlier(linked, matrix[one], matrix[other], forest, leaf)
+        i, j = np.nonzero(linked)
+        np.add.at(partners, one[i], weight[other[j]])
+        np.add.at(partners, other[j], weight[one[i]])
+        root = find_roots(len(root), root[one[i]], root[other[j]])[root]
+    return record_batch(_FINDINGS, node, partners, node[root]).filter(partners > 0)
+
+
+def _chunk_pairs(rows: np.ndarray, block: np.ndarray, across: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of small sets of ``rows`` that cover each pair of a tile once."""
+    sides = [rows[block[rows] == own] for own in np.unique(block)]
+    chunks = [side[start : start + _CHUNK] for side in sides for start in range(0, len(side), _CHUNK)]
+    pairs = combinations_with_replacement(chunks, 2)
+    return ((one, other) for one, other in pairs if (block[one[0]] != block[other[0]]) == across)
+
+
+def _drop_met_earlier(linked: np.ndarray, one: np.ndarray, other: np.ndarray, forest: Forest, leaf: int) -> None:
+    """Clear the links between rows of ``one`` and of ``other`` that share a leaf before ``leaf``."""
+    for tree in forest.up_to(leaf):
+        i, j = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        left, left_leaf = forest.descend(one[i], range(tree, tree + 1))
+        right, right_leaf = forest.descend(other[j], range(tree, tree + 1))
+        for earlier in np.intersect1d(left_leaf[left_leaf < leaf], right_leaf):
+            linked[np.ix_(i[left[left_leaf == earlier]], j[right[right_leaf == earlier]])] = False
 
 
 def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions and the matrix of the vectors of each length, scaled by powers of two so that no square overflows."""
+    """The positions and the matrix of the vectors of each length. Scaling by powers of two keeps squares finite."""
     lengths = pc.list_value_length(vectors).to_numpy()
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
         matrix = vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, length)
         yield rows, np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _share_a_leaf(count: int, row: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-    """Which of ``count`` vectors meet in some leaf, given a ``row`` for each of the ``leaves`` that it reaches."""
-    met = np.zeros((count, count), bool)
-    distinct, column = np.unique(leaves, return_inverse=True)
-    for start in range(0, len(distinct), _BLOCK_VECTORS):
-        these = (column >= start) & (column < start + _BLOCK_VECTORS)
-        present = np.zeros((count, min(_BLOCK_VECTORS, len(distinct) - start)), np.float32)
-        present[row[these], column[these] - start] = 1
-        met |= present @ present.T > 0
-    return met

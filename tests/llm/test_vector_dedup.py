@@ -33,12 +33,10 @@ def run(vectors, **options):
 @pytest.mark.parametrize("table_size", [10**3, 10**6, 10**9])
 def test_a_forest_of_any_size_finds_pairs_at_the_threshold(table_size):
     chance = np.random.default_rng(10)
-    forest = Forest.sized_for(table_size, threshold=0.9, recall=0.95, leaf_size=256, spill=0.1, seed=0)
+    forest = Forest(table_size, threshold=0.9, recall=0.95, leaf_size=256, spill=0.1, seed=0)
     units = unit(chance.standard_normal((500, 64)))
-    one, other = (
-        set(zip(*forest.descend(side, forest.directions(64), forest.trees)))
-        for side in (units, at_cosine(chance, units, 0.9))
-    )
+    sides = units, at_cosine(chance, units, 0.9)
+    one, other = (set(zip(*forest.descend(side, range(forest.trees)))) for side in sides)
     assert len({row for row, _ in one & other}) >= 0.92 * 500
     assert len(one) > forest.trees * 500, "some vectors spill"
 
@@ -52,15 +50,20 @@ def test_recall_against_all_pairs_and_no_link_below_the_threshold(spark):
     assert (found.component_id == np.where(found.n_links > 0, found.vec_id % 1_500, found.vec_id)).all()
 
 
-def test_crowds_of_copies_and_near_copies_are_counted_exactly(spark):
+@pytest.mark.parametrize("leaf_size", [256, 4_096], ids=["in tiles", "in one task"])
+def test_crowds_of_copies_and_near_copies_are_counted_exactly(spark, leaf_size):
     chance = np.random.default_rng(12)
     centre, other = unit(chance.standard_normal((2, 16)))
     crowd = at_cosine(chance, np.tile(centre, (1_200, 1)), 0.9995)
     chain = [[math.cos(step * 0.3), math.sin(step * 0.3), *[0] * 14] for step in range(6)]
-    vectors = chance.permutation(np.vstack([crowd, [centre] * 600, [other] * 3, chain, chance.standard_normal((50, 16))]))
-    found, links = run(vectors), all_links(vectors)
+    vectors = chance.permutation(
+        np.vstack([crowd, [centre] * 600, [other] * 3, chain, chance.standard_normal((50, 16))])
+    )
+    found, links = run(vectors, leaf_size=leaf_size), all_links(vectors)
     assert found.n_links.tolist() == links.sum(axis=1).tolist()
-    assert found.component_id.tolist() == components_by_search(range(len(vectors)), np.argwhere(np.triu(links)).tolist())
+    assert found.component_id.tolist() == components_by_search(
+        range(len(vectors)), np.argwhere(np.triu(links)).tolist()
+    )
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
@@ -73,7 +76,14 @@ def test_odd_and_repeated_rows_and_clashing_columns(spark):
     clashing = dict.fromkeys(("vector", "node", "weight", "first", "n_links"), F.lit("mine"))
     found = find_near_duplicates(frame(SCHEMA, *rows).withColumns(clashing), recall=0.99999)
     expected = [(vec_id, 0, vec_id, True) for vec_id in (*range(100, 112), None, 5)]
-    expected += [(1, 3, 1, True), (2, 3, 1, False), (2, 3, 1, False), (None, 3, 1, False), (6, 1, 6, True), (7, 1, 6, False)]
+    expected += [
+        (1, 3, 1, True),
+        (2, 3, 1, False),
+        (2, 3, 1, False),
+        (None, 3, 1, False),
+        (6, 1, 6, True),
+        (7, 1, 6, False),
+    ]
     assert bag(found) == bag(expected)
 
 
