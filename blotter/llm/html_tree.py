@@ -18,8 +18,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements of the HTML standard, by how they are laid out.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCK = HEADINGS | frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
+    "form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _UNREAD = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "

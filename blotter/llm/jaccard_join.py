@@ -30,6 +30,7 @@ from blotter.operators.components import connected_components
 from blotter.operators.skew import salted_join
 from blotter.scratch import materialize
 
+_BATCH_BYTES = 2 << 20
 # ``reach`` is the most shingles that the set can share with one whose first common signature this is.
 _POSTINGS = pa.schema(dict.fromkeys(("signature", "reach", "node", "size", "typicality"), pa.int64()))
 
@@ -73,8 +74,8 @@ def prefix_signatures(tokens: np.ndarray, size: int, threshold: Fraction, class_
     """The signatures of a set of ``size`` shingles that shares the sorted ``tokens``, each with its reach.
 
     The tokens of class k are hashed into lots, and every k tokens of a lot form a signature. Until two sets have a
-    signature in common, they share at most k - 1 tokens per lot, so every further token is one that the other set lacks.
-    The prefix ends when it would lack more than ``threshold`` allows.
+    signature in common, they share at most k - 1 tokens per lot, so every further token is one that the other set
+    lacks. The prefix ends when it would lack more than ``threshold`` allows.
 
     Larger sets use more lots, which keeps the combinations few. A pair meets under the number of its smaller set.
     """
@@ -99,7 +100,7 @@ def prefix_signatures(tokens: np.ndarray, size: int, threshold: Fraction, class_
 
 def _count_lots(size: int, threshold: Fraction, spare_per_lot: int) -> int:
     """About one lot per prefix token, yet so few that a sufficient overlap must fill one. Tiny sets have none."""
-    floor = 1 << size.bit_length() - 1
+    floor = 1 << (size.bit_length() - 1)
     return min(math.ceil((1 - threshold) * floor), (math.ceil(threshold * floor) - 1) // max(spare_per_lot, 1))
 
 
@@ -116,12 +117,11 @@ def _index(sets: DataFrame, threshold: Fraction, class_frequencies: Sequence[int
             counts.append(len(own))
             # The original of many near copies has no shingle of its own, and even its rarest is common.
             typicality.append(len(tokens) - size or int(tokens[0]) >> 56)
-        of_set = (np.repeat(values, counts) for values in (some["node"].to_numpy(), some["size"].to_numpy(), typicality))
-        return record_batch(_POSTINGS, signatures, reaches, *of_set)
+        of_set = some["node"].to_numpy(), some["size"].to_numpy(), typicality
+        return record_batch(_POSTINGS, signatures, reaches, *np.repeat(of_set, counts, axis=1))
 
     def index_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (postings(batch[part]) for part in ragged.slices(batch["tokens"], 2 << 20))
+        return map(postings, ragged.rebatch(batches, "tokens", _BATCH_BYTES))
 
     return sets.select("node", "size", "tokens").mapInArrow(index_task, from_arrow_schema(_POSTINGS))
 
@@ -148,7 +148,7 @@ def _candidates_apart(postings: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of sets that lie in different components, share a signature, and can still overlap enough there."""
     node = F.col("node")
     parties = postings.groupBy("signature", "component").count().groupBy("signature")
-    parties = parties.agg(F.count("*").alias("parties"), F.max(F.struct("count", "component"))["component"].alias("main"))
+    parties = parties.agg(F.count("*").alias("parties"), F.expr("max_by(component, (count, component)) AS main"))
     members = salted_join(postings, parties.where("parties > 1"), ["signature"], spread_by=node)
     # Sets of like size and reach form a cell, so that whole cells can be ruled out before any pair is formed.
     cell = F.floor(100 * F.log("size")) * 10_000 + F.floor(100 * F.log("reach"))
@@ -163,7 +163,7 @@ def _candidates_apart(postings: DataFrame, threshold: Fraction) -> DataFrame:
     pairs = salted_join(members, probes, ["signature", "cell"], spread_by=node)
     pairs = pairs.where("component <> probe.component AND (NOT outside OR node < probe.node)")
     pairs = pairs.where(_suffices(F.least("reach", "probe.reach"), F.col("size") + F.col("probe.size"), threshold))
-    return pairs.select(F.least("node", "probe.node"), F.greatest("node", "probe.node")).toDF("node", "other").distinct()
+    return pairs.selectExpr("least(node, probe.node) AS node", "greatest(node, probe.node) AS other").distinct()
 
 
 def _suffices[T: (int, Column)](overlap: T, sizes: T, threshold: Fraction) -> bool | Column:
@@ -179,7 +179,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
         return _suffices(np.count_nonzero(merged[1:] == merged[:-1]), size + other_size, threshold)
 
     def verify_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch[part] for batch in batches for part in ragged.slices(batch["tokens"], 4 << 20)):
+        for some in ragged.rebatch(batches, "tokens", _BATCH_BYTES):
             columns = (some[name].to_pylist() for name in ("size", "tokens", "other_size", "other_tokens"))
             yield some.select(["node", "other"]).filter(list(map(similar, *columns)))
 

@@ -107,6 +107,16 @@ class Match(NamedTuple):
     end: int
 
 
+class _Alignment(NamedTuple):
+    """Sorts best first. ``cost`` is the template's missing words less its aligned ones."""
+
+    cost: int
+    first_word: int
+    last_word: int
+    license: str
+    coverage: float
+
+
 class _Pattern:
     """A template as words, with the seeds of which any sufficient alignment must contain one."""
 
@@ -126,7 +136,7 @@ class _Pattern:
     def could_be_among(self, words: set[str]) -> bool:
         return self.required <= words and sum(self.counts[word] for word in words & self.counts.keys()) >= self.needed
 
-    def alignments(self, words: list[str], places: dict[str, list[int]]) -> Iterator[list[tuple[int, int]]]:
+    def alignments(self, words: list[str], places: dict[str, list[int]]) -> Iterator[_Alignment]:
         """Sufficient alignments with the text, each through a seed, so that a notice may occur any number of times."""
         tried = set()
         for seed, place in ((seed, place) for seed in self.seeds for place in places.get(self.words[seed], ())):
@@ -140,7 +150,8 @@ class _Pattern:
                 pairs = [(seed - 1 - i, place - 1 - j) for i, j in reversed(align(before, text_before))]
                 pairs += [(seed, place), *((seed + 1 + i, place + 1 + j) for i, j in align(after, text_after))]
                 if len(pairs) >= self.needed and self.required <= {self.words[i] for i, _ in pairs}:
-                    yield pairs
+                    cost, coverage = len(self.words) - 2 * len(pairs), len(pairs) / len(self.words)
+                    yield _Alignment(cost, pairs[0][1], pairs[-1][1], self.license, coverage)
                 # A seed that was paired wrongly drags its neighbours along, so only a full match settles the others.
                 if len(pairs) == len(self.words):
                     tried.update(pairs)
@@ -168,15 +179,11 @@ class Scanner:
         for place, word in enumerate(words):
             if word in present:
                 places[word].append(place)
-        found = sorted(
-            (len(pattern.words) - 2 * len(pairs), pairs[0][1], pairs[-1][1], pattern.license, len(pairs), len(pattern.words))
-            for pattern in patterns
-            for pairs in pattern.alignments(words, places)
-        )
+        found = sorted(alignment for pattern in patterns for alignment in pattern.alignments(words, places))
         spans = [word.span() for word in _WORD.finditer(text)] if found else []
         matches, taken = [], bytearray(len(words))
-        for _, first, last, license_id, aligned, total in found:
+        for _, first, last, license_id, coverage in found:
             if not any(taken[first : last + 1]):
                 taken[first : last + 1] = b"\1" * (last + 1 - first)
-                matches.append(Match(license_id, aligned / total, spans[first][0], spans[last][1]))
+                matches.append(Match(license_id, coverage, spans[first][0], spans[last][1]))
         return matches

@@ -35,7 +35,8 @@ def cut_into_pieces(documents: DataFrame, model_file: str, capacity: int = 2048,
     tokenizer = ByteBpe(model_file)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, offsets = ragged.flatten(ragged.enclose(b"", tokenizer.encode(batch["text"]), end_id.to_bytes(4, "little")))
+        ended = ragged.enclose(b"", tokenizer.encode(batch["text"]), end_id.to_bytes(4, "little"))
+        data, offsets = ragged.flatten(ended)
         tokens = np.diff(offsets) // 4
         counts = -(-tokens // capacity)
         document = np.repeat(np.arange(len(batch)), counts)
@@ -46,8 +47,7 @@ def cut_into_pieces(documents: DataFrame, model_file: str, capacity: int = 2048,
         return record_batch(_PIECES, batch["doc_id"].take(document), piece, end - length, length, ids)
 
     def cut_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (cut(batch[part]) for part in ragged.slices(batch["text"], _SLICE_BYTES))
+        return map(cut, ragged.rebatch(batches, "text", _SLICE_BYTES))
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     return texts.mapInArrow(cut_task, from_arrow_schema(_PIECES)).withColumn("piece", F.col("piece").cast("int"))

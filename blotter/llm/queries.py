@@ -42,16 +42,16 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def place_documents(documents: DataFrame) -> DataFrame:
-    """Where each piece of ``documents`` lies in the training sequences, with a checksum in place of its tokens."""
+def place_documents(documents: DataFrame, with_ids: bool) -> DataFrame:
+    """Where each piece of ``documents`` lies in the training sequences, with the checksum of its tokens."""
     pieces = packing.cut_into_pieces(documents, tokenizer_file(BYTE_BPE_MODEL), SEQUENCE_TOKENS)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(summed, SEQUENCE_TOKENS, identity=("doc_id", "piece", "ids_crc32"))
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack(summed if with_ids else summed.drop("ids"), SEQUENCE_TOKENS, ("doc_id", "piece", "ids_crc32"))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 2,048 tokens: one row per piece."""
-    return place_documents(read_table(spark, folder, "documents"))
+    return place_documents(read_table(spark, folder, "documents"), with_ids=False)
 
 
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

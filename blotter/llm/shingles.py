@@ -54,8 +54,9 @@ def first_token(frequency: np.ndarray | int) -> np.ndarray:
 def describe_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Per document: ``doc_id``, ``text_hash``, ``n_shingles``, ``set_key`` and the sorted ``tokens`` that it shares.
 
-    ``set_key`` is null if the document shares too few shingles to reach ``threshold`` with any other. Documents with the
-    same key reach it with each other, and are interchangeable towards the rest. At least one of them has ``tokens``.
+    ``set_key`` is null if the document shares too few shingles to reach ``threshold`` with any other. Documents with
+    the same key reach it with each other, and are interchangeable towards the rest. At least one of them has
+    ``tokens``.
     """
     texts = documents.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), text_or_empty("text").alias("text")
@@ -65,7 +66,7 @@ def describe_sets(documents: DataFrame, width: int, threshold: Fraction) -> Data
     range_bits = max(8, (text_bytes // _TEXT_BYTES_PER_RANGE).bit_length())
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (batch[part] for batch in batches for part in ragged.slices(batch["text"], _BLOCK_BYTES))
+        runs = ragged.rebatch(batches, "text", _BLOCK_BYTES)
         blocks = (run.slice(start, _SEVERAL - 1) for run in runs for start in range(0, len(run), _SEVERAL - 1))
         for number, block in enumerate(blocks, TaskContext.get().partitionId() << 24):
             yield from _parcels(number, block, width, range_bits)
@@ -123,7 +124,7 @@ def _parcels(number: int, block: pa.RecordBatch, width: int, range_bits: int) ->
     yield record_batch(_PARCEL, [-1 - number], [number], [None], [several], documents)
 
     packed = hashes[firsts] << np.uint64(16) | np.where(counts > 1, _SEVERAL | counts, holder[firsts]).astype(np.uint64)
-    ranges = hashes[firsts].view(np.int64) >> _HASH_BITS - range_bits
+    ranges = hashes[firsts].view(np.int64) >> (_HASH_BITS - range_bits)
     starts = np.flatnonzero(np.diff(ranges, prepend=-1))
     shingles, nothing = ragged.binaries(packed, np.append(starts, len(packed))), pa.nulls(len(starts))
     yield record_batch(_PARCEL, ranges[starts], np.full(len(starts), number), shingles, nothing, nothing)
@@ -141,7 +142,8 @@ def _answer_range(parcels: pa.Table, range_bits: int) -> pa.Table:
         return parcels
     packed, offsets = _unpack(parcels["shingles"], np.uint64)
     holders = packed.astype(np.uint16)
-    hashes = packed >> np.uint64(16) | np.uint64(number >> range_bits - 8 << _HASH_BITS - 8)
+    first_byte = number >> (range_bits - 8)
+    hashes = np.uint64(first_byte << (_HASH_BITS - 8)) | (packed >> np.uint64(16))
     _, shingle = np.unique(hashes, return_inverse=True)
     frequency = np.bincount(shingle, np.where(holders >= _SEVERAL, holders - _SEVERAL, 1))[shingle]
 

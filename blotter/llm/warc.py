@@ -59,18 +59,19 @@ def write_archives(
     """Write a record per row of ``page_id``, ``url`` and ``html`` into whole-file gzip archives in a new ``folder``.
 
     Of equal payloads of at least ``revisit_from_bytes``, that with the largest page id is a response and the others are
-    revisits of it. Null html is an empty payload, a null url is ``about:blank``, and a null id is left out and counts as
-    the smallest. A repeated row is written again as the same record. Other columns are ignored.
+    revisits of it. Null html is an empty payload, a null url is ``about:blank``, and a null id is left out and counts
+    as the smallest. A repeated row is written again as the same record. Other columns are ignored.
 
-    Returns each ``archive`` with its number of ``records``; none for an empty table. Go by this list, not by the folder,
-    in which a task that was lost may have left archives too. Each holds about ``archive_bytes`` before compression.
+    Returns each ``archive`` with its number of ``records``; none for an empty table. Go by this list, not by the
+    folder, in which a task that was lost may have left archives too. Each holds about ``archive_bytes`` before
+    compression.
     """
     spark = pages.sparkSession
     folder = _new_folder(spark, folder)
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in ragged.slices(batch["payload"], _BATCH_BYTES))
+        parts = ragged.rebatch(batches, "payload", _BATCH_BYTES)
         records = (warc_format.format_page(page, date) for part in parts for page in part.to_pylist())
         for first in records:
             archive, count, size = f"{folder}/pages-{uuid4().hex}.warc.gz", 0, 0
@@ -89,7 +90,7 @@ def write_archives(
 
 
 def _mark_revisits(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
-    """Each page's ``payload``, ``digest`` and ``record_id``, and the record that it ``refers_to`` if it is a revisit."""
+    """Each page's ``payload``, ``digest`` and ``record_id``, and the record that a revisit ``refers_to``."""
     rows = pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
     name = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
@@ -112,9 +113,9 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def normalise(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
     """Rewrite each ``archive`` into a new ``folder`` with one gzip member per record, and an index beside it.
 
-    Records keep their bytes. A source may be one gzip stream or several, cut anywhere; a task holds one compressed record
-    at a time. Returns each ``source`` with its new ``archive``, the number of ``records``, and an ``error`` if it is
-    damaged, in which case the whole records before the damage are kept. Null and repeated locations are skipped.
+    Records keep their bytes. A source may be one gzip stream or several, cut anywhere; a task holds one compressed
+    record at a time. Returns each ``source`` with its new ``archive``, the number of ``records``, and an ``error`` if
+    it is damaged, in which case the whole records before the damage are kept. Null and repeated locations are skipped.
     """
     spark = archives.sparkSession
     folder = _new_folder(spark, folder)
@@ -122,8 +123,8 @@ def normalise(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
     def normalise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for source in (source for batch in batches for source in batch["archive"].to_pylist()):
             # Sources in different folders may have the same name.
-            name = f"{hashlib.sha1(source.encode()).hexdigest()[:12]}-{posixpath.basename(source)}"
-            yield batch_of_rows(_NORMALISED, [(source, f"{folder}/{name}", *_rewrite(source, f"{folder}/{name}", level))])
+            target = f"{folder}/{hashlib.sha1(source.encode()).hexdigest()[:12]}-{posixpath.basename(source)}"
+            yield batch_of_rows(_NORMALISED, [(source, target, *_rewrite(source, target, level))])
 
     sources = archives.select("archive").dropna().distinct().repartition(shuffle_partitions(spark))
     return materialize(sources.mapInArrow(normalise_task, from_arrow_schema(_NORMALISED)), "normalised")
@@ -142,7 +143,8 @@ def _rewrite(source: str, target: str, level: int) -> tuple[int, str | None]:
         try:
             while opening := warc_format.read_header(stream):
                 packer = zlib.compressobj(level, wbits=_GZIP_MEMBER)
-                member = b"".join([*map(packer.compress, warc_format.read_whole_record(stream, *opening)), packer.flush()])
+                chunks = map(packer.compress, warc_format.read_whole_record(stream, *opening))
+                member = b"".join([*chunks, packer.flush()])
                 _, fields = opening
                 entry = {
                     "offset": archive.tell(),

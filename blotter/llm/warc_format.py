@@ -10,6 +10,7 @@ PAGE_ID_FIELD = "Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _RECORD_END = b"\r\n\r\n"
 _CHUNK_BYTES = 1 << 20
 
@@ -20,8 +21,7 @@ class DamagedArchive(ValueError):
 
 def format_page(page: Mapping, date: str) -> bytes:
     """The response record of a page or, if it ``refers_to`` another record, its revisit record without the payload."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
-    block = http.encode() + (b"" if page["refers_to"] else page["payload"])
+    block = _HTTP_HEADER % len(page["payload"]) + (b"" if page["refers_to"] else page["payload"])
     fields = {
         "WARC-Type": "revisit" if page["refers_to"] else "response",
         "WARC-Record-ID": page["record_id"],

@@ -27,7 +27,8 @@ from blotter.llm.frames import add_columns, batch_of_rows, text_or_empty
 # A batch ends early when its compressed trees have this size.
 _BATCH_BYTES = 8 << 20
 _BATCHES_PER_PART = 2
-# The list of the largest hosts is broadcast, so its length is fixed. Any other has less than this fraction of the pages.
+# The list of the largest hosts is broadcast, so its length is fixed. Any other has less than this fraction of the
+# pages.
 _SPLIT_HOSTS = 100_000
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -54,10 +55,10 @@ _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string
 def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 128) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: the first two, the main ``text``, and its length ``n_chars``.
 
-    Character references are decoded, white space inside a block becomes one space, and blocks are joined by line breaks.
-    Html that is null, empty or has no main text gives an empty text. Pages without a host in their url count as one host.
-    A page that is alone on its host, or has only copies there, is extracted by its own markup. Repeated rows are all
-    returned. Other columns are ignored, and an empty table gives an empty one.
+    Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
+    breaks. Html that is null, empty or has no main text gives an empty text. Pages without a host in their url count as
+    one host. A page that is alone on its host, or has only copies there, is extracted by its own markup. Repeated rows
+    are all returned. Other columns are ignored, and an empty table gives an empty one.
     """
     rows = pages.select(
         F.col("page_id").cast("long"),

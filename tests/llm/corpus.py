@@ -21,9 +21,9 @@ AWKWARD_TEXTS = [
     "It's we'll they've 'd don't ' s",
     "▁literal ▁▁ mark▁ ▁",
     "<s> </s> <unk> <0x41> x  <|endoftext|> y<|endoftext|>\n z",
-    "café  Straße à  la  mode\u0085 x   y 　",
+    "café  Straße à  la\u00a0 mode\u0085 x\u2003  y \u3000",
     "日本語のテキストには空白がありません。" * 40,
-    "😀👩‍👩‍👧 \U0010ffff � ꙮ",
+    "😀👩\u200d👩\u200d👧 \U0010ffff \ufffd ꙮ",
     "12345 3.14159 ==== ---- ....",
     "a" * 511,
     "ab" * 700,

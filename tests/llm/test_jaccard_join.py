@@ -49,7 +49,9 @@ def test_similar_sets_share_a_signature_whose_reach_allows_their_overlap(seed, c
 def test_one_frequent_token_in_common_makes_no_candidate():
     one, other = (np.array([5, *range(start, start + 99)], np.uint64) ** 3 for start in (1_000, 2_000))
     for class_start, meet in ((10**15, True), (0, False)):
-        found = [prefix_signatures(own, 100, Fraction(9, 10), np.array([class_start], np.uint64)) for own in (one, other)]
+        found = [
+            prefix_signatures(own, 100, Fraction(9, 10), np.array([class_start], np.uint64)) for own in (one, other)
+        ]
         assert bool(found[0].keys() & found[1].keys()) == meet
 
 
@@ -78,7 +80,9 @@ def test_the_join_equals_a_comparison_of_all_pairs(spark, width, percent, freque
 
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     chance, verified, verify = random.Random(8), [], jaccard_join._verify
-    monkeypatch.setattr(jaccard_join, "_verify", lambda pairs, *more: verified.append(pairs.count()) or verify(pairs, *more))
+    monkeypatch.setattr(
+        jaccard_join, "_verify", lambda pairs, *more: verified.append(pairs.count()) or verify(pairs, *more)
+    )
     words = prose(chance, 200).split()
 
     def copy(number, changes):
@@ -98,7 +102,14 @@ def test_odd_and_repeated_rows_and_clashing_columns(spark):
     rows += [(9, long), (8, edited(chance, long, 300))]
     clashing = dict.fromkeys(("node", "size", "tokens", "first", "component_id", "range"), F.lit("mine"))
     found = jaccard_components(documents(*rows).withColumns(clashing)).select("doc_id", "component_id", "kept")
-    expected = [(None, 4, False), *[(4, 4, True)] * 3, *[(None, None, True)] * 2, (7, 7, True), (9, 8, False), (8, 8, True)]
+    expected = [
+        (None, 4, False),
+        *[(4, 4, True)] * 3,
+        *[(None, None, True)] * 2,
+        (7, 7, True),
+        (9, 8, False),
+        (8, 8, True),
+    ]
     assert bag(found) == bag(expected)
 
 

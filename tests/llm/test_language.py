@@ -62,7 +62,9 @@ def test_unseen_texts_are_recognised_also_when_shouted(spark, model):
 
 def test_a_language_that_was_never_seen_scores_near_zero(model):
     chance = random.Random(16)
-    _, scores = model.predict(pa.array([prose(chance, 20, own) for own in ("κα λη με ρα", "xq zv wy", SYLLABLES["aa"])]))
+    _, scores = model.predict(
+        pa.array([prose(chance, 20, own) for own in ("κα λη με ρα", "xq zv wy", SYLLABLES["aa"])])
+    )
     assert scores == pytest.approx([0, 0, 1], abs=0.001)
 
 
@@ -84,7 +86,7 @@ def test_a_text_is_scored_the_same_in_any_company(model):
 
 
 def test_odd_and_repeated_rows_and_clashing_columns(spark, model):
-    rows = numbered([*AWKWARD_TEXTS, "́"] * 2).withColumns({"score": F.lit("old"), "lang_pred": F.lit(1)})
+    rows = numbered([*AWKWARD_TEXTS, "\u0301"] * 2).withColumns({"score": F.lit("old"), "lang_pred": F.lit(1)})
     found = language.identify(rows, model).collect()
     assert len(found) == 2 * len(AWKWARD_TEXTS) + 2
     for row in found:

@@ -90,7 +90,9 @@ def test_odd_and_repeated_rows_and_clashing_columns(spark):
     expected = [(number, None, 0.0, []) for number in range(len(AWKWARD_TEXTS))]
     expected += [(50, "MIT", 1.0, [("MIT", 1.0, 0, 30), ("ISC", 1.0, 34, 64)])] * 2
     reserved = STATEMENTS["All rights reserved."]
-    assert bag(found.drop("text")) == bag([*expected, (None, reserved, 1.0, [(reserved, 1.0, len(long), len(long) + 19)])])
+    assert bag(found.drop("text")) == bag(
+        [*expected, (None, reserved, 1.0, [(reserved, 1.0, len(long), len(long) + 19)])]
+    )
 
 
 def test_own_templates_and_an_empty_table(spark):
@@ -101,7 +103,9 @@ def test_own_templates_and_an_empty_table(spark):
 
 def test_exactly_the_statements_in_the_samples_are_found(spark, samples):
     rows = read_table(spark, samples, "documents").collect()
-    expected = [(row.doc_id, name) for row in rows for line, name in STATEMENTS.items() for _ in range(row.text.count(line))]
+    expected = [
+        (row.doc_id, name) for row in rows for line, name in STATEMENTS.items() for _ in range(row.text.count(line))
+    ]
     found = document_licenses(spark, samples).collect()
     assert len(found) == len(rows) and expected
     assert bag([(row.doc_id, match.license) for row in found for match in row.matches]) == bag(expected)

@@ -42,5 +42,7 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_the_samples_lose_their_copies_and_little_else(spark, test_data):
     texts = {row.doc_id: row.text for row in spark.read.parquet(str(test_data / "sf0.001/documents.parquet")).collect()}
-    kept = [texts[row.doc_id] for row in corpus_pipeline.run(spark, str(test_data / "sf0.001")).where("piece = 0").collect()]
+    kept = [
+        texts[row.doc_id] for row in corpus_pipeline.run(spark, str(test_data / "sf0.001")).where("piece = 0").collect()
+    ]
     assert len(kept) == len(set(kept)) >= 0.85 * len(set(texts.values()))

@@ -37,7 +37,8 @@ def normalised(spark, folder: Path, **archives: bytes):
     (folder / "in").mkdir(parents=True)
     for name, content in archives.items():
         (folder / "in" / f"{name}.warc.gz").write_bytes(content)
-    return warc.normalise(warc.list_archives(spark, str(folder / "in")), str(folder / "out")).orderBy("source").collect()
+    listed = warc.list_archives(spark, str(folder / "in"))
+    return warc.normalise(listed, str(folder / "out")).orderBy("source").collect()
 
 
 def members(archive: str) -> list[bytes]:

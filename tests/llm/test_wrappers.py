@@ -36,7 +36,8 @@ def stories(count: int) -> list[list[str]]:
 
 def unmarked_page(blocks, extra: str = "") -> str:
     """A page whose markup does not tell template from content, and whose template is the longer text."""
-    return f"{extra}<div><p>{'Welcome, visitor. ' * 90}</p></div><div>{paragraphs(blocks)}</div><div><p>Imprint</p></div>"
+    greeting = "Welcome, visitor. " * 90
+    return f"{extra}<div><p>{greeting}</p></div><div>{paragraphs(blocks)}</div><div><p>Imprint</p></div>"
 
 
 @pytest.mark.parametrize(
@@ -48,7 +49,10 @@ def unmarked_page(blocks, extra: str = "") -> str:
         ("<div>one<br>line<br> <br>another</div>", "one line\nanother"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a\nb\nc"),
         ("<title>t</title><style>p{}</style><script>x='</p><p>no'</script><!-- <p>no --><p>yes", "yes"),
-        ("<p hidden>no</p><p style='display: none'>no</p><p>yes <button>no</button><span class=ad>no</span></p>", "yes"),
+        (
+            "<p hidden>no</p><p style='display: none'>no</p><p>yes <button>no</button><span class=ad>no</span></p>",
+            "yes",
+        ),
         ("<article><pre><span class=comment># kept</span></pre><p><a href=x>a link</a></article>", "# kept\na link"),
         ("<nav>Home</nav><header><h1>Site</h1></header><footer>Imprint</footer>", ""),
         ("plain 1 < 2 <![if x]>text", "plain 1 < 2 text"),
@@ -63,7 +67,7 @@ def test_markup(page, text):
     [
         "<header><h1>Site</h1></header><nav>Home</nav><article>{}</article><aside>More</aside><footer>End</footer>",
         "<div id=cookieBanner>We bake.</div><div class='post'>{}</div><div class='side sidebar-2'><p>More</p></div>",
-        "<article>{}<div class=ad-slot>Buy</div><form>Sign up</form><section id=comments><p>Nice</p></section></article>",
+        "<article>{}<div class=ad-slot>Buy</div><form>Join</form><section id=comments><p>Nice</p></section></article>",
         "<main>{}</main><div class=comments>" + "<article><p>A long comment by a reader.</p></article>" * 9 + "</div>",
         "<div>{}</div><div>" + "<div><p>An unmarked comment by a reader.</p></div>" * 4 + "</div>",
         "<form><div class='page has-sidebar'><div class='content-sidebar-wrap'>{}</div></div></form>",
@@ -86,7 +90,7 @@ def test_constant_nodes_become_template(count):
 NAMELESS_LAYOUTS = [
     "{menu}<div class=a>{advert}</div><div class=b><h1>{title}</h1>{body}</div>{teasers}{comments}{legal}",
     "{menu}<div><p>{advert}</p></div><div><div><h1>{title}</h1>{body}{comments}</div>{teasers}</div>{legal}",
-    "{menu}<div class=a><div class=b><h1>{title}</h1></div><div class=c>{advert}</div><div>{body}</div>{comments}</div>",
+    "{menu}<div><div class=b><h1>{title}</h1></div><div class=c>{advert}</div><div>{body}</div>{comments}</div>",
     "<table><tr><td>{menu}<td>{advert}<tr><td>{teasers}<td><h1>{title}</h1>{body}<tr><td>{comments}{legal}</table>",
     "{menu}<div class=a>{advert}</div><div class=b><h2>{title}</h2>{body}</div>{teasers}{comments}{legal}",
     "{legal}<main><h1>{title}</h1>{sections}<div class=a>{advert}</div></main>{teasers}",
@@ -138,7 +142,9 @@ def test_copies_of_an_article_are_not_taken_for_template(tag):
 
 
 def test_very_deep_and_very_wide_pages_are_read_whole():
-    deep = [f"<article>{'<div><span>' * 5_000}deep {n}<script>no</script>{'</span></div>' * 5_000}end {n}" for n in (0, 1)]
+    deep = [
+        f"<article>{'<div><span>' * 5_000}deep {n}<script>no</script>{'</span></div>' * 5_000}end {n}" for n in (0, 1)
+    ]
     assert texts_of(*deep) == ["deep 0\nend 0", "deep 1\nend 1"]
     lines = [[f"line {page} {n}" for n in range(20_000)] for page in (0, 1)]
     wide = ["".join(f"<div class={'ab'[n % 2]}>{line}</div>" for n, line in enumerate(own)) for own in lines]
@@ -164,7 +170,13 @@ def test_hosts_are_kept_apart_and_a_large_one_is_split(spark):
 
 
 def test_odd_and_repeated_rows_and_clashing_columns(spark):
-    rows = [(1, None, None), (None, "", ""), (2, "::", "<p>😀 é"), (2, "::", "<p>😀 é"), (3, "//a", "<p>" + "word " * 10**6)]
+    rows = [
+        (1, None, None),
+        (None, "", ""),
+        (2, "::", "<p>😀 é"),
+        (2, "::", "<p>😀 é"),
+        (3, "//a", "<p>" + "word " * 10**6),
+    ]
     clashing = dict.fromkeys(("text", "host", "batch", "tree", "n_chars"), F.lit("mine"))
     expected = [(1, None, "", 0), (None, "", "", 0), *[(2, "::", "😀 é", 3)] * 2]
     expected.append((3, "//a", ("word " * 10**6).strip(), 5 * 10**6 - 1))
