@@ -197,7 +197,7 @@ def _failing_values(checks: Sequence[Check], relations: Relations) -> DataFrame:
     for name in sightings | rules:
         reports = F.array(*sightings[name])
         if own := rules[name]:
-            faults = [F.when(own[number].broken, _sighting(number, own[number].column, null_too=True)) for number in own]
+            faults = [F.when(check.broken, _sighting(n, check.column, null_too=True)) for n, check in own.items()]
             any_broken = reduce(or_, (check.broken for check in own.values()))
             reports = F.when(any_broken, F.array(*sightings[name], *faults)).otherwise(reports)
         scans.append(relations[name].select(F.inline(reports)))

@@ -33,6 +33,8 @@ def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     word = F.expr(f"shiftrightunsigned({code}, {64 - _FILTER_WORDS_LOG2})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (0, 6, 12)))
     # Equal numbers of different types hash differently.
-    keys = keys.select([column_named(own.name).try_cast(own.dataType).alias(own.name) for own in rows[keys.columns].schema])
+    types = {field.name: field.dataType for field in rows.select(*map(column_named, keys.columns)).schema}
+    keys = keys.select(*(column_named(name).try_cast(kind).alias(name) for name, kind in types.items()))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

@@ -56,8 +56,8 @@ def _with_new_members(stored: DataType, batch: DataType | None) -> DataType:
     match stored, batch:
         case StructType(), StructType():
             offered = {field.name.lower(): field.dataType for field in batch}
-            grown = [StructField(own.name, _with_new_members(own.dataType, offered.get(own.name.lower()))) for own in stored]
-            return StructType(grown + fields_not_in(batch, stored))
+            grown = (_with_new_members(field.dataType, offered.get(field.name.lower())) for field in stored)
+            return StructType([*map(StructField, stored.names, grown), *fields_not_in(batch, stored)])
         case ArrayType(), ArrayType():
             return ArrayType(_with_new_members(stored.elementType, batch.elementType))
         case _:

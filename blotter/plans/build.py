@@ -37,7 +37,12 @@ log = logging.getLogger(__name__)
 MARTS = {"fact": FACT, "dim_date": DIM_DATE, "dim_location": DIM_LOCATION, "dim_offense": DIM_OFFENSE}
 
 # The build log's row counts, and the table that each one counts.
-_COUNTED = {"fact_rows": FACT, "location_rows": DIM_LOCATION, "offense_rows": DIM_OFFENSE, "history_rows": OFFENSE_HISTORY}
+_COUNTED = {
+    "fact_rows": FACT,
+    "location_rows": DIM_LOCATION,
+    "offense_rows": DIM_OFFENSE,
+    "history_rows": OFFENSE_HISTORY,
+}
 # The columns of the build log that sum up a run.
 LOG_SUMMARY = ("run_id", "status", "staging_failures", *_COUNTED, "orphan_facts")
 _LOG_SCHEMA = f"""
@@ -54,8 +59,8 @@ _LOG_SCHEMA = f"""
 class Build:
     """How a gated build ended (empty, blocked or published), the checks that it ran, and the rows stored after.
 
-    A published build also tells the fact's cutoff, the rows set aside for a null id, and whether the offense snapshot was
-    applied or refused.
+    A published build also tells the fact's cutoff, the rows set aside for a null id, and whether the offense snapshot
+    was applied or refused.
     """
 
     status: str

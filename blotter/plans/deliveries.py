@@ -79,7 +79,8 @@ def delete_insert_deliveries(warehouse: Warehouse, changes: DataFrame) -> None:
     if staged is None:
         return
     with scratch_scope(warehouse.spark):
-        rows = materialize(fact_rows(staged, ["batch_no"]), "delivered").withColumn("place", F.col("_metadata.row_index"))
+        rows = materialize(fact_rows(staged, ["batch_no"]), "delivered")
+        rows = rows.withColumn("place", F.col("_metadata.row_index"))
         last = rows.groupBy("incident_id").agg(F.max("batch_no").alias("last_batch_no"))
         rows = salted_join(rows, last, FACT_KEY, spread_by=F.col("place"), how="left")
         surviving = rows.where("incident_id IS NULL OR batch_no = last_batch_no").drop("place", "last_batch_no")

@@ -67,7 +67,9 @@ def activity_centres(staged: DataFrame, count: int, tolerance: float = 0.001) ->
     points = materialize(located(staged).groupBy("latitude", "longitude").agg(F.count("*").alias("weight")), "points")
     centres = fit_centres(points, count, tolerance)
     clusters = assign(points, centres).groupBy("centre_no")
-    clusters = clusters.agg(F.expr("sum(weight) AS incidents"), F.expr("sum(weight * squared_distance) AS squared_distance"))
+    clusters = clusters.agg(
+        F.expr("sum(weight) AS incidents"), F.expr("sum(weight * squared_distance) AS squared_distance")
+    )
     coordinates = (
         F.element_at(F.lit([centre[axis] for centre in centres]).cast("array<double>"), F.col("centre_no")).alias(name)
         for axis, name in enumerate(["latitude", "longitude"])

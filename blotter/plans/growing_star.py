@@ -20,7 +20,7 @@ from blotter.plans.quality import require_resolvable_keys
 from blotter.plans.runs import Run, each_download
 from blotter.scratch import materialize, scratch_scope
 from blotter.session import run_together
-from blotter.warehouse import Table, Warehouse
+from blotter.warehouse import Warehouse
 
 _STORED_AS = {LOCATION: DIM_LOCATION, OFFENSE: DIM_OFFENSE}
 _NATURAL_KEYS = (*LOCATION.natural_key, *OFFENSE.natural_key)
@@ -38,15 +38,15 @@ def load_star(warehouse: Warehouse, download: DataFrame, run: Run) -> None:
         with scratch_scope(warehouse.spark):
             offered = materialize(offered, "offered")
             winners = latest_per_key(offered.dropna(subset=FACT_KEY), FACT_KEY, ["row_id"])
-            growths = (partial(_grow, warehouse.table(spec), each, winners, run.run_id) for each, spec in _STORED_AS.items())
-            run_together(warehouse.spark, *growths)
+            grow = partial(_grow, warehouse, winners, run.run_id)
+            run_together(warehouse.spark, *(partial(grow, dimension) for dimension in _STORED_AS))
             merge_offered(fact, offered.drop(*_NATURAL_KEYS), cutoff, run.marks)
     if run.is_latest_in(fact):
         require_resolvable_keys(warehouse)
 
 
-def _grow(table: Table, dimension: Dimension, rows: DataFrame, run_id: int | None) -> None:
-    members = dimension.build(rows)
+def _grow(warehouse: Warehouse, rows: DataFrame, run_id: int | None, dimension: Dimension) -> None:
+    table, members = warehouse.table(_STORED_AS[dimension]), dimension.build(rows)
     if table.exists:
         members = lookup(members, table.read(), dimension.natural_key, "left_anti")
     insert(table, members.withColumn("first_run_id", F.lit(run_id).cast("long")))
@@ -58,7 +58,7 @@ def replay_star_loads(warehouse: Warehouse, extracts: DataFrame, run_log: DataFr
         load_star(warehouse, download, run)
     for dimension, spec in _STORED_AS.items():
         if not warehouse.table(spec).exists:
-            _grow(warehouse.table(spec), dimension, stage(extracts.limit(0)), None)
+            _grow(warehouse, stage(extracts.limit(0)), None, dimension)
     create_fact_if_absent(warehouse, extracts)
 
 

@@ -45,7 +45,8 @@ def stored_incidents(warehouse: Warehouse, years: range | None = None, quarter:
     if quarter is not None:
         dates = dates.where(F.col("quarter") == quarter)
     if (years, quarter) != (None, None):
-        months = {partition_of_month(row[0]) for row in dates.selectExpr("date_key div 100").dropna().distinct().collect()}
+        listed = dates.selectExpr("date_key div 100").dropna().distinct().collect()
+        months = {partition_of_month(month) for (month,) in listed}
     dimensions = warehouse.read(DIM_LOCATION), warehouse.read(DIM_OFFENSE)
     star = join_star(fact.read(months), dates, *dimensions, undated=months is None)
     return star.withColumn("offense_date", F.col("offense_datetime").cast("date"))
@@ -60,7 +61,8 @@ def stored_yearly_totals(warehouse: Warehouse, years: range, within: Sequence[st
 def quarter_review(warehouse: Warehouse, year: int, quarter: int) -> DataFrame:
     """Each category's incidents in one quarter and in the same quarter a year before, in five breakdowns.
 
-    They are by ward, precinct, description, hour, and whether any location is known. Six months of the fact are read once.
+    They are by ward, precinct, description, hour, and whether any location is known. Six months of the fact are read
+    once.
     """
     breakdowns = {
         "ward": F.col("ward"),

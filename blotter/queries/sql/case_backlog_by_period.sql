@@ -16,5 +16,6 @@ standing AS (
 SELECT d.step, d.as_of_date, s.case_status, count(c.incident_id) AS incidents
 FROM spine d
 CROSS JOIN (SELECT DISTINCT case_status FROM changes) s
-LEFT JOIN standing c ON (c.step, c.as_of_date) = (d.step, d.as_of_date) AND c.case_status IS NOT DISTINCT FROM s.case_status
+LEFT JOIN standing c
+    ON (c.step, c.as_of_date) = (d.step, d.as_of_date) AND c.case_status IS NOT DISTINCT FROM s.case_status
 GROUP BY ALL

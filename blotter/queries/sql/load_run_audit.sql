@@ -1,9 +1,13 @@
 WITH loads AS ${plain_loads},
-judged AS (SELECT *, wins AND step = min(step) FILTER (wins) OVER (PARTITION BY incident_id) AS is_new FROM ${taken_rows}),
+judged AS (
+    SELECT *, wins AND step = min(step) FILTER (wins) OVER (PARTITION BY incident_id) AS is_new
+    FROM ${taken_rows}
+),
 history AS ${offense_history},
 refused AS (
     SELECT run_id
-    FROM (SELECT DISTINCT run_id, offense_description, offense_category FROM loads WHERE offense_description IS NOT NULL)
+    FROM (SELECT DISTINCT run_id, offense_description, offense_category FROM loads)
+    WHERE offense_description IS NOT NULL
     GROUP BY run_id, offense_description
     HAVING count(*) > 1
 ),

@@ -11,7 +11,10 @@ WITH members AS (
     WHERE quarter = 3 AND year IN (2022, 2023)
 ),
 counts AS (
-    SELECT * EXCLUDE (year), count(*) FILTER (year = 2023) AS incidents, count(*) FILTER (year = 2022) AS prior_incidents
+    SELECT
+        * EXCLUDE (year),
+        count(*) FILTER (year = 2023) AS incidents,
+        count(*) FILTER (year = 2022) AS prior_incidents
     FROM members
     GROUP BY ALL
 )

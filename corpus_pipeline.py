@@ -27,7 +27,7 @@ NEAR_COPY_SIMILARITY = 0.8
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one of the languages that the labelled documents show.
+    """Keep the documents that are mostly in one of the languages that the labelled documents show.
 
     A text that is null or has no letter goes. A document without a label is judged like any other, and repeated rows
     share their fate. If no document has a label, there is nothing to judge by, and all texts with a letter stay.
@@ -57,8 +57,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, null text as empty, and return the place of each piece in the training sequences."""
-    return place_documents(docs)
+    """Tokenize every row, and return each piece with its ``ids`` and its place in the training sequences.
+
+    Null text is empty, and repeated rows are each packed. `packing.assemble` joins the pieces into sequences.
+    """
+    return place_documents(docs, with_ids=True)
 
 
 STAGES = [

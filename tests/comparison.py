@@ -6,8 +6,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from blotter.sources.inputs import SCHEMAS, input_location
-
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -24,9 +22,8 @@ _SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each input table."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        location = Path(input_location(data_dir, name))
-        connection.read_parquet(str(location / "*.parquet" if location.is_dir() else location)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
     return connection
 
 

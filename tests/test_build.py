@@ -80,7 +80,8 @@ def test_the_stored_star_answers_the_reports_as_staging_does(spark, test_data):
     star, years = reports.stored_incidents(warehouse), range(2020, 2024)
     for report in (reports.hourly_totals, reports.unlocated_share, reports.description_shares):
         assert bag(report(star)) == bag(report(staged))
-    changes = [reports.largest_yearly_changes(rows, "assault", years, 10) for rows in (reports.stored_incidents(warehouse, years), staged)]
+    of_years = reports.stored_incidents(warehouse, years)
+    changes = [reports.largest_yearly_changes(rows, "assault", years, 10) for rows in (of_years, staged)]
     assert bag(changes[0]) == bag(changes[1])
 
     quarter = reports.stored_incidents(warehouse, range(2023, 2024), quarter=3)

@@ -8,6 +8,7 @@ from blotter.plans.layout import (
     DIM_DATE,
     FACT,
     INCIDENT_HISTORY,
+    LOAD_LOG,
     OFFENSE_HISTORY,
     QUARANTINE,
     RAW,
@@ -56,6 +57,21 @@ def test_from_pages_to_sql(run, warehouse, tmp_path, capsys):
     assert "ARSON" in capsys.readouterr().out
 
 
+def test_audited_and_growing_loads_and_their_reports(run, warehouse, tmp_path, capsys):
+    raw = write_file(tmp_path / "raw.parquet", "raw_incidents", incident(1, "a"))
+    assert run("copy", "--files", raw) == run("seed") == 0
+    assert run("load-star", "--run-at", "2023-04-01") == 0
+    for _ in range(2):
+        assert run("load-audited", "--run-at", "2023-05-01", "--run-id", "7") == 0
+    assert warehouse.read(LOAD_LOG).select("run_id", "replaced_rows").collect() == [(7, 1)]
+    assert run("review", "--year", "2023", "--quarter", "1") == 0
+    assert "shoplifting" in capsys.readouterr().out
+
+    changes = write_file(tmp_path / "changes.parquet", "incident_changes", change(1, 1, "b", "2026-01-01"))
+    assert main(["backlog", "--changes", changes, "--first", "2026-01-01", "--last", "2026-02-01", "--every", "2"]) == 0
+    assert "2 weeks|2026-01-29" in capsys.readouterr().out
+
+
 def test_maintaining_a_warehouse(run, warehouse, tmp_path, capsys):
     raw = write_file(tmp_path / "raw.parquet", "raw_incidents", incident(1, "a"))
     changes = write_file(tmp_path / "changes.parquet", "incident_changes", change(1, 1, "b", "2026-01-01"))

@@ -68,7 +68,8 @@ def test_a_load_scans_its_download_once_and_leaves_the_files_of_older_months(spa
     second = download({"D": "2024-03-18", "E": "2024-04-01"}, "new")
     load_fact(warehouse, second.mapInArrow(counting, second.schema))
     assert scanned.value == 2
-    assert [month for folder, month in before.items() if folder in warehouse.table(FACT).folders] == [BEFORE_CALENDAR, 202401]
+    untouched = [month for folder, month in before.items() if folder in warehouse.table(FACT).folders]
+    assert untouched == [BEFORE_CALENDAR, 202401]
 
 
 def test_stopped_audited_loads_are_each_recorded_once(spark, warehouse, awkward_tables):
@@ -121,7 +122,9 @@ def test_refreshing_months_leaves_the_files_of_other_months(warehouse):
 
 
 def test_months_that_share_a_partition_are_still_replaced_one_by_one(warehouse):
-    refresh_months(warehouse, download({"A": "2202-01-20", "B": "2202-02-20", "C": "2100-01-01"}), Run(at("2024-04-01")))
+    refresh_months(
+        warehouse, download({"A": "2202-01-20", "B": "2202-02-20", "C": "2100-01-01"}), Run(at("2024-04-01"))
+    )
     refresh_months(warehouse, download({"A": "2202-01-20", "D": "2202-02-01"}, "new"), Run(at("2024-05-01")))
     assert addresses(warehouse) == {"A": "old", "C": "old", "D": "new"}
     assert list(warehouse.table(FACT).folders.values()) == [AFTER_CALENDAR]

@@ -76,7 +76,11 @@ def test_one_giant_group_of_reports_is_split(spark, watch):
 
 def test_a_clue_that_all_cases_share_is_split_and_the_default_vote_joins_nothing(spark, watch):
     largest, clues = watch(voting), F.split("text", " ")
-    votes = voting.learn_votes(frame("text string, kind string", ("rare", "x"), *[("a", "y")] * 2), ["text"], clues, "kind")
-    decided = voting.decide(spark.range(ROWS).selectExpr("concat('common ', id) AS text"), votes, ["text"], clues, "kind")
+    votes = voting.learn_votes(
+        frame("text string, kind string", ("rare", "x"), *[("a", "y")] * 2), ["text"], clues, "kind"
+    )
+    decided = voting.decide(
+        spark.range(ROWS).selectExpr("concat('common ', id) AS text"), votes, ["text"], clues, "kind"
+    )
     assert decided.groupBy("kind").count().collect() == [("y", ROWS)]
     assert len(largest) == 1 and max(largest) < ROWS / 2

@@ -73,7 +73,10 @@ def test_nested_types_grow_from_load_to_load_and_misfits_stay_retrievable(wareho
     later = [record("2", geocode={"score": "high", "exact": True}, trail="none"), record("3", geocode={}, ward=[5])]
     load_feed(warehouse, pages(*whole_pull("b", 1, later)))
     raw = warehouse.spark.table(warehouse.catalog_name(RAW.name)).select("geocode", "trail", "ward", "other_fields")
-    assert [kind for _, kind in raw.dtypes[:2]] == ["struct<score:bigint,exact:boolean>", "array<struct<at:array<double>>>"]
+    assert [kind for _, kind in raw.dtypes[:2]] == [
+        "struct<score:bigint,exact:boolean>",
+        "array<struct<at:array<double>>>",
+    ]
     assert [tuple(row) for row in raw.orderBy("incident_number").collect()] == [
         ((9, None), [([1.0, 2.5],)], None, {"trail": '[{"at":[1,2.5]}]'}),
         ((None, True), None, None, {"geocode": '{"score":"high","exact":true}', "trail": '"none"'}),
@@ -85,8 +88,14 @@ def test_nested_types_grow_from_load_to_load_and_misfits_stay_retrievable(wareho
 def test_nested_fields_are_read_alike_whatever_most_records_hold(spark, tmp_path, usual):
     sent = {
         '"geocode": {}, "flags": []': ((None, None), []),
-        '"geocode": {"score": 7, "score": 8, "method": 5.10}, "flags": ["a", null, "a"]': (("5.10", 8), ["a", None, "a"]),
-        '"geocode": {"score": 7.0, "Method": "x"}, "flags": [1e2, true, ["|"]]': ((None, None), ["1e2", "true", '["|"]']),
+        '"geocode": {"score": 7, "score": 8, "method": 5.10}, "flags": ["a", null, "a"]': (
+            ("5.10", 8),
+            ["a", None, "a"],
+        ),
+        '"geocode": {"score": 7.0, "Method": "x"}, "flags": [1e2, true, ["|"]]': (
+            (None, None),
+            ["1e2", "true", '["|"]'],
+        ),
         '"geocode": {"score": "7", "method": {"a": null}}, "flags": "[]"': (('{"a":null}', None), None),
         '"geocode": {"score": 9223372036854775808}, "flags": {}': ((None, None), None),
         '"geocode": [{"score": 1}], "Flags": ["a"]': (None, None),
@@ -106,10 +115,18 @@ def test_nested_fields_are_read_alike_whatever_most_records_hold(spark, tmp_path
 )
 def test_every_reader_keeps_values_as_they_were_sent(spark, tmp_path, query, column):
     as_written = ["20230001.50", "1e2", "-0", "12345678901.234567890", "1E+400", "true", '{"k\\"":[5.10,"5|5","|"]}']
-    strings = {'"1", "incident_number" : "2"': "2", '"|\\"a\\": 5\\\\"': '|"a": 5\\', '"[1.0]"': "[1.0]", '""': "", "null": None}
+    strings = {
+        '"1", "incident_number" : "2"': "2",
+        '"|\\"a\\": 5\\\\"': '|"a": 5\\',
+        '"[1.0]"': "[1.0]",
+        '""': "",
+        "null": None,
+    }
     records = (f'{{"offense_date": "2023-01-05", "incident_number": {value}}}' for value in (*as_written, *strings))
     # These bodies are broken on purpose. Each tries to close the array around it.
-    broken = ['[{"incident_number": "c", "offense_date": "2023-01-05"}]' + end for end in (",[]] <html>", ',[{"seal":1}]]')]
+    broken = [
+        '[{"incident_number": "c", "offense_date": "2023-01-05"}]' + end for end in (",[]] <html>", ',[{"seal":1}]]')
+    ]
     sent = [page("a", pull, 0, body, limit=99) for pull, body in enumerate([f" \n[{', '.join(records)}]\n", *broken])]
     found = query(spark, write_tables(tmp_path, feed_pages=sent)).select(column)
     assert bag(found) == bag(zip([*as_written, *strings.values()]))

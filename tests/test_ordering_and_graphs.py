@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from blotter.operators import components
 from blotter.operators.ordering import number_rows, over_preceding_rows
-from blotter.plans.linkage import duplicate_groups, repeats_at_address
+from blotter.plans.linkage import duplicate_groups
 from blotter.plans.models import stage
-from blotter.queries.common import read_staged
-from blotter.queries.statements import statement
 from tests.builders import at, frame, incident, settings
-from tests.comparison import assert_matches_sql, bag
+from tests.comparison import bag
 
 
 @pytest.fixture(autouse=True)

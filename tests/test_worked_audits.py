@@ -34,7 +34,9 @@ def version(number, status, start, end=None):
 
 def test_a_lookback_covers_up_to_and_including_its_length(answer):
     published = ["2023-03-01 12:00", "2023-03-02 12:00", "2023-03-02 12:00:01", "2024-01-01", "2023-03-01 11:59"]
-    rows = incidents("offense_date published_at", *(("2023-03-01 12:00", at(time)) for time in published), (None, at("2024-01-01")))
+    rows = incidents(
+        "offense_date published_at", *(("2023-03-01 12:00", at(time)) for time in published), (None, at("2024-01-01"))
+    )
     expected = [(1, 2, 2, 0.5), *((days, 3, 1, 0.75) for days in (3, 7, 14, 30, 90))]
     assert answer("lookback_coverage", raw_incidents=rows + rows[:1]) == bag(expected)
     assert answer("lookback_coverage") == bag((days, 0, 0, None) for days in (1, 3, 7, 14, 30, 90))
@@ -47,7 +49,13 @@ def test_the_profile_compares_raw_texts_and_typed_values(answer):
         ("A", "2023/1/5 00:00", "1.5", "", None),
         ("", "never", "0", None, None),
     )
-    constant = {"offense_description": 11, "offense_category": 5, "longitude": 6, "street_address": 8, "council_district": 1}
+    constant = {
+        "offense_description": 11,
+        "offense_category": 5,
+        "longitude": 6,
+        "street_address": 8,
+        "council_district": 1,
+    }
     assert answer("staging_column_profile", raw_incidents=rows + rows[2:]) == bag(
         [
             ("incident_number", 0, 0, 3, 3, 1),
@@ -75,7 +83,11 @@ def test_plausibility_rules_pass_their_bounds_and_unknown_values(answer):
         (None, "n/a", None),
         ("1", "-180.5", "2023-03-01"),
     )
-    broken = [("half_coordinates", "warn"), ("coordinates_out_of_range", "error"), ("published_before_offense", "error")]
+    broken = [
+        ("half_coordinates", "warn"),
+        ("coordinates_out_of_range", "error"),
+        ("published_before_offense", "error"),
+    ]
     expected = [(0, "n0", *rule) for rule in broken] * 2 + [(3, "n3", *broken[1])]
     assert answer("check_custom_rules", raw_incidents=rows + rows[:1]) == bag(expected)
 
@@ -87,7 +99,12 @@ def test_changes_skip_empty_runs_and_edits_that_cleaning_undoes(answer):
         *[(5, 1, "same", " w"), (5, 2, "new", None), (5, 2, "new", None)],
         *[(1, 1, "same", None), (1, 2, "new", ""), (1, 3, "away", "1")],
     )
-    expected = [(5, 2, "updated", "new"), (5, 3, "deleted", "away"), (1, 1, "updated", "same"), (1, 3, "inserted", "away")]
+    expected = [
+        (5, 2, "updated", "new"),
+        (5, 3, "deleted", "away"),
+        (1, 1, "updated", "same"),
+        (1, 3, "inserted", "away"),
+    ]
     assert answer("extract_change_capture", incident_extracts=rows, extract_runs=RUNS) == bag(expected)
 
 
@@ -114,7 +131,14 @@ def test_a_restatement_takes_the_version_that_begins_at_its_moment(answer):
 def test_null_is_a_conflicting_category_that_loses_ties(answer):
     rows = incidents(
         "offense_description offense_category",
-        *[("tied", None), ("tied", "b"), ("tied", "a"), ("mostly null", None), ("mostly null", ""), ("mostly null", "a")],
+        *[
+            ("tied", None),
+            ("tied", "b"),
+            ("tied", "a"),
+            ("mostly null", None),
+            ("mostly null", ""),
+            ("mostly null", "a"),
+        ],
         *[("clear", "a"), ("Clear", " A"), (None, "a"), (None, "b")],
     )
     expected = [("tied", "a", 1, True), ("tied", "b", 1, False), ("tied", None, 1, False)]
@@ -150,7 +174,13 @@ def test_the_monitor_warns_only_beyond_seven_days_and_fails_on_any_fault(answer)
         (12, "", "unknown"),
     ]
     changes = [change(1, 1, number, f"2026-01-{day:02d}", offense_date=time) for day, number, time in sent]
-    days = [(2, 0, 0, 0, 0, "pass"), (1, 0, 0, 0, 1, "warn"), (2, 2, 0, 0, 2, "fail"), (1, 0, 0, 1, 0, "fail"), (1, 0, 1, 0, 0, "fail")]
+    days = [
+        (2, 0, 0, 0, 0, "pass"),
+        (1, 0, 0, 0, 1, "warn"),
+        (2, 2, 0, 0, 2, "fail"),
+        (1, 0, 0, 1, 0, "fail"),
+        (1, 0, 1, 0, 0, "fail"),
+    ]
     expected = [(date(2026, 1, day), *counts) for day, counts in enumerate(days, 8)]
     assert answer("stream_quality_monitor", incident_changes=changes) == bag(expected)
 
