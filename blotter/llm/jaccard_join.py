@@ -7,7 +7,8 @@ Text" (2016).
 
 The join yields connected components, so pairs that are already connected need no test. Each set is first verified
 against the leaders of its signatures, which connects a crowd of near copies in linear work. Then all candidates whose
-sets are still apart are verified. No link that would change a component is missed.
+sets are still apart are verified, block against block, so that even a crowd just below the threshold is never listed
+pair by pair. No link that would change a component is missed.
 """
 
 import math
@@ -17,6 +18,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +28,16 @@ from blotter.llm import ragged
 from blotter.llm.frames import record_batch, run_to_table
 from blotter.llm.groups import with_components, with_first_of_component
 from blotter.llm.shingles import describe_sets, first_token
-from blotter.operators.components import connected_components
+from blotter.operators.components import connected_components, find_roots
 from blotter.operators.skew import salted_join
 from blotter.scratch import materialize
 
 _BATCH_BYTES = 2 << 20
+# The usual limits of a block of sets, and how many tokens of two blocks are multiplied at a time.
+_BLOCK_SETS, _BLOCK_TOKENS = 2_000, 1_000_000
+_TOKENS_PER_PRODUCT = 1_024
+
+_LINKS = pa.schema(dict.fromkeys(("node", "other"), pa.int64()))
 # ``reach`` is the most shingles that the set can share with one whose first common signature this is.
 _POSTINGS = pa.schema(dict.fromkeys(("signature", "reach", "node", "size", "typicality"), pa.int64()))
 
@@ -135,17 +142,20 @@ def _link(sets: DataFrame, threshold: Fraction, class_frequencies: Sequence[int]
         F.max(F.struct(F.xxhash64("node").alias("lot"), "node")).alias("drawn"),
     )
     shared = salted_join(postings, buckets.where("members > 1"), ["signature"], spread_by=F.col("node"))
-    shared = materialize(shared.drop("members", "typicality"), "shared")
+    shared = materialize(shared.drop("typicality"), "shared")
 
     leaders = shared.groupBy("node").agg(F.array(F.max("typical")["node"], F.max("drawn")["node"]).alias("leaders"))
     guesses = leaders.select("node", F.explode(F.array_except("leaders", F.array("node"))).alias("other"))
     labels = connected_components(_verify(guesses, sets, threshold))
     labelled = materialize(with_components(shared.drop("typical", "drawn"), labels), "labelled")
-    return labels.union(_verify(_candidates_apart(labelled, threshold), sets, threshold))
+    return labels.union(_verify_in_blocks(_candidates_apart(labelled, threshold), sets, threshold))
 
 
 def _candidates_apart(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of sets that lie in different components, share a signature, and can still overlap enough there."""
+    """The sets that share a signature with one of another component, and may overlap enough with it.
+
+    Each set that ``probes`` a ``signature`` and ``cell`` is a candidate with all that are listed there and do not.
+    """
     node = F.col("node")
     parties = postings.groupBy("signature", "component").count().groupBy("signature")
     parties = parties.agg(F.count("*").alias("parties"), F.expr("max_by(component, (count, component)) AS main"))
@@ -159,16 +169,61 @@ def _candidates_apart(postings: DataFrame, threshold: Fraction) -> DataFrame:
     cells = members.groupBy("signature", "cell").agg(F.min("size").alias("least"), F.max("reach").alias("most"))
     probes = salted_join(members.where("outside").drop("cell"), cells, ["signature"], spread_by=node)
     probes = probes.where(_suffices(F.least("reach", "most"), F.col("size") + F.col("least"), threshold))
-    probes = probes.select("signature", "cell", F.struct("node", "size", "reach", "component").alias("probe"))
-    pairs = salted_join(members, probes, ["signature", "cell"], spread_by=node)
-    pairs = pairs.where("component <> probe.component AND (NOT outside OR node < probe.node)")
-    pairs = pairs.where(_suffices(F.least("reach", "probe.reach"), F.col("size") + F.col("probe.size"), threshold))
-    return pairs.selectExpr("least(node, probe.node) AS node", "greatest(node, probe.node) AS other").distinct()
-
-
-def _suffices[T: (int, Column)](overlap: T, sizes: T, threshold: Fraction) -> bool | Column:
-    """Whether two sets with so many shingles in common, and ``sizes`` in sum, are similar enough."""
-    return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
+    probed = salted_join(members, probes.select("signature", "cell").distinct(), ["signature", "cell"], node)
+    listed = ["signature", "cell", "members", "node", "size"]
+    return probes.select(*listed, F.lit(True).alias("probes")).union(probed.select(*listed, F.lit(False)))
+
+
+def _verify_in_blocks(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links that connect all similar ``candidates``. A set is sent once to each block in which it has any."""
+    node, candidates = F.col("node"), materialize(candidates, "candidates")
+    placed = materialize(candidates.join(_form_blocks(candidates), "node").drop("members", "size"), "placed")
+    opposite = placed.selectExpr("signature", "cell", "NOT probes AS probes", "block AS facing").distinct()
+    visits = salted_join(placed, opposite, ["signature", "cell", "probes"], spread_by=node)
+    visits = visits.selectExpr("node", "block", "least(block, facing) AS low", "greatest(block, facing) AS high")
+    visits = materialize(visits.distinct(), "visits")
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return pa.table(_link_tile(tile.combine_chunks().to_batches()[0], threshold))
+
+    filled = salted_join(visits, sets.select("node", "size", "tokens"), ["node"], spread_by=F.struct("low", "high"))
+    return materialize(filled.groupBy("low", "high").applyInArrow(compare, from_arrow_schema(_LINKS)), "verified")
+
+
+def _form_blocks(candidates: DataFrame) -> DataFrame:
+    """The ``block`` of each ``node``. Sets go together if the most crowded signature near them is the same."""
+    crowded = candidates.groupBy("node").agg(F.max(F.struct("members", "signature")).alias("home"))
+    nearby = candidates.join(crowded, "node").groupBy("signature").agg(F.max("home").alias("home"))
+    homed = salted_join(candidates, nearby, ["signature"], spread_by=F.col("node")).groupBy("node", "size")
+    homed = materialize(homed.agg(F.max("home")["signature"].alias("home")), "homes")
+    needed = F.ceil(F.greatest(F.count("*") / _BLOCK_SETS, F.sum("size") / _BLOCK_TOKENS)).alias("blocks")
+    homed = salted_join(homed, homed.groupBy("home").agg(needed), ["home"], spread_by=F.col("node"))
+    return homed.selectExpr("node", "xxhash64(home, pmod(hash(node), blocks)) AS block")
+
+
+def _link_tile(tile: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
+    """At most one link per set, connecting the similar sets of a ``low`` and a ``high`` block, which may be one."""
+    node, size, block = (tile[name].to_numpy() for name in ("node", "size", "block"))
+    one, other = (np.flatnonzero(block == tile[side].to_numpy()) for side in ("low", "high"))
+    data, offsets = ragged.flatten(tile["tokens"])
+    column, _ = pd.factorize(data.view(np.uint64))
+    is_repeated = np.bincount(column) > 1
+    holder = np.repeat(np.arange(len(tile)), np.diff(offsets) // 8)[is_repeated[column]]
+    product, column = np.divmod((np.cumsum(is_repeated) - 1)[column[is_repeated[column]]], _TOKENS_PER_PRODUCT)
+
+    overlap = np.zeros((len(one), len(other)), np.int64)
+    for these in np.split(np.argsort(product, kind="stable"), np.cumsum(np.bincount(product))[:-1]):
+        holds = np.zeros((len(tile), column[these].max(initial=0) + 1), np.float32)
+        holds[holder[these], column[these]] = 1
+        overlap += (holds[one] @ holds[other].T).astype(np.int32)
+    i, j = np.nonzero(_suffices(overlap, size[one, None] + size[other], threshold))
+    root = find_roots(len(tile), one[i], other[j])
+    return record_batch(_LINKS, node, node[root]).filter(node != node[root])
+
+
+def _suffices(overlap, sizes, threshold: Fraction):
+    """Whether sets with so much ``overlap`` and ``sizes`` in sum are similar. Takes numbers, arrays or columns."""
+    return overlap * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -184,6 +239,6 @@ def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
             yield some.select(["node", "other"]).filter(list(map(similar, *columns)))
 
     contents = sets.select("node", "size", "tokens")
-    filled = salted_join(materialize(pairs, "candidates"), contents, ["node"], spread_by=F.col("other"))
+    filled = salted_join(materialize(pairs, "guesses"), contents, ["node"], spread_by=F.col("other"))
     filled = salted_join(filled, contents.toDF("other", "other_size", "other_tokens"), ["other"], F.col("node"))
-    return materialize(filled.mapInArrow(verify_task, "node long, other long"), "verified")
+    return materialize(filled.mapInArrow(verify_task, from_arrow_schema(_LINKS)), "verified")

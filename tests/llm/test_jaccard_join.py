@@ -95,6 +95,17 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert sum(verified) <= 2 * 2_000
 
 
+def test_a_crowd_at_the_threshold_is_verified_exactly_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK_SETS", 50)
+    monkeypatch.setattr(jaccard_join, "_TOKENS_PER_PRODUCT", 64)
+    chance = random.Random(18)
+    original = prose(chance, 200)
+    rows = list(enumerate(edited(chance, original, 5) for _ in range(500)))
+    expected = by_all_pairs(rows, 3, 90)
+    assert 20 < len({component for _, _, component in expected}) < 480
+    assert bag(jaccard_components(documents(*rows), 3, 0.9).select(RESULT)) == bag(expected)
+
+
 def test_odd_and_repeated_rows_and_clashing_columns(spark):
     chance = random.Random(9)
     long = prose(chance, 150_000)
