@@ -27,9 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high <> low")
+    # Links that were found together tend to belong together, so they are first contracted where they lie.
+    links, measures = materialize_measuring(links, "links", count=F.count("*"))
+    links = links.coalesce(1 + measures["count"] // _LINKS_PER_CHUNK)
     while True:
-        # Linked nodes tend to have close ids, so ranges let a task contract more than hashing would.
-        links = materialize(links.repartitionByRange("high", "low").mapInArrow(_contract_task, links.schema), "links")
+        links = materialize(links.mapInArrow(_contract_task, links.schema), "links")
         neighbours = links.union(links.select("low", "high")).toDF("node", "neighbour")
         nodes = neighbours.groupBy("node").agg(F.min("neighbour").alias("least"), F.max("neighbour").alias("most"))
         unsettled = F.expr("count_if(least < node AND least <> most)")
@@ -41,6 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labelled = salted_join(links, labels.toDF("low", "low_sees"), ["low"], spread_by=F.col("high"))
         labelled = labelled.join(labels.toDF("high", "high_sees"), "high")
         links = labelled.selectExpr("if(low_sees <= high_sees, high, low) AS high", "least(low_sees, high_sees) AS low")
+        # Linked nodes tend to have close ids, so ranges let a task contract more than hashing would.
+        links = links.repartitionByRange("high", "low")
 
 
 def _contract_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

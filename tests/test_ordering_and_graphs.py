@@ -70,7 +70,9 @@ def graphs():
 
 
 @pytest.mark.parametrize("shape", graphs())
-def test_components(shape):
+@pytest.mark.parametrize("links_per_task", [100, 10**6])
+def test_components(shape, links_per_task, monkeypatch):
+    monkeypatch.setattr(components, "_LINKS_PER_CHUNK", links_per_task)
     edges = graphs()[shape]
     assert bag(components.connected_components(frame("a bigint, b bigint", *edges))) == bag(flooded(edges).items())
 
