@@ -144,11 +144,24 @@ def _link(sets: DataFrame, threshold: Fraction, class_frequencies: Sequence[int]
     shared = salted_join(postings, buckets.where("members > 1"), ["signature"], spread_by=F.col("node"))
     shared = materialize(shared.drop("typicality"), "shared")
 
-    leaders = shared.groupBy("node").agg(F.array(F.max("typical")["node"], F.max("drawn")["node"]).alias("leaders"))
-    guesses = leaders.select("node", F.explode(F.array_except("leaders", F.array("node"))).alias("other"))
-    labels = connected_components(_verify(guesses, sets, threshold))
+    labels = connected_components(_verify(_visits_to_leaders(shared), sets, threshold))
     labelled = materialize(with_components(shared.drop("typical", "drawn"), labels), "labelled")
-    return labels.union(_verify_in_blocks(_candidates_apart(labelled, threshold), sets, threshold))
+    return labels.union(_verify(_visits_to_candidates(_candidates_apart(labelled, threshold)), sets, threshold))
+
+
+def _visits_to_leaders(postings: DataFrame) -> DataFrame:
+    """Tiles in which each set meets the most typical set among its signatures, and one that is drawn by lot."""
+    best = (F.max(F.struct(leader, "members", "signature")).alias(leader) for leader in ("typical", "drawn"))
+    followers = postings.groupBy("node", "size").agg(*best)
+    both = "typical.typical.node, typical.members, typical.signature, drawn.drawn.node, drawn.members, drawn.signature"
+    followers = followers.selectExpr("node", "size", f"stack(2, {both}) AS (leader, members, signature)")
+    block = F.xxhash64("signature", F.pmod(F.hash("node"), _count_blocks(F.col("members"), F.expr("members * size"))))
+    tiles = followers.where("node <> leader").select("node", F.col("leader").alias("low"), block.alias("high"))
+    return tiles.selectExpr("stack(2, node, high, low, low) AS (node, block)", "low", "high")
+
+
+def _count_blocks(sets: Column, tokens: Column) -> Column:
+    return F.ceil(F.greatest(sets / _BLOCK_SETS, tokens / _BLOCK_TOKENS))
 
 
 def _candidates_apart(postings: DataFrame, threshold: Fraction) -> DataFrame:
@@ -174,20 +187,13 @@ def _candidates_apart(postings: DataFrame, threshold: Fraction) -> DataFrame:
     return probes.select(*listed, F.lit(True).alias("probes")).union(probed.select(*listed, F.lit(False)))
 
 
-def _verify_in_blocks(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links that connect all similar ``candidates``. A set is sent once to each block in which it has any."""
+def _visits_to_candidates(candidates: DataFrame) -> DataFrame:
+    """Tiles in which all ``candidates`` meet. A set visits each block in which it has any, once."""
     node, candidates = F.col("node"), materialize(candidates, "candidates")
     placed = materialize(candidates.join(_form_blocks(candidates), "node").drop("members", "size"), "placed")
     opposite = placed.selectExpr("signature", "cell", "NOT probes AS probes", "block AS facing").distinct()
     visits = salted_join(placed, opposite, ["signature", "cell", "probes"], spread_by=node)
-    visits = visits.selectExpr("node", "block", "least(block, facing) AS low", "greatest(block, facing) AS high")
-    visits = materialize(visits.distinct(), "visits")
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return pa.table(_link_tile(tile.combine_chunks().to_batches()[0], threshold))
-
-    filled = salted_join(visits, sets.select("node", "size", "tokens"), ["node"], spread_by=F.struct("low", "high"))
-    return materialize(filled.groupBy("low", "high").applyInArrow(compare, from_arrow_schema(_LINKS)), "verified")
+    return visits.selectExpr("node", "block", "least(block, facing) AS low", "greatest(block, facing) AS high")
 
 
 def _form_blocks(candidates: DataFrame) -> DataFrame:
@@ -196,11 +202,22 @@ def _form_blocks(candidates: DataFrame) -> DataFrame:
     nearby = candidates.join(crowded, "node").groupBy("signature").agg(F.max("home").alias("home"))
     homed = salted_join(candidates, nearby, ["signature"], spread_by=F.col("node")).groupBy("node", "size")
     homed = materialize(homed.agg(F.max("home")["signature"].alias("home")), "homes")
-    needed = F.ceil(F.greatest(F.count("*") / _BLOCK_SETS, F.sum("size") / _BLOCK_TOKENS)).alias("blocks")
+    needed = _count_blocks(F.count("*"), F.sum("size")).alias("blocks")
     homed = salted_join(homed, homed.groupBy("home").agg(needed), ["home"], spread_by=F.col("node"))
     return homed.selectExpr("node", "xxhash64(home, pmod(hash(node), blocks)) AS block")
 
 
+def _verify(visits: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Send each ``node`` of a ``block`` to the tiles of a ``low`` and a ``high`` block, and link similar sets there."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return pa.table(_link_tile(tile.combine_chunks().to_batches()[0], threshold))
+
+    visits = materialize(visits.distinct(), "visits")
+    filled = salted_join(visits, sets.select("node", "size", "tokens"), ["node"], spread_by=F.struct("low", "high"))
+    return filled.groupBy("low", "high").applyInArrow(compare, from_arrow_schema(_LINKS))
+
+
 def _link_tile(tile: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
     """At most one link per set, connecting the similar sets of a ``low`` and a ``high`` block, which may be one."""
     node, size, block = (tile[name].to_numpy() for name in ("node", "size", "block"))
@@ -222,23 +239,5 @@ def _link_tile(tile: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
 
 
 def _suffices(overlap, sizes, threshold: Fraction):
-    """Whether sets with so much ``overlap`` and ``sizes`` in sum are similar. Takes numbers, arrays or columns."""
+    """Whether sets with so much ``overlap`` and ``sizes`` in sum are similar. Takes arrays or columns."""
     return overlap * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
-
-
-def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Those ``pairs`` of a ``node`` and an ``other`` whose sets are similar enough."""
-
-    def similar(size: int, tokens: bytes, other_size: int, other_tokens: bytes) -> bool:
-        merged = np.sort(np.frombuffer(tokens + other_tokens, np.uint64), kind="stable")
-        return _suffices(np.count_nonzero(merged[1:] == merged[:-1]), size + other_size, threshold)
-
-    def verify_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in ragged.rebatch(batches, "tokens", _BATCH_BYTES):
-            columns = (some[name].to_pylist() for name in ("size", "tokens", "other_size", "other_tokens"))
-            yield some.select(["node", "other"]).filter(list(map(similar, *columns)))
-
-    contents = sets.select("node", "size", "tokens")
-    filled = salted_join(materialize(pairs, "guesses"), contents, ["node"], spread_by=F.col("other"))
-    filled = salted_join(filled, contents.toDF("other", "other_size", "other_tokens"), ["other"], F.col("node"))
-    return materialize(filled.mapInArrow(verify_task, from_arrow_schema(_LINKS)), "verified")

@@ -79,10 +79,16 @@ def test_the_join_equals_a_comparison_of_all_pairs(spark, width, percent, freque
 
 
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    chance, verified, verify = random.Random(8), [], jaccard_join._verify
-    monkeypatch.setattr(
-        jaccard_join, "_verify", lambda pairs, *more: verified.append(pairs.count()) or verify(pairs, *more)
-    )
+    chance, compared, verify = random.Random(8), [], jaccard_join._verify
+
+    def counting(visits, *more):
+        sides = (F.count_if(F.col("block") == F.col(side)) for side in ("low", "high"))
+        compared.extend(
+            low * high for _, _, low, high in visits.distinct().groupBy("low", "high").agg(*sides).collect()
+        )
+        return verify(visits, *more)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
     words = prose(chance, 200).split()
 
     def copy(number, changes):
@@ -92,7 +98,7 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     near, far = [copy(n, 1 + n % 3) for n in range(1_500)], [copy(n, 6) for n in range(1_500, 2_000)]
     found = jaccard_components(numbered([" ".join(words)] * 1_000 + near + far), 3, 0.9)
     assert bag(found.select("doc_id", "component_id")) == bag([(n, 0 if n < 2_500 else n) for n in range(3_000)])
-    assert sum(verified) <= 2 * 2_000
+    assert sum(compared) <= 2 * 2_000
 
 
 def test_a_crowd_at_the_threshold_is_verified_exactly_across_blocks(spark, monkeypatch):
