@@ -30,6 +30,8 @@ from blotter.scratch import materialize
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
+# The model goes to every task, and takes a quarter of a megabyte per language. More labels than this are an error.
+MAX_LANGUAGES = 500
 
 # A longer run of letters is read as several words. With a factor per byte that offsets small probabilities, the sums
 # of a word then stay within the range of a double, and no logarithms are needed inside it.
@@ -190,7 +192,9 @@ def train(
     rows = labelled.select(F.col(label).cast("string").alias("label"), text_or_empty(text).alias("text"))
     rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(LETTER))
     census = rows.groupBy("label").agg(F.count("*"), F.approx_count_distinct("text"))
-    census = sorted(census.collect())
+    census = sorted(census.take(MAX_LANGUAGES + 1))
+    if len(census) > MAX_LANGUAGES:
+        raise ValueError(f"{label} has more than {MAX_LANGUAGES} different values")
     probabilities = np.full((len(trie.sizes), len(census)), 1 / len(trie.sizes))
     if not census:
         return LanguageModel(trie, [], np.empty(0), probabilities)

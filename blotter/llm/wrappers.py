@@ -27,8 +27,7 @@ from blotter.llm.frames import add_columns, batch_of_rows, text_or_empty
 # A batch ends early when its compressed trees have this size.
 _BATCH_BYTES = 8 << 20
 _BATCHES_PER_PART = 2
-# The list of the largest hosts is broadcast, so its length is fixed. Any other has less than this fraction of the
-# pages.
+# The list of the largest hosts is broadcast, so its length is fixed. Any other has under one page in so many.
 _SPLIT_HOSTS = 100_000
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 

@@ -101,6 +101,11 @@ def test_a_tie_goes_to_the_first_language(spark, piece_model):
     assert language.identify(numbered(["same"]), tied).first()[2:] == ("mm", pytest.approx(0.5, abs=0.001))
 
 
+def test_labels_that_cannot_be_languages_are_refused(spark, piece_model):
+    with pytest.raises(ValueError, match="more than 500"):
+        language.train(spark.range(501).selectExpr("'text' AS text", "id AS lang"), piece_model)
+
+
 def test_empty_tables(spark, piece_model, model):
     assert not language.identify(documents(), model).collect()
     untaught = language.train(frame(LABELLED), piece_model)
