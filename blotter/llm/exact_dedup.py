@@ -154,7 +154,7 @@ class HashIndex:
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Copies are combined before the shuffle, so an owner gets a hot text only once per batch.
-            for batch in batches:
+            for batch in ragged.releasing_memory(batches):
                 lowered = pa.table(batch).set_column(0, "text", pc.ascii_lower(batch["text"]))
                 grouped = lowered.group_by("text", use_threads=False)
                 for some in grouped.aggregate([("keep_id", "max"), ("group_size", "sum")]).to_batches(1_000):

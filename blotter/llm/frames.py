@@ -13,6 +13,7 @@ from blotter.llm import ragged
 from blotter.scratch import scratch_location, scratch_scope
 from blotter.session import shuffle_partitions
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -21,6 +22,12 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session names a size, send texts to Python 8 MB at a time. Each side holds a few copies of a batch."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
+
 def record_batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
     """A batch of ``schema`` from Arrow arrays, NumPy arrays or lists."""
     arrays = [
@@ -48,10 +55,11 @@ def add_columns(
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
+        for values in ragged.releasing_memory(batches):
             for part in ragged.slices(values, slice_size):
                 yield record_batch(added, *compute(values[part])).to_struct_array()
 
+    limit_arrow_batches(rows.sparkSession)
     # Spark would copy a deterministic call into every later filter on its result.
     function = F.arrow_udf(run, from_arrow_schema(added)).asNondeterministic()
     result = f"result_{uuid4().hex}"

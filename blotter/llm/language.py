@@ -217,7 +217,7 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in ragged.releasing_memory(batches):
         for language, own in _by_language(batch):
             for part in ragged.slices(own["text"], 4 << 20):
                 chunks, words = _read_words(own["text"][part])

@@ -15,14 +15,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.llm import ragged
 from blotter.llm.byte_bpe import ByteBpe
-from blotter.llm.frames import batch_of_rows, rank_in_groups, record_batch, text_or_empty, unit_hash, unwrap
+from blotter.llm.frames import (
+    batch_of_rows,
+    limit_arrow_batches,
+    rank_in_groups,
+    record_batch,
+    text_or_empty,
+    unit_hash,
+    unwrap,
+)
 from blotter.llm.packing_plan import Pattern, plan_sequences
 from blotter.scratch import materialize
 
 _PIECES = pa.schema({**dict.fromkeys(("doc_id", "piece", "start", "length"), pa.int64()), "ids": pa.binary()})
 _RUNS = pa.schema(dict.fromkeys(("size", "first_rank", "end_rank", "first_sequence", "pieces", "begin"), pa.int64()))
-# Larger slices repeat more of their words, and each distinct word is tokenized once.
-_SLICE_BYTES = 12 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def cut_into_pieces(documents: DataFrame, model_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -32,6 +39,7 @@ def cut_into_pieces(documents: DataFrame, model_file: str, capacity: int = 2048,
     ``length`` and ``ids`` (little-endian unsigned 32-bit integers). A null or empty text gives one piece that holds
     ``end_id``. Each row is cut by itself, also if its id is null or repeated. Other columns are ignored.
     """
+    limit_arrow_batches(documents.sparkSession)
     tokenizer = ByteBpe(model_file)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -1,5 +1,6 @@
 """Batches of texts as one flat NumPy buffer with offsets, and their words."""
 
+import gc
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -51,9 +52,18 @@ def slices(values: pa.Array, size: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(values)])
 
 
+def releasing_memory(batches: Iterable) -> Iterator:
+    """A task's ``batches``. Freed memory goes back to the system in between, or a reused worker would hoard it."""
+    gc.collect()
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def rebatch(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut ``batches`` by the `slices` of one column, so that a task's memory does not depend on how they came."""
-    return (batch[part] for batch in batches for part in slices(batch[column], size))
+    return (batch[part] for batch in releasing_memory(batches) for part in slices(batch[column], size))
 
 
 class Words(NamedTuple):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.llm import ragged
-from blotter.llm.frames import record_batch, text_or_empty
+from blotter.llm.frames import limit_arrow_batches, record_batch, text_or_empty
 
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 4
@@ -58,6 +58,7 @@ def describe_sets(documents: DataFrame, width: int, threshold: Fraction) -> Data
     the same key reach it with each other, and are interchangeable towards the rest. At least one of them has
     ``tokens``.
     """
+    limit_arrow_batches(documents.sparkSession)
     texts = documents.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), text_or_empty("text").alias("text")
     )
