@@ -9,6 +9,9 @@ The join yields connected components, so pairs that are already connected need n
 against the leaders of its signatures, which connects a crowd of near copies in linear work. Then all candidates whose
 sets are still apart are verified, block against block, so that even a crowd just below the threshold is never listed
 pair by pair. No link that would change a component is missed.
+
+If the links of each document are to be counted as well, no candidate is spared. Every set lies in one block, so each
+pair meets in one tile only, which reports a number per set.
 """
 
 import math
@@ -37,13 +40,18 @@ _BATCH_BYTES = 2 << 20
 _BLOCK_SETS, _BLOCK_TOKENS = 2_000, 1_000_000
 _TOKENS_PER_PRODUCT = 1_024
 
-_LINKS = pa.schema(dict.fromkeys(("node", "other"), pa.int64()))
+# Within one tile: a ``root`` that the set is connected with, and how many documents have a set that is similar to it.
+_FINDINGS = pa.schema(dict.fromkeys(("node", "root", "partners"), pa.int64()))
 # ``reach`` is the most shingles that the set can share with one whose first common signature this is.
 _POSTINGS = pa.schema(dict.fromkeys(("signature", "reach", "node", "size", "typicality"), pa.int64()))
 
 
 def jaccard_components(
-    documents: DataFrame, width: int = 5, threshold: float = 0.8, class_frequencies: Sequence[int] = (32, 1024)
+    documents: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    class_frequencies: Sequence[int] = (32, 1024),
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of at least ``threshold``.
 
@@ -56,6 +64,9 @@ def jaccard_components(
     it is that first document) and ``text_hash`` (``xxhash64(text)``, which tells apart rows that share an id). Repeated
     rows are all returned, with the same values. A null id names a component only if it has no other. Other columns are
     ignored, and an empty table gives an empty one.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links with, its own repeats included.
+    Equal texts cost nothing extra, but a crowd of n different near copies then takes n² comparisons, spread over tasks.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
@@ -64,19 +75,42 @@ def jaccard_components(
     def join() -> DataFrame:
         described = materialize(describe_sets(documents, width, exact), "described")
         described = described.withColumn("own", F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash"))
-        sets = described.where("set_key IS NOT NULL").groupBy("set_key")
-        sets = sets.agg(F.min("own").alias("first"), F.max("n_shingles").alias("size"), F.max("tokens").alias("tokens"))
-        sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
-        firsts = with_first_of_component(sets.select("node", "set_key", "first"), _link(sets, exact, class_frequencies))
-
-        rows = salted_join(described, firsts, ["set_key"], spread_by=F.col("own"), how="left")
+        sets = materialize(_distinct_sets(described), "sets")
+        postings = _shared_postings(sets, exact, class_frequencies)
+        nodes = sets.select("node", "set_key", "first", "copies")
+        if count_links:
+            known = _with_link_counts(nodes, _verify_all(postings, sets, exact))
+        else:
+            known = with_first_of_component(nodes, _connect(postings, sets, exact))
+
+        rows = salted_join(described, known, ["set_key"], spread_by=F.col("own"), how="left")
         first = F.coalesce("first", "own")
         kept = (first == F.col("own")).alias("kept")
-        return rows.select("doc_id", "n_shingles", first["doc_id"].alias("component_id"), kept, "text_hash")
+        counts = [F.zeroifnull("n_links").alias("n_links")] if count_links else []
+        return rows.select("doc_id", "n_shingles", first["doc_id"].alias("component_id"), kept, "text_hash", *counts)
 
     return run_to_table(documents.sparkSession, "components", join)
 
 
+def _distinct_sets(described: DataFrame) -> DataFrame:
+    """One ``node`` for all documents that are interchangeable, with the ``first`` of these ``copies``."""
+    sets = described.where("set_key IS NOT NULL").groupBy("set_key")
+    return sets.agg(
+        F.min("own").alias("first"),
+        F.count("*").alias("copies"),
+        F.max("n_shingles").alias("size"),
+        F.max("tokens").alias("tokens"),
+    ).withColumn("node", F.monotonically_increasing_id())
+
+
+def _with_link_counts(nodes: DataFrame, findings: DataFrame) -> DataFrame:
+    """Give ``nodes`` the first document of their component, and the ``n_links`` that each of their documents has."""
+    findings = materialize(findings, "findings")
+    partners = findings.groupBy("node").agg(F.sum("partners").alias("partners"))
+    known = with_first_of_component(nodes, findings.select("node", "root")).join(partners, "node", "left")
+    return known.withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("partners"))
+
+
 def prefix_signatures(tokens: np.ndarray, size: int, threshold: Fraction, class_starts: np.ndarray) -> dict[int, int]:
     """The signatures of a set of ``size`` shingles that shares the sorted ``tokens``, each with its reach.
 
@@ -133,8 +167,8 @@ def _index(sets: DataFrame, threshold: Fraction, class_frequencies: Sequence[int
     return sets.select("node", "size", "tokens").mapInArrow(index_task, from_arrow_schema(_POSTINGS))
 
 
-def _link(sets: DataFrame, threshold: Fraction, class_frequencies: Sequence[int]) -> DataFrame:
-    """Links that connect the same sets as all similar pairs would."""
+def _shared_postings(sets: DataFrame, threshold: Fraction, class_frequencies: Sequence[int]) -> DataFrame:
+    """The postings of the signatures that several sets have, with the number of those ``members`` and two leaders."""
     postings = materialize(_index(sets, threshold, class_frequencies), "postings")
     buckets = postings.groupBy("signature").agg(
         F.count("*").alias("members"),
@@ -142,11 +176,21 @@ def _link(sets: DataFrame, threshold: Fraction, class_frequencies: Sequence[int]
         F.max(F.struct(F.xxhash64("node").alias("lot"), "node")).alias("drawn"),
     )
     shared = salted_join(postings, buckets.where("members > 1"), ["signature"], spread_by=F.col("node"))
-    shared = materialize(shared.drop("typicality"), "shared")
+    return materialize(shared.drop("typicality"), "shared")
+
+
+def _connect(postings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links that connect the same sets as all similar pairs would."""
+    labels = connected_components(_verify(_visits_to_leaders(postings), sets, threshold).select("node", "root"))
+    labelled = materialize(with_components(postings.drop("typical", "drawn"), labels), "labelled")
+    findings = _verify(_visits_to_candidates(_candidates_apart(labelled, threshold)), sets, threshold)
+    return labels.union(findings.select("node", "root"))
+
 
-    labels = connected_components(_verify(_visits_to_leaders(shared), sets, threshold))
-    labelled = materialize(with_components(shared.drop("typical", "drawn"), labels), "labelled")
-    return labels.union(_verify(_visits_to_candidates(_candidates_apart(labelled, threshold)), sets, threshold))
+def _verify_all(postings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Findings that count each similar pair exactly once. No two sets are taken as connected beforehand."""
+    apart = postings.drop("typical", "drawn").withColumn("component", F.col("node"))
+    return _verify(_visits_to_candidates(_candidates_apart(apart, threshold)), sets, threshold)
 
 
 def _visits_to_leaders(postings: DataFrame) -> DataFrame:
@@ -214,13 +258,13 @@ def _verify(visits: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
         return pa.table(_link_tile(tile.combine_chunks().to_batches()[0], threshold))
 
     visits = materialize(visits.distinct(), "visits")
-    filled = salted_join(visits, sets.select("node", "size", "tokens"), ["node"], spread_by=F.struct("low", "high"))
-    return filled.groupBy("low", "high").applyInArrow(compare, from_arrow_schema(_LINKS))
+    filled = salted_join(visits, sets.drop("set_key", "first"), ["node"], spread_by=F.struct("low", "high"))
+    return filled.groupBy("low", "high").applyInArrow(compare, from_arrow_schema(_FINDINGS))
 
 
 def _link_tile(tile: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
-    """At most one link per set, connecting the similar sets of a ``low`` and a ``high`` block, which may be one."""
-    node, size, block = (tile[name].to_numpy() for name in ("node", "size", "block"))
+    """At most one finding per set, connecting the similar sets of a ``low`` and a ``high`` block, which may be one."""
+    node, size, copies, block = (tile[name].to_numpy() for name in ("node", "size", "copies", "block"))
     one, other = (np.flatnonzero(block == tile[side].to_numpy()) for side in ("low", "high"))
     data, offsets = ragged.flatten(tile["tokens"])
     column, _ = pd.factorize(data.view(np.uint64))
@@ -233,9 +277,12 @@ def _link_tile(tile: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
         holds = np.zeros((len(tile), column[these].max(initial=0) + 1), np.float32)
         holds[holder[these], column[these]] = 1
         overlap += (holds[one] @ holds[other].T).astype(np.int32)
-    i, j = np.nonzero(_suffices(overlap, size[one, None] + size[other], threshold))
-    root = find_roots(len(tile), one[i], other[j])
-    return record_batch(_LINKS, node, node[root]).filter(node != node[root])
+    similar = _suffices(overlap, size[one, None] + size[other], threshold)
+    i, j = np.nonzero(np.triu(similar, 1) if np.array_equal(one, other) else similar)
+    i, j, partners = one[i], other[j], np.zeros(len(tile), np.int64)
+    np.add.at(partners, i, copies[j])
+    np.add.at(partners, j, copies[i])
+    return record_batch(_FINDINGS, node, node[find_roots(len(tile), i, j)], partners).filter(partners > 0)
 
 
 def _suffices(overlap, sizes, threshold: Fraction):

@@ -1,6 +1,7 @@
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from tests.llm.corpus import AWKWARD_TEXTS, components_by_search, documents, edi
 RESULT = ["doc_id", "n_shingles", "component_id"]
 
 
-def by_all_pairs(rows, width, percent):
+def by_all_pairs(rows, width, percent, count_links=False):
     sets = []
     for _, text in rows:
         words = (text or "").encode().lower().split()
@@ -29,7 +30,9 @@ def by_all_pairs(rows, width, percent):
         if one and other and 100 * (shared := len(one & other)) >= percent * (len(one) + len(other) - shared)
     ]
     ids = [doc_id for doc_id, _ in rows]
-    return list(zip(ids, map(len, sets), components_by_search(ids, linked)))
+    links = Counter(chain.from_iterable(linked))
+    counts = [[links[place] for place in range(len(rows))]] if count_links else []
+    return list(zip(ids, map(len, sets), components_by_search(ids, linked), *counts))
 
 
 @settings(max_examples=500, deadline=None)
@@ -112,6 +115,22 @@ def test_a_crowd_at_the_threshold_is_verified_exactly_across_blocks(spark, monke
     assert bag(jaccard_components(documents(*rows), 3, 0.9).select(RESULT)) == bag(expected)
 
 
+def test_every_link_is_counted_once_across_blocks_and_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK_SETS", 30)
+    chance = random.Random(21)
+    originals = [prose(chance, words) for words in (4, 30, 90, 200)]
+    texts = [edited(chance, chance.choice(originals), chance.randint(0, 3)) for _ in range(500)]
+    rows = list(enumerate(texts + AWKWARD_TEXTS))
+    rows += rows[::40]
+    found = jaccard_components(documents(*rows).withColumn("copies", F.lit("mine")), 3, 0.9, (2, 8), count_links=True)
+    assert bag(found.select(*RESULT, "n_links")) == bag(by_all_pairs(rows, 3, 90, count_links=True))
+
+
+def test_texts_without_words_count_no_links(spark):
+    found = jaccard_components(numbered([None, None, "", " "]), count_links=True)
+    assert bag(found.select("doc_id", "n_links")) == bag([(n, 0) for n in range(4)])
+
+
 def test_odd_and_repeated_rows_and_clashing_columns(spark):
     chance = random.Random(9)
     long = prose(chance, 150_000)
