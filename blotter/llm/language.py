@@ -11,6 +11,7 @@ Any long text is all but certain of one language, even if it mixes several. So i
 share of the text whose words could be in that language.
 """
 
+import json
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,6 +28,7 @@ from blotter.llm import ragged
 from blotter.llm.frames import add_columns, record_batch, text_or_empty, unit_hash
 from blotter.llm.vocabulary import read_piece_vocabulary
 from blotter.scratch import materialize
+from blotter.sources import files
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -244,6 +246,24 @@ def _reestimate(words: DataFrame, trie: PieceTrie, probabilities: np.ndarray) ->
     return (1 - _SMOOTHING) * counts / np.maximum(counts.sum(axis=0), 1) + _SMOOTHING / len(counts)
 
 
+def save_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Store ``model`` in a new ``folder``. The note of its languages comes last, so no half-written model is loaded."""
+    pieces, languages = model.probabilities.shape
+    per_piece = pa.ListArray.from_arrays(np.arange(pieces + 1) * languages, model.probabilities.ravel())
+    table = spark.createDataFrame(pa.table({"piece": model.trie.spellings, "probabilities": per_piece}))
+    table.write.parquet(f"{folder}/pieces")
+    files.create_text(spark, f"{folder}/priors.json", json.dumps(dict(zip(model.languages, model.priors.tolist()))))
+
+
+def load_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that `save_model` stored, for corpora without labels. It needs no tokenizer file."""
+    priors = json.loads(files.read_text(spark, f"{folder}/priors.json"))
+    table = spark.read.parquet(f"{folder}/pieces").toArrow().sort_by("piece")
+    probabilities = pc.list_flatten(table["probabilities"]).to_numpy().reshape(len(table), len(priors))
+    trie = PieceTrie(set(table["piece"].to_pylist()))
+    return LanguageModel(trie, list(priors), np.array(list(priors.values())), probabilities)
+
+
 def identify(rows: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and a ``score`` from 0 to 1. Nothing is shuffled.
 
