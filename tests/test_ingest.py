@@ -9,6 +9,7 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions import json_text
 from blotter.plans.feed_report import report_from_feed
 from blotter.plans.ingest import DownloadError, download_feed, load_feed, replace_raw
 from blotter.plans.layout import FACT, PULL_LOG, RAW
@@ -16,7 +17,7 @@ from blotter.queries import ingestion, streams
 from blotter.sources import landing, portal
 from blotter.sources.json_lines import read_json_lines
 from blotter.sources.landing import TooManyFieldsError, land_records
-from blotter.sources.pages import field_inventory, judge_pulls, read_records
+from blotter.sources.pages import explode_records, field_inventory, judge_pulls, read_records
 from blotter.sources.portal import Portal, http_get
 from tests.builders import frame, incident, page, record, stopped_before_publishing, whole_pull, write_tables
 from tests.comparison import bag
@@ -159,6 +160,35 @@ def test_records_land_as_one_object_per_line(spark, tmp_path):
     assert list(map(json.loads, lines)) == [{"dataset_id": 'a"', "record": each} for each in sent]
 
 
+def test_records_are_cut_from_their_pages_without_being_rewritten(spark):
+    bodies = ['[{"a" : 5.10}\r\n,{"b":\n"\\u00e9},{"} ]', " [ ]", "[{}]"]
+    recorded = pages(*(page("a", pull, 0, body) for pull, body in enumerate(bodies))).coalesce(1)
+    found = explode_records(recorded.select("pull_no", "body"))
+    assert bag(found) == bag([(0, 1, '{"a" : 5.10}'), (0, 2, '{"b": "\\u00e9},{"}'), (2, 1, "{}")])
+
+
+def test_values_that_fit_their_columns_are_loaded_without_the_costly_tagging(warehouse):
+    sent = [record("1", ward=5.5, notes='"é"', geocode={"score": 9, "exact": True}, flags=["x", None]), record("2")]
+    with patch.object(json_text, "tag", lambda text: F.assert_true(F.length(text) == 0).cast("string")):
+        load_feed(warehouse, pages(*whole_pull("a", 1, sent)))
+    found = warehouse.read(RAW).select("ward", "notes", "geocode", "flags", "other_fields")
+    assert bag(found) == bag([("5.5", '"é"', (True, 9), ["x", None], {}), (None, None, None, None, {})])
+
+
+def test_a_zero_keeps_its_sign_and_a_dataset_may_be_named_like_a_landed_line(warehouse):
+    name = 'a","record":{},'
+    load_feed(warehouse, pages(page(name, 1, 0, '[{"geocode": {"score": -0}}]')))
+    found = warehouse.read(RAW).select("dataset_id", "geocode.score", "other_fields")
+    assert found.collect() == [(name, 0, {"geocode": '{"score":-0}'})]
+
+
+def test_bytes_that_are_not_utf8_are_replaced(warehouse):
+    # The stray byte is made up for the test.
+    body = F.lit(b'[{"ward": "\\t\xff"}]').cast("string")
+    load_feed(warehouse, pages(page("a", 1, 0, [])).withColumn("body", body))
+    assert warehouse.read(RAW).select("ward").collect() == [("\t\N{REPLACEMENT CHARACTER}",)]
+
+
 def test_plain_json_lines_get_inferred_types_except_for_the_text_fields(spark, tmp_path):
     (tmp_path / "rows.jsonl").write_text('{"ward": 5, ":id": 1}\n{"geocode": {"score": 9}}\n')
     rows = read_json_lines(spark, str(tmp_path / "rows.jsonl"), ["ward", "absent"])
