Split only busy addresses in repeat_address_incidents

Symptom: repeat_address_incidents shuffled ten times the size of its input.
Evidence: On 0.06 GB it wrote and read 563 MB of shuffle. Every address went through the split by day and the salted join, though most have few records: 2.7 million steps made 2.4 million daily totals.
Fix: Set busy addresses apart with a broadcast list of at most 10,000, and split and salt only those. The others get the same running sum after one shuffle by address, with the new by_day=False of over_preceding_rows. The split sorts its rows once instead of twice, so the denser busy rows need no more memory.
Effect: at 1 GB of input CPU 728 -> 447 s, shuffle 5.62 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.00 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 107 MB; at 6 GB of input CPU 4057 -> 1568 s, shuffle 30.42 -> 5.83 GB, spill 5.78 -> 0.00 GB, read 7.14 -> 5.99 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 885 -> 570 MB; with hot keys, at 1 GB of input CPU 728 -> 467 s, shuffle 5.04 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.95 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 126 MB.

@@ -1,10 +1,12 @@
 """Order-dependent results that a plain window would compute in a single task."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.dates import time_slot
 from blotter.scratch import materialize, materialize_measuring
 
 # monotonically_increasing_id puts the partition number above this many bits of row number.
@@ -57,6 +59,7 @@ def over_preceding_rows(
     time: str,
     aggregates: Mapping[str, tuple[str, str]],
     newest_first: bool = False,
+    by_day: bool = True,
 ) -> DataFrame:
     """Add aggregates over all rows of the same ``key`` that come before each row in ``time`` order.
 
@@ -65,18 +68,32 @@ def over_preceding_rows(
 
     A busy key is split by day. One window runs within each day and a second one over the daily totals, so no
     task sees more than one day of a key, or more than one row per day of it.
+
+    If no key is busy, pass ``by_day=False``: the daily totals would be about as many as the rows, and take three more
+    shuffles. Times, which must have no zone, may then repeat; rows of the same time don't precede each other.
     """
-    rows = rows.withColumn("_day", F.col(time).cast("date"))
     direction = F.desc if newest_first else F.asc
+    if not by_day:
+        in_time = Window.partitionBy(*key).orderBy(direction(time_slot(time, timedelta.resolution)))
+        earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
+        results = {}
+        for name, (kind, column) in aggregates.items():
+            aggregate, combine = _RUNNING[kind]
+            results[name] = combine(F.lit(None), aggregate(column).over(earlier))
+        return rows.withColumns(results)
+
+    rows = rows.withColumn("_day", F.col(time).cast("date"))
     days_before = Window.partitionBy(*key).orderBy(direction("_day")).rowsBetween(Window.unboundedPreceding, -1)
     same_day = Window.partitionBy(*key, "_day").orderBy(direction(time)).rowsBetween(Window.unboundedPreceding, -1)
 
-    daily, carried, results = [], [], {}
+    daily, carried, so_far, results = [], [], {}, {}
     for name, (kind, column) in aggregates.items():
         aggregate, combine = _RUNNING[kind]
         daily.append(aggregate(column).alias(name))
         carried.append(aggregate(name).over(days_before).alias(name))
-        results[name] = combine(F.col(name), aggregate(column).over(same_day))
+        so_far[f"_day_{name}"] = aggregate(column).over(same_day)
+        results[name] = combine(F.col(name), F.col(f"_day_{name}"))
 
     carry = rows.groupBy(*key, "_day").agg(*daily).select(*key, "_day", *carried)
-    return rows.join(carry, [*key, "_day"]).withColumns(results).drop("_day")
+    # The window comes first, because its sort also serves the join.
+    return rows.withColumns(so_far).join(carry, [*key, "_day"]).withColumns(results).drop("_day", *so_far)

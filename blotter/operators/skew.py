@@ -1,4 +1,4 @@
-"""A join that splits its hot keys in the plan itself, whatever the session's adaptive settings are."""
+"""Ways to deal with hot keys in the plan itself, whatever the session's adaptive settings are."""
 
 from collections.abc import Sequence
 
@@ -38,3 +38,13 @@ def salted_join(
     dealt = with_salt(rows, F.pmod(F.xxhash64(spread_by), count))
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), count - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def set_apart_hot_keys(rows: DataFrame, key: Sequence[str], more_than: int) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` of the commonest keys that have ``more_than`` so many, and all others, null keys included.
+
+    ``rows`` are read for the count and again for each part, so they should be stored or cheap to compute.
+    """
+    counts = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > more_than)
+    hot = F.broadcast(counts.orderBy(F.desc("_rows"), *key).limit(_HOT_KEYS).select(*key))
+    return rows.join(hot, list(key), "left_semi"), rows.join(hot, list(key), "left_anti")

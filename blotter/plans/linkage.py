@@ -1,7 +1,7 @@
 """Relating incidents to each other: repeats at an address, and several reports of one event.
 
 One address, such as a records desk, can hold a large part of all incidents. So nothing here pairs up the
-incidents of an address or sorts them in one task.
+incidents of an address or sorts those of a busy one in one task.
 """
 
 from collections.abc import Collection
@@ -14,13 +14,15 @@ from blotter.functions.cleaning import clean_text_sql
 from blotter.functions.dates import elapsed, microseconds, time_slot
 from blotter.operators.components import connected_components
 from blotter.operators.ordering import over_preceding_rows
-from blotter.operators.skew import salted_join
+from blotter.operators.skew import salted_join, set_apart_hot_keys
 from blotter.scratch import materialize
-from blotter.session import run_together
+from blotter.session import run_together, shuffle_partitions
 
 # Report numbers that only say that none has been issued yet.
 PLACEHOLDER_NUMBERS = ("pending",)
 
+# An address with more records is busy. So many take about two megabytes to sort.
+_RECORDS_PER_WINDOW = 10_000
 _SLOTS_PER_BLOCK = 4096
 _TIME = "offense_datetime"
 
@@ -29,17 +31,29 @@ def repeats_at_address(staged: DataFrame, days: int) -> DataFrame:
     """For each record: how many others its address had in the ``days`` before, and when it last had one.
 
     Each incident raises its address's level by one when it happens, and lowers it again ``days`` later. The level just
-    before an incident is the count that is wanted. It is a running sum over distinct moments, which is split by day.
+    before an incident is the count that is wanted, and is a running sum. At a busy address it runs over distinct
+    moments, is split by day and is joined back to the records. Elsewhere it runs over the records themselves.
     """
-    moment = ["street_address", _TIME]
-    records = materialize(staged.select("row_id", *moment).dropna().distinct(), "records")
-    up_and_down = f"stack(2, {_TIME}, 1, {_TIME} + INTERVAL {days} DAYS, -1) AS ({_TIME}, step)"
-    steps = records.selectExpr("street_address", up_and_down)
-    happened = F.expr(f"max(if(step > 0, {_TIME}, NULL))")
-    steps = steps.groupBy(*moment).agg(F.sum("step").alias("step"), happened.alias("happened"))
+    address, moment = ["street_address"], ["street_address", _TIME]
+    records = materialize(staged.select("row_id", *moment), "records")
+    records = records.where(f"row_id IS NOT NULL AND street_address IS NOT NULL AND {_TIME} IS NOT NULL")
+    busy, quiet = set_apart_hot_keys(records, address, more_than=_RECORDS_PER_WINDOW)
+    up, down = f"{_TIME}, 1, {_TIME}", f"{_TIME} + INTERVAL {days} DAYS, -1, NULL"
+    up_and_down = f"stack(2, {up}, {down}) AS ({_TIME}, step, happened)"
     wanted = {f"earlier_{days}d": ("sum", "step"), "previous_datetime": ("max", "happened")}
-    levels = over_preceding_rows(steps, ["street_address"], _TIME, wanted).dropna(subset="happened")
-    return salted_join(records, levels, moment, spread_by=F.col("row_id")).select(*records.columns, *wanted)
+
+    # One shuffle serves both for dropping copies and for the running sum. The rows double after it, so the number of
+    # tasks is stated; by their bytes alone, Spark would merge them.
+    quiet = quiet.repartition(shuffle_partitions(staged.sparkSession), *address).distinct()
+    steps = quiet.selectExpr("row_id", *address, up_and_down)
+    at_quiet = over_preceding_rows(steps, address, _TIME, wanted, by_day=False).dropna(subset="happened")
+
+    busy = busy.distinct()
+    steps = busy.selectExpr(*address, up_and_down)
+    steps = steps.groupBy(*moment).agg(F.sum("step").alias("step"), F.max("happened").alias("happened"))
+    levels = over_preceding_rows(steps, address, _TIME, wanted).dropna(subset="happened")
+    at_busy = salted_join(busy, levels, moment, spread_by=F.col("row_id"))
+    return at_quiet.unionByName(at_busy).select(*records.columns, *wanted)
 
 
 def duplicate_groups(

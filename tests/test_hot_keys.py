@@ -1,13 +1,14 @@
 """A third of all rows share one key, and no task may get them all. Nothing is broadcast or split adaptively."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators import components, merge, voting
+from blotter.operators import components, merge, skew, voting
 from blotter.operators.joins import narrow_to_keys
-from blotter.operators.skew import salted_join
+from blotter.operators.skew import salted_join, set_apart_hot_keys
 from blotter.plans import deliveries, linkage
 from blotter.plans.layout import FACT
 from blotter.plans.models import stage
@@ -50,6 +51,14 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert bag(salted_join(rows, table, ["a", "b"], F.col("id"), how)) == bag(rows.join(table, ["a", "b"], how))
 
 
+def test_only_a_fixed_number_of_the_commonest_keys_is_set_apart(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_HOT_KEYS", 3)
+    counts = {("a",): 6, (None,): 5, ("b",): 4, ("c",): 4, ("d",): 1}
+    rows = frame("key string", *(row for row, count in counts.items() for _ in range(count)))
+    hot, others = set_apart_hot_keys(rows, ["key"], more_than=1)
+    assert (bag(hot), bag(others)) == ({("a",): 6, ("b",): 4}, {(None,): 5, ("c",): 4, ("d",): 1})
+
+
 def test_narrowing_keeps_every_match_and_little_else(spark):
     keys = spark.range(0, 100_000, 10).selectExpr("int(id) AS id")
     kept = {row.id for row in narrow_to_keys(spark.range(100_000), keys).collect()}
@@ -66,6 +75,20 @@ def test_equal_rows_with_null_or_placeholder_ids_are_split_in_a_delete_insert(wa
     assert len(largest) == 3 and max(largest) < ROWS / 6
 
 
+def test_only_a_busy_address_is_joined_back_and_its_one_moment_is_split(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "_RECORDS_PER_WINDOW", ROWS // 6)
+    staged = spark.range(ROWS).selectExpr(
+        "id AS row_id",
+        "if(id % 3 = 0, 'desk', string(id % 500)) AS street_address",
+        "timestamp_ntz'2023-03-01' AS offense_datetime",
+    )
+    with patch.object(linkage, "salted_join", wraps=salted_join) as join:
+        repeats = linkage.repeats_at_address(staged, days=30)
+    assert bag(join.call_args.args[0].select("street_address")) == {("desk",): ROWS // 3}
+    per_task = bag(repeats.select(F.spark_partition_id(), "street_address"))
+    assert per_task.total() == ROWS and max(per_task.values()) < ROWS / 6
+
+
 def test_one_giant_group_of_reports_is_split(spark, watch):
     largest = watch(linkage, components)
     rows = (incident(n, f"n{n // 2}", street_address="desk" if n < ROWS // 3 else None) for n in range(ROWS))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from blotter.operators import components
 from blotter.operators.ordering import number_rows, over_preceding_rows
-from blotter.plans.linkage import duplicate_groups
+from blotter.plans import linkage
+from blotter.plans.linkage import duplicate_groups, repeats_at_address
 from blotter.plans.models import stage
 from tests.builders import at, frame, incident, settings
 from tests.comparison import bag
@@ -41,6 +42,38 @@ def test_running_aggregates_carry_over_between_days(newest_first):
     assert bag(over_preceding_rows(table, ["key"], "time", wanted, newest_first)) == bag(expected)
 
 
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_without_the_split_by_day_rows_of_one_time_do_not_precede_each_other(newest_first):
+    # The session's zone skips the hour after two on this day.
+    clock = ["01:59:59.999999", "02:00", "02:30", "03:00", "03:00:00.000001"]
+    times = [at(f"2023-03-12 {time}") for time in clock] * 2
+    rows = [(key, time, value or None) for key in "ab" for value, time in enumerate(times)]
+    expected = []
+    for key, time, value in rows:
+        before = [v for k, t, v in rows if k == key and v is not None and (t > time if newest_first else t < time)]
+        expected.append((key, time, value, sum(before), min(before, default=None), max(before, default=None)))
+    wanted = {kind: (kind, "value") for kind in ("sum", "min", "max")}
+    table = frame("key string, time timestamp_ntz, value int", *rows)
+    assert bag(over_preceding_rows(table, ["key"], "time", wanted, newest_first, by_day=False)) == bag(expected)
+
+
+@pytest.mark.parametrize("busy_above", [0, 100, 10_000], ids=["all busy", "one busy", "none busy"])
+def test_repeats_are_the_same_whichever_addresses_are_busy(busy_above, monkeypatch):
+    monkeypatch.setattr(linkage, "_RECORDS_PER_WINDOW", busy_above)
+    rng = random.Random(3)
+    times = [at("1969-11-02") + timedelta(days=10 * step, microseconds=tick) for step in range(12) for tick in (0, 1)]
+    ids, addresses = [None, *range(40)], [None, "a", "b", "c", *["desk"] * 4]
+    rows = [(rng.choice(ids), rng.choice(addresses), rng.choice([None, *times])) for _ in range(300)]
+    records, expected = {row for row in rows if None not in row}, []
+    for row_id, address, time in records:
+        before = [t for _, a, t in records if a == address and t < time]
+        recent = sum(time - t <= timedelta(days=30) for t in before)
+        expected.append((row_id, address, time, recent, max(before, default=None)))
+    schema = "row_id bigint, street_address string, offense_datetime timestamp_ntz"
+    assert bag(repeats_at_address(frame(schema, *rows, *rows[:50]), days=30)) == bag(expected)
+    assert not bag(repeats_at_address(frame(schema), days=30))
+
+
 def test_a_burst_is_one_group_however_long_it_lasts():
     times = [at("2023-01-01") + timedelta(minutes=15 * step, microseconds=step >= 9000) for step in range(9002)]
     raw = frame("raw_incidents", *(incident(-step, None, time.isoformat()) for step, time in enumerate(times)))

@@ -85,3 +85,10 @@ def test_the_uniqueness_check_shuffles_all_ids_once(spark, awkward_tables, plan_
     plan = plan_of(all_queries()["check_unique"](spark, awkward_tables))
     above, narrowing = plan.split("BroadcastHashJoin")
     assert "FileScan" not in above and narrowing.count("Exchange hashpartitioning(incident_id") == 1
+
+
+def test_records_at_quiet_addresses_are_shuffled_once(spark, awkward_tables, plan_of):
+    repeats = all_queries()["repeat_address_incidents"](spark, awkward_tables)
+    repeats.collect()
+    plan = plan_of(repeats)
+    assert plan.count("Exchange") == 1 and "Join" not in plan
