Merge once for all policies in schema_change_policies

Symptom: schema_change_policies read eighteen times as many rows as its inputs hold.
Evidence: On 0.07 GB it read 29.6 million rows in 38 scans and 67 stages. Four policies repeated the search for matching keys, three repeated the anti-join, and every table was read again to be counted.
Fix: Upsert once under append_new_columns, which keeps every column, and write the tables of the other accepting policies from it. A refusal needs only the schemas, and rows are counted as they are written where possible.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 598 -> 447 s, shuffle 0.90 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.63 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 248 -> 248 MB; at 6 GB of input CPU 2472 -> 1468 s, shuffle 12.74 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 19.60 -> 10.16 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 611 -> 424 s, shuffle 0.88 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.58 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 248 -> 248 MB.

@@ -1,30 +1,32 @@
 """One-off changes to a stored star: moving to the current surrogate keys, and trying out a change of columns."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from blotter.functions.keys import EARLIER_KEYS
+from blotter.functions.literals import rows_of
 from blotter.operators.compare import differing_rows
 from blotter.operators.dimensions import Dimension
 from blotter.operators.joins import lookup
 from blotter.operators.merge import replace_keys
-from blotter.operators.schema_changes import SchemaChangeError, SchemaPolicy
+from blotter.operators.schema_changes import SchemaChangeError, SchemaPolicy, conform, evolve
 from blotter.plans.build import dimension_writes
 from blotter.plans.layout import DIM_LOCATION, DIM_OFFENSE, FACT, KEY_CROSSWALK
 from blotter.plans.models import LOCATION, OFFENSE, fact_rows, fact_rows_by_lookup, stage
 from blotter.plans.quality import require_resolvable_keys
 from blotter.scratch import materialize, materialize_measuring, scratch_location
 from blotter.session import run_together
-from blotter.warehouse import TableSpec, Warehouse
+from blotter.warehouse import Table, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
 _STORED_AS = {LOCATION: DIM_LOCATION, OFFENSE: DIM_OFFENSE}
+_OUTCOME_SCHEMA = "policy string, column_name string, refused boolean, table_rows bigint, filled_rows bigint"
 
 
 class AmbiguousKeyError(ValueError):
@@ -97,23 +99,51 @@ def rehearse_schema_change(warehouse: Warehouse, stored: DataFrame, batch: DataF
 
     Both have one row per ``key``. The results are the tables ``rehearsal.<policy>``. Returns, for each of their
     columns, how many rows are filled, and whether the policy ``refused`` the batch.
+
+    Policies that accept the batch differ only in the columns that they keep. So the rows are merged once, under the
+    policy that keeps them all, and the other tables are written from that one.
     """
     spark = warehouse.spark
     original = scratch_location(spark, "original")
-    _, batch = run_together(spark, lambda: stored.write.parquet(original), lambda: materialize(batch, "batch"))
-
-    def rehearse(policy: SchemaPolicy) -> DataFrame:
-        table, refused = warehouse.table(TableSpec(f"rehearsal.{policy}")), False
-        table.adopt(original)
+    original_counts, batch = run_together(
+        spark,
+        lambda: _count_while_writing(stored, lambda rows: rows.write.parquet(original)),
+        lambda: materialize(batch, "batch"),
+    )
+    tables = {policy: warehouse.table(TableSpec(f"rehearsal.{policy}")) for policy in SchemaPolicy}
+    for table in tables.values():
+        table.adopt(original, stored.schema)
+    widest = tables[SchemaPolicy.APPEND_NEW_COLUMNS]
+    replace_keys(widest, batch.select(*key), batch, on_schema_change=SchemaPolicy.APPEND_NEW_COLUMNS)
+    merged = widest.read()
+
+    def rehearse(policy: SchemaPolicy, table: Table) -> list[dict]:
         try:
-            replace_keys(table, batch.select(*key), batch, on_schema_change=policy)
+            schema = evolve(table.schema, batch.schema, policy)
         except SchemaChangeError as error:
             log.warning("%s is unchanged: %s", table.name, error)
-            refused = True
-        rows = table.read()
-        columns = F.array([F.struct(F.lit(name).alias("name"), F.count(name).alias("filled")) for name in rows.columns])
-        counts = rows.agg(F.count("*").alias("rows"), columns.alias("columns")).select("rows", F.inline("columns"))
-        return counts.select(F.lit(policy.value), "name", F.lit(refused), "rows", "filled")
-
-    outcomes = run_together(spark, *(partial(rehearse, policy) for policy in SchemaPolicy))
-    return reduce(DataFrame.union, outcomes).toDF("policy", "column_name", "refused", "table_rows", "filled_rows")
+            return _outcome(policy, table, original_counts, refused=True)
+        if table is widest:
+            return _outcome(policy, table, merged.agg(_counts(merged)).first()["counts"])
+        return _outcome(policy, table, _count_while_writing(conform(merged, schema), table.rewrite))
+
+    outcomes = run_together(spark, *(partial(rehearse, *pair) for pair in tables.items()))
+    return rows_of(spark, [entry for outcome in outcomes for entry in outcome], _OUTCOME_SCHEMA)
+
+
+def _counts(rows: DataFrame) -> Column:
+    """Aggregate: the number of ``rows``, followed by how many are filled in each column."""
+    return F.array(F.count("*"), *map(F.count, rows.columns)).alias("counts")
+
+
+def _count_while_writing(rows: DataFrame, write: Callable[[DataFrame], object]) -> list[int]:
+    """Hand ``rows`` to ``write``, and take their `_counts` in the same pass."""
+    observation = Observation()
+    write(rows.observe(observation, _counts(rows)))
+    return list(observation.get["counts"])
+
+
+def _outcome(policy: SchemaPolicy, table: Table, counts: Sequence[int], refused: bool = False) -> list[dict]:
+    table_rows, *filled = counts
+    shared = {"policy": policy.value, "refused": refused, "table_rows": table_rows}
+    return [shared | {"column_name": name, "filled_rows": rows} for name, rows in zip(table.schema.names, filled)]
