Shuffle only possible copies in incident_attributes_long

Symptom: incident_attributes_long shuffled 1.7 times the size of its input.
Evidence: On 0.06 GB it wrote and read 98 MB of shuffle, all of it for one distinct that moved 1.43 million rows of eight columns to drop some 7,000 copies.
Fix: Count hashes of row_id instead. A Bloom filter of fixed size sends only rows whose id may repeat through the distinct, and the others go straight to the unpivot. Rows that share an id but differ are still kept.
Effect: at 1 GB of input CPU 268 -> 310 s, shuffle 1.01 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.47 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 1021 -> 1042 s, shuffle 6.03 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 2.79 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 470 -> 571 MB; with hot keys, at 1 GB of input CPU 291 -> 281 s, shuffle 0.98 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.44 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup
+from blotter.operators.joins import lookup, narrow_to_keys
 
 _KEYS_NAMED_IN_ERRORS = 5
+# The filter of repeated keys is broadcast, so it is kept to four megabytes of bits.
+_COPY_FILTER_WORDS_LOG2 = 19
 
 
 class RepeatedKeyError(ValueError):
@@ -33,6 +35,22 @@ def one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ())
     return rows
 
 
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows.distinct()`` for wide rows of which most have a ``key`` of their own.
+
+    Such a row cannot be a copy, so only its key's hash is shuffled. A filter of fixed size picks out the others. Beyond
+    some five million repeated keys it picks ever more rows needlessly, which costs shuffle but changes no result.
+
+    ``rows`` are read twice and their keys once more, so they should be stored or cheap to compute.
+    """
+    # Serial numbers compress so well that Spark, sizing tasks by bytes, would count too many in one. Hashes don't.
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    single = narrow_to_keys(hashed, repeated, "left_anti", _COPY_FILTER_WORDS_LOG2).drop("_hash")
+    possible_copies = narrow_to_keys(hashed, repeated, "left_semi", _COPY_FILTER_WORDS_LOG2).drop("_hash")
+    return single.union(possible_copies.distinct())
+
+
 def commonest(value: str, count: str) -> Column:
     """Aggregate over counted values: the one with the highest ``count``, ties going to the smallest, null last."""
     return F.min_by(value, F.struct(-F.col(count), F.col(value).isNull(), value))

@@ -23,18 +23,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def narrow_to_keys(
+    rows: DataFrame, keys: DataFrame, how: str = "left_semi", words_log2: int = _FILTER_WORDS_LOG2
+) -> DataFrame:
     """All ``rows`` whose key is among ``keys``, and few others, found without shuffling ``rows``.
 
     The keys are broadcast as a Bloom filter in which each sets three bits of one word. It has a fixed number of words
     however many keys there are. Up to some twenty million keys, it lets through less than a tenth of the other rows.
+    Each step down in ``words_log2`` halves both numbers. ``how="left_anti"`` gives the rows that it holds back instead.
     """
     code = f"xxhash64({', '.join(map(sql_name, keys.columns))})"
-    word = F.expr(f"shiftrightunsigned({code}, {64 - _FILTER_WORDS_LOG2})")
+    word = F.expr(f"shiftrightunsigned({code}, {64 - words_log2})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (0, 6, 12)))
     # Equal numbers of different types hash differently.
     types = {field.name: field.dataType for field in rows.select(*map(column_named, keys.columns)).schema}
     keys = keys.select(*(column_named(name).try_cast(kind).alias(name) for name, kind in types.items()))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, how)

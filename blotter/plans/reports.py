@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.spines import DateSpine
-from blotter.operators.grouping import top_rows, with_share
+from blotter.operators.grouping import drop_copies, top_rows, with_share
 from blotter.operators.ordering import number_rows
 from blotter.operators.planning import computed_once
 from blotter.plans.layout import DIM_DATE, DIM_LOCATION, DIM_OFFENSE, FACT, partition_of_month
@@ -148,7 +148,7 @@ def weekday_pivot(staged: DataFrame, years: range) -> DataFrame:
 
 def attributes_long(staged: DataFrame, attributes: Sequence[str] = TEXT_ATTRIBUTES) -> DataFrame:
     """One row per record and attribute, null values included. Copies are dropped while the rows are still wide."""
-    records = staged.select("row_id", "incident_id", *attributes).distinct()
+    records = drop_copies(staged.select("row_id", "incident_id", *attributes), ["row_id"])
     return records.unpivot(["row_id", "incident_id"], list(attributes), "attribute_name", "attribute_value")
 
 

@@ -1,5 +1,7 @@
 """The properties of the physical plans that large tables depend on."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +94,12 @@ def test_records_at_quiet_addresses_are_shuffled_once(spark, awkward_tables, pla
     repeats.collect()
     plan = plan_of(repeats)
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_the_long_form_shuffles_whole_rows_only_if_their_id_may_repeat(spark, awkward_tables, plan_of):
+    report = all_queries()["incident_attributes_long"](spark, awkward_tables)
+    report.collect()
+    plan = plan_of(report)
+    single, possible_copies = re.split(r"Exchange hashpartitioning\(.*street_address", plan)
+    assert "LeftAnti" in single and "LeftSemi" in possible_copies
+    assert plan.count("ReadSchema: struct<row_id:bigint>") == 1
